@@ -1,0 +1,81 @@
+"""Parquet tables whose rows change: a batch rewrites only the partitions that it touches."""
+
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
+
+from tickloom.sources.layout import Partitioning, read_folders, replace_folders
+from tickloom.sources.storage import empty_rows, exists, partition_values, touch
+
+
+@dataclass(frozen=True)
+class UpsertTable:
+    """A table with one writer. Readers find it in `current`, under `path`.
+
+    Before a batch changes anything, the partitions it will rewrite are copied to `before`. A
+    retry starts from that copy again, so a batch takes effect exactly once even if it adds to
+    counts, and a crash in the middle of a rewrite loses nothing.
+    """
+
+    path: str
+    schema: StructType
+    partitioning: Partitioning
+
+    @property
+    def _current(self) -> str:
+        return f"{self.path}/current"
+
+    def partitions(self, spark: SparkSession) -> list[str]:
+        return partition_values(spark, self._current, self.partitioning.name)
+
+    def read(self, spark: SparkSession, partitions: Sequence[str] | None = None) -> DataFrame:
+        name = self.partitioning.name
+        return read_folders(spark, self._current, self.schema, [name], partitions).drop(name)
+
+    def before(self, spark: SparkSession, partitions: Sequence[str], batch: str) -> DataFrame:
+        """The rows that `partitions` held when `batch` was first attempted."""
+        copy = f"{self.path}/before"
+        marker = f"{copy}/_{batch}"
+        if not exists(spark, marker):
+            self.read(spark, partitions).write.mode("overwrite").parquet(copy)
+            touch(spark, marker)
+        return spark.read.schema(self.schema).parquet(copy)
+
+    def create(self, rows: DataFrame) -> None:
+        """Write the table's first content, unless that has been completed before."""
+        marker = f"{self.path}/_created"
+        if not exists(rows.sparkSession, marker):
+            self.write(rows)
+            touch(rows.sparkSession, marker)
+
+    def write(self, rows: DataFrame) -> None:
+        """Make `rows` the content of every partition that they fall in."""
+        name = self.partitioning.name
+        placed = rows.select(*self.schema.names, self.partitioning.of().alias(name))
+        replace_folders(placed.hint("rebalance", name), self._current, name)
+
+    def replace(self, rows: DataFrame, partitions: Sequence[str]) -> None:
+        """As `write`, and empty those of `partitions` in which no row falls any more."""
+        spark = rows.sparkSession
+        folders = {x: f"{self._current}/{self.partitioning.name}={x}" for x in partitions}
+        held = {label for label, folder in folders.items() if exists(spark, folder)}
+        emptied = held - set(self.partitioning.touched(rows)) if held else ()
+        self.write(rows)
+        for label in emptied:
+            empty_rows(spark, self.schema).write.mode("overwrite").parquet(folders[label])
+
+    def merge(
+        self, changes: DataFrame, combine: Callable[[DataFrame], DataFrame], batch: str
+    ) -> list[str]:
+        """Fold `changes` into the table and return the partitions that were rewritten.
+
+        `combine` is given the changes together with the rows held in their partitions, and
+        reduces them to one row per key. A key must always fall in the same partition.
+        """
+        touched = self.partitioning.touched(changes)
+        if touched:
+            held = self.before(changes.sparkSession, touched, batch)
+            self.write(combine(held.unionByName(changes)))
+        return touched
