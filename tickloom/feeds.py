@@ -62,7 +62,7 @@ class Feed:
 
     name: str
     channel: str
-    payload: str
+    payload: tuple[str, ...]
     topic: str
     table: str
     fields: tuple[Field, ...]
@@ -96,7 +96,7 @@ class Feed:
 KLINE = Feed(
     name="kline",
     channel="kline_1m",
-    payload="$.data.k",
+    payload=("data", "k"),
     topic="kline_data",
     table="websocket.kline_1m_data",
     fields=(
@@ -131,7 +131,7 @@ KLINE = Feed(
 BOOK = Feed(
     name="book",
     channel="bookTicker",
-    payload="$.data",
+    payload=("data",),
     topic="order_book_data",
     table="websocket.order_book_data",
     fields=(

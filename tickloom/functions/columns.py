@@ -1,7 +1,7 @@
 """Small general-purpose column helpers."""
 
 import operator
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from functools import reduce
 
 from pyspark.sql import Column
@@ -57,6 +57,11 @@ def names_where(conditions: Mapping[str, Column]) -> Column:
     return F.array_compact(F.array(*(F.when(holds, name) for name, holds in conditions.items())))
 
 
+def bind(value: Column, body: Callable[[Column], Column]) -> Column:
+    """`body(value)`, with `value` computed once however often `body` mentions it."""
+    return F.transform(F.array(value), body)[0]
+
+
 def once(expression: Column) -> Column:
     """Evaluate a costly expression once per row.
 

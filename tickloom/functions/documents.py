@@ -1,15 +1,33 @@
 """Strict JSON parsing, and encoding that leaves values as they came.
 
-Documents are held as variants: a variant tells `t` from `T`, a missing key from a null, and the
-string "7" from the number 7, none of which a struct of strings does.
+Members are passed around as their own JSON text. That tells `t` from `T`, a missing key from a
+null and the string "7" from the number 7, none of which a struct of strings does, and it makes
+encoding a concatenation.
 """
 
-from pyspark.sql import Column, DataFrame
+import re
+from collections.abc import Mapping, Sequence
+
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tickloom.functions.columns import ColumnOrName, as_column, once
+from tickloom.functions.columns import ColumnOrName, as_column, bind
+
+ABSENT = ""
+
+# A string without escapes, an integer, a boolean or null: what nearly every value in a feed is.
+_PLAIN_VALUE = r'"[^"\\\x00-\x1f]*+"|-?[1-9][0-9]{0,17}+|0|true|false|null'
 
-_SCIENTIFIC = r"\A(-?)(\d+)\.(\d+)(?:E(-?\d+))?\z"
+_JSON_TYPES = {
+    "STR": "string",
+    "BIG": "number",
+    "DEC": "number",
+    "DOU": "number",
+    "BOO": "boolean",
+    "VOI": "null",
+    "OBJ": "object",
+    "ARR": "array",
+}
 
 
 def utf8_text(data: ColumnOrName) -> Column:
@@ -17,76 +35,126 @@ def utf8_text(data: ColumnOrName) -> Column:
     return F.try_validate_utf8(as_column(data).cast("string"))
 
 
-def member(document: ColumnOrName, path: str) -> Column:
-    """The value at `path`: SQL null if it is absent, a variant null if it is JSON null."""
-    return F.try_variant_get(document, path, "variant")
-
-
-def _parse_with_end_marker(text: ColumnOrName) -> Column:
+def parse_document(text: ColumnOrName) -> Column:
+    """`text` as a variant; null unless it is exactly one JSON document that repeats no key."""
     # Spark stops at the end of the first JSON value and ignores what follows. Inside an array,
     # the marker is the second element only if the text was one value and nothing more.
-    return F.try_parse_json(F.concat(F.lit("["), text, F.lit(',{"end_of_text":0}]')))
-
-
-def _without_end_marker(marked: ColumnOrName) -> Column:
-    return F.when(member(marked, "$[1].end_of_text").isNotNull(), member(marked, "$[0]"))
+    marked = F.try_parse_json(F.concat(F.lit("["), text, F.lit(',{"end_of_text":0}]')))
 
+    def first_of(array: Column) -> Column:
+        complete = F.try_variant_get(array, "$[1].end_of_text", "variant").isNotNull()
+        return F.when(complete, F.try_variant_get(array, "$[0]", "variant"))
 
-def parse_document(text: ColumnOrName) -> Column:
-    """`text` as a variant; null unless it is exactly one JSON document that repeats no key."""
-    return _without_end_marker(_parse_with_end_marker(text))
+    return bind(marked, first_of)
 
 
-def with_document(rows: DataFrame, text: ColumnOrName) -> DataFrame:
-    """Add `parse_document(text)` as column `document`, parsed once however it is used later."""
-    marked = rows.select("*", once(_parse_with_end_marker(text)).alias("_marked"))
-    return marked.select(*rows.columns, once(_without_end_marker("_marked")).alias("document"))
+def object_at(document: ColumnOrName, path: str) -> Column:
+    """The members of the object at `path` of a variant, as a map; null if there is no object."""
+    return F.try_variant_get(document, path, "map<string,variant>")
 
 
 def json_type(value: ColumnOrName) -> Column:
-    """One of string, number, boolean, null, object and array; null for an absent value."""
-    types = {
-        "STR": "string",
-        "BIG": "number",
-        "DEC": "number",
-        "DOU": "number",
-        "BOO": "boolean",
-        "VOI": "null",
-        "OBJ": "object",
-        "ARR": "array",
-    }
-    lookup = F.create_map(*(F.lit(text) for pair in types.items() for text in pair))
+    """Whether a variant is a string, number, boolean, null, object or array."""
+    lookup = F.map_from_arrays(F.lit(list(_JSON_TYPES)), F.lit(list(_JSON_TYPES.values())))
     return F.try_element_at(lookup, F.substring(F.schema_of_variant(value), 1, 3))
 
 
-def string_content(value: ColumnOrName) -> Column:
-    """The content of a JSON string; null for any other value."""
-    return F.when(F.schema_of_variant(value) == "STRING", as_column(value).cast("string"))
+def is_json_object(text: ColumnOrName) -> Column:
+    return object_at(parse_document(text), "$").isNotNull()
 
 
-def keep_fraction(value: Column) -> Column:
-    """Make a number written as 5.0 encode with its fraction; Spark would write the integer 5."""
-    lost = F.schema_of_variant(value).rlike(r"\ADECIMAL\(1?\d,0\)")
-    fits = value.try_cast("long").isNotNull()
-    return F.when(lost & fits, value.cast("double").cast("variant")).otherwise(value)
+def members(text: ColumnOrName, parents: Sequence[str], keys: Sequence[str]) -> Column:
+    """An array with the JSON text of each of `keys` in the object under `parents`.
 
+    A key that is not there gives `ABSENT`, and the array is null if `text` is not JSON. A text
+    that repeats a key may count as not JSON.
+    """
+    return F.coalesce(plain_members(text, parents, keys), parsed_members(text, parents, keys))
 
-def encode_record(*fields: ColumnOrName) -> Column:
-    """The fields as one flat UTF-8 JSON object, in order and with nulls written out."""
-    return F.to_json(F.struct(*fields), {"ignoreNullFields": "false"}).cast("binary")
 
+def parsed_members(text: ColumnOrName, parents: Sequence[str], keys: Sequence[str]) -> Column:
+    """`members` of any text, through Spark's variant parser."""
 
-def display_text(value: ColumnOrName) -> Column:
-    """A string's content, null for JSON null, else compact JSON with numbers in plain digits."""
-    text = as_column(value).cast("string")
-    return F.when(F.schema_of_variant(value) == "DOUBLE", _plain_digits(text)).otherwise(text)
+    def pick(found: Column) -> Column:
+        values = F.transform(F.lit(list(keys)), lambda key: found[key])
+        return F.transform(values, lambda value: F.coalesce(_json_text(value), F.lit(ABSENT)))
 
+    def from_document(document: Column) -> Column:
+        payload = object_at(document, ".".join(["$", *parents]))
+        return F.when(document.isNotNull(), bind(payload, pick))
 
-def _plain_digits(text: Column) -> Column:
-    """Rewrite the text of a double, such as 1.5E-7 or 100.0, as 0.00000015 or 100."""
-    sign, whole, fraction, power = (F.regexp_extract(text, _SCIENTIFIC, i) for i in (1, 2, 3, 4))
-    exponent = F.coalesce(power.try_cast("int"), F.lit(0))
+    return bind(parse_document(text), from_document)
+
+
+def plain_members(text: ColumnOrName, parents: Sequence[str], keys: Sequence[str]) -> Column:
+    """`members` of a document that holds only plain values, in any order; null for other texts.
+
+    One pattern both validates such a document and picks out its values, which is several times
+    faster than building a variant and encoding its parts again.
+    """
+    wanted = "".join(f'{re.escape(key)}": ?({_PLAIN_VALUE})|' for key in keys)
+    other = rf'\w++": ?(?:{_PLAIN_VALUE})'
+    pattern = rf'\{{(?:"(?:{wanted}{other})(?:, ?(?=")|(?=\}})))*+\}}'
+    for parent in map(re.escape, reversed(parents)):
+        sibling = f'"(?!{parent}"){other}'
+        pattern = rf'\{{(?:{sibling}, ?)*+"{parent}": ?{pattern}(?:, ?{sibling})*+\}}'
+    by_tabs = "\t".join(f"${group}" for group in range(1, len(keys) + 1))
+    # A text that does not match comes back unchanged.
+    return F.split(F.nullif(F.regexp_replace(text, rf"\A{pattern}\z", by_tabs), text), "\t")
+
+
+def outline(text: ColumnOrName) -> Column:
+    """`text` with simple strings emptied and integers set to 1, so that alike documents are equal.
+
+    Keys, JSON types and whether the text is JSON at all stay as they were.
+    """
+    emptied = F.regexp_replace(text, r': ?"[\w.@-]++"', ':""')
+    return F.regexp_replace(emptied, r':(?<=\w":) ?[1-9][0-9]*+', ":1")
+
+
+def encode_record(values: Mapping[str, ColumnOrName]) -> Column:
+    """One flat UTF-8 JSON object from field names and the JSON text of their values."""
+    parts: list[ColumnOrName] = []
+    for name, value in values.items():
+        opening = "," if parts else "{"
+        parts += [F.lit(f'{opening}"{name}":'), value]
+    return F.concat(*parts, F.lit("}")).cast("binary")
+
+
+def string_content(json_text: ColumnOrName) -> Column:
+    """The content of a JSON string; null for any other value."""
+    text = as_column(json_text)
+    unescaped = F.try_parse_json(text).cast("string")
+    unquoted = F.replace(text, F.lit('"'))
+    return F.when(text.startswith('"'), F.when(text.contains("\\"), unescaped).otherwise(unquoted))
+
+
+def display_text(json_text: ColumnOrName) -> Column:
+    """A string's content, null for JSON null, else the text, with a whole number's .0 left out."""
+    text = as_column(json_text)
+    return (
+        F.when(text.startswith('"'), string_content(text))
+        .when(text.endswith(".0"), F.substring_index(text, ".", 1))
+        .when(~text.isin(ABSENT, "null"), text)
+    )
+
+
+def _json_text(value: Column) -> Column:
+    """A variant as compact JSON. A fractional number keeps a point, even 5.0, but no exponent."""
+    text, kind = F.to_json(value), F.schema_of_variant(value)
+    lost_point = kind.startswith("DECIMAL") & text.try_cast("long").isNotNull()
+    return (
+        F.when(lost_point, F.concat(text, F.lit(".0")))
+        .when((kind == "DOUBLE") & text.contains("E"), _without_exponent(text))
+        .otherwise(text)
+    )
+
+
+def _without_exponent(text: Column) -> Column:
+    """Rewrite the text of a double, such as 1.5E-7 or 1.0E8, as 0.00000015 or 100000000.0."""
+    sign = F.when(text.startswith("-"), "-").otherwise("")
+    exponent = F.substring_index(text, "E", -1).try_cast("int")
     zeros = F.repeat(F.lit("0"), F.abs(exponent))
-    point = F.abs(exponent) + F.length(whole) + exponent
-    padded = F.overlay(F.concat(zeros, whole, fraction, zeros), F.lit("."), point + 1, 0)
-    return F.concat(sign, F.regexp_replace(padded, r"\A0+(?=\d)|\.?0*\z", ""))
+    digits = F.concat(zeros, F.regexp_replace(text, r"E.*|\D", ""), zeros)
+    pointed = F.overlay(digits, F.lit("."), F.abs(exponent) + exponent + 2, 0)
+    return F.concat(sign, F.regexp_replace(pointed, r"\A0+(?=\d)|(?<!\.)0+\z", ""))

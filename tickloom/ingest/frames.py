@@ -5,13 +5,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from tickloom.feeds import KLINE, Feed, Field, Kind
-from tickloom.functions.columns import none_null
+from tickloom.functions.columns import once
 from tickloom.functions.documents import (
+    ABSENT,
+    display_text,
     encode_record,
-    keep_fraction,
-    member,
+    members,
     string_content,
-    with_document,
 )
 from tickloom.functions.market import stream_name
 from tickloom.sources.landing import FRAME_SCHEMA
@@ -29,23 +29,23 @@ REJECT_SCHEMA = StructType(
 def extract(frames: DataFrame, feed: Feed) -> DataFrame:
     """Parse each frame once and add what all later steps need.
 
-    That is one variant per message field; `stream`, null unless the frame names one; and for a
-    frame that cannot be published, its `reason` and `missing_keys`. A key that holds null or the
-    wrong type is present: judging values is left to the consumer.
+    That is the JSON text of every message field; `stream`, null unless the frame names one; and
+    for a frame that cannot be published, its `reason` and `missing_keys`. A key that holds null or
+    the wrong type is present: judging values is left to the consumer.
     """
-    parsed = with_document(frames, "value").withColumns(
-        {field.name: member("document", f"{feed.payload}.{field.key}") for field in feed.fields}
+    keys, found = [field.key for field in feed.fields], F.col("_members")
+    lacks_key = F.array_contains(found, ABSENT)
+    absent_keys = (F.when(found[i] == ABSENT, key) for i, key in enumerate(keys))
+    return (
+        frames.withColumn("_members", once(members("value", feed.payload, keys)))
+        .select(
+            *frames.columns,
+            *(found[i].alias(field.name) for i, field in enumerate(feed.fields)),
+            F.when(found.isNull(), "malformed").when(lacks_key, "missing_key").alias("reason"),
+            F.when(lacks_key, F.concat_ws(",", *absent_keys)).alias("missing_keys"),
+        )
+        .withColumn("stream", stream_name(F.lower(string_content("symbol")), _channel(feed)))
     )
-    malformed = F.col("document").isNull()
-    lacks_key = ~malformed & ~none_null(*(field.name for field in feed.fields))
-    absent = (F.when(F.col(field.name).isNull(), field.key) for field in feed.fields)
-    return parsed.withColumns(
-        {
-            "stream": stream_name(F.lower(string_content("symbol")), _channel(feed)),
-            "reason": F.when(malformed, "malformed").when(lacks_key, "missing_key"),
-            "missing_keys": F.when(lacks_key, F.concat_ws(",", *absent)),
-        }
-    ).drop("document")
 
 
 def accepted(extracted: DataFrame) -> DataFrame:
@@ -74,7 +74,7 @@ def keep_subscribed(extracted: DataFrame, subscriptions: DataFrame, feed: Feed)
 
 def message_value(feed: Feed) -> Column:
     """The message of an extracted frame: flat JSON whose values keep their JSON types."""
-    return encode_record(*(_untouched(field).alias(field.name) for field in feed.fields))
+    return encode_record({field.name: field.name for field in feed.fields})
 
 
 def message_key(by_symbol: bool = False) -> Column:
@@ -88,12 +88,22 @@ def to_messages(frames: DataFrame, subscriptions: DataFrame, feed: Feed) -> Data
     return wanted.select(message_key().alias("key"), message_value(feed).alias("value"))
 
 
+def to_fields(frames: DataFrame, subscriptions: DataFrame, feed: Feed) -> DataFrame:
+    """What a consumer would decode from `to_messages`, without the detour through a message."""
+    wanted = keep_subscribed(accepted(extract(frames, feed)), subscriptions, feed)
+    return wanted.select(*(_decoded(field).alias(field.name) for field in feed.fields))
+
+
 def _channel(feed: Feed) -> Column:
-    if feed == KLINE:
+    if feed.name == KLINE.name:
         return F.concat(F.lit("kline_"), string_content("interval"))
     return F.lit(feed.channel)
 
 
-def _untouched(field: Field) -> Column:
-    value = F.col(field.name)
-    return keep_fraction(value) if field.kind in (Kind.INTEGER, Kind.EPOCH_MS) else value
+def _decoded(field: Field) -> Column:
+    text = F.col(field.name)
+    if field.kind is Kind.FLAG:
+        return F.when(text.isin("true", "false"), text == "true")
+    if field.kind in (Kind.INTEGER, Kind.EPOCH_MS):
+        return text.try_cast("long")
+    return display_text(text)

@@ -9,14 +9,7 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType, Var
 from tickloom.feeds import Feed, Field, Kind
 from tickloom.functions.casts import from_epoch_ms, to_decimal, to_float
 from tickloom.functions.columns import none_null, once
-from tickloom.functions.documents import (
-    display_text,
-    json_type,
-    member,
-    parse_document,
-    utf8_text,
-    with_document,
-)
+from tickloom.functions.documents import display_text, is_json_object, members, utf8_text
 from tickloom.sources.topics import RECORD_SCHEMA
 
 DEAD_LETTER_SCHEMA = StructType(
@@ -47,17 +40,20 @@ def decode(
     """
     schema = feed.message_schema(VariantType() if exact else StringType()).add(_DAMAGED, "string")
     texts = records.select(*keep, utf8_text("value").alias("_text"))
-    parsed = texts.select("*", once(F.from_json("_text", schema, _STRICT_JSON)).alias("_parsed"))
+    parsed = texts.withColumn("_parsed", F.from_json("_text", schema, _STRICT_JSON))
 
     # `from_json` salvages parts of broken documents and ignores trailing text. Nearly all
     # messages parse cleanly and end at their first closing brace; only the rest are rechecked.
-    first_brace = F.octet_length(F.substring_index("_text", "}", 1)) + 1
-    clean = F.col("_parsed")[_DAMAGED].isNull() & (first_brace == F.octet_length("_text"))
-    message = F.when(clean | _is_json_object(F.col("_text")), F.col("_parsed"))
-    checked = parsed.select(*keep, once(message).alias("_message"))
-
-    fields = feed.message_schema()
-    values = (F.col("_message")[f.name].cast(f.dataType).alias(f.name) for f in fields)
+    data = F.col("_text").cast("binary")
+    before_end = data.substr(F.lit(1), F.length(data) - 1).cast("string")
+    clean = F.col("_parsed")[_DAMAGED].isNull() & ~before_end.contains("}")
+    message = F.when(clean | is_json_object("_text"), F.col("_parsed"))
+    checked = parsed.select(*keep, message.alias("_message"))
+
+    values = (
+        F.col(f"_message.{field.name}").cast(field.dataType).alias(field.name)
+        for field in feed.message_schema()
+    )
     return checked.select(*keep, *values)
 
 
@@ -91,7 +87,7 @@ def dead_letters(records: DataFrame, feed: Feed) -> DataFrame:
     size = F.coalesce(F.octet_length("value"), F.lit(0)).cast("long")
     reason = (
         F.when(size == 0, "empty")
-        .when(_is_json_object(utf8_text("value")), "bad_fields")
+        .when(is_json_object(utf8_text("value")), "bad_fields")
         .otherwise("malformed")
     )
     nulls = F.concat_ws(",", *(F.when(F.col(name).isNull(), name) for name in feed.columns))
@@ -104,11 +100,7 @@ def dead_letters(records: DataFrame, feed: Feed) -> DataFrame:
 
 def browse(records: DataFrame, feed: Feed) -> DataFrame:
     """Each record's topic and message fields as text, whatever their JSON type."""
-    parsed = with_document(records, utf8_text("value"))
-    names = [field.name for field in feed.fields]
-    values = parsed.select("topic", *(member("document", f"$.{n}").alias(n) for n in names))
+    names, found = [field.name for field in feed.fields], F.col("_members")
+    parsed = records.withColumn("_members", once(members(utf8_text("value"), (), names)))
+    values = parsed.select("topic", *(found[i].alias(name) for i, name in enumerate(names)))
     return values.withColumns({name: display_text(name) for name in names})
-
-
-def _is_json_object(text: Column) -> Column:
-    return json_type(parse_document(text)) == "object"

@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.feeds import BOOK, KLINE, Feed
-from tickloom.functions.columns import none_null
-from tickloom.functions.documents import json_type, with_document
+from tickloom.functions.columns import none_null, once
+from tickloom.functions.documents import json_type, object_at, outline, parse_document
 from tickloom.functions.times import (
     HOUR,
     MINUTE,
@@ -33,7 +33,7 @@ _ARRIVAL_BLOCK = 10 * MINUTE
 def stream_traffic(frames: DataFrame, subscriptions: DataFrame, feed: Feed) -> DataFrame:
     """Frames and bytes per stream of one feed, and whether anyone subscribed to the stream."""
     traffic = (
-        extract(frames, feed)
+        extract(frames, feed.only("symbol", "interval"))
         .groupBy("stream")
         .agg(
             F.count("*").alias("frames"),
@@ -48,23 +48,28 @@ def stream_traffic(frames: DataFrame, subscriptions: DataFrame, feed: Feed) -> D
 
 
 def schema_drift(frames: DataFrame) -> DataFrame:
-    """Every key and JSON type seen in the frames' objects, how often, and from when to when."""
+    """Every key and JSON type seen in the frames' objects, how often, and from when to when.
+
+    Frames are counted by their outline first, so each distinct outline is parsed only once.
+    """
+    outlines = frames.groupBy("feed", outline("value").alias("outline")).agg(
+        F.count("*").alias("frames"),
+        F.min("received_at").alias("first_seen"),
+        F.max("received_at").alias("last_seen"),
+    )
     objects = (
-        F.struct(
-            F.lit(path).alias("parent"),
-            F.try_variant_get("document", path, "map<string,variant>").alias("members"),
-        )
+        F.struct(F.lit(path).alias("parent"), object_at("document", path).alias("members"))
         for path in FRAME_OBJECTS
     )
     return (
-        with_document(frames, "value")
-        .select("feed", "received_at", F.inline(F.array(*objects)))
-        .select("feed", "received_at", "parent", F.explode("members").alias("name", "member"))
+        outlines.withColumn("document", once(parse_document("outline")))
+        .select("*", F.inline(F.array(*objects)))
+        .select("*", F.explode("members").alias("name", "member"))
         .groupBy("feed", "parent", "name", json_type("member").alias("json_type"))
         .agg(
-            F.count("*").alias("frames"),
-            F.min("received_at").alias("first_seen"),
-            F.max("received_at").alias("last_seen"),
+            F.sum("frames").alias("frames"),
+            F.min("first_seen").alias("first_seen"),
+            F.max("last_seen").alias("last_seen"),
         )
     )
 

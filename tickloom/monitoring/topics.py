@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tickloom.feeds import BOOK, Feed, Kind
 from tickloom.functions.columns import double, floor_div, none_null, once
-from tickloom.functions.documents import member, string_content, utf8_text, with_document
+from tickloom.functions.documents import members, string_content, utf8_text
 from tickloom.functions.times import HOUR, MINUTE, floor_time, millis_between, time_slot
 from tickloom.ingest.messages import to_rows
 from tickloom.operators.quantiles import percentile_rank, values_at_ranks
@@ -85,29 +85,31 @@ def quote_latency(records: DataFrame) -> DataFrame:
 
 def precision_loss(records: DataFrame, feed: Feed) -> DataFrame:
     """Per symbol and amount field, the worst error of storing its decimal text in 32 bits."""
-    amounts = (
-        F.struct(
-            F.lit(field.name).alias("field"),
-            string_content(member("document", f"$.{field.name}")).alias("text"),
-        )
-        for field in feed.fields_of(Kind.AMOUNT)
-    )
+    names, found = [field.name for field in feed.fields_of(Kind.AMOUNT)], F.col("members")
     texts = (
-        with_document(records, utf8_text("value"))
-        .withColumn("symbol", once(string_content(member("document", "$.symbol"))))
-        .where(none_null("symbol"))
-        .select("symbol", F.inline(F.array(*amounts)))
+        records.select(once(members(utf8_text("value"), (), ["symbol", *names])).alias("members"))
+        .where(found[0].startswith('"'))
+        .select(
+            string_content(found[0]).alias("symbol"),
+            *(string_content(found[i]).alias(name) for i, name in enumerate(names, start=1)),
+        )
     )
-    text, precise = F.col("text"), F.col("precise")
-    error = F.abs(precise - double(text.try_cast("float")))
+
+    def measured(name: str) -> Column:
+        precise = F.when(F.col(name).rlike(_PLAIN_DECIMAL), F.col(name).try_cast("double"))
+        stored = F.col(name).try_cast("float")
+        return F.struct(F.lit(name), precise.alias("precise"), stored.alias("stored"))
+
+    values = F.inline(F.array(*map(measured, names))).alias("field", "precise", "stored")
+    error = F.abs(F.col("precise") - double("stored"))
     return (
-        texts.withColumn("precise", once(F.when(text.rlike(_PLAIN_DECIMAL), double(text))))
-        .where(precise > 0)
+        texts.select("symbol", values)
+        .where(F.col("precise") > 0)
         .groupBy("symbol", "field")
         .agg(
             F.count("*").alias("checked"),
             F.max(error).alias("max_abs_error"),
-            F.max(error / precise).alias("max_rel_error"),
+            F.max(error / F.col("precise")).alias("max_rel_error"),
         )
     )
 

@@ -23,8 +23,8 @@ _ARRIVAL = ("connection_id", "received_at")
 def subscribed_candles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The one-minute candles of every subscribed symbol, straight from the landed frames."""
     data = Recording(spark, data_dir)
-    published = frames.to_messages(data.frames(KLINE), data.subscriptions(), KLINE)
-    return current_candles(messages.to_rows(published, KLINE))
+    fields = frames.to_fields(data.frames(KLINE), data.subscriptions(), KLINE)
+    return current_candles(messages.normalize(fields, KLINE))
 
 
 def frame_scan(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
