@@ -8,7 +8,7 @@ from collections.abc import Iterable
 import duckdb
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from tests.recordings import SCHEMAS
 from tickloom.plans.catalog import expand_sql
@@ -16,12 +16,18 @@ from tickloom.plans.catalog import expand_sql
 Result = DataFrame | pa.Table
 
 
+def table_of(spark: SparkSession, name: str, rows: list[dict]) -> DataFrame:
+    """`rows` with the schema of the recording's table `name`."""
+    return spark.createDataFrame(pa.Table.from_pylist(rows, SCHEMAS[name]))
+
+
 def run_sql(data_dir: str, query: str) -> pa.Table:
     with duckdb.connect() as connection:
         connection.sql("SET TimeZone = 'UTC'")
         for table in SCHEMAS:
             path = f"{data_dir}/{table}.parquet"
-            connection.read_parquet(f"{path}/*.parquet" if os.path.isdir(path) else path).to_view(table)
+            files = f"{path}/*.parquet" if os.path.isdir(path) else path
+            connection.read_parquet(files).to_view(table)
         return connection.sql(query).to_arrow_table()
 
 

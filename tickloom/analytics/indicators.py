@@ -13,6 +13,7 @@ from tickloom.analytics.candles import (
 )
 from tickloom.functions.columns import double, floor_div, once
 from tickloom.functions.times import HOUR, MINUTE, floor_time, time_slot
+from tickloom.operators.latest import greatest_row
 from tickloom.operators.nearby import over_nearby
 from tickloom.operators.series import previous, row_number, running_max
 from tickloom.operators.smoothing import smooth
@@ -55,10 +56,8 @@ def ema_macd(candles: DataFrame) -> DataFrame:
         blend = outer * (1 - inner) * F.col(f"ema{length}") - inner * (1 - outer) * F.col("ema9")
         return blend / (outer - inner)
 
-    history = candle_history()
-    numbered = history.scan(candles.select("symbol", "starttime", "close"), position=row_number())
     averages = {f"ema{length}": (double("close"), weight[length]) for length in weight}
-    return smooth(numbered, history, "position", averages).select(
+    return smooth(candles, candle_history(), averages).select(
         "symbol",
         "starttime",
         "ema12",
@@ -83,10 +82,13 @@ def rsi_atr(candles: DataFrame, length: int = 14) -> DataFrame:
         "loss": F.greatest(before - close, F.lit(0.0)),
         "atr": F.greatest(high - low, F.abs(high - before), F.abs(low - before)),
     }
-    averages = {name: (value, 1 / length) for name, value in inputs.items()}
-    smoothed = smooth(moves, history, "move", averages, seed_rows=length)
+    # Scaling the first moves against their decay makes the average at move `length` their mean.
+    move, weight = F.col("move"), 1 / length
+    undecayed = F.pow(1 - weight, F.least(move - length, F.lit(0)))
+    seeding = undecayed * F.when(move == 1, weight).otherwise(1)
+    smoothed = smooth(moves, history, {name: (seeding * x, weight) for name, x in inputs.items()})
     strength = F.try_divide(100 * F.col("gain"), F.col("gain") + F.col("loss"))
-    return smoothed.where(F.col("move") >= length).select(
+    return smoothed.where(move >= length).select(
         "symbol", "starttime", F.coalesce(strength, F.lit(50.0)).alias("rsi"), "atr"
     )
 
@@ -107,26 +109,30 @@ def realized_volatility(candles: DataFrame) -> DataFrame:
 
 
 def max_drawdown(candles: DataFrame) -> DataFrame:
-    """Each symbol's deepest fall from an earlier peak, with its peak, trough and recovery times."""
+    """Each symbol's deepest fall from an earlier peak, with its peak, trough and recovery times.
+
+    The candles after one touch of the peak, up to the next, are one fall and its recovery.
+    """
     # Negated times make the earliest of equal peaks and of equal troughs the greatest.
     earliness = (-F.unix_micros("starttime")).alias("earliness")
-    peaked = candle_history().scan(candles, peak=running_max(F.struct("close", earliness)))
+    peaked = candle_history().scan(
+        candles,
+        peak=running_max(F.struct("close", earliness), include_own=False),
+        last_touch=running_max(F.struct("close", "starttime"), include_own=False),
+    )
     depth = (1 - double("close") / double("peak.close")).alias("depth")
-    deepest = peaked.groupBy("symbol").agg(F.max(F.struct(depth, earliness, "peak")).alias("fall"))
-
-    fell = F.col("fall.depth") > 0
-    falls = deepest.select(
-        "symbol",
-        F.col("fall.depth").alias("max_drawdown"),
-        F.col("fall.peak.close").alias("peak"),
-        F.when(fell, F.timestamp_micros(-F.col("fall.peak.earliness"))).alias("peak_time"),
-        F.when(fell, F.timestamp_micros(-F.col("fall.earliness"))).alias("trough_time"),
+    peak_time = F.timestamp_micros(-F.col("peak.earliness")).alias("peak_time")
+    falls = peaked.groupBy("last_touch.starttime", "symbol", peak_time).agg(
+        F.max(F.when(depth > 0, F.struct(depth, earliness))).alias("trough"),
+        F.max(F.when(depth <= 0, F.col("starttime"))).alias("recovery_time"),
     )
-    recovered = (F.col("starttime") > F.col("trough_time")) & (F.col("close") >= F.col("peak"))
-    return (
-        candles.join(falls, "symbol")
-        .groupBy("symbol", "max_drawdown", "peak_time", "trough_time")
-        .agg(F.min(F.when(recovered, F.col("starttime"))).alias("recovery_time"))
+    fell = F.col("trough").isNotNull()
+    return greatest_row(falls, ["symbol"], ["trough", "peak_time", "recovery_time"]).select(
+        "symbol",
+        F.coalesce("trough.depth", F.lit(0.0)).alias("max_drawdown"),
+        F.when(fell, F.col("peak_time")).alias("peak_time"),
+        F.timestamp_micros(-F.col("trough.earliness")).alias("trough_time"),
+        F.when(fell, F.col("recovery_time")).alias("recovery_time"),
     )
 
 

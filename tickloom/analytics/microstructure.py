@@ -10,12 +10,15 @@ from tickloom.analytics.quotes import (
     AMOUNTS,
     QUOTE_BLOCK,
     QUOTE_ORDER,
+    clean_quotes,
+    is_sound_quote,
     quote_history,
     quote_minute,
 )
 from tickloom.functions.columns import double
 from tickloom.functions.market import mid_price, quoted_depth, spread_bps
-from tickloom.functions.times import HOUR, MINUTE, SECOND, micros
+from tickloom.functions.times import HOUR, MINUTE, SECOND, micros, time_slot
+from tickloom.operators.joins import restrict_to
 from tickloom.operators.nearby import over_nearby, trailing
 from tickloom.operators.series import previous
 
@@ -36,9 +39,8 @@ def time_weighted_liquidity(quotes: DataFrame, max_standing: timedelta = MINUTE)
     def standing_end(window: WindowSpec) -> dict[str, Column]:
         return {"end": F.least(F.lead(start).over(window.orderBy(*_ORDER)), start + limit)}
 
-    spans = over_nearby(
-        _with_instant(quotes), ["symbol"], start, standing_end, block=micros(QUOTE_BLOCK), ahead=limit
-    )
+    timed, block = _with_instant(quotes), micros(QUOTE_BLOCK)
+    spans = over_nearby(timed, ["symbol"], start, standing_end, block=block, ahead=limit)
     hours = F.sequence(start - F.pmod(start, hour), end - 1, F.lit(hour))
     weight = F.least(end, F.col("hour") + hour) - F.greatest(start, F.col("hour"))
     return (
@@ -127,9 +129,10 @@ def markouts(quotes: DataFrame, horizon_seconds: Sequence[int] = (1, 10, 60)) ->
 
 
 def flash_moves(
-    quotes: DataFrame, threshold: float = 0.01, lookback: timedelta = MINUTE
+    stored: DataFrame, threshold: float = 0.01, lookback: timedelta = MINUTE
 ) -> DataFrame:
     """Minutes with quotes whose mid is more than `threshold` from one in the `lookback` before."""
+    quotes = clean_quotes(_in_volatile_slots(stored, threshold, lookback))
     mids = quotes.select("symbol", "transactiontime", mid_price().alias("mid"))
     extremes = {"low": (F.min, "mid"), "high": (F.max, "mid")}
     ranged = trailing(mids, ["symbol"], "transactiontime", lookback, extremes, include_now=False)
@@ -145,5 +148,24 @@ def flash_moves(
     )
 
 
+def _in_volatile_slots(stored: DataFrame, threshold: float, width: timedelta) -> DataFrame:
+    """The sound quotes of any two neighbouring slots whose mids span more than `threshold`.
+
+    Both ends of a move lie in such a pair, so all other quotes are spared the shuffles and sorts.
+    """
+    slot, pair = F.col("slot"), F.col("pair")
+    sound = stored.where(is_sound_quote()).withColumn("slot", time_slot("transactiontime", width))
+    volatile = (
+        sound.groupBy("symbol", "slot")
+        .agg(F.min(mid_price()).alias("low"), F.max(mid_price()).alias("high"))
+        .withColumn("pair", F.explode(F.array(slot, slot + 1)))
+        .groupBy("symbol", "pair")
+        .agg((F.max("high") / F.min("low") - 1).alias("span"))
+        .where(F.col("span") > threshold)
+        .select("symbol", F.explode(F.array(pair - 1, pair)).alias("slot"))
+    )
+    return restrict_to(sound, volatile)
+
+
 def _with_instant(quotes: DataFrame) -> DataFrame:
     return quotes.withColumn("instant", F.unix_micros("transactiontime"))

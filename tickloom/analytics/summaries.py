@@ -10,7 +10,7 @@ from tickloom.functions.times import HOUR, day_label, floor_time, hour_label, ut
 
 ALL_TIME = "all"
 
-# 2^14 registers: 8 KB per sketch at most, and a standard error of 0.8 percent.
+# 2^14 one-byte registers: 16 KB per sketch at most, and a standard error of 0.8 percent.
 _REGISTER_BITS = 14
 
 

@@ -14,6 +14,7 @@ from tickloom.functions.documents import (
     string_content,
 )
 from tickloom.functions.market import stream_name
+from tickloom.operators.joins import broadcast_if_small
 from tickloom.sources.landing import FRAME_SCHEMA
 
 REJECT_SCHEMA = StructType(
@@ -66,10 +67,11 @@ def subscribed_streams(subscriptions: DataFrame) -> DataFrame:
 def keep_subscribed(extracted: DataFrame, subscriptions: DataFrame, feed: Feed) -> DataFrame:
     """Keep the frames of symbols that are subscribed on the feed's channel.
 
-    There is no broadcast hint: Spark broadcasts the names only while they are measurably small.
+    Subscriptions grow with every reconnect while their distinct streams stay few, so the frames
+    normally need no shuffle.
     """
     wanted = subscribed_streams(subscriptions.where(F.col("channel") == feed.channel))
-    return extracted.join(wanted, "stream", "left_semi")
+    return extracted.join(broadcast_if_small(wanted), "stream", "left_semi")
 
 
 def message_value(feed: Feed) -> Column:

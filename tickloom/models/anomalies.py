@@ -7,6 +7,7 @@ from tickloom.analytics.quotes import AMOUNTS, quote_history
 from tickloom.feeds import BOOK
 from tickloom.functions.columns import all_of, double, is_finite, none_null
 from tickloom.functions.times import seconds_between
+from tickloom.operators.joins import broadcast_if_small
 from tickloom.operators.series import previous
 from tickloom.sources.storage import materialize
 
@@ -67,7 +68,7 @@ def anomaly_scores(stored: DataFrame, threshold: float = 5.0) -> DataFrame:
     score = F.col("score")
     cause = F.coalesce(*(F.when(F.abs(f"{name}_z") == score, name) for name in MEASURES))
     return (
-        measures.join(materialize(symbol_norms(measures)), "symbol")
+        measures.join(broadcast_if_small(materialize(symbol_norms(measures))), "symbol")
         .withColumns(deviations)
         .select(*BOOK.columns, *deviations, F.greatest(*map(F.abs, deviations)).alias("score"))
         .withColumns({"cause": cause, "anomalous": score > threshold})

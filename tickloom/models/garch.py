@@ -18,16 +18,20 @@ from pyspark.sql import functions as F
 
 from tickloom.analytics.candles import MINUTES_PER_DAY
 from tickloom.functions.columns import floor_div
+from tickloom.operators.joins import broadcast_if_small
 from tickloom.operators.packing import map_packed, pack
 from tickloom.operators.series import Series, row_number
 from tickloom.sources.storage import materialize
 
+# Omega is searched in units of the symbol's mean squared return.
 MIN_OMEGA = 1e-6
 MAX_PERSISTENCE = 0.999
 
 # A block is given this many earlier returns. What lies before them reaches its variances with a
 # weight below 0.999^60000 = 1e-26, which no double could show.
 _MEMORY = 60_000
+# Candidates are evaluated a few at a time, in arrays of about this many values.
+_CELLS_PER_CHUNK = 1 << 16
 
 _BETAS = (0, 0.003, 0.01, 0.025, 0.05, 0.1, 0.2, 0.3, 0.4, 0.5, 0.6, 0.7, 0.78, 0.85, 0.9, 0.93)
 _BETAS += (0.955, 0.97, 0.98, 0.99, 0.995, MAX_PERSISTENCE)
@@ -36,10 +40,21 @@ _STARTS = ((1, 0), (0.5, 1), (0.01, 0), (0.001, 1))
 _STEPS_PER_GRID = 5
 _STEPS = 3 * _STEPS_PER_GRID
 
-# A search has one row per start: the parameters to try next, the best so far, the likelihood
-# terms of the best, and the step length. Omega is in units of the mean squared return.
-_TRIAL, _BEST, _TERMS, _SCORE, _STRIDE, _WIDTH = np.s_[0:3], np.s_[3:6], np.s_[6:13], 6, 13, 14
+# A search is an array of candidates. Parameters are (omega, alpha, beta); `slopes` holds the two
+# gradients and three Fisher entries at `best`, and `stride` shortens a step that overshot.
+_CANDIDATE = np.dtype(
+    [
+        ("trial", float, 3),
+        ("best", float, 3),
+        ("loss", float),
+        ("slopes", float, 5),
+        ("next_variance", float),
+        ("stride", float),
+    ]
+)
 
+_SYMBOL = ("symbol", "returns", "mean_square")
+_SEARCH_SCHEMA = "symbol string, returns long, mean_square double, search binary"
 _FIT_SCHEMA = (
     "symbol string, returns long, omega double, alpha double, beta double, score double, "
     "next_vol double"
@@ -48,83 +63,106 @@ _FIT_SCHEMA = (
 
 def fit_garch(returns: DataFrame, min_returns: int = 20, block_rows: int = 1 << 17) -> DataFrame:
     """Per symbol: the parameters, their mean ln(v) + r^2/v as `score`, and the next volatility."""
-    blocks = materialize(_pack_blocks(returns, block_rows))
-    symbols = blocks.groupBy("symbol").agg(
-        F.sum("own").alias("returns"), (F.sum("own_total") / F.sum("own")).alias("mean_square")
-    )
-    blocks = blocks.join(symbols, "symbol").where(
-        (F.col("returns") >= min_returns) & (F.col("mean_square") > 0)
+    squares = materialize(returns.selectExpr("symbol", "minute", "value * value AS squares"))
+    symbols = materialize(
+        squares.groupBy("symbol")
+        .agg(F.count("*").alias("returns"), F.avg("squares").alias("mean_square"))
+        .where((F.col("returns") >= min_returns) & (F.col("mean_square") > 0))
     )
-    fits = map_packed(blocks.where(F.col("returns") <= block_rows), _fit_in_place, _FIT_SCHEMA)
-    long_histories = blocks.where(F.col("returns") > block_rows)
+    is_short = F.col("returns") <= block_rows
+    short = squares.join(broadcast_if_small(symbols.where(is_short)), "symbol")
+    fits = map_packed(pack(short, _SYMBOL, ["minute", "squares"]), _fit_in_place, _FIT_SCHEMA)
+    long_histories = symbols.where(~is_short)
     if long_histories.isEmpty():
         return fits
-    return fits.unionByName(_fit_across_blocks(materialize(long_histories)))
+    return fits.unionByName(_fit_across_blocks(squares, long_histories, block_rows))
+
+
+def _fit_in_place(histories: Iterator[SimpleNamespace]) -> Iterator[tuple]:
+    for history in histories:
+        squares, search = history.squares / history.mean_square, _first_search()
+        for step in range(1, _STEPS + 1):
+            search = _advance(search, _evaluate(search, squares, len(squares)), step)
+        yield _report(history, search)
+
+
+def _fit_across_blocks(squares: DataFrame, symbols: DataFrame, block_rows: int) -> DataFrame:
+    blocks = materialize(_pack_blocks(squares.join(symbols, "symbol", "left_semi"), block_rows))
+    searches = symbols.withColumn("search", F.lit(_first_search().tobytes()))
+    part_schema = f"{_SEARCH_SCHEMA}, block long, terms array<double>"
+    for step in range(1, _STEPS + 1):
+        spread = blocks.join(searches, "symbol").repartition("symbol", "block")
+        parts = map_packed(spread, _evaluate_blocks, part_schema)
+        in_order = parts.repartition("symbol").sortWithinPartitions("symbol", "block")
+        advanced = map_packed(in_order, partial(_advance_symbols, step=step), _SEARCH_SCHEMA)
+        searches = materialize(advanced)
+    return map_packed(searches, _report_symbols, _FIT_SCHEMA)
 
 
-def _pack_blocks(returns: DataFrame, block_rows: int) -> DataFrame:
+def _pack_blocks(squares: DataFrame, block_rows: int) -> DataFrame:
+    """Each history in blocks, of whose `squares` only the last `own` belong to the block itself."""
     history = Series(("symbol",), ("minute",), floor_div("minute", MINUTES_PER_DAY))
     index = F.col("position") - 1
-    home = floor_div(index, block_rows)
-    spread = history.scan(returns, position=row_number()).select(
-        "symbol",
-        "position",
-        (F.col("value") * F.col("value")).alias("squares"),
-        F.explode(F.sequence(home, floor_div(index + _MEMORY, block_rows))).alias("block"),
-    )
-    own = F.when(F.col("block") == home, F.col("squares"))
-    totals = (F.count(own).alias("own"), F.sum(own).alias("own_total"))
-    return pack(spread, ["symbol", "block"], ["position", "squares"], *totals).drop("position")
+    home, last = floor_div(index, block_rows), floor_div(index + _MEMORY, block_rows)
+    numbered = history.scan(squares, position=row_number())
+    spread = numbered.withColumn("block", F.explode(F.sequence(home, last)))
+    own = F.count_if(F.col("block") == home).alias("own")
+    packed = pack(spread, ["symbol", "block"], ["position", "squares"], own)
+    return packed.where(F.col("own") > 0).drop("position")
 
 
-def _fit_in_place(blocks: Iterator[SimpleNamespace]) -> Iterator[tuple]:
-    for block in blocks:
-        search = _first_search()
-        for step in range(1, _STEPS + 1):
-            search = _advance(search, _likelihood_terms(block, search[:, _TRIAL]), step)
-        yield _report(block, search)
+def _evaluate_blocks(blocks: Iterator[SimpleNamespace]) -> Iterator[tuple]:
+    for row in blocks:
+        terms = _evaluate(_search_of(row), row.squares / row.mean_square, row.own)
+        yield row.symbol, row.returns, row.mean_square, row.search, row.block, terms.ravel()
 
 
-def _fit_across_blocks(blocks: DataFrame) -> DataFrame:
-    symbol = "symbol string, returns long, mean_square double, search array<double>"
+def _advance_symbols(parts: Iterator[SimpleNamespace], step: int) -> Iterator[tuple]:
+    """Add up each symbol's blocks, which come in time order, and move its search on."""
+    for symbol, of_symbol in groupby(parts, key=lambda part: part.symbol):
+        sums = 0
+        for part in of_symbol:
+            search = _search_of(part)
+            terms = part.terms.reshape(len(search), -1)
+            sums = sums + terms[:, :-1]
+        search = _advance(search, np.c_[sums, terms[:, -1]], step)
+        yield symbol, part.returns, part.mean_square, search.tobytes()
 
-    def measure(blocks: Iterator[SimpleNamespace]) -> Iterator[tuple]:
-        for b in blocks:
-            terms = _likelihood_terms(b, b.search.reshape(-1, _WIDTH)[:, _TRIAL])
-            yield b.symbol, b.returns, b.mean_square, b.search, b.block, terms.ravel()
 
-    def advance(parts: Iterator[SimpleNamespace], step: int) -> Iterator[tuple]:
-        for _, of_symbol in groupby(parts, key=lambda part: part.symbol):
-            sums = 0
-            for part in of_symbol:
-                search = part.search.reshape(-1, _WIDTH)
-                terms = part.terms.reshape(len(search), -1)
-                sums = sums + terms[:, :-1]
-            search = _advance(search, np.c_[sums, terms[:, -1]], step)
-            yield part.symbol, part.returns, part.mean_square, search.ravel()
+def _report_symbols(symbols: Iterator[SimpleNamespace]) -> Iterator[tuple]:
+    return (_report(symbol, _search_of(symbol)) for symbol in symbols)
 
-    def report(symbols: Iterator[SimpleNamespace]) -> Iterator[tuple]:
-        return (_report(symbol, symbol.search.reshape(-1, _WIDTH)) for symbol in symbols)
 
-    def begin(symbols: Iterator[SimpleNamespace]) -> Iterator[tuple]:
-        return ((s.symbol, s.returns, s.mean_square, _first_search().ravel()) for s in symbols)
+def _search_of(row: SimpleNamespace) -> np.ndarray:
+    return np.frombuffer(row.search, _CANDIDATE)
+
+
+def _first_search() -> np.ndarray:
+    return _new_search(
+        [
+            (max(level * (1 - beta), MIN_OMEGA), share * (MAX_PERSISTENCE - beta), beta)
+            for beta in _BETAS
+            for level, share in _STARTS
+        ]
+    )
 
-    searches = map_packed(blocks.where(F.col("block") == 0).drop("squares"), begin, symbol)
-    for step in range(1, _STEPS + 1):
-        parts = map_packed(
-            blocks.join(searches, "symbol"), measure, f"{symbol}, block long, terms array<double>"
-        )
-        in_order = parts.repartition("symbol").sortWithinPartitions("symbol", "block")
-        searches = materialize(map_packed(in_order, partial(advance, step=step), symbol))
-    return map_packed(searches, report, _FIT_SCHEMA)
+
+def _new_search(trials: list[tuple[float, float, float]]) -> np.ndarray:
+    search = np.ones(len(trials), _CANDIDATE)
+    search["trial"], search["loss"] = trials, np.inf
+    return search
 
 
-def _likelihood_terms(block: SimpleNamespace, parameters: np.ndarray) -> np.ndarray:
-    """Per parameter row, the block's sums of score, two gradients and three Fisher entries, and
-    its variance after the last return."""
-    squares = block.squares / block.mean_square
-    betas, of_row = np.unique(parameters[:, 2:], return_inverse=True)
-    betas, of_row = betas[:, None], of_row.ravel()
+def _evaluate(search: np.ndarray, squares: np.ndarray, own: int) -> np.ndarray:
+    """Per trial: the loss and slopes summed over the last `own` squares, and the next variance."""
+    trials, size = search["trial"], max(_CELLS_PER_CHUNK // len(squares), len(_STARTS))
+    chunks = (trials[start : start + size] for start in range(0, len(trials), size))
+    return np.vstack([_likelihood_terms(chunk, squares, own) for chunk in chunks])
+
+
+def _likelihood_terms(trials: np.ndarray, squares: np.ndarray, own: int) -> np.ndarray:
+    betas, of_trial = np.unique(trials[:, 2], return_inverse=True)
+    betas = betas[:, None]
 
     # Variance = omega * constant + alpha * shocks + initial; shocks are summed by doubling.
     initial = betas ** np.arange(len(squares) + 1)
@@ -132,11 +170,11 @@ def _likelihood_terms(block: SimpleNamespace, parameters: np.ndarray) -> np.ndar
     for lag in 2 ** np.arange(len(squares).bit_length()):
         shocks[:, lag:] += betas**lag * shocks[:, :-lag]
     bases = ((1 - initial) / (1 - betas), shocks, initial)
-    constant, shocks, initial = (basis[of_row, -block.own - 1 :] for basis in bases)
-    variance = parameters[:, :1] * constant + parameters[:, 1:2] * shocks + initial
+    constant, shocks, initial = (basis[of_trial, -own - 1 :] for basis in bases)
+    variance = trials[:, :1] * constant + trials[:, 1:2] * shocks + initial
 
     following, variance = variance[:, -1], variance[:, :-1]
-    ratio = squares[-block.own :] / variance
+    ratio = squares[-own:] / variance
     by_omega, by_alpha, excess = constant[:, :-1] / variance, shocks[:, :-1] / variance, ratio - 1
     products = (
         (by_omega, excess),
@@ -145,59 +183,51 @@ def _likelihood_terms(block: SimpleNamespace, parameters: np.ndarray) -> np.ndar
         (by_omega, by_alpha),
         (by_alpha, by_alpha),
     )
-    sums = (np.einsum("ij,ij->i", *pair) for pair in products)
-    return np.column_stack([(np.log(variance) + ratio).sum(axis=1), *sums, following])
+    slopes = (np.einsum("ij,ij->i", *pair) for pair in products)
+    return np.column_stack([(np.log(variance) + ratio).sum(axis=1), *slopes, following])
 
 
-def _first_search() -> np.ndarray:
-    return _new_search(
-        [
-            (max(level * (1 - beta), MIN_OMEGA), share * (MAX_PERSISTENCE - beta), beta)
-            for beta in _BETAS
-            for level, share in _STARTS
-        ]
-    )
-
-
-def _new_search(trials: list[tuple[float, float, float]]) -> np.ndarray:
-    search = np.ones((len(trials), _WIDTH))
-    search[:, _TRIAL], search[:, _SCORE] = trials, np.inf
+def _advance(search: np.ndarray, terms: np.ndarray, step: int) -> np.ndarray:
+    """Accept the trials that improved, shorten the stride of the rest, and choose new trials."""
+    tried = search.copy()
+    tried["best"], tried["loss"] = search["trial"], terms[:, 0]
+    tried["slopes"], tried["next_variance"] = terms[:, 1:-1], terms[:, -1]
+    better = tried["loss"] <= search["loss"]
+    search = np.where(better, tried, search)
+    if step % _STEPS_PER_GRID == 0 and step < _STEPS:
+        return _narrowed(search)
+    search["stride"] = np.where(better, np.minimum(2 * search["stride"], 1), search["stride"] / 4)
+    search["trial"] = search["best"] + search["stride"][:, None] * _scoring_step(search)
     return search
 
 
-def _advance(search: np.ndarray, terms: np.ndarray, step: int) -> np.ndarray:
-    """Accept the trials that improved, shorten the stride of the rest, and choose new trials."""
-    search = search.copy()
-    better = terms[:, 0] <= search[:, _SCORE]
-    search[better, _BEST], search[better, _TERMS] = search[better, _TRIAL], terms[better]
-    stride = np.where(better, np.minimum(2 * search[:, _STRIDE], 1), search[:, _STRIDE] / 4)
-    omega, alpha, beta = search[:, _BEST].T
+def _narrowed(search: np.ndarray) -> np.ndarray:
+    """A new search on a finer grid of betas around the best candidate."""
+    omega, alpha, beta = search["best"][search["loss"].argmin()]
+    grid = np.unique(search["best"][:, 2])
+    around = np.searchsorted(grid, beta) + np.linspace(-1, 1, 11)
+    finer = np.unique(np.interp(around, np.arange(len(grid)), grid))
+    return _new_search([(omega, min(alpha, MAX_PERSISTENCE - b), b) for b in finer])
 
-    if step % _STEPS_PER_GRID == 0 and step < _STEPS:
-        top, grid = search[:, _SCORE].argmin(), np.unique(beta)
-        around = np.searchsorted(grid, beta[top]) + np.linspace(-1, 1, 11)
-        finer = np.unique(np.interp(around, np.arange(len(grid)), grid))
-        return _new_search([(omega[top], min(alpha[top], MAX_PERSISTENCE - b), b) for b in finer])
 
-    # A scoring step in (omega, alpha); where one hits a bound, the other is solved for again.
-    _, g_omega, g_alpha, f_omega, f_both, f_alpha, _ = search[:, _TERMS].T
+def _scoring_step(search: np.ndarray) -> np.ndarray:
+    """The change in omega and alpha. Where one hits a bound, the other is solved for again."""
+    omega, alpha, beta = search["best"].T
+    g_omega, g_alpha, f_omega, f_both, f_alpha = search["slopes"].T
     f_alpha = f_alpha * (1 + 1e-9) + 1e-100
     room = (-alpha, MAX_PERSISTENCE - beta - alpha)
     d_alpha = (f_omega * g_alpha - f_both * g_omega) / (f_omega * f_alpha - f_both**2)
     d_omega = np.maximum((g_omega - f_both * np.clip(d_alpha, *room)) / f_omega, MIN_OMEGA - omega)
     d_alpha = np.clip((g_alpha - f_both * d_omega) / f_alpha, *room)
-    search[:, _TRIAL] = np.column_stack([omega + stride * d_omega, alpha + stride * d_alpha, beta])
-    search[:, _STRIDE] = stride
-    return search
+    return np.column_stack([d_omega, d_alpha, np.zeros_like(beta)])
 
 
 def _report(symbol: SimpleNamespace, search: np.ndarray) -> tuple:
-    best = search[search[:, _SCORE].argmin()]
-    (omega, alpha, beta), (score, *_, following) = best[_BEST], best[_TERMS]
-    scale = symbol.mean_square
+    winner, scale = search[search["loss"].argmin()], symbol.mean_square
+    omega, alpha, beta = winner["best"]
     # A hair inside the bounds, so that they also hold when checked in floating point.
     omega = max(omega, MIN_OMEGA * (1 + 1e-12))
     alpha = max(0.0, min(alpha, MAX_PERSISTENCE - beta - 1e-15))
-    score = score / symbol.returns + np.log(scale)
-    next_vol = np.sqrt(following * scale)
+    score = winner["loss"] / symbol.returns + np.log(scale)
+    next_vol = np.sqrt(winner["next_variance"] * scale)
     return symbol.symbol, symbol.returns, omega * scale, alpha, beta, score, next_vol

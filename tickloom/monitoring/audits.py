@@ -10,6 +10,7 @@ from tickloom.analytics.quotes import AMOUNTS
 from tickloom.feeds import BOOK, KLINE
 from tickloom.functions.columns import any_of, is_finite, names_where, none_null
 from tickloom.functions.times import MILLISECOND, MINUTE, is_whole_minute, micros, micros_between
+from tickloom.operators.joins import broadcast_if_small
 from tickloom.sources.storage import materialize
 
 UPDATE_KEY = ("update_id", "symbol")
@@ -61,16 +62,19 @@ def failing_quotes(stored: DataFrame) -> DataFrame:
 def with_id_conflicts(stored: DataFrame) -> DataFrame:
     """Add `id_conflict`, true where different quotes share a symbol and update id, else null.
 
-    Conflicts are rare. Writing them out lets Spark see that, and spare the table a shuffle.
+    Quotes are compared by a 64-bit fingerprint, which halves the shuffle and needs no sort. A
+    conflict has one chance in 2^64 to go unseen. Conflicts are rare, so they are usually broadcast.
     """
-    content = F.struct(*(name for name in BOOK.columns if name not in UPDATE_KEY))
+    content = [name for name in BOOK.columns if name not in UPDATE_KEY]
+    # The hash skips nulls, so it has to be told where they are.
+    fingerprint = F.xxhash64(*content, *map(F.isnull, content))
     conflicts = (
         stored.where(none_null(*UPDATE_KEY))
         .groupBy(*UPDATE_KEY)
-        .agg((F.min(content) != F.max(content)).alias("id_conflict"))
+        .agg((F.min(fingerprint) != F.max(fingerprint)).alias("id_conflict"))
         .where("id_conflict")
     )
-    return stored.join(materialize(conflicts), list(UPDATE_KEY), "left")
+    return stored.join(broadcast_if_small(materialize(conflicts)), list(UPDATE_KEY), "left")
 
 
 def breach_report(failing: DataFrame, rules: Sequence[str], checked: DataFrame) -> DataFrame:

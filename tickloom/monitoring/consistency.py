@@ -10,8 +10,10 @@ from tickloom.analytics.quotes import is_complete_quote, quote_history, quote_mi
 from tickloom.feeds import BOOK, KLINE
 from tickloom.functions.columns import all_of, double, floor_div, is_finite, none_null
 from tickloom.functions.times import HOUR, MINUTE, floor_time, shift, time_slot
+from tickloom.operators.joins import broadcast_if_small
 from tickloom.operators.runs import runs
 from tickloom.operators.series import running_max
+from tickloom.sources.storage import materialize
 
 _TRADES_PER_BLOCK = 1 << 14
 
@@ -30,15 +32,17 @@ def revision_conflicts(revisions: DataFrame) -> DataFrame:
     singles = (
         revisions.where(whole)
         .distinct()
+        .withColumn("block", floor_div(trades, _TRADES_PER_BLOCK))
+        .repartition(*CANDLE_KEY, "block")
         .select(
             *CANDLE_KEY,
-            floor_div(trades, _TRADES_PER_BLOCK).alias("block"),
+            "block",
             F.pmod(trades, _TRADES_PER_BLOCK).alias("step"),
             F.lit(1).alias("revisions"),
             closed.cast("int").alias("closings"),
             F.when(closed, trades).alias("min_closed_trades"),
             F.when(~closed, trades).alias("max_open_trades"),
-            *(value.alias(f"{end}_{name}") for name, value in ranged.items() for end in ("min", "max")),
+            *(x.alias(f"{end}_{name}") for name, x in ranged.items() for end in ("min", "max")),
             F.lit(False).alias("went_backwards"),
         )
     )
@@ -106,11 +110,27 @@ def candle_gaps(revisions: DataFrame) -> DataFrame:
 
 
 def crossed_episodes(stored_quotes: DataFrame) -> DataFrame:
-    """The spells in which a symbol's bid stood at or above its ask."""
-    cross = double("bestbidprice") - double("bestaskprice")
-    quotes = stored_quotes.where(is_complete_quote()).select(*BOOK.columns).distinct()
-    marked = quotes.withColumns({"max_cross": cross, "crossed": cross >= 0})
-    spells = runs(marked, quote_history(), ["crossed"], maxima=["max_cross"])
+    """The spells in which a symbol's bid stood at or above its ask.
+
+    A block without a crossed quote can only end an episode, so its first instant stands in for it
+    and just the other blocks are deduplicated and sorted.
+    """
+    history, cross = quote_history(), double("bestbidprice") - double("bestaskprice")
+    quotes = history.with_block(stored_quotes.where(is_complete_quote()).select(*BOOK.columns))
+    blocks = materialize(
+        quotes.groupBy(*history.block_keys).agg(
+            F.min("transactiontime").alias("transactiontime"),
+            F.bool_or(cross >= 0).alias("crossed"),
+        )
+    )
+    troubled = broadcast_if_small(blocks.where("crossed").select(*history.block_keys))
+    marked = (
+        quotes.join(troubled, history.block_keys, "left_semi")
+        .distinct()
+        .withColumns({"max_cross": cross, "crossed": cross >= 0})
+        .unionByName(blocks.where(~F.col("crossed")), allowMissingColumns=True)
+    )
+    spells = runs(marked, history, ["crossed"], maxima=["max_cross"])
     # Crossed and normal spells alternate, so every second one is an episode.
     return spells.where("crossed").select(
         "symbol",

@@ -47,6 +47,11 @@ class Series:
     def inside_block(self) -> WindowSpec:
         return Window.partitionBy(*self.block_keys).orderBy(*self.order)
 
+    @property
+    def across_blocks(self) -> WindowSpec:
+        """A key's blocks in order. Use it on a few summary rows per block, never on all rows."""
+        return Window.partitionBy(*self.keys).orderBy(BLOCK)
+
     def with_block(self, rows: DataFrame) -> DataFrame:
         # A block that cannot be null keeps joins from pushing null checks into only one branch
         # of the plan, which would stop the branches from sharing their scan and first shuffle.
@@ -59,7 +64,7 @@ class Series:
         summaries = blocked.groupBy(*self.block_keys).agg(
             *(scan.summary(sort_key).alias(name) for name, scan in scans.items())
         )
-        across = Window.partitionBy(*self.keys).orderBy(BLOCK)
+        across = self.across_blocks
         parts = (scan.inherited(F.col(name), across).alias(name) for name, scan in scans.items())
         inherited = summaries.select(*self.block_keys, F.struct(*parts).alias("_inherited"))
 

@@ -3,7 +3,7 @@
 import math
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tickloom.operators.series import Series
@@ -13,62 +13,54 @@ _LOG_UNDERFLOW = -745.2
 
 
 def smooth(
-    rows: DataFrame,
-    series: Series,
-    position: str,
-    averages: Mapping[str, tuple[Column, float]],
-    seed_rows: int = 1,
+    rows: DataFrame, series: Series, averages: Mapping[str, tuple[Column, float]]
 ) -> DataFrame:
     """Add exponential averages, each given as (value, weight of a new value).
 
-    `position` numbers each series' rows from 1. At row `seed_rows` an average is the plain mean
-    of the values so far, and before that it is meaningless; it never restarts.
+    An average starts at the first value of its series and never restarts.
 
-    With decay d, the average at row i of a block is d^i * (inherited + sum of u_j / d^j), where
-    u is the weighted input. Blocks must be short enough for d^-length to fit a double: a day of
-    minutes allows weights up to a third.
+    With decay d, the average at row i of a block is d^i * (inherited + weight * sum of x_j / d^j).
+    Blocks must be short enough for d^-length to fit a double: a day of minutes allows weights up
+    to a third.
     """
-    so_far = series.inside_block.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    place, step = F.col(position), F.col("_step")
-    decays = {name: 1 - weight for name, (_, weight) in averages.items()}
-
-    def scaled_input(value: Column, weight: float) -> Column:
-        seed_weight = F.pow(1 - weight, place - seed_rows) / seed_rows
-        weighted = value * F.when(place <= seed_rows, seed_weight).otherwise(weight)
-        return weighted / F.pow(1 - weight, step)
-
+    step = F.col("_step")
+    weights = {name: weight for name, (_, weight) in averages.items()}
+    decayed = {name: F.pow(1 - weight, step) for name, weight in weights.items()}
+    scaled = {name: weight * F.col(name) / decayed[name] for name, weight in weights.items()}
     inputs = (
         series.with_block(rows)
         .withColumn("_step", F.row_number().over(series.inside_block))
-        .withColumns({name: scaled_input(*average) for name, average in averages.items()})
+        .withColumns({name: value for name, (value, _) in averages.items()})
     )
+
     blocks = inputs.groupBy(*series.block_keys).agg(
-        F.min(place).alias("_first"),
-        F.max(place).alias("_last"),
-        *((F.sum(name) * F.pow(decay, F.max(step))).alias(name) for name, decay in decays.items()),
+        F.max(step).alias("_length"),
+        F.struct(*(F.min_by(name, step).alias(name) for name in averages)).alias("_opening"),
+        *((F.sum(scaled[name]) * F.min(decayed[name])).alias(name) for name in averages),
+    )
+    across = series.across_blocks
+    placed = blocks.withColumns(
+        {"_through": F.sum("_length").over(across), "_seed": F.first("_opening").over(across)}
     )
-    parts = (_inherited(series, name, decay).alias(name) for name, decay in decays.items())
-    inherited = blocks.select(*series.block_keys, F.struct(*parts).alias("_inherited"))
+    parts = (_inherited(across, name, 1 - weight).alias(name) for name, weight in weights.items())
+    inherited = placed.select(*series.block_keys, F.struct(*parts).alias("_inherited"))
 
-    sums = inputs.withColumns({name: F.sum(name).over(so_far) for name in averages})
-    smoothed = {
-        name: F.pow(decay, step) * (F.col("_inherited")[name] + F.col(name))
-        for name, decay in decays.items()
-    }
+    so_far = series.inside_block.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    sums = inputs.withColumns({name: F.sum(scaled[name]).over(so_far) for name in averages})
+    whole = {name: decayed[name] * (F.col("_inherited")[name] + F.col(name)) for name in averages}
     joined = sums.join(inherited, series.block_keys)
-    return joined.withColumns(smoothed).select(*rows.columns, *averages)
+    return joined.withColumns(whole).select(*rows.columns, *averages)
 
 
-def _inherited(series: Series, name: str, decay: float) -> Column:
-    """The average on entering a block: the decayed sum of what each earlier block added.
+def _inherited(across: WindowSpec, name: str, decay: float) -> Column:
+    """The average on entering a block: what is left of the first value and of each earlier block.
 
     Every block has a row, so beyond `reach` blocks the decay is exactly zero in doubles.
     """
     reach = math.ceil(_LOG_UNDERFLOW / math.log(decay)) + 1
-    earlier = Window.partitionBy(*series.keys).orderBy("_first").rowsBetween(-reach, -1)
-    added = F.collect_list(F.struct(name, "_last")).over(earlier)
+    rows_before = F.col("_through") - F.col("_length")
     return F.aggregate(
-        added,
-        F.lit(0.0),
-        lambda total, block: total + block[name] * F.pow(decay, F.col("_first") - 1 - block["_last"]),
+        F.collect_list(F.struct(name, "_through")).over(across.rowsBetween(-reach, -1)),
+        F.col("_seed")[name] * F.pow(decay, rows_before),
+        lambda total, block: total + block[name] * F.pow(decay, rows_before - block["_through"]),
     )

@@ -47,7 +47,7 @@ def quote_markouts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def flash_moves(spark: SparkSession, data_dir: str) -> DataFrame:
     """Minutes with quotes over one percent away from a price of the preceding minute."""
-    return microstructure.flash_moves(load_quotes(spark, data_dir))
+    return microstructure.flash_moves(Recording(spark, data_dir).table(BOOK))
 
 
 def approx_spread_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
