@@ -61,7 +61,8 @@ SCHEMAS = {
     ),
 }
 
-_JUNK = ("", " ", "pong", "[]", "17", "null", "{}", '{"data":null}', '{"data":[1]}', "<p>a\r\nü</p>")
+_JUNK = ("", " ", "pong", "[]", "17", "null", "{}", '{"data":null}', '{"data":[1]}')
+_JUNK += ("<p>a\r\nü</p>",)
 _BAD_VALUES = (None, "n/a", "", " 12.5 ", "1e2", "NaN", "-Infinity", 2.5, 1.5e-07, "7", True, 0)
 
 
@@ -238,7 +239,11 @@ def _damaged(rng: random.Random, fields: dict) -> dict:
         return {**fields, key: rng.choice(_BAD_VALUES if len(key) == 1 else _BAD_VALUES[:8])}
     if luck < 0.11:
         return {name: value for name, value in fields.items() if name != key}
-    return {**fields, "extra": {key: [1]}} if luck < 0.14 else fields
+    if luck < 0.14:
+        return {**fields, "extra": {key: [1]}}
+    if luck < 0.15:
+        return {name.swapcase() if name == key else name: value for name, value in fields.items()}
+    return fields
 
 
 def _mangled(rng: random.Random, text: str) -> str:

@@ -3,10 +3,14 @@
 import json
 from decimal import Decimal
 
-from tests.compare import assert_rows, table_of
+from tests.compare import assert_rows, rows_of, table_of
 from tests.recordings import INF, MIDNIGHT, candle, message, record
-from tickloom.feeds import KLINE
+from tickloom.feeds import FEEDS, KLINE
 from tickloom.ingest import messages
+from tickloom.ingest.repair import repair
+from tickloom.plans import stages
+from tickloom.sources.recording import Recording
+from tickloom.sources.topics import POSITION
 
 ROW = candle("ÖRE", MIDNIGHT, 101.75)
 SOUND = json.dumps(message(ROW)).encode()
@@ -87,3 +91,39 @@ def test_dead_letters_keep_their_bytes_and_name_their_fault(spark):
         letters.select("value", "reason", "null_columns", "value_bytes"),
         [(value, *fault, len(value or b"")) for value, fault in faults.items()],
     )
+
+
+def test_only_misspelled_values_are_repaired(spark):
+    mendable = {
+        changed({"numTrades": " 3", "klineClosed": "True"}): {},
+        changed({"numTrades": 3.0, "klineClosed": 0}): {"klineClosed": False},
+        changed({"startTime": MIDNIGHT}): {},
+        changed({"volume": "1,250.5"}): {"volume": "1250.5"},
+        SOUND.replace(b"symbol", b"SYMBOL"): {},
+    }
+    hopeless = [
+        changed({"numTrades": 3.5}),
+        changed({"numTrades": "3", "low": None}),
+        changed({"klineClosed": 2}),
+        changed({"volume": "1,250"}),
+        changed({"closeTime": 2**63 - 1}),
+        changed({"LOW": "1"}).replace(b'"low"', b'"Low"'),
+        *NOT_OBJECTS,
+    ]
+    letters = messages.dead_letters(topic(spark, [*mendable, *hopeless, SOUND]), KLINE)
+    repaired = sorted(rows_of(repair(letters, KLINE).select("offset", "message")))
+    expected = [(i, message(ROW) | effect) for i, effect in enumerate(mendable.values())]
+    assert [(offset, json.loads(text)) for offset, text in repaired] == expected
+
+
+def test_repaired_messages_decode_whole_and_keep_what_was_readable(spark, data_dir):
+    repaired = stages.dead_letter_repair(spark, data_dir).withColumnRenamed("message", "value")
+    for feed in FEEDS:
+        sources = Recording(spark, data_dir).records(feed), repaired.where(f"feed = '{feed.name}'")
+        before, after = (rows_of(messages.to_rows(rows, feed, keep=POSITION)) for rows in sources)
+        originals = {row[:2]: row for row in before}
+        assert after
+        for row in after:
+            original = originals[row[:2]]
+            assert None in original and None not in row
+            assert all(old is None or repr(old) == repr(new) for old, new in zip(original, row))

@@ -156,9 +156,11 @@ def test_next_move_is_as_good_as_a_regression_on_book_balance(spark, data_dir):
             QUALIFY seq = max(seq) OVER (PARTITION BY symbol, minute_start)
         )
         SELECT a.symbol, a.minute_start, b.mid > a.mid AS went_up,
-            a.bestbidqty::DOUBLE / (a.bestbidqty::DOUBLE + a.bestaskqty) AS balance, 1.0::DOUBLE AS one
+            a.bestbidqty::DOUBLE / (a.bestbidqty::DOUBLE + a.bestaskqty) AS balance,
+            1.0::DOUBLE AS one
         FROM closing a
-        JOIN closing b ON b.symbol = a.symbol AND b.minute_start = a.minute_start + INTERVAL 1 MINUTE
+        JOIN closing b
+            ON b.symbol = a.symbol AND b.minute_start = a.minute_start + INTERVAL 1 MINUTE
         WHERE a.mid <> b.mid
     """
     training, held_out = split(frame_of(select(data_dir, "quotes", query)), "minute_start")
@@ -188,7 +190,8 @@ def test_range_forecast_is_as_good_as_a_line_through_the_last_range(spark, data_
         )
         SELECT b.*, a.actual AS earlier
         FROM buckets a
-        JOIN buckets b ON b.symbol = a.symbol AND b.bucket_start = a.bucket_start + INTERVAL 5 MINUTE
+        JOIN buckets b
+            ON b.symbol = a.symbol AND b.bucket_start = a.bucket_start + INTERVAL 5 MINUTE
     """
     training, held_out = split(frame_of(select(data_dir, "candles", query)), "bucket_start")
     baseline = np.polyval(np.polyfit(training.earlier, training.actual, 1), held_out.earlier)
@@ -215,7 +218,8 @@ def test_planted_faults_get_the_highest_anomaly_scores(spark):
         for i in range(300):
             time = MIDNIGHT + i * SECOND + (HOUR if symbol == "WIDE" and i >= 200 else 0)
             sizes = {"bestbidqty": rng.uniform(5, 9), "bestaskqty": rng.uniform(5, 9)}
-            rows.append(quote(symbol, time, i, bestaskprice=99 + spread * rng.uniform(1, 2), **sizes))
+            ask = 99 + spread * rng.uniform(1, 2)
+            rows.append(quote(symbol, time, i, bestaskprice=ask, **sizes))
     # A spread that is normal for the other symbol, a crossed book and an empty side.
     rows[50]["bestaskprice"], rows[60]["bestaskprice"], rows[70]["bestbidqty"] = 102.0, 98.0, 0.0
 

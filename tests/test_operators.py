@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from tests.compare import assert_rows, assert_same, grouped
+from tests.compare import assert_rows, assert_same, grouped, rows_of
 from tickloom.functions.columns import floor_div
 from tickloom.operators.asof import as_of_join
 from tickloom.operators.components import connected_components
@@ -19,9 +19,14 @@ from tickloom.operators.latest import greatest_row
 from tickloom.operators.nearby import over_nearby, trailing
 from tickloom.operators.quantiles import median, percentile_rank, values_at_ranks
 from tickloom.operators.runs import runs
-from tickloom.operators.series import Series, previous, row_number, running_max, running_sum
-
-BLOCKS = pytest.mark.parametrize("block", [1, 7, 10**9])
+from tickloom.operators.series import (
+    BLOCK,
+    Series,
+    previous,
+    row_number,
+    running_max,
+    running_sum,
+)
 
 
 def make_events() -> list[tuple]:
@@ -43,12 +48,20 @@ def events(spark):
     spark.catalog.clearCache()
 
 
-def series(block: int) -> Series:
-    return Series(("key",), ("second", "id"), floor_div("second", block))
+@pytest.fixture(params=[(1, None), (7, None), (10**9, None), (30, 20)], ids=str)
+def series(request, spark) -> Series:
+    seconds, block_rows = request.param
+    return Series(("key",), ("second", "id"), floor_div("second", seconds), block_rows)
+
+
+def test_a_crowded_block_is_cut_even_within_one_instant(spark):
+    burst = spark.range(20_000).selectExpr("'hot' AS key", "0 AS second", "id")
+    blocked = Series(("key",), ("second", "id"), F.col("second"), 2_000).with_block(burst)
+    sizes = [size for _, size in rows_of(blocked.groupBy(BLOCK).count())]
+    assert sum(sizes) == 20_000 and max(sizes) < 4_000
 
 
-@BLOCKS
-def test_scans_equal_one_window_per_key(events, block):
+def test_scans_equal_one_window_per_key(events, series):
     whole = Window.partitionBy("key").orderBy("second", "id")
     earlier = whole.rowsBetween(Window.unboundedPreceding, -1)
     cases = {
@@ -58,11 +71,11 @@ def test_scans_equal_one_window_per_key(events, block):
         "peak": (running_max("id"), F.max("id").over(whole)),
         "earlier_peak": (running_max("id", include_own=False), F.max("id").over(earlier)),
     }
-    scanned = series(block).scan(events, **{name: scan for name, (scan, _) in cases.items()})
+    scanned = series.scan(events, **{name: scan for name, (scan, _) in cases.items()})
     assert_same(scanned, events.withColumns({name: plain for name, (_, plain) in cases.items()}))
 
 
-@BLOCKS
+@pytest.mark.parametrize("block", [1, 7, 10**9])
 def test_nearby_windows_equal_one_window_per_key(events, block):
     def total(window):
         return {"total": F.sum("value").over(window.orderBy("second").rangeBetween(-9, 2))}
@@ -83,8 +96,7 @@ def test_trailing_aggregates_equal_a_sliding_frame(events, include_now):
     )
 
 
-@BLOCKS
-def test_runs_continue_across_blocks(events, block):
+def test_runs_continue_across_blocks(events, series):
     expected = []
     for key, rows in grouped(EVENTS).items():
         spells = [list(spell) for _, spell in groupby(rows, key=lambda row: row[2])]
@@ -92,7 +104,7 @@ def test_runs_continue_across_blocks(events, block):
         for number, (spell, end) in enumerate(zip(spells, ends), start=1):
             start, _, value = spell[0]
             expected.append((key, number, value, start, end, len(spell), max(r[1] for r in spell)))
-    assert_rows(runs(events, series(block), ["value"], maxima=["id"]), expected)
+    assert_rows(runs(events, series, ["value"], maxima=["id"]), expected)
 
 
 def test_as_of_join_takes_the_last_strictly_earlier_event(spark, events):
@@ -142,7 +154,9 @@ def test_components_of_a_long_chain_a_star_and_a_loop(spark):
     assert_rows(found, [(node, group[0], len(group)) for group in groups for node in group])
 
 
-@pytest.mark.parametrize(("max_bytes", "join"), [(5000, "BroadcastHashJoin"), (500, "SortMergeJoin")])
+@pytest.mark.parametrize(
+    ("max_bytes", "join"), [(5000, "BroadcastHashJoin"), (500, "SortMergeJoin")]
+)
 def test_a_side_is_broadcast_only_if_it_is_measured_small(spark, events, capsys, max_bytes, join):
     keys = spark.createDataFrame([("cold",), ("x" * 1000,), (None,)], "key string")
     matched = events.join(broadcast_if_small(keys, max_bytes), "key", "left_semi")

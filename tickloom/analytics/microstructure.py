@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -14,10 +15,11 @@ from tickloom.analytics.quotes import (
     is_sound_quote,
     quote_history,
     quote_minute,
+    standing_quotes,
 )
 from tickloom.functions.columns import double
 from tickloom.functions.market import mid_price, quoted_depth, spread_bps
-from tickloom.functions.times import HOUR, MINUTE, SECOND, micros, time_slot
+from tickloom.functions.times import HOUR, MINUTE, SECOND, micros, seconds_between, time_slot
 from tickloom.operators.joins import restrict_to
 from tickloom.operators.nearby import over_nearby, trailing
 from tickloom.operators.series import previous
@@ -26,7 +28,7 @@ from tickloom.operators.series import previous
 _ORDER = ("instant", *QUOTE_ORDER[1:])
 
 
-def time_weighted_liquidity(quotes: DataFrame, max_standing: timedelta = MINUTE) -> DataFrame:
+def time_weighted_liquidity(stored: DataFrame, max_standing: timedelta = MINUTE) -> DataFrame:
     """Hourly spread and depth, weighted by how long each quote stood.
 
     A quote stands until the next one but at most `max_standing`, so outages carry no weight.
@@ -37,9 +39,9 @@ def time_weighted_liquidity(quotes: DataFrame, max_standing: timedelta = MINUTE)
     start, end = F.col("instant"), F.col("end")
 
     def standing_end(window: WindowSpec) -> dict[str, Column]:
-        return {"end": F.least(F.lead(start).over(window.orderBy(*_ORDER)), start + limit)}
+        return {"end": F.least(F.lead(start).over(window.orderBy(start)), start + limit)}
 
-    timed, block = _with_instant(quotes), micros(QUOTE_BLOCK)
+    timed, block = _with_instant(standing_quotes(stored)), micros(QUOTE_BLOCK)
     spans = over_nearby(timed, ["symbol"], start, standing_end, block=block, ahead=limit)
     hours = F.sequence(start - F.pmod(start, hour), end - 1, F.lit(hour))
     weight = F.least(end, F.col("hour") + hour) - F.greatest(start, F.col("hour"))
@@ -84,41 +86,23 @@ def markouts(quotes: DataFrame, horizon_seconds: Sequence[int] = (1, 10, 60)) ->
 
     A quote is left out of a horizon that reaches beyond its symbol's final quote.
     """
-    horizons = {seconds: micros(seconds * SECOND) for seconds in horizon_seconds}
-    instant, mid, later = F.col("instant"), F.col("mid"), F.col("later_mid")
-
-    def later_mids(window: WindowSpec) -> dict[str, Column]:
-        place = F.row_number().over(window.orderBy(*_ORDER))
-        by_time = window.orderBy(instant)
-        marks = (
-            F.struct(
-                F.lit(seconds).alias("horizon_seconds"),
-                (instant + reach).alias("marked_at"),
-                F.max_by(mid, place)
-                .over(by_time.rangeBetween(Window.unboundedPreceding, reach))
-                .alias("later_mid"),
-            )
-            for seconds, reach in horizons.items()
-        )
-        return {"marks": F.array(*marks)}
-
-    timed = _with_instant(quotes).withColumn("mid", mid_price())
-    marked = over_nearby(
-        timed,
-        ["symbol"],
-        instant,
-        later_mids,
-        block=micros(QUOTE_BLOCK),
-        ahead=max(horizons.values()),
-    )
-    finals = timed.groupBy("symbol").agg(F.max(instant).alias("final"))
+    if quote_history().crowded_rows(quotes):
+        # Quotes of one instant share their later mids. Finding those once bounds every block.
+        instant = ["transactiontime", "symbol"]
+        marks = _with_later_mids(standing_quotes(quotes), horizon_seconds)
+        marked = quotes.join(marks.select(*instant, "marks"), instant)
+    else:
+        marked = _with_later_mids(quotes, horizon_seconds)
+
+    finals = quotes.groupBy("symbol").agg(F.max("transactiontime").alias("final"))
     bid, ask = F.col("bestbidqty"), F.col("bestaskqty")
     heavier = F.when(bid > ask, "bid").when(bid < ask, "ask").otherwise("even")
+    mid, later = mid_price(), F.col("later_mid")
     return (
         marked.join(finals, "symbol")
-        .select("symbol", "mid", "final", heavier.alias("heavier_side"), F.inline("marks"))
-        .where(F.col("marked_at") <= F.col("final"))
-        .groupBy("symbol", "heavier_side", "horizon_seconds")
+        .select("*", F.inline("marks"))
+        .where(seconds_between("transactiontime", "final") >= F.col("horizon_seconds"))
+        .groupBy("symbol", heavier.alias("heavier_side"), "horizon_seconds")
         .agg(
             F.count("*").alias("quotes"),
             F.count_if(later > mid).alias("up"),
@@ -128,22 +112,50 @@ def markouts(quotes: DataFrame, horizon_seconds: Sequence[int] = (1, 10, 60)) ->
     )
 
 
+def _with_later_mids(quotes: DataFrame, horizon_seconds: Sequence[int]) -> DataFrame:
+    """Add `marks`: per horizon, the mid of the last quote at or before the horizon's end."""
+    reaches = {seconds: micros(seconds * SECOND) for seconds in horizon_seconds}
+    instant = F.col("instant")
+
+    def marks(window: WindowSpec) -> dict[str, Column]:
+        last_mid = F.max_by(mid_price(), F.row_number().over(window.orderBy(*_ORDER)))
+        up_to = partial(window.orderBy(instant).rangeBetween, Window.unboundedPreceding)
+        pairs = (
+            F.struct(
+                F.lit(seconds).alias("horizon_seconds"),
+                last_mid.over(up_to(reach)).alias("later_mid"),
+            )
+            for seconds, reach in reaches.items()
+        )
+        return {"marks": F.array(*pairs)}
+
+    block, ahead = micros(QUOTE_BLOCK), max(reaches.values())
+    return over_nearby(_with_instant(quotes), ["symbol"], instant, marks, block=block, ahead=ahead)
+
+
 def flash_moves(
     stored: DataFrame, threshold: float = 0.01, lookback: timedelta = MINUTE
 ) -> DataFrame:
     """Minutes with quotes whose mid is more than `threshold` from one in the `lookback` before."""
     quotes = clean_quotes(_in_volatile_slots(stored, threshold, lookback))
     mids = quotes.select("symbol", "transactiontime", mid_price().alias("mid"))
-    extremes = {"low": (F.min, "mid"), "high": (F.max, "mid")}
-    ranged = trailing(mids, ["symbol"], "transactiontime", lookback, extremes, include_now=False)
-    move = F.greatest(*(F.abs(F.col("mid") / F.col(name) - 1) for name in extremes))
+    instant = ["transactiontime", "symbol"]
+    spans = mids.groupBy(*instant).agg(F.min("mid").alias("least"), F.max("mid").alias("greatest"))
+    extremes = {"low": (F.min, "least"), "high": (F.max, "greatest")}
+    ranged = trailing(spans, ["symbol"], "transactiontime", lookback, extremes, include_now=False)
+
+    def move(mid: str) -> Column:
+        return F.greatest(*(F.abs(F.col(mid) / F.col(name) - 1) for name in extremes))
+
+    jumps = ranged.where(F.greatest(move("least"), move("greatest")) > threshold)
     return (
-        ranged.where(move > threshold)
+        mids.join(jumps, instant)
+        .where(move("mid") > threshold)
         .groupBy("symbol", quote_minute())
         .agg(
             F.count("*").alias("flagged"),
             F.min("transactiontime").alias("first_time"),
-            F.max(move).alias("max_move"),
+            F.max(move("mid")).alias("max_move"),
         )
     )
 

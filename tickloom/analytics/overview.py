@@ -4,11 +4,22 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickloom.analytics.candles import bars, with_previous_close
-from tickloom.analytics.quotes import closing_quotes
+from tickloom.analytics.quotes import closing_quotes, quote_minute
 from tickloom.functions.columns import double, none_null
 from tickloom.functions.market import spread_bps
-from tickloom.functions.times import DAY, HOUR, MINUTE, shift, time_slot, utc_date
+from tickloom.functions.times import (
+    DAY,
+    HOUR,
+    MINUTE,
+    floor_time,
+    is_whole_minute,
+    shift,
+    time_slot,
+    utc_date,
+)
 from tickloom.operators.asof import as_of_join
+from tickloom.operators.joins import broadcast_if_small
+from tickloom.operators.nearby import trailing
 from tickloom.operators.quantiles import median
 from tickloom.operators.series import Series, running_sum
 from tickloom.sources.storage import materialize
@@ -74,6 +85,39 @@ def quote_at_close(candles: DataFrame, stored_quotes: DataFrame) -> DataFrame:
     )
 
 
+def with_minute_quotes(candles: DataFrame, quotes: DataFrame) -> DataFrame:
+    """Add the count, best bid and best ask of the quotes in the minute from each `starttime`.
+
+    A start need not be a whole minute. Each distinct one becomes a probe on the quotes' timeline
+    that reads a trailing window, so candles and quotes are never paired. On that timeline a clock
+    minute is a single row, unless some candle starts or ends inside it.
+    """
+    key = ["starttime", "symbol"]
+    probes = candles.select(*key).distinct().withColumn("time", shift("starttime", MINUTE))
+    ends = F.array(floor_time("starttime", MINUTE), floor_time("time", MINUTE))
+    cut_minutes = (
+        probes.where(~is_whole_minute("starttime"))
+        .select("symbol", F.explode(ends).alias("minute_start"), F.lit(True).alias("is_cut"))
+        .distinct()
+    )
+    time = F.when(F.col("is_cut"), F.col("transactiontime")).otherwise(F.col("minute_start"))
+    timeline = (
+        quotes.select("*", quote_minute())
+        .join(broadcast_if_small(cut_minutes), ["symbol", "minute_start"], "left")
+        .groupBy("symbol", time.alias("time"))
+        .agg(
+            F.count("*").alias("count"),
+            F.max("bestbidprice").alias("bid"),
+            F.min("bestaskprice").alias("ask"),
+        )
+        .unionByName(probes, allowMissingColumns=True)
+    )
+    measures = {"quotes": (F.sum, "count"), "max_bid": (F.max, "bid"), "min_ask": (F.min, "ask")}
+    measured = trailing(timeline, ["symbol"], "time", MINUTE, measures, include_now=False)
+    found = measured.where(none_null("starttime")).select(*key, *measures)
+    return candles.join(found.fillna({"quotes": 0}), key)
+
+
 def daily_report(candles: DataFrame, quotes: DataFrame) -> DataFrame:
     """Per symbol and UTC day: close, volume, share of all volume, quote count and median spread."""
     trading = candles.groupBy("symbol", utc_date("starttime").alias("day")).agg(

@@ -12,7 +12,7 @@ from tickloom.functions.times import MINUTE, SECOND, floor_time, micros, time_sl
 from tickloom.operators.latest import greatest_row
 from tickloom.operators.nearby import over_nearby
 from tickloom.operators.runs import runs
-from tickloom.operators.series import Series
+from tickloom.operators.series import BLOCK_ROWS, Series
 
 AMOUNTS = ("bestbidprice", "bestbidqty", "bestaskprice", "bestaskqty")
 
@@ -46,7 +46,7 @@ def clean_quotes(stored: DataFrame) -> DataFrame:
 
 def quote_history() -> Series:
     """Each symbol's quotes in book order."""
-    return Series(("symbol",), QUOTE_ORDER, time_slot("transactiontime", QUOTE_BLOCK))
+    return Series(("symbol",), QUOTE_ORDER, time_slot("transactiontime", QUOTE_BLOCK), BLOCK_ROWS)
 
 
 def quote_minute() -> Column:
@@ -58,22 +58,23 @@ def closing_quotes(stored: DataFrame) -> DataFrame:
     return greatest_row(stored.where(is_sound_quote()), [quote_minute(), "symbol"], QUOTE_ORDER)
 
 
+def standing_quotes(stored: DataFrame) -> DataFrame:
+    """The last sound quote per symbol and instant: one a millisecond at most, even in a burst."""
+    return greatest_row(stored.where(is_sound_quote()), [QUOTE_ORDER[0], "symbol"], QUOTE_ORDER[1:])
+
+
 def minute_bars(quotes: DataFrame) -> DataFrame:
     """One-minute bars of mid price, with the mean spread and book balance."""
-    in_order = F.struct(*QUOTE_ORDER, "mid")
-    return (
-        quotes.withColumn("mid", mid_price())
-        .groupBy(quote_minute(), "symbol")
-        .agg(
-            F.min(in_order)["mid"].alias("open_mid"),
-            F.max("mid").alias("high_mid"),
-            F.min("mid").alias("low_mid"),
-            F.max(in_order)["mid"].alias("close_mid"),
-            F.count("*").alias("quotes"),
-            F.avg(spread_bps()).alias("mean_spread_bps"),
-            F.avg(bid_share()).alias("bid_share"),
-        )
-        .transform(lambda bars: bars.select("symbol", *bars.drop("symbol").columns))
+    # Quotes that tie up to the ask price have the same mid, so later columns need not be compared.
+    in_order = F.struct(*QUOTE_ORDER[: QUOTE_ORDER.index("bestaskprice") + 1])
+    return quotes.groupBy("symbol", quote_minute()).agg(
+        mid_price(F.min(in_order)).alias("open_mid"),
+        F.max(mid_price()).alias("high_mid"),
+        F.min(mid_price()).alias("low_mid"),
+        mid_price(F.max(in_order)).alias("close_mid"),
+        F.count("*").alias("quotes"),
+        F.avg(spread_bps()).alias("mean_spread_bps"),
+        F.avg(bid_share()).alias("bid_share"),
     )
 
 

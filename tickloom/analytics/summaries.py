@@ -79,7 +79,8 @@ def stratified_sample(quotes: DataFrame, per_symbol: int = 200, seed: int = 0) -
     The draw is a hash of the quote, so it does not depend on row order or partitioning. Spark
     applies the rank limit before the shuffle, so a task sends at most `per_symbol` per symbol.
     """
-    draw = Window.partitionBy("symbol").orderBy(F.xxhash64(F.lit(seed), *BOOK.columns), *BOOK.columns)
+    lot = F.xxhash64(F.lit(seed), *BOOK.columns)
+    draw = Window.partitionBy("symbol").orderBy(lot, *BOOK.columns)
     drawn = quotes.withColumn("rank", F.row_number().over(draw)).where(F.col("rank") <= per_symbol)
     weight = F.count("*") / F.least(F.count("*"), F.lit(per_symbol))
     weights = quotes.groupBy("symbol").agg(weight.alias("weight"))

@@ -25,7 +25,7 @@ State = tuple[bool, int]
 
 
 def swing_points(candles: DataFrame, reversal: float = 0.01) -> DataFrame:
-    """Each symbol's confirmed swings. The walk starts rising, with the first candle as candidate."""
+    """Each symbol's confirmed swings. The walk starts rising from the first candle."""
     key = ["day", "symbol"]
     timed = candles.withColumns(
         {"day": time_slot("starttime", DAY), "times": F.unix_micros("starttime")}

@@ -10,7 +10,8 @@ import logging
 import os
 import signal
 import threading
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from itertools import chain
 
 from pyspark.sql import SparkSession
 
@@ -18,7 +19,10 @@ from tickloom.feeds import BOOK, FEEDS, KLINE, Feed
 from tickloom.plans import catalog
 from tickloom.session import build_session
 from tickloom.sources.landing import ParquetFrames, TextFrames
+from tickloom.sources.recording import Recording
+from tickloom.sources.storage import FILES_PER_BATCH
 from tickloom.sources.subscriptions import DEFAULT_SYMBOLS, SubscriptionTable, SymbolList
+from tickloom.sources.topics import RECORDS_PER_BATCH
 from tickloom.streaming import candle_views, quote_views
 from tickloom.streaming.consumer import Consumer
 from tickloom.streaming.deployment import Deployment, database_options, kafka_options
@@ -48,63 +52,83 @@ VIEWS = {
 
 def main(argv: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
+    logging.getLogger("tickloom").setLevel(logging.INFO)
     args = build_parser().parse_args(argv)
     args.command(args)
 
 
 def build_parser() -> argparse.ArgumentParser:
-    site = argparse.ArgumentParser(add_help=False)
-    site.add_argument("--root", required=True, help="shared folder for checkpoints and files")
-    site.add_argument("--records-per-batch", type=int, help="limit for batches read from Kafka")
-    site.add_argument("--files-per-batch", type=int, help="limit for batches read from files")
-    site.add_argument("--once", action="store_true", help="stop when the backlog is processed")
-
-    producing = argparse.ArgumentParser(add_help=False)
-    producing.add_argument("--frames", required=True, help="landed frames; {feed} is filled in")
-    producing.add_argument("--frame-format", choices=FRAME_FORMATS, default="parquet")
-    producing.add_argument("--key-by-symbol", action="store_true", help="key messages by symbol")
-    wanted = producing.add_mutually_exclusive_group()
-    wanted.add_argument("--subscriptions", help="Parquet table of subscribed streams")
-    wanted.add_argument("--symbols", nargs="+", default=DEFAULT_SYMBOLS)
-
-    consuming = argparse.ArgumentParser(add_help=False)
-    consuming.add_argument("--exact", action="store_true", help="store amounts as decimals")
-    consuming.add_argument("--keep-position", action="store_true", help="store partition and offset")
-    consuming.add_argument(
-        "--skip-failed-batches", action="store_true", help="log a failed write and carry on"
-    )
-
     parser = argparse.ArgumentParser(prog="tickloom", description=__doc__)
     commands = parser.add_subparsers(required=True)
 
-    def add(command, *parents: argparse.ArgumentParser) -> argparse.ArgumentParser:
-        name = command.__name__.replace("_", "-")
-        subparser = commands.add_parser(name, parents=parents, help=command.__doc__)
+    def add(command: Callable, *option_groups: Callable) -> argparse.ArgumentParser:
+        subparser = commands.add_parser(command.__name__.replace("_", "-"), help=command.__doc__)
         subparser.set_defaults(command=command)
+        for add_options in option_groups:
+            add_options(subparser)
         return subparser
 
-    add(produce, site, producing).add_argument("feed", choices=FEED_BY_NAME)
-    add(consume, site, consuming).add_argument("feed", choices=FEED_BY_NAME)
-    add(replay, site, consuming).add_argument("feed", choices=FEED_BY_NAME)
-    add(run_all, site, producing, consuming)
-    add(live, site).add_argument("views", nargs="+", choices=VIEWS)
+    service = (_site_options, _trigger_options)
+    add(produce, *service, _producer_options).add_argument("feed", choices=FEED_BY_NAME)
+    add(consume, *service, _consumer_options).add_argument("feed", choices=FEED_BY_NAME)
+    add(run_all, *service, _producer_options, _consumer_options)
+    add(live, *service).add_argument("views", nargs="+", choices=VIEWS)
+    add(replay, _site_options, _consumer_options).add_argument("feed", choices=FEED_BY_NAME)
+    add(snapshot, _site_options).add_argument("output", help="new folder for the recording")
     add(jobs)
-    one_job = add(job)
-    one_job.add_argument("name", choices=catalog.jobs(), metavar="name")
-    one_job.add_argument("--data", required=True, help="folder of the recording")
-    one_job.add_argument("--work-dir", help="where a job that writes keeps its tables")
-    one_job.add_argument("--output", help="new folder for the result; else a preview is printed")
+    add(job, _job_options)
     return parser
 
 
+def _site_options(parser: argparse.ArgumentParser) -> None:
+    add = parser.add_argument
+    add("--root", required=True, help="shared folder for checkpoints and files")
+    add("--records-per-batch", type=int, default=RECORDS_PER_BATCH, help="limit when reading Kafka")
+    add("--files-per-batch", type=int, default=FILES_PER_BATCH, help="limit when reading files")
+    pairs = {"nargs": 2, "action": "append", "default": [], "metavar": ("KEY", "VALUE")}
+    add("--kafka-option", help="further option for Spark's Kafka connector", **pairs)
+    add("--jdbc-option", help="further option for Spark's JDBC connector", **pairs)
+
+
+def _trigger_options(parser: argparse.ArgumentParser) -> None:
+    add = parser.add_mutually_exclusive_group().add_argument
+    add("--once", action="store_true", help="process the present backlog and stop")
+    add("--every", type=float, default=0, metavar="SECONDS", help="least time between batches")
+
+
+def _producer_options(parser: argparse.ArgumentParser) -> None:
+    add = parser.add_argument
+    add("--frames", required=True, help="landed frames; {feed} is filled in")
+    add("--frame-format", choices=FRAME_FORMATS, default="parquet")
+    add("--key-by-symbol", action="store_true", help="key messages by symbol")
+    wanted = parser.add_mutually_exclusive_group()
+    wanted.add_argument("--subscriptions", help="Parquet table of subscribed streams")
+    wanted.add_argument("--symbols", nargs="+", default=DEFAULT_SYMBOLS)
+
+
+def _consumer_options(parser: argparse.ArgumentParser) -> None:
+    add = parser.add_argument
+    add("--exact", action="store_true", help="store amounts as decimals")
+    add("--keep-position", action="store_true", help="store partition and offset")
+    add("--skip-failed-batches", action="store_true", help="log a failed write and carry on")
+
+
+def _job_options(parser: argparse.ArgumentParser) -> None:
+    add = parser.add_argument
+    add("name", choices=catalog.jobs(), metavar="name")
+    add("--data", required=True, help="a recording, or the root of a deployment on files")
+    add("--work-dir", help="where a job that writes keeps its tables")
+    add("--output", help="new folder for the result; else a preview is printed")
+
+
 def produce(args: argparse.Namespace) -> None:
     """Publish one feed's landed frames to its topic."""
-    _serve(_session(), [_producer(args, FEED_BY_NAME[args.feed])], args.once)
+    _serve(args, [_producer(args, FEED_BY_NAME[args.feed])])
 
 
 def consume(args: argparse.Namespace) -> None:
     """Append one feed's topic to its table."""
-    _serve(_session(), [_consumer(args, FEED_BY_NAME[args.feed])], args.once)
+    _serve(args, [_consumer(args, FEED_BY_NAME[args.feed])])
 
 
 def replay(args: argparse.Namespace) -> None:
@@ -115,7 +139,7 @@ def replay(args: argparse.Namespace) -> None:
 def run_all(args: argparse.Namespace) -> None:
     """Run the producers and consumers of all feeds side by side."""
     producers = [_producer(args, feed) for feed in FEEDS]
-    _serve(_session(), [*producers, *(_consumer(args, feed) for feed in FEEDS)], args.once)
+    _serve(args, producers, [_consumer(args, feed) for feed in FEEDS])
 
 
 def live(args: argparse.Namespace) -> None:
@@ -128,7 +152,15 @@ def live(args: argparse.Namespace) -> None:
         if isinstance(view, candle_views.CandleTable):
             view.seed(site.table(KLINE).read(spark))
         views.append(view)
-    _serve(spark, views, args.once)
+    _serve(args, views)
+
+
+def snapshot(args: argparse.Namespace) -> None:
+    """Copy the topics and tables into a recording, so that jobs can run on them."""
+    spark, site = _session(), _deployment(args)
+    recording = Recording(spark, args.output)
+    for feed in FEEDS:
+        recording.save(feed, site.topic(feed).read(spark), site.table(feed).read(spark))
 
 
 def jobs(args: argparse.Namespace) -> None:
@@ -155,8 +187,8 @@ def _session() -> SparkSession:
 def _deployment(args: argparse.Namespace) -> Deployment:
     return Deployment(
         root=args.root,
-        kafka=kafka_options(os.environ),
-        database=database_options(os.environ),
+        kafka=kafka_options(os.environ) | dict(args.kafka_option),
+        database=database_options(os.environ) | dict(args.jdbc_option),
         records_per_batch=args.records_per_batch,
         files_per_batch=args.files_per_batch,
     )
@@ -165,7 +197,8 @@ def _deployment(args: argparse.Namespace) -> Deployment:
 def _producer(args: argparse.Namespace, feed: Feed) -> Producer:
     path = args.frames.replace("{feed}", feed.name)
     landed = FRAME_FORMATS[args.frame_format](path, args.files_per_batch)
-    wanted = SubscriptionTable(args.subscriptions) if args.subscriptions else SymbolList(args.symbols)
+    table = args.subscriptions
+    wanted = SubscriptionTable(table) if table else SymbolList(args.symbols)
     return _deployment(args).producer(feed, landed, wanted, args.key_by_symbol)
 
 
@@ -178,13 +211,15 @@ def _consumer(args: argparse.Namespace, feed: Feed) -> Consumer:
     )
 
 
-def _serve(spark: SparkSession, services: Sequence[Service], once: bool) -> None:
-    """Run until the backlog is processed if `once`, else until SIGINT or SIGTERM."""
-    with Supervisor(spark, services) as supervisor:
-        if once:
-            supervisor.drain()
+def _serve(args: argparse.Namespace, *stages: Sequence[Service]) -> None:
+    """Run all services until SIGINT or SIGTERM, or with `--once` catch up stage after stage."""
+    with Supervisor(_session()) as supervisor:
+        if args.once:
+            for stage in stages:
+                supervisor.catch_up(stage)
             return
         stop = threading.Event()
         for number in (signal.SIGINT, signal.SIGTERM):
             signal.signal(number, lambda *_: stop.set())
+        supervisor.start(chain(*stages), {"processingTime": f"{args.every} seconds"})
         supervisor.wait(stop)

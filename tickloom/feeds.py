@@ -57,7 +57,8 @@ class Feed:
     """A kind of market data and its way from the exchange to a table.
 
     `fields` are in message order and `columns` in table order. `payload` is the path to the
-    fields inside a frame, and `time_column` says when a row happened.
+    fields inside a frame. `time_column` says when a row happened, and the `update_key` columns
+    tell one update from another.
     """
 
     name: str
@@ -68,6 +69,7 @@ class Feed:
     fields: tuple[Field, ...]
     columns: tuple[str, ...]
     time_column: str
+    update_key: tuple[str, ...]
 
     @property
     def table_fields(self) -> list[Field]:
@@ -126,6 +128,7 @@ KLINE = Feed(
         "starttime",
     ),
     time_column="starttime",
+    update_key=("starttime", "symbol", "interval", "num_trades", "isKlineClosed"),
 )
 
 BOOK = Feed(
@@ -155,6 +158,7 @@ BOOK = Feed(
         "transactiontime",
     ),
     time_column="transactiontime",
+    update_key=("update_id", "symbol"),
 )
 
 FEEDS = (KLINE, BOOK)

@@ -11,8 +11,10 @@ def stream_name(symbol: ColumnOrName, channel: ColumnOrName) -> Column:
     return F.concat(symbol, F.lit("@"), channel)
 
 
-def mid_price() -> Column:
-    return (double("bestbidprice") + double("bestaskprice")) / 2
+def mid_price(quote: Column | None = None) -> Column:
+    """Halfway between the bid and ask of the row, or of the struct `quote`."""
+    field = F.col if quote is None else quote.getField
+    return (double(field("bestbidprice")) + double(field("bestaskprice"))) / 2
 
 
 def spread_bps() -> Column:

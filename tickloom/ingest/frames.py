@@ -49,6 +49,11 @@ def extract(frames: DataFrame, feed: Feed) -> DataFrame:
     )
 
 
+def with_stream(frames: DataFrame, feed: Feed) -> DataFrame:
+    """Add just `stream`, for which a frame needs no keys but its symbol and interval."""
+    return extract(frames, feed.only("symbol", "interval")).select(*frames.columns, "stream")
+
+
 def accepted(extracted: DataFrame) -> DataFrame:
     return extracted.where(F.col("reason").isNull())
 

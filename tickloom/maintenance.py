@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tickloom.analytics.candles import current_candles
 from tickloom.analytics.quotes import QUOTE_ORDER, quote_minute
-from tickloom.feeds import BOOK
+from tickloom.feeds import BOOK, Feed
 from tickloom.functions.columns import any_of, none_null
 from tickloom.functions.times import DAY, floor_time, utc_date
 from tickloom.ingest.messages import to_rows
@@ -13,18 +13,18 @@ from tickloom.operators.latest import greatest_row
 from tickloom.sources.topics import ARRIVAL_ORDER
 
 
-def missing_quotes(records: DataFrame, stored: DataFrame) -> DataFrame:
+def missing_rows(records: DataFrame, stored: DataFrame, feed: Feed) -> DataFrame:
     """The first delivery of every update on the topic that the table lacks."""
-    key = ["update_id", "symbol"]
-    others = [name for name in BOOK.columns if name not in key]
+    key = list(feed.update_key)
+    others = [name for name in feed.columns if name not in key]
     first_deliveries = (
-        to_rows(records, BOOK, keep=ARRIVAL_ORDER)
+        to_rows(records, feed, keep=ARRIVAL_ORDER)
         .where(none_null(*key))
         .groupBy(*key)
         .agg(F.min(F.struct(*ARRIVAL_ORDER, *others)).alias("first"))
     )
     missing = first_deliveries.join(stored.select(*key).distinct(), key, "left_anti")
-    return missing.select(*key, "first.*").select(*BOOK.columns)
+    return missing.select(*key, "first.*").select(*feed.columns)
 
 
 def distinct_quotes(stored: DataFrame) -> DataFrame:

@@ -51,7 +51,9 @@ def market_factor(
     eigenvalue, vector = solve(matrix, symbols.select("symbol"))
     sign = F.when(vector.agg(F.sum("loading")).scalar() < 0, -1).otherwise(1)
     return vector.select(
-        "symbol", (sign * F.col("loading")).alias("loading"), F.lit(eigenvalue / size).alias("explained")
+        "symbol",
+        (sign * F.col("loading")).alias("loading"),
+        F.lit(eigenvalue / size).alias("explained"),
     )
 
 

@@ -13,8 +13,6 @@ from tickloom.functions.times import MILLISECOND, MINUTE, is_whole_minute, micro
 from tickloom.operators.joins import broadcast_if_small
 from tickloom.sources.storage import materialize
 
-UPDATE_KEY = ("update_id", "symbol")
-
 
 def candle_rules() -> dict[str, Column]:
     """Each rule's name, and the condition under which a candle revision breaks it."""
@@ -65,16 +63,17 @@ def with_id_conflicts(stored: DataFrame) -> DataFrame:
     Quotes are compared by a 64-bit fingerprint, which halves the shuffle and needs no sort. A
     conflict has one chance in 2^64 to go unseen. Conflicts are rare, so they are usually broadcast.
     """
-    content = [name for name in BOOK.columns if name not in UPDATE_KEY]
+    key = list(BOOK.update_key)
+    content = [name for name in BOOK.columns if name not in key]
     # The hash skips nulls, so it has to be told where they are.
     fingerprint = F.xxhash64(*content, *map(F.isnull, content))
     conflicts = (
-        stored.where(none_null(*UPDATE_KEY))
-        .groupBy(*UPDATE_KEY)
+        stored.where(none_null(*key))
+        .groupBy(*key)
         .agg((F.min(fingerprint) != F.max(fingerprint)).alias("id_conflict"))
         .where("id_conflict")
     )
-    return stored.join(broadcast_if_small(materialize(conflicts)), list(UPDATE_KEY), "left")
+    return stored.join(broadcast_if_small(materialize(conflicts)), key, "left")
 
 
 def breach_report(failing: DataFrame, rules: Sequence[str], checked: DataFrame) -> DataFrame:
@@ -98,5 +97,5 @@ def _failing(rows: DataFrame, rules: Mapping[str, Column], columns: Sequence[str
 
 
 def _finite(name: str) -> Column:
-    """The column with NaN and infinities as null, so that comparisons with them count for nothing."""
+    """The column with NaN and infinities as null, so that no comparison with them holds."""
     return F.when(is_finite(name), F.col(name))

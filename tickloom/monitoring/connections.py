@@ -20,7 +20,7 @@ from tickloom.functions.times import (
     seconds_between,
     time_slot,
 )
-from tickloom.ingest.frames import extract, subscribed_streams
+from tickloom.ingest.frames import subscribed_streams, with_stream
 from tickloom.operators.series import Series, previous, running_sum
 from tickloom.sources.storage import materialize
 
@@ -33,7 +33,7 @@ _ARRIVAL_BLOCK = 10 * MINUTE
 def stream_traffic(frames: DataFrame, subscriptions: DataFrame, feed: Feed) -> DataFrame:
     """Frames and bytes per stream of one feed, and whether anyone subscribed to the stream."""
     traffic = (
-        extract(frames, feed.only("symbol", "interval"))
+        with_stream(frames, feed)
         .groupBy("stream")
         .agg(
             F.count("*").alias("frames"),

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickloom.analytics.candles import CANDLE_KEY, PRICES, candle_history, is_minute_revision
-from tickloom.analytics.quotes import is_complete_quote, quote_history, quote_minute
+from tickloom.analytics.quotes import QUOTE_BLOCK, is_complete_quote, quote_history, quote_minute
 from tickloom.feeds import BOOK, KLINE
 from tickloom.functions.columns import all_of, double, floor_div, is_finite, none_null
 from tickloom.functions.times import HOUR, MINUTE, floor_time, shift, time_slot
@@ -64,7 +64,7 @@ def revision_conflicts(revisions: DataFrame) -> DataFrame:
 def _merge_revisions(
     parts: DataFrame, keys: Sequence[str], order: str, rising: Sequence[str]
 ) -> DataFrame:
-    """Merge summaries of revisions, noting where one lies below an earlier one in a rising value."""
+    """Merge summaries of revisions, noting where a `rising` value falls along `order`."""
     earlier = Window.partitionBy(*keys).orderBy(order).rangeBetween(Window.unboundedPreceding, -1)
     fell = F.col("went_backwards")
     for name in rising:
@@ -112,25 +112,26 @@ def candle_gaps(revisions: DataFrame) -> DataFrame:
 def crossed_episodes(stored_quotes: DataFrame) -> DataFrame:
     """The spells in which a symbol's bid stood at or above its ask.
 
-    A block without a crossed quote can only end an episode, so its first instant stands in for it
-    and just the other blocks are deduplicated and sorted.
+    A time slot without a crossed quote can only end an episode, so its first instant stands in
+    for it, and just the quotes of the other slots are deduplicated and sorted.
     """
-    history, cross = quote_history(), double("bestbidprice") - double("bestaskprice")
-    quotes = history.with_block(stored_quotes.where(is_complete_quote()).select(*BOOK.columns))
-    blocks = materialize(
-        quotes.groupBy(*history.block_keys).agg(
+    slot, cross = ["slot", "symbol"], double("bestbidprice") - double("bestaskprice")
+    quotes = stored_quotes.where(is_complete_quote()).select(
+        *BOOK.columns, time_slot("transactiontime", QUOTE_BLOCK).alias("slot")
+    )
+    slots = materialize(
+        quotes.groupBy(*slot).agg(
             F.min("transactiontime").alias("transactiontime"),
             F.bool_or(cross >= 0).alias("crossed"),
         )
     )
-    troubled = broadcast_if_small(blocks.where("crossed").select(*history.block_keys))
     marked = (
-        quotes.join(troubled, history.block_keys, "left_semi")
+        quotes.join(broadcast_if_small(slots.where("crossed").select(*slot)), slot, "left_semi")
         .distinct()
         .withColumns({"max_cross": cross, "crossed": cross >= 0})
-        .unionByName(blocks.where(~F.col("crossed")), allowMissingColumns=True)
+        .unionByName(slots.where(~F.col("crossed")), allowMissingColumns=True)
     )
-    spells = runs(marked, history, ["crossed"], maxima=["max_cross"])
+    spells = runs(marked, quote_history(), ["crossed"], maxima=["max_cross"])
     # Crossed and normal spells alternate, so every second one is an episode.
     return spells.where("crossed").select(
         "symbol",
@@ -143,24 +144,29 @@ def crossed_episodes(stored_quotes: DataFrame) -> DataFrame:
 
 
 def feed_agreement(candles: DataFrame, quotes: DataFrame) -> DataFrame:
-    """Per symbol and hour: minutes that only one feed covers, and quotes outside their candle."""
+    """Per symbol and hour: minutes that only one feed covers, and quotes outside their candle.
+
+    The minutes that a feed covers in an hour are the bits of one number. So the join need not be
+    a full one, in which Spark could not split a busy minute.
+    """
     ranges = candles.select("symbol", F.col("starttime").alias("minute_start"), "high", "low")
     prices = quotes.select("symbol", quote_minute(), "bestbidprice", "bestaskprice")
+    has_candle, is_quote = none_null("high"), none_null("bestbidprice")
     outside = (F.col("bestbidprice") > F.col("high")) | (F.col("bestaskprice") < F.col("low"))
-    minutes = (
-        prices.join(ranges, ["minute_start", "symbol"], "full")
-        .groupBy("minute_start", "symbol")
+    minute_of_hour = F.pmod(time_slot("minute_start", MINUTE), HOUR // MINUTE).cast("int")
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), minute_of_hour)
+    traded, quoted = (F.when(covers, bit).otherwise(0) for covers in (has_candle, is_quote))
+    either = F.bit_count(F.bit_or(bit)).cast("long")
+    quote_only, candle_only = (either - F.bit_count(F.bit_or(bits)) for bits in (traded, quoted))
+    return (
+        prices.join(ranges, ["minute_start", "symbol"], "left")
+        .unionByName(ranges, allowMissingColumns=True)
+        .groupBy("symbol", floor_time("minute_start", HOUR).alias("hour_start"))
         .agg(
-            (F.count("high") > 0).alias("traded"),
-            F.count("bestbidprice").alias("quotes"),
-            F.count_if(outside).alias("outside"),
+            (either - candle_only - quote_only).alias("both_minutes"),
+            candle_only.alias("candle_only_minutes"),
+            quote_only.alias("quote_only_minutes"),
+            F.count_if(is_quote & has_candle).alias("matched_quotes"),
+            F.count_if(outside).alias("outside_quotes"),
         )
     )
-    traded, quoted = F.col("traded"), F.col("quotes") > 0
-    return minutes.groupBy("symbol", floor_time("minute_start", HOUR).alias("hour_start")).agg(
-        F.count_if(traded & quoted).alias("both_minutes"),
-        F.count_if(~quoted).alias("candle_only_minutes"),
-        F.count_if(~traded).alias("quote_only_minutes"),
-        F.sum(F.when(traded, F.col("quotes")).otherwise(0)).alias("matched_quotes"),
-        F.sum("outside").alias("outside_quotes"),
-    )

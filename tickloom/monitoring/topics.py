@@ -6,10 +6,18 @@ from pyspark.sql import functions as F
 from tickloom.feeds import BOOK, Feed, Kind
 from tickloom.functions.columns import double, floor_div, none_null, once
 from tickloom.functions.documents import members, string_content, utf8_text
-from tickloom.functions.times import HOUR, MINUTE, floor_time, millis_between, time_slot
+from tickloom.functions.times import (
+    HOUR,
+    MINUTE,
+    floor_time,
+    millis_between,
+    seconds_between,
+    time_slot,
+)
 from tickloom.ingest.messages import to_rows
+from tickloom.operators.joins import restrict_to, same_values
 from tickloom.operators.quantiles import percentile_rank, values_at_ranks
-from tickloom.operators.series import Series, previous, running_max
+from tickloom.operators.series import BLOCK_ROWS, Series, previous, running_max
 from tickloom.sources.storage import materialize
 from tickloom.sources.topics import ARRIVAL_ORDER
 
@@ -20,7 +28,7 @@ _PLAIN_DECIMAL = r"\A[0-9]{1,20}(\.[0-9]{1,20})?\z"
 def partition_health(records: DataFrame) -> DataFrame:
     """Load, offset holes and backward clock steps per `feed` and partition."""
     series = Series(("feed", "partition"), ("offset",), floor_div("offset", _OFFSETS_PER_BLOCK))
-    sized = records.select(*series.keys, "offset", "timestamp", F.octet_length("value").alias("size"))
+    sized = records.select("feed", *ARRIVAL_ORDER, F.octet_length("value").alias("size"))
     linked = series.scan(sized, last_offset=previous("offset"), last_time=previous("timestamp"))
     partitions = materialize(
         linked.groupBy(*series.keys).agg(
@@ -53,7 +61,7 @@ def quote_disorder(records: DataFrame) -> DataFrame:
     arrivals = materialize(
         to_rows(records, BOOK.only(*needed), keep=ARRIVAL_ORDER).where(none_null(*needed))
     )
-    series = Series(("symbol",), ARRIVAL_ORDER, time_slot("timestamp", 10 * MINUTE))
+    series = Series(("symbol",), ARRIVAL_ORDER, time_slot("timestamp", 10 * MINUTE), BLOCK_ROWS)
     scanned = series.scan(arrivals, newest=running_max("transactiontime"))
     behind = millis_between("transactiontime", "newest")
     return scanned.groupBy("symbol").agg(
@@ -114,32 +122,54 @@ def precision_loss(records: DataFrame, feed: Feed) -> DataFrame:
     )
 
 
-def reconcile(records: DataFrame, stored: DataFrame, feed: Feed) -> DataFrame:
-    """Per symbol and minute on the topic, the rows that the table lacks or holds too often.
-
-    A topic retains only a short stretch, so the table is first cut down to the topic's minutes.
-    """
-    placed = none_null("symbol", feed.time_column)
-    minute = floor_time(feed.time_column, MINUTE).alias("minute_start")
-    sent = materialize(to_rows(records, feed).where(placed).select("*", minute))
-    minutes = materialize(sent.select("minute_start").distinct())
-    held = stored.where(placed).select("*", minute).join(minutes, "minute_start", "left_semi")
-
-    on_topic = F.col("on_topic")
+def reconcile(sent: DataFrame, held: DataFrame, feed: Feed) -> DataFrame:
+    """Per symbol and minute of the typed rows `sent`, how many of them `held` lacks or exceeds."""
+    sent = materialize(sent.where(none_null("symbol", feed.time_column)))
+    was_sent = F.col("was_sent")
     copies = (
-        sent.withColumn("on_topic", F.lit(True))
-        .unionByName(held.withColumn("on_topic", F.lit(False)))
+        sent.withColumn("was_sent", F.lit(True))
+        .unionByName(_in_minutes_of(sent, held, feed).withColumn("was_sent", F.lit(False)))
         .groupBy(*feed.columns)
-        .agg(F.count_if(on_topic).alias("sent"), F.count_if(~on_topic).alias("held"))
+        .agg(F.count_if(was_sent).alias("sent"), F.count_if(~was_sent).alias("held"))
     )
     shortfall = F.col("sent") - F.col("held")
     return (
-        copies.groupBy("symbol", minute)
+        copies.groupBy("symbol", _minute(feed))
         .agg(
-            F.sum("sent").alias("topic_rows"),
-            F.sum("held").alias("table_rows"),
+            F.sum("sent").alias("sent"),
+            F.sum("held").alias("held"),
             F.sum(F.greatest(shortfall, F.lit(0))).alias("missing"),
             F.sum(F.greatest(-shortfall, F.lit(0))).alias("surplus"),
         )
-        .where(F.col("topic_rows") > 0)
+        .where(F.col("sent") > 0)
+    )
+
+
+def consumer_lag(records: DataFrame, stored: DataFrame, feed: Feed) -> DataFrame:
+    """Per partition, the records whose row is not in the table, judged by content alone.
+
+    It needs no checkpoint, so it also serves when that is lost: a consumer that starts at
+    `resume_offset` misses nothing. Records without a symbol or time are never `pending`.
+    """
+    rows = materialize(to_rows(records, feed, keep=ARRIVAL_ORDER))
+    held = _in_minutes_of(rows, stored, feed).distinct().withColumn("held", F.lit(True))
+    marked = rows.join(held, same_values(rows, held, feed.columns), "left")
+    pending = rows["symbol"].isNotNull() & rows[feed.time_column].isNotNull() & F.isnull("held")
+    first_offset, first_time = (F.min(F.when(pending, rows[c])) for c in ("offset", "timestamp"))
+    lag = seconds_between(first_time, F.max("timestamp"))
+    return marked.groupBy("partition").agg(
+        F.count("*").alias("records"),
+        F.count_if(pending).alias("pending"),
+        F.coalesce(first_offset, F.max("offset") + 1).alias("resume_offset"),
+        F.coalesce(lag, F.lit(0.0)).alias("lag_seconds"),
     )
+
+
+def _in_minutes_of(recent: DataFrame, history: DataFrame, feed: Feed) -> DataFrame:
+    """`history` cut down to the minutes of `recent`, which is usually a far shorter stretch."""
+    placed = history.where(none_null("symbol")).select(*feed.columns, _minute(feed))
+    return restrict_to(placed, recent.select(_minute(feed)).distinct()).select(*feed.columns)
+
+
+def _minute(feed: Feed) -> Column:
+    return floor_time(feed.time_column, MINUTE).alias("minute_start")

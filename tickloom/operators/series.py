@@ -13,9 +13,16 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tickloom.functions.columns import ColumnOrName
+from tickloom.operators.joins import broadcast_if_small
+from tickloom.sources.storage import materialize
 
 BLOCK = "_block"
 
+# A number of rows that one task sorts with ease.
+BLOCK_ROWS = 500_000
+
+_PICKS_PER_BLOCK = 100
+
 
 @dataclass(frozen=True)
 class Scan:
@@ -33,11 +40,16 @@ class Scan:
 
 @dataclass(frozen=True)
 class Series:
-    """Rows grouped by `keys` and sorted by `order`; `block` never falls along that order."""
+    """Rows grouped by `keys` and sorted by `order`; `block` never falls along that order.
+
+    Where `block` alone does not bound the number of rows, as when a burst or a stuck clock puts
+    very many at one instant, give `block_rows`. Larger blocks are then cut to about that size.
+    """
 
     keys: tuple[str, ...]
     order: tuple[str, ...]
     block: Column
+    block_rows: int | None = None
 
     @property
     def block_keys(self) -> list[str]:
@@ -53,9 +65,27 @@ class Series:
         return Window.partitionBy(*self.keys).orderBy(BLOCK)
 
     def with_block(self, rows: DataFrame) -> DataFrame:
-        # A block that cannot be null keeps joins from pushing null checks into only one branch
-        # of the plan, which would stop the branches from sharing their scan and first shuffle.
-        return rows.withColumn(BLOCK, F.coalesce(self.block, F.lit(0)))
+        """Add the column `BLOCK`, which names each row's block and sorts as the blocks do."""
+        blocked = self._with_uncut_block(rows)
+        crowded_rows = self.crowded_rows(rows)
+        if not crowded_rows:
+            return blocked
+
+        crowded = broadcast_if_small(materialize(self._crowded_blocks(rows)))
+        ranges = blocked.join(crowded, self.block_keys, "left_semi").repartitionByRange(
+            crowded_rows // self.block_rows + 1, *self.block_keys, *self.order
+        )
+        # The ranges come from a sample. Writing them down keeps them the same for every reader.
+        cut = materialize(ranges.withColumn("_range", F.spark_partition_id()))
+        whole = blocked.join(crowded, self.block_keys, "left_anti").withColumn("_range", F.lit(0))
+        return whole.unionByName(cut).withColumn(BLOCK, F.struct(BLOCK, "_range")).drop("_range")
+
+    def crowded_rows(self, rows: DataFrame) -> int:
+        """About how many rows lie in blocks of more than `block_rows`."""
+        if self.block_rows is None:
+            return 0
+        (total,) = self._crowded_blocks(rows).agg(F.sum("_size")).first()
+        return total or 0
 
     def scan(self, rows: DataFrame, **scans: Scan) -> DataFrame:
         """Add one column per named scan. Keys and order columns must not be null."""
@@ -76,6 +106,19 @@ class Series:
         joined = blocked.withColumns(inside).join(inherited, self.block_keys)
         return joined.withColumns(whole).select(*rows.columns, *scans)
 
+    def _with_uncut_block(self, rows: DataFrame) -> DataFrame:
+        # A block that cannot be null keeps joins from pushing null checks into only one branch
+        # of the plan, which would stop the branches from sharing their scan and first shuffle.
+        return rows.withColumn(BLOCK, F.coalesce(self.block, F.lit(0)))
+
+    def _crowded_blocks(self, rows: DataFrame) -> DataFrame:
+        # Sizes are estimated from rows picked by hash. Spark moves such a filter in front of an
+        # earlier `distinct`, so the estimate costs a scan but no shuffle worth the name.
+        stride = max(1, self.block_rows // _PICKS_PER_BLOCK)
+        picked = self._with_uncut_block(rows.where(F.xxhash64(*self.order) % stride == 0))
+        sizes = picked.groupBy(*self.block_keys).agg((F.count("*") * stride).alias("_size"))
+        return sizes.where(F.col("_size") > self.block_rows)
+
 
 def previous(value: ColumnOrName) -> Scan:
     """`value` of the row before, however long ago. Wrap a value that can be null in a struct."""

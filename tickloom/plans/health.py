@@ -2,7 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickloom.feeds import BOOK, KLINE
+from tickloom.feeds import BOOK, KLINE, Feed
+from tickloom.ingest.frames import to_fields
+from tickloom.ingest.messages import normalize, to_rows
 from tickloom.monitoring import audits, connections, consistency, topics
 from tickloom.plans.common import load_candles, load_quotes, per_feed
 from tickloom.sources.layout import by_day, rewrite
@@ -62,10 +64,31 @@ def float_precision_loss(spark: SparkSession, data_dir: str) -> DataFrame:
     return per_feed(lambda feed: topics.precision_loss(data.records(feed), feed))
 
 
+def frame_topic_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where sound, subscribed frames are missing from their topic, or were published too often."""
+    data = Recording(spark, data_dir)
+
+    def compared(feed: Feed) -> DataFrame:
+        due = normalize(to_fields(data.frames(feed), data.subscriptions(), feed), feed)
+        return topics.reconcile(due, to_rows(data.records(feed), feed), feed)
+
+    return per_feed(compared).withColumnsRenamed({"sent": "frame_rows", "held": "topic_rows"})
+
+
 def topic_table_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where a topic's rows are missing from its table, or are stored too often."""
     data = Recording(spark, data_dir)
-    return per_feed(lambda feed: topics.reconcile(data.records(feed), data.table(feed), feed))
+
+    def compared(feed: Feed) -> DataFrame:
+        return topics.reconcile(to_rows(data.records(feed), feed), data.table(feed), feed)
+
+    return per_feed(compared).withColumnsRenamed({"sent": "topic_rows", "held": "table_rows"})
+
+
+def consumer_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each table is behind each topic partition, and the offset to resume from."""
+    data = Recording(spark, data_dir)
+    return per_feed(lambda feed: topics.consumer_lag(data.records(feed), data.table(feed), feed))
 
 
 def candle_quality_audit(

@@ -32,7 +32,7 @@ def quote_price_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def time_weighted_spread(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly spread and depth, weighted by how long each quote stood."""
-    return microstructure.time_weighted_liquidity(load_quotes(spark, data_dir))
+    return microstructure.time_weighted_liquidity(Recording(spark, data_dir).table(BOOK))
 
 
 def order_flow_imbalance(spark: SparkSession, data_dir: str) -> DataFrame:

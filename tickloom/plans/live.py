@@ -17,7 +17,9 @@ from tickloom.streaming.quote_views import (
 from tickloom.streaming.views import LiveView
 
 
-def live_candle_series(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+def live_candle_series(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None
+) -> DataFrame:
     """The current candle of every symbol and minute, updated as timely revisions arrive."""
     return _run(spark, LiveCandles, work_dir, Recording(spark, data_dir).topic(KLINE))
 
@@ -52,7 +54,9 @@ def live_latest_quote(spark: SparkSession, data_dir: str, work_dir: str | None =
     return _run(spark, PriceBoard, work_dir, Recording(spark, data_dir).topic(BOOK))
 
 
-def stream_quote_dedup(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+def stream_quote_dedup(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None
+) -> DataFrame:
     """The quote topic stored so that each quote appears once, however often it is delivered."""
     return _run(spark, DistinctQuotes, work_dir, Recording(spark, data_dir).topic(BOOK))
 
@@ -83,7 +87,9 @@ def _folder(spark: SparkSession, kind: type[LiveView], work_dir: str | None) ->
     return f"{work_dir or fresh_folder(spark, 'live')}/views/{kind.name}"
 
 
-def _run(spark: SparkSession, kind: type[LiveView], work_dir: str | None, *topics: Topic) -> DataFrame:
+def _run(
+    spark: SparkSession, kind: type[LiveView], work_dir: str | None, *topics: Topic
+) -> DataFrame:
     view = kind(_folder(spark, kind, work_dir), *topics)
     view.catch_up(spark)
     return view.read(spark)

@@ -45,7 +45,7 @@ def volatility_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def next_move_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The chance that the mid is higher a minute later, on the held-out latest fifth of the time."""
+    """The chance of a higher mid a minute later, on the held-out latest fifth of the time."""
     return forecasts.predict_next_move(Recording(spark, data_dir).table(BOOK))
 
 

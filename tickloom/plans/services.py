@@ -35,7 +35,9 @@ def kline_stream_ingest(
     return consumer.table.read(spark)
 
 
-def book_stream_ingest(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+def book_stream_ingest(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None
+) -> DataFrame:
     """Run the quote consumer over the recorded topic, and return the table it filled."""
     consumer = _site(spark, work_dir).consumer(BOOK, Recording(spark, data_dir).topic(BOOK))
     consumer.catch_up(spark)
@@ -66,7 +68,8 @@ def all_feeds_run(spark: SparkSession, data_dir: str, work_dir: str | None = Non
     """Run both producers and both consumers side by side, and account for every frame."""
     data, site = Recording(spark, data_dir), _site(spark, work_dir)
     producers = [_producer(data, site, feed) for feed in FEEDS]
-    with Supervisor(spark, [*producers, *map(site.consumer, FEEDS)]) as supervisor:
+    with Supervisor(spark) as supervisor:
+        supervisor.start([*producers, *map(site.consumer, FEEDS)])
         supervisor.drain()
     return per_feed(lambda feed: site.account(feed, data.frames(feed)))
 

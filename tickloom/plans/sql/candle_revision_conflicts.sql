@@ -10,7 +10,8 @@ WITH revisions AS (
 )
 SELECT symbol, "interval", starttime, count(*) AS revisions,
     count(*) FILTER (isKlineClosed) > 1 AS closed_twice,
-    coalesce(max(num_trades) FILTER (NOT isKlineClosed) > min(num_trades) FILTER (isKlineClosed), false)
+    coalesce(max(num_trades) FILTER (NOT isKlineClosed) > min(num_trades) FILTER (isKlineClosed),
+        false)
         AS traded_after_close,
     count(DISTINCT open) > 1 AS open_changed,
     coalesce(bool_or(fell), false) AS went_backwards

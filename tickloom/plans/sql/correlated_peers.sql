@@ -1,6 +1,7 @@
 -- uses: shared/correlations
 SELECT symbol,
-    row_number() OVER (PARTITION BY symbol ORDER BY round(correlation, 13) DESC, peer)::INT AS place,
+    row_number() OVER (PARTITION BY symbol ORDER BY round(correlation, 13) DESC, peer)::INT
+        AS place,
     peer, correlation, shared_minutes
 FROM correlations
 QUALIFY place <= 5

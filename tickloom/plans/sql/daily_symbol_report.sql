@@ -9,7 +9,8 @@ WITH trading AS (
     FROM quotes
     GROUP BY symbol, day
 )
-SELECT symbol, day, close, volume, volume / nullif(sum(volume) OVER (PARTITION BY day), 0) AS volume_share,
+SELECT symbol, day, close, volume,
+    volume / nullif(sum(volume) OVER (PARTITION BY day), 0) AS volume_share,
     coalesce(n, 0) AS quotes, median_spread_bps
 FROM trading
 FULL JOIN quoting USING (symbol, day)

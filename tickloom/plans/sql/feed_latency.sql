@@ -8,5 +8,6 @@ WITH hours AS (
     GROUP BY symbol, hour_start
 )
 SELECT symbol, hour_start, n AS messages, delays[(50 * n + 99) // 100] AS p50_ms,
-    delays[(95 * n + 99) // 100] AS p95_ms, delays[(99 * n + 99) // 100] AS p99_ms, delays[n] AS max_ms
+    delays[(95 * n + 99) // 100] AS p95_ms, delays[(99 * n + 99) // 100] AS p99_ms,
+    delays[n] AS max_ms
 FROM hours

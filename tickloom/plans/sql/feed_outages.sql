@@ -1,7 +1,8 @@
 -- uses: shared/frames
 WITH silences AS (
     SELECT feed, lag(received_at) OVER (PARTITION BY feed ORDER BY received_at) AS silent_from,
-        received_at AS silent_until, (epoch_us(received_at) - epoch_us(silent_from)) / 1e6 AS seconds
+        received_at AS silent_until,
+        (epoch_us(received_at) - epoch_us(silent_from)) / 1e6 AS seconds
     FROM frames
     QUALIFY seconds > 5
 )

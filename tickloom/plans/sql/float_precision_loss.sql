@@ -7,7 +7,8 @@ WITH fields AS (
     FROM messages
     WHERE json_type(message, '$.symbol') = 'VARCHAR'
 ), errors AS (
-    SELECT feed, message ->> 'symbol' AS symbol, field, TRY_CAST(message ->> field AS DOUBLE) AS precise,
+    SELECT feed, message ->> 'symbol' AS symbol, field,
+        TRY_CAST(message ->> field AS DOUBLE) AS precise,
         abs(precise - TRY_CAST(message ->> field AS FLOAT)::DOUBLE) AS loss
     FROM fields
     WHERE regexp_full_match(message -> field, '"[0-9]{1,20}(\.[0-9]{1,20})?"')

@@ -4,7 +4,8 @@ WITH objects AS (
     FROM (SELECT *, unnest(['$', '$.data', '$.data.k']) AS parent FROM frames)
     WHERE json_type(object) = 'OBJECT'
 ), members AS (
-    SELECT *, unnest(json_keys(object)) AS name, unnest(json_type(object, '$.*')) AS kind FROM objects
+    SELECT *, unnest(json_keys(object)) AS name, unnest(json_type(object, '$.*')) AS kind
+    FROM objects
 )
 SELECT feed, parent, name,
     CASE

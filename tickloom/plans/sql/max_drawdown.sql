@@ -1,10 +1,12 @@
 -- uses: shared/candles
 WITH peaked AS (
-    SELECT symbol, starttime AS trough, max(close) OVER (PARTITION BY symbol ORDER BY starttime) AS peak,
+    SELECT symbol, starttime AS trough,
+        max(close) OVER (PARTITION BY symbol ORDER BY starttime) AS peak,
         1 - close::DOUBLE / peak AS depth
     FROM candles
 ), deepest AS (
-    SELECT * FROM peaked QUALIFY row_number() OVER (PARTITION BY symbol ORDER BY depth DESC, trough) = 1
+    SELECT * FROM peaked QUALIFY row_number() OVER (PARTITION BY symbol ORDER BY depth DESC,
+        trough) = 1
 )
 SELECT symbol, depth AS max_drawdown,
     min(starttime) FILTER (depth > 0 AND close = peak) AS peak_time,

@@ -1,6 +1,7 @@
 -- uses: shared/book_rows
 WITH arrivals AS (
-    SELECT symbol, greatest(epoch_ms(max(transactiontime) OVER w) - epoch_ms(transactiontime), 0) AS behind
+    SELECT symbol, greatest(epoch_ms(max(transactiontime) OVER w) - epoch_ms(transactiontime), 0)
+        AS behind
     FROM book_rows
     WHERE symbol IS NOT NULL AND transactiontime IS NOT NULL
     WINDOW w AS (

@@ -3,7 +3,7 @@
 SELECT *,
     CASE feed WHEN 'kline' THEN doc -> '$.data.k' ELSE doc -> '$.data' END AS payload,
     list_filter(
-        string_split(CASE feed WHEN 'kline' THEN 's i o h c l x q n t T' ELSE 'u s b B a A E T' END, ' '),
+        split(CASE feed WHEN 'kline' THEN 's i o h c l x q n t T' ELSE 'u s b B a A E T' END, ' '),
         lambda key: NOT list_contains(coalesce(json_keys(payload), []), key)
     ) AS absent,
     CASE

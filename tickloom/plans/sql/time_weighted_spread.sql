@@ -13,7 +13,8 @@ WITH spans AS (
 )
 SELECT symbol, hour_start, sum(weight) / 1e6 AS covered_seconds,
     sum(weight * spread) / sum(weight) AS spread_bps,
-    sum(weight * (bestbidprice::DOUBLE * bestbidqty + bestaskprice::DOUBLE * bestaskqty)) / sum(weight)
+    sum(weight * (bestbidprice::DOUBLE * bestbidqty + bestaskprice::DOUBLE * bestaskqty))
+        / sum(weight)
         AS depth
 FROM parts
 WHERE weight > 0

@@ -6,7 +6,8 @@ WITH hours AS (
     GROUP BY ALL
 )
 SELECT hour_start, if(change_pct > 0, 'gainer', 'loser') AS side,
-    row_number() OVER (PARTITION BY hour_start, side ORDER BY abs(change_pct) DESC, symbol)::INT AS place,
+    row_number() OVER (PARTITION BY hour_start, side ORDER BY abs(change_pct) DESC, symbol)::INT
+        AS place,
     symbol, change_pct
 FROM hours
 WHERE change_pct <> 0

@@ -1,5 +1,6 @@
 -- uses: shared/candles
-SELECT symbol, starttime, volume, median(volume::DOUBLE) OVER w AS baseline, volume / baseline AS ratio
+SELECT symbol, starttime, volume, median(volume::DOUBLE) OVER w AS baseline,
+    volume / baseline AS ratio
 FROM candles
 WINDOW w AS (
     PARTITION BY symbol ORDER BY starttime

@@ -1,18 +1,18 @@
 """The single steps between a raw frame and a stored row, run in batch to inspect or backfill."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tickloom.analytics.candles import current_candles
 from tickloom.feeds import BOOK, KLINE, Feed, Kind
 from tickloom.functions.casts import from_epoch_ms, to_decimal, to_float
 from tickloom.functions.documents import display_text
 from tickloom.ingest import frames, messages
+from tickloom.ingest.repair import repair
 from tickloom.plans.common import per_feed
 from tickloom.sources.landing import FRAME_SCHEMA, land_as_text, scan_landed_text
 from tickloom.sources.layout import by_day, rewrite
 from tickloom.sources.recording import Recording
-from tickloom.sources.storage import fresh_folder
+from tickloom.sources.storage import fresh_folder, materialize
 from tickloom.sources.tables import new_batch
 from tickloom.sources.topics import POSITION, RECORD_SCHEMA
 from tickloom.streaming.deployment import Deployment
@@ -45,7 +45,11 @@ def frame_reject(spark: SparkSession, data_dir: str, work_dir: str | None = None
 def stream_name(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stream, such as `abcxyz@kline_1m`, that each frame belongs to; null if it names none."""
     data = Recording(spark, data_dir)
-    return per_feed(lambda feed: frames.extract(data.frames(feed), feed).select(*_ARRIVAL, "stream"))
+
+    def named(feed: Feed) -> DataFrame:
+        return frames.with_stream(data.frames(feed), feed).select(*_ARRIVAL, "stream")
+
+    return per_feed(named)
 
 
 def subscription_filter(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,8 +57,8 @@ def subscription_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Recording(spark, data_dir)
 
     def subscribed(feed: Feed) -> DataFrame:
-        extracted = frames.extract(data.frames(feed), feed)
-        wanted = frames.keep_subscribed(extracted, data.subscriptions(), feed)
+        named = frames.with_stream(data.frames(feed), feed)
+        wanted = frames.keep_subscribed(named, data.subscriptions(), feed)
         return wanted.select("stream", *FRAME_SCHEMA.names)
 
     return per_feed(subscribed)
@@ -87,8 +91,8 @@ def topic_publish(spark: SparkSession, data_dir: str, work_dir: str | None = Non
     site = Deployment(work_dir or fresh_folder(spark, "publish"))
 
     def published(feed: Feed) -> DataFrame:
-        topic = site.topic(feed)
-        topic.publish(frames.to_messages(data.frames(feed), data.subscriptions(), feed), new_batch())
+        topic, landed = site.topic(feed), data.frames(feed)
+        topic.publish(frames.to_messages(landed, data.subscriptions(), feed), new_batch())
         return topic.read(spark).selectExpr("topic", "string(key)", "string(value)")
 
     return per_feed(published)
@@ -152,7 +156,16 @@ def message_dead_letters(
     return stored.select("feed", *POSITION, "reason", "null_columns", "value_bytes")
 
 
-def kline_table_append(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+def dead_letter_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Corrected messages for the dead letters whose values are only spelled the wrong way."""
+    data = Recording(spark, data_dir)
+    letters = materialize(per_feed(lambda feed: messages.dead_letters(data.records(feed), feed)))
+    return per_feed(lambda feed: repair(letters, feed))
+
+
+def kline_table_append(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None
+) -> DataFrame:
     """Append the retained candle topic to the candle table as one batch, and read the table."""
     return _load_topic(Recording(spark, data_dir), KLINE, work_dir)
 

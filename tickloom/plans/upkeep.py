@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tickloom import maintenance
-from tickloom.feeds import BOOK, KLINE
+from tickloom.feeds import BOOK, KLINE, Feed
 from tickloom.sources.layout import by_day, rewrite
 from tickloom.sources.recording import Recording
 from tickloom.sources.storage import fresh_folder
@@ -14,12 +14,14 @@ def book_backfill_missing(
     spark: SparkSession, data_dir: str, work_dir: str | None = None
 ) -> DataFrame:
     """Append to a copy of the quote table the topic's updates that it lacks, and return those."""
-    data = Recording(spark, data_dir)
-    table = ParquetTable.for_feed(work_dir or fresh_folder(spark, "backfill"), BOOK)
-    table.append(data.table(BOOK), "history")
-    repair = new_batch()
-    table.append(maintenance.missing_quotes(data.records(BOOK), table.read(spark)), repair)
-    return table.read_batch(spark, repair)
+    return _backfill(Recording(spark, data_dir), BOOK, work_dir)
+
+
+def kline_backfill_missing(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None
+) -> DataFrame:
+    """Append to a copy of the candle table the topic's revisions it lacks, and return those."""
+    return _backfill(Recording(spark, data_dir), KLINE, work_dir)
 
 
 def book_table_dedup(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
@@ -43,3 +45,11 @@ def quote_retention(spark: SparkSession, data_dir: str, work_dir: str | None = N
     retained = maintenance.retained_quotes(Recording(spark, data_dir).table(BOOK))
     folder = f"{work_dir or fresh_folder(spark, 'retention')}/tables/retained_quotes"
     return rewrite(retained, folder, by_day("transactiontime"))
+
+
+def _backfill(data: Recording, feed: Feed, work_dir: str | None) -> DataFrame:
+    spark, repair = data.spark, new_batch()
+    table = ParquetTable.for_feed(work_dir or fresh_folder(spark, "backfill"), feed)
+    table.append(data.table(feed), "history")
+    table.append(maintenance.missing_rows(data.records(feed), table.read(spark), feed), repair)
+    return table.read_batch(spark, repair)

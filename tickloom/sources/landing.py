@@ -7,8 +7,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
 
-from tickloom.functions.times import hour_from_label, hour_label
-from tickloom.sources.storage import count_partitions, empty_rows, stream_parquet
+from tickloom.functions.times import hour_from_label
+from tickloom.sources.layout import by_hour
+from tickloom.sources.storage import (
+    FILES_PER_BATCH,
+    as_pattern,
+    count_partitions,
+    empty_rows,
+    stream_parquet,
+)
 
 FRAME_SCHEMA = StructType(
     [
@@ -34,7 +41,7 @@ class ParquetFrames:
     """Frames stored with their connection and arrival time."""
 
     path: str
-    files_per_batch: int | None = None
+    files_per_batch: int = FILES_PER_BATCH
 
     def read(self, spark: SparkSession) -> DataFrame:
         return spark.read.schema(FRAME_SCHEMA).parquet(self.path, recursiveFileLookup=True)
@@ -48,16 +55,14 @@ class TextFrames:
     """Frames as bare lines. They have no connection, and arrived when their file was written."""
 
     path: str
-    files_per_batch: int | None = None
+    files_per_batch: int = FILES_PER_BATCH
 
     def read(self, spark: SparkSession) -> DataFrame:
         return self._as_frames(spark.read.text(self.path, recursiveFileLookup=True))
 
     def stream(self, spark: SparkSession) -> DataFrame:
-        reader = spark.readStream
-        if self.files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
-        return self._as_frames(reader.text(self.path, recursiveFileLookup=True))
+        reader = spark.readStream.option("maxFilesPerTrigger", self.files_per_batch)
+        return self._as_frames(reader.text(as_pattern(self.path), recursiveFileLookup=True))
 
     @staticmethod
     def _as_frames(lines: DataFrame) -> DataFrame:
@@ -73,13 +78,9 @@ def land_as_text(frames: DataFrame, path: str) -> None:
 
     Line breaks inside a frame become blanks, so one frame is always one line.
     """
-    lines = frames.select(
-        "feed",
-        hour_label("received_at").alias("hour"),
-        F.regexp_replace("value", r"[\r\n]", " ").alias("value"),
-    )
-    writer = lines.hint("rebalance", "feed", "hour").write.mode("append")
-    writer.partitionBy("feed", "hour").text(path)
+    line = F.regexp_replace("value", r"[\r\n]", " ").alias("value")
+    lines = by_hour("received_at").arrange(frames).select("feed", "hour", line)
+    lines.write.mode("append").partitionBy("feed", "hour").text(path)
 
 
 def scan_landed_text(spark: SparkSession, path: str) -> DataFrame:

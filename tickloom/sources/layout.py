@@ -3,11 +3,13 @@
 from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from tickloom.functions.times import day_label, hour_label
+from tickloom.feeds import Feed
+from tickloom.functions.times import MINUTE, day_label, hour_label, time_slot
 from tickloom.sources.storage import empty_rows, exists
 
 UNKNOWN = "unknown"
@@ -15,36 +17,62 @@ UNKNOWN = "unknown"
 
 @dataclass(frozen=True)
 class Partitioning:
-    """Folders `name=<label>`, where the label is computed from a row's `column`."""
+    """Folders `name=<label>`, where the label is computed from a row's `column`.
+
+    `part` divides a folder further, into the rows that are best kept in one file.
+    """
 
     name: str
     column: str
     label: Callable[[Column], Column]
+    part: Callable[[Column], Column]
+
+    def of_row(self) -> Column:
+        """The folder label of each row."""
+        return F.coalesce(self.label(F.col(self.column)), F.lit(UNKNOWN))
 
-    def of(self, value: Column | None = None) -> Column:
-        """The folder label of each row, or of `value` in place of the row's own column."""
-        value = F.col(self.column) if value is None else value
-        return F.coalesce(self.label(value), F.lit(UNKNOWN))
+    def touched(self, rows: DataFrame) -> list[str]:
+        """The sorted labels that `rows` fall under: one per folder, whatever the row count."""
+        return sorted(label for (label,) in rows.select(self.of_row()).distinct().collect())
 
-    def touched(self, rows: DataFrame, *also: Column) -> list[str]:
-        """The sorted labels that `rows`, and the values in `also`, fall under.
+    def arrange(self, rows: DataFrame) -> DataFrame:
+        """Label `rows` and shuffle them so that a folder gets few files, written side by side.
 
-        The list is as long as the calendar or the bucket count allows, whatever the row count.
+        Adaptive execution merges small parts and splits large ones.
         """
-        labels = F.explode(F.array(self.of(), *map(self.of, also)))
-        return sorted(label for (label,) in rows.select(labels).distinct().collect())
+        columns = {self.name: self.of_row(), "_part": self.part(F.col(self.column))}
+        return rows.withColumns(columns).hint("rebalance", "_part").drop("_part")
 
 
 def by_day(column: str) -> Partitioning:
-    return Partitioning("day", column, day_label)
+    return Partitioning("day", column, day_label, lambda time: time_slot(time, 30 * MINUTE))
 
 
 def by_hour(column: str) -> Partitioning:
-    return Partitioning("hour", column, hour_label)
+    return Partitioning("hour", column, hour_label, lambda time: time_slot(time, 5 * MINUTE))
 
 
 def by_hash(column: str, buckets: int) -> Partitioning:
-    return Partitioning("bucket", column, lambda v: F.pmod(F.xxhash64(v), buckets).cast("string"))
+    def bucket(value: Column) -> Column:
+        return F.pmod(F.xxhash64(value), buckets).cast("string")
+
+    return Partitioning("bucket", column, bucket, bucket)
+
+
+def hours_around(hours: Iterable[str], before: int = 0, after: int = 0) -> list[str]:
+    """Labels of `by_hour` together with those of their neighbouring hours."""
+    steps = range(-before, after + 1)
+    return sorted({str(np.datetime64(hour, "h") + step) for hour in hours for step in steps})
+
+
+def table_folder(root: str, feed: Feed) -> str:
+    """Where a deployment without a database keeps the feed's table."""
+    return f"{root}/tables/{feed.table}"
+
+
+def topic_folder(root: str, feed: Feed) -> str:
+    """Where a deployment without a broker keeps the feed's topic."""
+    return f"{root}/topics/{feed.topic}"
 
 
 def replace_folders(rows: DataFrame, path: str, *partition_columns: str) -> None:
@@ -75,6 +103,5 @@ def read_folders(
 def rewrite(rows: DataFrame, path: str, partitioning: Partitioning) -> DataFrame:
     """Replace the partitions that `rows` fall in with well-sized files, and read the table back."""
     name = partitioning.name
-    placed = rows.withColumn(name, partitioning.of())
-    replace_folders(placed.hint("rebalance", name), path, name)
+    replace_folders(partitioning.arrange(rows), path, name)
     return read_folders(rows.sparkSession, path, rows.schema, [name]).drop(name)

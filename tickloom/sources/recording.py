@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tickloom.feeds import Feed
 from tickloom.sources.landing import ParquetFrames
+from tickloom.sources.layout import table_folder, topic_folder
 from tickloom.sources.storage import exists
 from tickloom.sources.subscriptions import SubscriptionTable
 from tickloom.sources.topics import FileTopic
@@ -16,36 +17,49 @@ class Recording:
     """The tables under `path`, each a Parquet file or folder named `<table>.parquet`.
 
     They are `subscriptions` and, per feed, `<feed>_frames`, `<feed>_topic` and the stored table
-    under its name without the schema.
+    under its name without the schema. The root of a deployment that keeps its topics and tables
+    as files can be read as a recording too.
     """
 
     spark: SparkSession
     path: str
 
     def subscription_source(self) -> SubscriptionTable:
-        return SubscriptionTable(self._locate("subscriptions"))
+        return SubscriptionTable(self._first_existing(f"{self.path}/subscriptions.parquet"))
 
     def subscriptions(self) -> DataFrame:
         return self.subscription_source().read(self.spark)
 
     def frame_source(self, feed: Feed) -> ParquetFrames:
-        return ParquetFrames(self._locate(f"{feed.name}_frames"))
+        return ParquetFrames(self._first_existing(f"{self.path}/{feed.name}_frames.parquet"))
 
     def frames(self, feed: Feed) -> DataFrame:
         return self.frame_source(feed).read(self.spark)
 
     def topic(self, feed: Feed) -> FileTopic:
-        return FileTopic(feed.topic, self._locate(f"{feed.name}_topic"))
+        location = self._first_existing(self._topic_path(feed), topic_folder(self.path, feed))
+        return FileTopic(feed.topic, location)
 
     def records(self, feed: Feed) -> DataFrame:
         return self.topic(feed).read(self.spark)
 
     def table(self, feed: Feed) -> DataFrame:
-        location = self._locate(feed.table.rpartition(".")[2])
+        location = self._first_existing(self._table_path(feed), table_folder(self.path, feed))
         return self.spark.read.schema(feed.table_schema()).parquet(location).select(*feed.columns)
 
-    def _locate(self, table: str) -> str:
-        location = f"{self.path}/{table}.parquet"
-        if not exists(self.spark, location):
-            raise FileNotFoundError(f"The recording has no table at {location}")
-        return location
+    def save(self, feed: Feed, records: DataFrame, stored: DataFrame) -> None:
+        """Write a feed's topic records and table rows. It fails if the recording has them."""
+        records.write.parquet(self._topic_path(feed))
+        stored.to(feed.table_schema()).write.parquet(self._table_path(feed))
+
+    def _topic_path(self, feed: Feed) -> str:
+        return f"{self.path}/{feed.name}_topic.parquet"
+
+    def _table_path(self, feed: Feed) -> str:
+        return f"{self.path}/{feed.table.rpartition('.')[2]}.parquet"
+
+    def _first_existing(self, *locations: str) -> str:
+        for location in locations:
+            if exists(self.spark, location):
+                return location
+        raise FileNotFoundError(f"The recording has no table at {' or '.join(locations)}")

@@ -8,6 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+# A backlog is worked off in batches of this many files, so a failure repeats only one of them.
+FILES_PER_BATCH = 1_000
+
 
 def shared_root(spark: SparkSession) -> str:
     """The folder named by `spark.checkpoint.dir`. Only a local session may leave it unset."""
@@ -47,15 +50,17 @@ def empty_rows(spark: SparkSession, schema: StructType) -> DataFrame:
 
 
 def stream_parquet(
-    spark: SparkSession, path: str, schema: StructType, files_per_batch: int | None = None
+    spark: SparkSession, path: str, schema: StructType, files_per_batch: int
 ) -> DataFrame:
     """Follow a Parquet file, or a folder tree of them, starting with what is already there."""
-    reader = spark.readStream.schema(schema).option("recursiveFileLookup", "true")
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    # As a pattern, the path may name a single file or a folder that does not exist yet.
+    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(as_pattern(path), recursiveFileLookup=True)
+
+
+def as_pattern(path: str) -> str:
+    """`path` as a pattern, so that a stream accepts a single file or a folder yet to be made."""
     parent, slash, name = path.rstrip("/").rpartition("/")
-    return reader.parquet(f"{parent}{slash}{{{name}}}")
+    return f"{parent}{slash}{{{name}}}"
 
 
 def exists(spark: SparkSession, location: str) -> bool:

@@ -10,7 +10,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tickloom.feeds import Feed
-from tickloom.sources.layout import Partitioning, by_day, read_folders, replace_folders
+from tickloom.sources.layout import (
+    Partitioning,
+    by_day,
+    read_folders,
+    replace_folders,
+    table_folder,
+)
 
 BATCH = "batch"
 
@@ -45,10 +51,10 @@ class ParquetTable:
     def for_feed(cls, root: str, feed: Feed, schema: StructType | None = None) -> "ParquetTable":
         """The feed's table under `root`, divided by day."""
         schema = schema or feed.table_schema()
-        return cls(f"{root}/tables/{feed.table}", schema, by_day(feed.time_column))
+        return cls(table_folder(root, feed), schema, by_day(feed.time_column))
 
     def append(self, rows: DataFrame, batch: str) -> None:
-        folder = self.partitioning.of().alias(self.partitioning.name)
+        folder = self.partitioning.of_row().alias(self.partitioning.name)
         placed = rows.select(*self.schema.names, folder, F.lit(batch).alias(BATCH))
         replace_folders(placed, self.path, self.partitioning.name, BATCH)
 
@@ -65,7 +71,9 @@ class ParquetTable:
     ) -> DataFrame:
         return self._read(spark, partitions, F.col(BATCH) != batch)
 
-    def _read(self, spark: SparkSession, partitions: Iterable[str] | None, keep: Column) -> DataFrame:
+    def _read(
+        self, spark: SparkSession, partitions: Iterable[str] | None, keep: Column
+    ) -> DataFrame:
         folders = [self.partitioning.name, BATCH]
         stored = read_folders(spark, self.path, self.schema, folders, partitions)
         return stored.where(keep).select(*self.schema.names)

@@ -17,7 +17,13 @@ from pyspark.sql.types import (
 )
 
 from tickloom.sources.layout import replace_folders
-from tickloom.sources.storage import count_partitions, empty_rows, exists, stream_parquet
+from tickloom.sources.storage import (
+    FILES_PER_BATCH,
+    count_partitions,
+    empty_rows,
+    exists,
+    stream_parquet,
+)
 from tickloom.sources.tables import BATCH
 
 RECORD_SCHEMA = StructType(
@@ -34,6 +40,8 @@ RECORD_SCHEMA = StructType(
 POSITION = ("partition", "offset")
 ARRIVAL_ORDER = ("timestamp", *POSITION)
 
+RECORDS_PER_BATCH = 50_000_000
+
 # `monotonically_increasing_id` counts a task's rows in its lower 33 bits.
 _OFFSETS_PER_BATCH = 1 << 33
 
@@ -66,7 +74,7 @@ class KafkaTopic:
 
     name: str
     options: Mapping[str, str] = field(repr=False)
-    records_per_batch: int | None = None
+    records_per_batch: int = RECORDS_PER_BATCH
 
     def publish(self, messages: DataFrame, batch: str) -> None:
         writer = messages.select("key", "value").write.format("kafka").mode("append")
@@ -82,10 +90,12 @@ class KafkaTopic:
         return {"topic": self.name, "kafka.acks": "all", **self.options}
 
     def reader_options(self) -> dict[str, str]:
-        options = {"subscribe": self.name, "startingOffsets": "earliest"}
-        if self.records_per_batch:
-            options["maxOffsetsPerTrigger"] = str(self.records_per_batch)
-        return {**options, **self.options}
+        return {
+            "subscribe": self.name,
+            "startingOffsets": "earliest",
+            "maxOffsetsPerTrigger": str(self.records_per_batch),
+            **self.options,
+        }
 
 
 @dataclass(frozen=True)
@@ -98,7 +108,7 @@ class FileTopic:
 
     name: str
     path: str
-    files_per_batch: int | None = None
+    files_per_batch: int = FILES_PER_BATCH
 
     def publish(self, messages: DataFrame, batch: str) -> None:
         spark = messages.sparkSession

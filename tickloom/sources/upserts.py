@@ -37,10 +37,13 @@ class UpsertTable:
     def before(self, spark: SparkSession, partitions: Sequence[str], batch: str) -> DataFrame:
         """The rows that `partitions` held when `batch` was first attempted."""
         copy = f"{self.path}/before"
-        marker = f"{copy}/_{batch}"
-        if not exists(spark, marker):
+        copied, held_nothing = f"{copy}/_{batch}", f"{copy}/_{batch}-empty"
+        if not exists(spark, copied):
+            if exists(spark, held_nothing) or not self._existing(spark, partitions):
+                touch(spark, held_nothing)
+                return empty_rows(spark, self.schema)
             self.read(spark, partitions).write.mode("overwrite").parquet(copy)
-            touch(spark, marker)
+            touch(spark, copied)
         return spark.read.schema(self.schema).parquet(copy)
 
     def create(self, rows: DataFrame) -> None:
@@ -52,19 +55,17 @@ class UpsertTable:
 
     def write(self, rows: DataFrame) -> None:
         """Make `rows` the content of every partition that they fall in."""
-        name = self.partitioning.name
-        placed = rows.select(*self.schema.names, self.partitioning.of().alias(name))
-        replace_folders(placed.hint("rebalance", name), self._current, name)
+        arranged = self.partitioning.arrange(rows.select(*self.schema.names))
+        replace_folders(arranged, self._current, self.partitioning.name)
 
     def replace(self, rows: DataFrame, partitions: Sequence[str]) -> None:
         """As `write`, and empty those of `partitions` in which no row falls any more."""
         spark = rows.sparkSession
-        folders = {x: f"{self._current}/{self.partitioning.name}={x}" for x in partitions}
-        held = {label for label, folder in folders.items() if exists(spark, folder)}
+        held = self._existing(spark, partitions)
         emptied = held - set(self.partitioning.touched(rows)) if held else ()
         self.write(rows)
         for label in emptied:
-            empty_rows(spark, self.schema).write.mode("overwrite").parquet(folders[label])
+            empty_rows(spark, self.schema).write.mode("overwrite").parquet(self._folder(label))
 
     def merge(
         self, changes: DataFrame, combine: Callable[[DataFrame], DataFrame], batch: str
@@ -79,3 +80,9 @@ class UpsertTable:
             held = self.before(changes.sparkSession, touched, batch)
             self.write(combine(held.unionByName(changes)))
         return touched
+
+    def _folder(self, label: str) -> str:
+        return f"{self._current}/{self.partitioning.name}={label}"
+
+    def _existing(self, spark: SparkSession, partitions: Sequence[str]) -> set[str]:
+        return {label for label in partitions if exists(spark, self._folder(label))}

@@ -19,10 +19,10 @@ from tickloom.analytics.candles import (
 )
 from tickloom.feeds import KLINE
 from tickloom.functions.columns import double, none_null
-from tickloom.functions.times import HOUR, MINUTE, shift
+from tickloom.functions.times import HOUR, MINUTE
 from tickloom.ingest.messages import to_rows
 from tickloom.operators.latest import greatest_row
-from tickloom.sources.layout import by_hour
+from tickloom.sources.layout import by_hour, hours_around
 from tickloom.sources.topics import ARRIVAL_ORDER
 from tickloom.sources.upserts import UpsertTable
 from tickloom.streaming.service import cached
@@ -100,11 +100,11 @@ class ClosedCandleView(LiveView):
     def process(self, rows: DataFrame, batch: str) -> None:
         with cached(rows):
             if hours := self.minutes.merge(rows, current_candles, batch):
-                self.refresh(rows, hours)
+                self.refresh(rows.sparkSession, hours)
 
     @abstractmethod
-    def refresh(self, arrivals: DataFrame, hours: list[str]) -> None:
-        """Bring the result up to date after `arrivals` were merged into `hours`."""
+    def refresh(self, spark: SparkSession, hours: list[str]) -> None:
+        """Bring the result up to date after the minutes of `hours` have changed."""
 
 
 @dataclass(frozen=True)
@@ -126,8 +126,8 @@ class CandleRollup(ClosedCandleView):
         )
         return UpsertTable(f"{self.path}/rollup", schema, by_hour("bucket_start"))
 
-    def refresh(self, arrivals: DataFrame, hours: list[str]) -> None:
-        self.result.write(bars(self.minutes.read(arrivals.sparkSession, hours), self.width))
+    def refresh(self, spark: SparkSession, hours: list[str]) -> None:
+        self.result.write(bars(self.minutes.read(spark, hours), self.width))
 
 
 @dataclass(frozen=True)
@@ -145,18 +145,15 @@ class PriceAlerts(ClosedCandleView):
         )
         return UpsertTable(f"{self.path}/alerts", schema, by_hour("starttime"))
 
-    def refresh(self, arrivals: DataFrame, hours: list[str]) -> None:
+    def refresh(self, spark: SparkSession, hours: list[str]) -> None:
         # A candle also decides the next minute's alert, and the first alert of an hour needs the
         # last candle of the hour before.
-        layout = self.result.partitioning
-        following, hour_before = shift("starttime", MINUTE), shift("starttime", -HOUR)
-        affected = layout.touched(arrivals, following)
-        needed = layout.touched(arrivals, following, hour_before)
-
+        affected, needed = hours_around(hours, after=1), hours_around(hours, before=1, after=1)
         close, before = double("close"), double("previous_close")
         alerts = (
-            with_previous_close(self.minutes.read(arrivals.sparkSession, needed))
+            with_previous_close(self.minutes.read(spark, needed))
             .withColumn("change_pct", 100 * (close - before) / before)
-            .where((F.abs("change_pct") > self.threshold_pct) & layout.of().isin(affected))
+            .where(F.abs("change_pct") > self.threshold_pct)
+            .where(self.result.partitioning.of_row().isin(affected))
         )
         self.result.replace(alerts, affected)

@@ -10,10 +10,11 @@ from tickloom.feeds import Feed
 from tickloom.functions.columns import none_null
 from tickloom.ingest.frames import REJECT_SCHEMA
 from tickloom.sources.landing import FrameSource
-from tickloom.sources.layout import by_day
+from tickloom.sources.layout import by_day, topic_folder
+from tickloom.sources.storage import FILES_PER_BATCH
 from tickloom.sources.subscriptions import Subscriptions
 from tickloom.sources.tables import JdbcTable, ParquetTable, Table
-from tickloom.sources.topics import FileTopic, KafkaTopic, Topic, with_position
+from tickloom.sources.topics import RECORDS_PER_BATCH, FileTopic, KafkaTopic, Topic, with_position
 from tickloom.streaming.consumer import SKIPPED_SCHEMA, Consumer
 from tickloom.streaming.producer import Producer
 
@@ -43,7 +44,7 @@ def database_options(environment: Mapping[str, str]) -> dict[str, str]:
     variables = {"url": "DB_URL", "user": "DB_USER", "password": "DB_PASSWORD"}
     options = {key: environment[name] for key, name in variables.items() if name in environment}
     if options["url"].startswith("jdbc:postgresql:"):
-        options["driver"] = "org.postgresql.Driver"
+        options |= {"driver": "org.postgresql.Driver", "reWriteBatchedInserts": "true"}
     return options
 
 
@@ -63,13 +64,13 @@ class Deployment:
     root: str
     kafka: Mapping[str, str] = field(default_factory=dict, repr=False)
     database: Mapping[str, str] = field(default_factory=dict, repr=False)
-    records_per_batch: int | None = None
-    files_per_batch: int | None = None
+    records_per_batch: int = RECORDS_PER_BATCH
+    files_per_batch: int = FILES_PER_BATCH
 
     def topic(self, feed: Feed) -> Topic:
         if self.kafka:
             return KafkaTopic(feed.topic, self.kafka, self.records_per_batch)
-        return FileTopic(feed.topic, f"{self.root}/topics/{feed.topic}", self.files_per_batch)
+        return FileTopic(feed.topic, topic_folder(self.root, feed), self.files_per_batch)
 
     def table(self, feed: Feed, exact: bool = False, keep_position: bool = False) -> Table:
         if self.database:
@@ -129,7 +130,8 @@ class Deployment:
         only have been unsubscribed.
         """
         spark = frames.sparkSession
-        counts = self.table(feed).read(spark).agg(
+        stored = self.table(feed).read(spark)
+        counts = stored.agg(
             F.count("*").alias("stored"),
             F.count_if(~none_null(*feed.columns)).alias("incomplete"),
         )

@@ -8,23 +8,22 @@ from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tickloom.analytics.quotes import is_sound_quote, latest_quotes
+from tickloom.analytics.overview import with_minute_quotes
+from tickloom.analytics.quotes import is_sound_quote, latest_quotes, quote_minute
 from tickloom.feeds import BOOK, KLINE
 from tickloom.functions.columns import none_null
 from tickloom.functions.market import mid_price, spread_bps
 from tickloom.functions.times import (
-    HOUR,
     MINUTE,
     SECOND,
-    floor_time,
+    hour_label,
     micros,
     micros_between,
     shift,
     time_slot,
 )
 from tickloom.ingest.messages import to_rows
-from tickloom.operators.nearby import trailing
-from tickloom.sources.layout import by_hash, by_hour
+from tickloom.sources.layout import by_hash, by_hour, hours_around
 from tickloom.sources.tables import ParquetTable
 from tickloom.sources.topics import ARRIVAL_ORDER, POSITION, Topic
 from tickloom.sources.upserts import UpsertTable
@@ -113,16 +112,17 @@ class SpreadWindows(CleanQuoteView):
 
     def update(self, fresh: DataFrame, rows: DataFrame, batch: str) -> None:
         # Quotes are reduced to minutes first, so that only minutes are copied into each window.
-        minutes = fresh.groupBy("symbol", floor_time("transactiontime", MINUTE).alias("minute")).agg(
+        minutes = fresh.groupBy("symbol", quote_minute()).agg(
             F.count("*").alias("quotes"),
             F.avg(spread_bps()).alias("mean_spread_bps"),
             F.max(spread_bps()).alias("max_spread_bps"),
             F.min(mid_price()).alias("low_mid"),
             F.max(mid_price()).alias("high_mid"),
         )
-        window = F.window("minute", f"{self.window_minutes} minutes", "1 minute")
-        parts = minutes.withColumn("window_start", window["start"]).drop("minute")
-        self.result.merge(parts, self._add_up, batch)
+        window = F.window("minute_start", f"{self.window_minutes} minutes", "1 minute")
+        with cached(minutes):
+            parts = minutes.withColumn("window_start", window["start"]).drop("minute_start")
+            self.result.merge(parts, self._add_up, batch)
 
     @staticmethod
     def _add_up(parts: DataFrame) -> DataFrame:
@@ -165,10 +165,10 @@ class QuoteSessions(CleanQuoteView):
             F.col("bestbidprice").alias("low_bid"),
             F.col("bestaskprice").alias("high_ask"),
         )
-        reached = self.result.partitioning.touched(singles, shift("session_end", -self.gap))
-        if not reached:
+        (reached,) = fresh.agg(hour_label(shift(F.min("transactiontime"), -self.gap))).first()
+        if reached is None:
             return
-        hours = [hour for hour in self.result.partitions(spark) if hour >= reached[0]]
+        hours = [hour for hour in self.result.partitions(spark) if hour >= reached]
 
         # Quotes in a slot as long as the gap always share a session. Merging them first leaves a
         # symbol at most one row per slot, however busy it is.
@@ -213,37 +213,21 @@ class CandlesWithQuotes(CleanQuoteView):
         return super().source(spark).unionByName(candles, allowMissingColumns=True)
 
     def update(self, fresh: DataFrame, rows: DataFrame, batch: str) -> None:
-        spark, layout = rows.sparkSession, self.result.partitioning
+        spark = rows.sparkSession
         candle = [*POSITION, "symbol", "starttime", "close"]
         arrived = self.keep_timely(rows, KLINE, batch).select(*candle)
 
         # A quote counts for candles that start up to a minute before it.
         quote_reach = F.array("transactiontime", shift("transactiontime", -MINUTE))
         starts = arrived.select("starttime").union(fresh.select(F.explode(quote_reach)))
-        hours = layout.touched(starts)
+        hours = self.result.partitioning.touched(starts)
         if not hours:
             return
-        candles = self.result.before(spark, hours, batch).select(*candle).unionByName(arrived)
-        quotes = self.seen.read(spark, layout.touched(starts, shift("starttime", HOUR)))
-        self.result.write(with_minute_quotes(candles, quotes))
-
-
-def with_minute_quotes(candles: DataFrame, quotes: DataFrame) -> DataFrame:
-    """Add the count, best bid and best ask of the quotes in the minute from each `starttime`.
-
-    A start need not be a whole minute. Each distinct one becomes a probe on the quotes' timeline
-    that reads a trailing window, so candles and quotes are never paired.
-    """
-    key = ["starttime", "symbol"]
-    probes = candles.select(*key).distinct().withColumn("time", shift("starttime", MINUTE))
-    prices = quotes.select(
-        "symbol", F.col("transactiontime").alias("time"), "bestbidprice", "bestaskprice"
-    )
-    measures = {
-        "quotes": (F.count, "bestbidprice"),
-        "max_bid": (F.max, "bestbidprice"),
-        "min_ask": (F.min, "bestaskprice"),
-    }
-    timeline = probes.unionByName(prices, allowMissingColumns=True)
-    measured = trailing(timeline, ["symbol"], "time", MINUTE, measures, include_now=False)
-    return candles.join(measured.where(none_null("starttime")).select(*key, *measures), key)
+        (earliest,) = starts.agg(F.unix_micros(F.min("starttime"))).first()
+        since = F.timestamp_micros(F.lit(earliest))
+
+        held, affected = self.result.before(spark, hours, batch), F.col("starttime") >= since
+        candles = held.where(affected).select(*candle).unionByName(arrived)
+        quotes = self.seen.read(spark, hours_around(hours, after=1))
+        revised = with_minute_quotes(candles, quotes.where(F.col("transactiontime") >= since))
+        self.result.write(revised.unionByName(held.where(~affected)))

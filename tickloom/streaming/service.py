@@ -1,13 +1,22 @@
 """What all streaming services share: one query, one stable checkpoint, and named batches."""
 
+import logging
+import time
 import zlib
 from abc import ABC, abstractmethod
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+log = logging.getLogger(__name__)
+
+# Arguments for `DataStreamWriter.trigger`.
+Trigger = Mapping[str, object]
+BACK_TO_BACK: Trigger = {"processingTime": "0 seconds"}
+UNTIL_CAUGHT_UP: Trigger = {"availableNow": True}
+
 _QUERY_ID_PROPERTY = "sql.streaming.queryId"
 
 
@@ -29,27 +38,30 @@ class Service(ABC):
     def process(self, rows: DataFrame, batch: str) -> None:
         """Write one batch. `batch` stays the same on a retry and is never used for other rows."""
 
-    def start(self, spark: SparkSession, until_caught_up: bool = False) -> StreamingQuery:
-        """Run until stopped or, if `until_caught_up`, until the present backlog is processed."""
-        writer = (
+    def start(self, spark: SparkSession, trigger: Trigger = BACK_TO_BACK) -> StreamingQuery:
+        """Start in the background, from where the checkpoint left off."""
+        return (
             self.source(spark)
             .writeStream.queryName(f"{self.name}-{zlib.crc32(self.checkpoint.encode()):08x}")
             .outputMode("update")
             .option("checkpointLocation", self.checkpoint)
             .foreachBatch(self._process_numbered)
+            .trigger(**trigger)
+            .start()
         )
-        return (writer.trigger(availableNow=True) if until_caught_up else writer).start()
 
     def catch_up(self, spark: SparkSession) -> None:
         """Process everything that has arrived since the checkpoint, then stop."""
-        self.start(spark, until_caught_up=True).awaitTermination()
+        self.start(spark, UNTIL_CAUGHT_UP).awaitTermination()
 
     def _process_numbered(self, rows: DataFrame, number: int) -> None:
         # The query id lives in the checkpoint: a restart keeps it and a replay gets a new one.
         query_id = rows.sparkSession.sparkContext.getLocalProperty(_QUERY_ID_PROPERTY)
         if query_id is None:
             raise RuntimeError("Batches cannot be named: PySpark's pinned thread mode is off.")
+        started = time.monotonic()
         self.process(rows, f"{query_id}-{number:010d}")
+        log.info("%s finished batch %d in %.1f s", self.name, number, time.monotonic() - started)
 
 
 @contextmanager

@@ -2,17 +2,22 @@
 
 import logging
 import threading
-from collections.abc import Sequence
+import time
+from collections.abc import Callable, Iterable
+from datetime import timedelta
 from types import TracebackType
 
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from tickloom.streaming.service import Service
+from tickloom.functions.times import MINUTE
+from tickloom.streaming.service import BACK_TO_BACK, UNTIL_CAUGHT_UP, Service, Trigger
 
 log = logging.getLogger(__name__)
 
+_POLL_SECONDS = 0.1
+
 
 class ServicesFailed(RuntimeError):
     """Some services ended with an error; `failures` maps their names to it."""
@@ -23,24 +28,19 @@ class ServicesFailed(RuntimeError):
 
 
 class Supervisor:
-    """Starts the services on entering a `with` block and stops them all on leaving it.
+    """Runs services inside a `with` block and stops them all on leaving it.
 
-    A service that fails is logged and does not disturb the others. Leaving the block then raises
-    `ServicesFailed`. List producers before the consumers that read from them.
+    A service that fails is logged and does not disturb the others; leaving the block then raises
+    `ServicesFailed`. A batch in flight gets up to `grace` to finish before its service is stopped.
     """
 
-    def __init__(self, spark: SparkSession, services: Sequence[Service]):
+    def __init__(self, spark: SparkSession, grace: timedelta = MINUTE):
         self._spark = spark
-        self._services = services
+        self._grace = grace
         self._running: dict[str, StreamingQuery] = {}
         self._failures: dict[str, Exception] = {}
 
     def __enter__(self) -> "Supervisor":
-        for service in self._services:
-            try:
-                self._running[service.name] = service.start(self._spark)
-            except Exception as error:
-                self._record_failure(service.name, error)
         return self
 
     def __exit__(
@@ -49,31 +49,56 @@ class Supervisor:
         error: BaseException | None,
         traceback: TracebackType | None,
     ) -> None:
-        self._collect_failures()
-        for query in self._running.values():
-            query.stop()
+        self._for_each(self._stop)
         if self._failures and error is None:
             raise ServicesFailed(self._failures)
 
-    def drain(self) -> None:
-        """Wait until each service in turn has processed all that is available to it."""
-        for name, query in list(self._running.items()):
+    def start(self, services: Iterable[Service], trigger: Trigger = BACK_TO_BACK) -> None:
+        for service in services:
             try:
-                query.processAllAvailable()
-            except StreamingQueryException as error:
-                self._record_failure(name, error)
+                self._running[service.name] = service.start(self._spark, trigger)
+            except Exception as error:
+                self._record_failure(service.name, error)
 
-    def wait(self, stop: threading.Event, poll_seconds: float = 1.0) -> None:
-        """Wait until `stop` is set or every service has failed."""
-        while self._running and not stop.wait(poll_seconds):
-            self._collect_failures()
+    def catch_up(self, services: Iterable[Service]) -> None:
+        """Run `services` until each has processed the backlog it finds, whatever arrives later."""
+        self.start(services, UNTIL_CAUGHT_UP)
+        self._for_each(StreamingQuery.awaitTermination)
 
-    def _collect_failures(self) -> None:
+    def drain(self) -> None:
+        """Wait until each service, in starting order, is idle. The input must have ended."""
+        self._for_each(StreamingQuery.processAllAvailable)
+
+    def wait(self, stop: threading.Event) -> None:
+        """Wait until `stop` is set or every service has failed."""
+        while self._running and not stop.wait(_POLL_SECONDS):
+            self._for_each(lambda query: query.awaitTermination(_POLL_SECONDS))
+
+    def _stop(self, query: StreamingQuery) -> None:
+        deadline, done = time.monotonic() + self._grace.total_seconds(), _last_report(query)
+        while query.isActive and query.status["isDataAvailable"] and time.monotonic() < deadline:
+            if _last_report(query) != done:
+                break
+            time.sleep(_POLL_SECONDS)
+        error = query.exception()
+        query.stop()
+        if error:
+            raise error
+
+    def _for_each(self, action: Callable[[StreamingQuery], object]) -> None:
         for name, query in list(self._running.items()):
-            if error := query.exception():
+            try:
+                action(query)
+            except StreamingQueryException as error:
                 self._record_failure(name, error)
 
     def _record_failure(self, name: str, error: Exception) -> None:
         log.error("%s failed: %s", name, error)
         self._failures[name] = error
         self._running.pop(name, None)
+
+
+def _last_report(query: StreamingQuery) -> str | None:
+    """When the latest finished batch began."""
+    progress = query.lastProgress
+    return progress.timestamp if progress else None

@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tickloom.feeds import BOOK, Feed
-from tickloom.functions.columns import all_of
 from tickloom.functions.times import MINUTE, micros, micros_between
 from tickloom.sources.layout import by_day, by_hour
 from tickloom.sources.tables import ParquetTable
@@ -53,7 +52,7 @@ class LiveView(Service):
     def keep_timely(
         self, rows: DataFrame, feed: Feed, batch: str, tolerance: timedelta = CLOCK_TOLERANCE
     ) -> DataFrame:
-        """Set aside the rows published more than `tolerance` from their own time; return the rest."""
+        """Set aside rows published more than `tolerance` from their own time; return the rest."""
         timely = F.abs(micros_between(feed.time_column, "timestamp")) <= micros(tolerance)
         self.untimely(feed).append(rows.where(~timely), batch)
         return rows.where(timely)
@@ -66,12 +65,12 @@ def distinct_quote_table(path: str) -> ParquetTable:
 def append_unseen(table: ParquetTable, rows: DataFrame, batch: str) -> DataFrame:
     """Append the distinct rows that no earlier batch stored, and return them as written.
 
-    Copies share their time, so only the batch's own partitions are searched for them.
+    Copies share their time, so only the batch's own partitions are searched for them. Finding the
+    copies first lets Spark broadcast a small batch, where it would else shuffle those partitions.
     """
     spark = rows.sparkSession
     touched = table.partitioning.touched(rows)
-    unseen = rows.select(*table.schema.names).distinct()
-    earlier = table.read_other_batches(spark, batch, touched)
-    same = all_of(unseen[name].eqNullSafe(earlier[name]) for name in table.schema.names)
-    table.append(unseen.join(earlier, same, "left_anti"), batch)
+    arrived = rows.select(*table.schema.names).distinct()
+    copies = table.read_other_batches(spark, batch, touched).intersect(arrived)
+    table.append(arrived.subtract(copies), batch)
     return table.read_batch(spark, batch, touched)
