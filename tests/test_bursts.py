@@ -1,27 +1,45 @@
-"""Jobs that sort a symbol's quotes return the same when their blocks count as crowded."""
+"""Jobs that sort a symbol's quotes stay exact when most quotes fall into one burst."""
+
+import random
 
 import pytest
 
+from tests import recordings
 from tests.compare import assert_same, run_sql
+from tests.recordings import MIDNIGHT, quote
 from tickloom.analytics import quotes
 from tickloom.monitoring import topics
 from tickloom.plans import catalog
 from tickloom.plans.common import load_quotes
 
 
+@pytest.fixture(scope="module")
+def data_dir(tmp_path_factory) -> str:
+    rng, tables = random.Random(9), recordings.awkward()
+    instants, bids = (MIDNIGHT - 1000, MIDNIGHT, MIDNIGHT, MIDNIGHT), (97.0, 99.0, 99.0, 100.0)
+    burst = [
+        quote("AAA", rng.choice(instants), i // 2, rng.choice(bids), bestaskprice=100.0)
+        for i in range(4000)
+    ]
+    tables["order_book_data"] += burst
+    tables["book_topic"] += recordings.records(burst, first_offset=2**50)
+    return recordings.write(tmp_path_factory.mktemp("burst"), **tables)
+
+
 @pytest.mark.parametrize(
     "name",
     [
         "crossed_quote_episodes",
+        "flash_moves",
         "order_flow_imbalance",
         "out_of_order_quotes",
         "quote_markouts",
         "quote_price_history",
+        "time_weighted_spread",
     ],
 )
-def test_cutting_blocks_does_not_change_the_result(spark, data_dirs, monkeypatch, name):
-    data_dir = data_dirs["awkward"]
+def test_cutting_a_burst_does_not_change_the_result(spark, data_dir, monkeypatch, name):
     for module in (quotes, topics):
-        monkeypatch.setattr(module, "BLOCK_ROWS", 40)
+        monkeypatch.setattr(module, "BLOCK_ROWS", 300)
     assert quotes.quote_history().crowded_rows(load_quotes(spark, data_dir))
     assert_same(catalog.jobs()[name](spark, data_dir), run_sql(data_dir, catalog.sql(name)))

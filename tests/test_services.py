@@ -92,8 +92,6 @@ def test_a_new_subscription_applies_to_later_frames(spark, site, tmp_path):
         for symbol in ("aaa", "bbb"):
             recordings.add_file(tmp_path, "subscriptions", [subscription(symbol, BOOK.channel)])
             recordings.add_file(tmp_path, "book_frames", frames)
-            # The first wait can end on a look at the folder that began before the file landed.
-            supervisor.drain()
             supervisor.drain()
     assert_rows(site.topic(BOOK).read(spark).select("key"), [(b"AAA",), (b"AAA",), (b"BBB",)])
 

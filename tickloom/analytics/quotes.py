@@ -67,7 +67,7 @@ def minute_bars(quotes: DataFrame) -> DataFrame:
     """One-minute bars of mid price, with the mean spread and book balance."""
     # Quotes that tie up to the ask price have the same mid, so later columns need not be compared.
     in_order = F.struct(*QUOTE_ORDER[: QUOTE_ORDER.index("bestaskprice") + 1])
-    return quotes.groupBy("symbol", quote_minute()).agg(
+    bars = quotes.groupBy(quote_minute(), "symbol").agg(
         mid_price(F.min(in_order)).alias("open_mid"),
         F.max(mid_price()).alias("high_mid"),
         F.min(mid_price()).alias("low_mid"),
@@ -76,6 +76,7 @@ def minute_bars(quotes: DataFrame) -> DataFrame:
         F.avg(spread_bps()).alias("mean_spread_bps"),
         F.avg(bid_share()).alias("bid_share"),
     )
+    return bars.select("symbol", *bars.drop("symbol").columns)
 
 
 def snapshots(stored: DataFrame, step: timedelta = 10 * SECOND, max_steps: int = 6) -> DataFrame:

@@ -24,7 +24,8 @@ from tickloom.operators.packing import map_packed, pack
 from tickloom.sources.storage import materialize
 
 MIN_SHARED_MINUTES = 20
-SYMBOLS_PER_GROUP = 400
+# Returns are shuffled once per group, and the sums of a tile take 48 MB at this size.
+SYMBOLS_PER_GROUP = 1_000
 
 # Correlations that agree to this many places are ties; the rest is the order of summation.
 _TIE_PLACES = 13
@@ -123,7 +124,9 @@ def _reduce_tiles(
 ) -> DataFrame:
     """Apply `reduce` to tiles that together hold every pair of symbols once."""
     day = floor_div("minute", MINUTES_PER_DAY).alias("day")
-    days = materialize(pack(returns, [day, "symbol"], ["minute", "value"]))
+    minute_of_day = F.pmod("minute", MINUTES_PER_DAY).cast("short").alias("minute")
+    dated = returns.select(day, "symbol", minute_of_day, "value")
+    days = materialize(pack(dated, ["day", "symbol"], ["minute", "value"]))
     (symbols,) = days.agg(F.count_distinct("symbol")).first()
     cores = returns.sparkSession.sparkContext.defaultParallelism
     groups = max(math.ceil(symbols / symbols_per_group), min(symbols, math.isqrt(2 * cores)), 1)
@@ -181,8 +184,8 @@ def _day_matrix(rows: list[SimpleNamespace], slots: dict[str, int]) -> np.ndarra
         slots.setdefault(row.symbol, len(slots))
     values, present = matrices = np.zeros((2, len(slots), MINUTES_PER_DAY))
     for row in rows:
-        slot, minutes = slots[row.symbol], row.minute % MINUTES_PER_DAY
-        values[slot, minutes], present[slot, minutes] = row.value, 1
+        cells = slots[row.symbol], row.minute
+        values[cells], present[cells] = row.value, 1
     return matrices
 
 

@@ -43,7 +43,8 @@ class Series:
     """Rows grouped by `keys` and sorted by `order`; `block` never falls along that order.
 
     Where `block` alone does not bound the number of rows, as when a burst or a stuck clock puts
-    very many at one instant, give `block_rows`. Larger blocks are then cut to about that size.
+    very many at one instant, give `block_rows`. Blocks larger than that, and than the share of an
+    average task, are then cut to about that size.
     """
 
     keys: tuple[str, ...]
@@ -81,7 +82,7 @@ class Series:
         return whole.unionByName(cut).withColumn(BLOCK, F.struct(BLOCK, "_range")).drop("_range")
 
     def crowded_rows(self, rows: DataFrame) -> int:
-        """About how many rows lie in blocks of more than `block_rows`."""
+        """About how many rows lie in blocks that need cutting."""
         if self.block_rows is None:
             return 0
         (total,) = self._crowded_blocks(rows).agg(F.sum("_size")).first()
@@ -117,7 +118,9 @@ class Series:
         stride = max(1, self.block_rows // _PICKS_PER_BLOCK)
         picked = self._with_uncut_block(rows.where(F.xxhash64(*self.order) % stride == 0))
         sizes = picked.groupBy(*self.block_keys).agg((F.count("*") * stride).alias("_size"))
-        return sizes.where(F.col("_size") > self.block_rows)
+        tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        fair_share = sizes.agg(F.sum("_size") / tasks).scalar()
+        return sizes.where(F.col("_size") > F.greatest(fair_share, F.lit(self.block_rows)))
 
 
 def previous(value: ColumnOrName) -> Scan:

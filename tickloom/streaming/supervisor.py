@@ -67,7 +67,7 @@ class Supervisor:
 
     def drain(self) -> None:
         """Wait until each service, in starting order, is idle. The input must have ended."""
-        self._for_each(StreamingQuery.processAllAvailable)
+        self._for_each(_await_idle)
 
     def wait(self, stop: threading.Event) -> None:
         """Wait until `stop` is set or every service has failed."""
@@ -98,6 +98,12 @@ class Supervisor:
         self._running.pop(name, None)
 
 
+def _await_idle(query: StreamingQuery) -> None:
+    # The first wait can end on a look at the source that began before the newest input landed.
+    for _ in range(2):
+        query.processAllAvailable()
+
+
 def _last_report(query: StreamingQuery) -> str | None:
     """When the latest finished batch began."""
     progress = query.lastProgress
