@@ -6,11 +6,21 @@ from dataclasses import replace
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from tests import recordings
 from tests.compare import assert_rows, assert_same, rows_of, run_sql
 from tests.faults import FAULT, UnreliableTable, catch_up_through_a_crash
-from tests.recordings import MIDNIGHT, SECOND, frame, frame_text, payload, quote, subscription
+from tests.recordings import (
+    MIDNIGHT,
+    MINUTE,
+    SECOND,
+    frame,
+    frame_text,
+    payload,
+    quote,
+    subscription,
+)
 from tickloom.feeds import BOOK, FEEDS, KLINE
 from tickloom.plans import catalog
 from tickloom.sources.recording import Recording
@@ -122,18 +132,19 @@ def test_stopping_lets_the_batch_in_flight_finish(spark, site, topic):
     assert_rows(consumer.table.read(spark), ROWS)
 
 
-def test_a_database_table_is_created_filled_and_read_in_parallel(spark, tmp_path, topic):
+def test_a_database_table_is_created_filled_and_read_in_even_parts(spark, tmp_path, topic):
     # Derby ships with Spark and runs inside its process.
     database = database_options({"DB_URL": f"jdbc:derby:{tmp_path}/database;create=true"})
     odd = [quote("ÖRE ", 0, 7), quote("", MIDNIGHT + 123_000, 8), dict.fromkeys(BOOK.columns)]
-    recordings.add_file(tmp_path, "book_topic", recordings.records(odd, len(QUOTES)))
+    more = odd + [quote("BBB", MIDNIGHT + i * 9 * MINUTE, i) for i in range(320)]
+    recordings.add_file(tmp_path, "book_topic", recordings.records(more, len(QUOTES)))
     consumer = Deployment(str(tmp_path), database=database).consumer(BOOK, topic)
     consumer.catch_up(spark)
 
     stored = consumer.table.read(spark)
     assert stored.schema.simpleString() == BOOK.table_schema().simpleString()
-    assert stored.selectExpr("spark_partition_id()").distinct().count() > 1
-    assert_rows(stored, ROWS + [tuple(row.values()) for row in odd])
+    assert max(size for _, size in rows_of(stored.groupBy(F.spark_partition_id()).count())) < 40
+    assert_rows(stored, ROWS + [tuple(row.values()) for row in more])
 
 
 def test_broker_and_database_settings_come_from_the_environment():

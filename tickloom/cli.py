@@ -74,7 +74,7 @@ def build_parser() -> argparse.ArgumentParser:
     add(run_all, *service, _producer_options, _consumer_options)
     add(live, *service).add_argument("views", nargs="+", choices=VIEWS)
     add(replay, _site_options, _consumer_options).add_argument("feed", choices=FEED_BY_NAME)
-    add(snapshot, _site_options).add_argument("output", help="new folder for the recording")
+    add(snapshot, _site_options, _snapshot_options)
     add(jobs)
     add(job, _job_options)
     return parser
@@ -113,6 +113,11 @@ def _consumer_options(parser: argparse.ArgumentParser) -> None:
     add("--skip-failed-batches", action="store_true", help="log a failed write and carry on")
 
 
+def _snapshot_options(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("output", help="new folder for the recording")
+    parser.add_argument("--exact", action="store_true", help="the tables hold decimals")
+
+
 def _job_options(parser: argparse.ArgumentParser) -> None:
     add = parser.add_argument
     add("name", choices=catalog.jobs(), metavar="name")
@@ -160,7 +165,8 @@ def snapshot(args: argparse.Namespace) -> None:
     spark, site = _session(), _deployment(args)
     recording = Recording(spark, args.output)
     for feed in FEEDS:
-        recording.save(feed, site.topic(feed).read(spark), site.table(feed).read(spark))
+        stored = site.table(feed, args.exact).read(spark)
+        recording.save(feed, site.topic(feed).read(spark), stored)
 
 
 def jobs(args: argparse.Namespace) -> None:

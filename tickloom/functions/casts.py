@@ -19,12 +19,17 @@ def to_float(column: ColumnOrName) -> Column:
     return F.when(text.rlike(_NUMERIC_TEXT), text.try_cast("float"))
 
 
+def is_plain_decimal(column: ColumnOrName) -> Column:
+    """True for up to 20 digits, optionally followed by a point and up to 20 more."""
+    return as_column(column).rlike(r"\A\d{1,20}+(?:\.\d{1,20}+)?\z")
+
+
 def to_decimal(column: ColumnOrName) -> Column:
     """Numeric text to eight places, halves away from zero; null if not finite or too large."""
-    # The magnitude comes first because an extreme exponent makes even a lenient cast throw.
-    magnitude = F.abs(to_float(column))
+    # The magnitude is checked because an extreme exponent makes even a lenient cast throw.
+    text, magnitude = as_column(column), F.abs(to_float(column))
     return (
-        F.when(magnitude.between(1e-12, 1e24), as_column(column))
+        F.when(is_plain_decimal(text) | magnitude.between(1e-12, 1e24), text)
         .when(magnitude < 1, "0")
         .try_cast(EXACT_AMOUNT)
     )

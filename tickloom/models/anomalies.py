@@ -1,6 +1,6 @@
 """Score quotes against their own symbol's normal behaviour, to surface feed faults."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickloom.analytics.quotes import AMOUNTS, quote_history
@@ -17,6 +17,8 @@ MEASURES = ("spread", "size", "pause")
 _DECILE_SPAN = 2.563
 # Measures are logarithmic. A symbol that never varies is still allowed about this much play.
 _MIN_SCALE = 0.25
+# The range of the measures allows under 8,000 bins of this width.
+_BIN = 0.05
 
 
 def quote_measures(stored: DataFrame) -> DataFrame:
@@ -40,16 +42,34 @@ def quote_measures(stored: DataFrame) -> DataFrame:
 
 
 def symbol_norms(measures: DataFrame) -> DataFrame:
-    """Per symbol, the centre and scale of each measure, from quantiles that faults do not shift."""
-    deciles = measures.groupBy("symbol").agg(
-        *(F.percentile_approx(name, [0.1, 0.5, 0.9], 1000).alias(name) for name in MEASURES)
+    """Per symbol, the centre and scale of each measure, from quantiles that faults do not shift.
+
+    They are read off histograms, which unlike sketches do not depend on the order of the rows.
+    """
+    histograms = (
+        measures.unpivot("symbol", MEASURES, "measure", "value")
+        .where(none_null("value"))
+        .groupBy("symbol", "measure", (F.rint(F.col("value") / _BIN) * _BIN).alias("bin"))
+        .count()
+    )
+    bins = Window.partitionBy("symbol", "measure")
+    reached = F.sum("count").over(bins.orderBy("bin")) / F.sum("count").over(bins)
+
+    def quantile(name: str, share: float) -> Column:
+        return F.min(F.when((F.col("measure") == name) & (F.col("reached") >= share), F.col("bin")))
+
+    def scale(name: str) -> Column:
+        span = quantile(name, 0.9) - quantile(name, 0.1)
+        return F.greatest(span / _DECILE_SPAN, F.lit(_MIN_SCALE))
+
+    return (
+        histograms.withColumn("reached", reached)
+        .groupBy("symbol")
+        .agg(
+            *(quantile(name, 0.5).alias(f"{name}_centre") for name in MEASURES),
+            *(scale(name).alias(f"{name}_scale") for name in MEASURES),
+        )
     )
-    norms = {}
-    for name in MEASURES:
-        low, centre, high = (F.col(name)[i] for i in range(3))
-        norms[f"{name}_centre"] = centre
-        norms[f"{name}_scale"] = F.greatest((high - low) / _DECILE_SPAN, F.lit(_MIN_SCALE))
-    return deciles.withColumns(norms).drop(*MEASURES)
 
 
 def anomaly_scores(stored: DataFrame, threshold: float = 5.0) -> DataFrame:

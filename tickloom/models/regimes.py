@@ -2,6 +2,7 @@
 
 from concurrent.futures import ThreadPoolExecutor
 
+import numpy as np
 from pyspark import inheritable_thread_target
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
@@ -21,7 +22,7 @@ _CELL = 0.1
 
 
 def market_regimes(candles: DataFrame, regimes: int = 4, restarts: int = 8) -> DataFrame:
-    """Each symbol's quarter hours with their features and `regime`.
+    """Each symbol's quarter hours with their features and `regime`, from 0 for the calmest.
 
     k-means often ends in a poor local optimum, so the best of several runs is taken. They run on
     grid cells weighted by their row counts, which makes their cost nearly independent of the
@@ -60,7 +61,9 @@ def market_regimes(candles: DataFrame, regimes: int = 4, restarts: int = 8) -> D
     with ThreadPoolExecutor(restarts) as pool:
         best = min(pool.map(fit, range(restarts)), key=lambda model: model.summary.trainingCost)
     points = quarters.withColumn("features", array_to_vector(F.array(*scores)))
-    return best.transform(points).drop("features")
+    ranges = [centre[FEATURES.index("price_range")] for centre in best.clusterCenters()]
+    by_range = F.lit(np.argsort(np.argsort(ranges)).tolist())
+    return best.transform(points).drop("features").withColumn("regime", by_range[F.col("regime")])
 
 
 def _standard_scores(quarters: DataFrame) -> list[Column]:

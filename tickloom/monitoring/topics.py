@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.feeds import BOOK, Feed, Kind
+from tickloom.functions.casts import is_plain_decimal
 from tickloom.functions.columns import double, floor_div, none_null, once
 from tickloom.functions.documents import members, string_content, utf8_text
 from tickloom.functions.times import (
@@ -22,7 +23,6 @@ from tickloom.sources.storage import materialize
 from tickloom.sources.topics import ARRIVAL_ORDER
 
 _OFFSETS_PER_BLOCK = 1 << 18
-_PLAIN_DECIMAL = r"\A[0-9]{1,20}(\.[0-9]{1,20})?\z"
 
 
 def partition_health(records: DataFrame) -> DataFrame:
@@ -104,7 +104,7 @@ def precision_loss(records: DataFrame, feed: Feed) -> DataFrame:
     )
 
     def measured(name: str) -> Column:
-        precise = F.when(F.col(name).rlike(_PLAIN_DECIMAL), F.col(name).try_cast("double"))
+        precise = F.when(is_plain_decimal(name), F.col(name).try_cast("double"))
         stored = F.col(name).try_cast("float")
         return F.struct(F.lit(name), precise.alias("precise"), stored.alias("stored"))
 

@@ -44,8 +44,12 @@ class Recording:
         return self.topic(feed).read(self.spark)
 
     def table(self, feed: Feed) -> DataFrame:
-        location = self._first_existing(self._table_path(feed), table_folder(self.path, feed))
-        return self.spark.read.schema(feed.table_schema()).parquet(location).select(*feed.columns)
+        recorded, schema = self._table_path(feed), feed.table_schema()
+        location = self._first_existing(recorded, table_folder(self.path, feed))
+        if location == recorded:
+            return self.spark.read.schema(schema).parquet(location).select(*feed.columns)
+        # A deployment may have stored decimals.
+        return self.spark.read.parquet(location).to(schema)
 
     def save(self, feed: Feed, records: DataFrame, stored: DataFrame) -> None:
         """Write a feed's topic records and table rows. It fails if the recording has them."""

@@ -3,8 +3,10 @@
 import uuid
 from collections.abc import Iterable, Mapping
 from dataclasses import dataclass, field
+from itertools import pairwise
 from typing import Protocol
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -84,31 +86,50 @@ class JdbcTable:
     """A database table, written and read over at most `connections` connections at a time.
 
     Each task commits on its own, so a retried batch may store some rows twice. Reads are split
-    into ranges of `split_column`. `options`, which include `url`, go to Spark's JDBC source.
+    into ranges of `time_column`. `options`, which include `url`, go to Spark's JDBC source.
     """
 
     name: str
-    split_column: str
+    time_column: str
     options: Mapping[str, str] = field(repr=False)
     connections: int = 16
     rows_per_request: int = 10_000
 
     def append(self, rows: DataFrame, batch: str) -> None:
-        rows.write.format("jdbc").options(**self._options(self.name)).mode("append").save()
+        rows.write.jdbc(self.options["url"], self.name, "append", self._properties())
 
     def read(self, spark: SparkSession) -> DataFrame:
-        column = f'"{self.split_column}"'
-        bounds = f"(SELECT MIN({column}) AS lo, MAX({column}) AS hi FROM {self.name}) bounds"
-        extremes = spark.read.format("jdbc").options(**self._options(bounds)).load()
-        low, high = extremes.select([F.col(c).cast("string") for c in extremes.columns]).first()
-        reader = spark.read.format("jdbc").options(**self._options(self.name))
-        if low is None:
-            return reader.load()
-        return reader.load(partitionColumn=self.split_column, lowerBound=low, upperBound=high)
-
-    def _options(self, relation: str) -> dict[str, str]:
+        time, cuts = f'"{self.time_column}"', self._even_cuts(spark)
+        if not cuts:
+            return self._load(spark, self.name)
+        ranges = [
+            f"{time} IS NULL OR {time} < '{cuts[0]}'",
+            *(f"{time} >= '{start}' AND {time} < '{end}'" for start, end in pairwise(cuts)),
+            f"{time} >= '{cuts[-1]}'",
+        ]
+        return self._load(spark, self.name, ranges)
+
+    def _even_cuts(self, spark: SparkSession) -> list[str]:
+        """Whole hours that divide the rows about evenly, judged by the row count of each day.
+
+        Equal steps from the least time to the greatest would not do: one stray time in 1970 puts
+        all other rows into the last range.
+        """
+        day = f'CAST("{self.time_column}" AS DATE)'
+        counts = f"(SELECT {day} AS d, COUNT(*) AS n FROM {self.name} GROUP BY {day}) counts"
+        days = sorted(self._load(spark, counts).toDF("day", "rows").dropna().collect())
+        hours = [f"{day} {hour:02d}:00:00" for day, _ in days for hour in range(24)]
+        through = np.cumsum(np.repeat([rows for _, rows in days], 24))
+        shares = np.arange(1, self.connections) / self.connections
+        wanted = np.searchsorted(through, shares * through[-1], side="right") if days else ()
+        return sorted({hours[index] for index in wanted})
+
+    def _load(self, spark: SparkSession, table: str, ranges: list[str] | None = None) -> DataFrame:
+        url = self.options["url"]
+        return spark.read.jdbc(url, table, predicates=ranges, properties=self._properties())
+
+    def _properties(self) -> dict[str, str]:
         return {
-            "dbtable": relation,
             "numPartitions": str(self.connections),
             "batchsize": str(self.rows_per_request),
             "fetchsize": str(self.rows_per_request),
