@@ -8,10 +8,12 @@ from hypothesis import HealthCheck, Phase, given, settings
 from hypothesis import strategies as st
 
 from tests.compare import assert_rows, rows_of, run_sql, table_of
-from tests.recordings import MIDNIGHT, candle, frame, frame_text, payload, quote, subscription
+from tests.recordings import INF, MIDNIGHT, candle, frame, frame_text, payload, quote, subscription
 from tickloom.feeds import BOOK, FEEDS, KLINE, Feed
 from tickloom.ingest import frames, messages
 from tickloom.plans import stages
+from tickloom.sources.landing import TextFrames
+from tickloom.sources.subscriptions import SymbolList
 
 CANDLE = payload(candle("AAA", MIDNIGHT, 101.75))
 QUOTE = payload(quote("AAA", MIDNIGHT, 42))
@@ -73,6 +75,27 @@ def test_unsound_frames_are_rejected_with_their_reason(spark):
     assert_rows(frames.accepted(extracted).select("value"), [(text,) for text in harmless])
 
 
+def test_no_bytes_in_a_landed_line_can_fail_the_batch(spark, tmp_path):
+    sound = frame_text(QUOTE | {"s": "ÖRE", "b": "?"}, False).encode()
+    prices = {b"1e999": INF, b"-1e-999": 0.0, b'"\\u0000"': None, b'"\\ud800"': None, b'"$1"': None}
+    malformed = [
+        sound[: sound.index(b"RE") - 1],
+        sound.replace(b"?", b"\xff"),
+        sound.replace(b"?", b"\t"),
+        b"\x00\x00",
+        b"[" * 50_000,
+    ]
+    lines = [*malformed, *(sound.replace(b'"?"', price) for price in prices)]
+    (tmp_path / "frames.txt").write_bytes(b"\n".join(lines))
+
+    raw = TextFrames(str(tmp_path)).read(spark)
+    rejects = frames.rejected(frames.extract(raw, BOOK), BOOK).selectExpr("binary(value)", "reason")
+    assert_rows(rejects, [(line, "malformed") for line in malformed])
+    sent = frames.to_messages(raw, SymbolList(["ÖRE"]).read(spark), BOOK)
+    stored = messages.to_rows(sent, BOOK).select("update_id", "bestbidprice")
+    assert_rows(stored, [(42, price) for price in prices.values()])
+
+
 def test_only_subscribed_streams_are_published_once_per_frame(spark):
     wanted = [subscription(symbol, "kline_1m") for symbol in ("aaa", "aaa", "öre", "BBB", "7")]
     wanted += [subscription("ccc", "bookTicker"), subscription("aaa", "kline_5m")]

@@ -63,16 +63,20 @@ def is_json_object(text: ColumnOrName) -> Column:
     return object_at(parse_document(text), "$").isNotNull()
 
 
-def members(text: ColumnOrName, parents: Sequence[str], keys: Sequence[str]) -> Column:
+def members(data: ColumnOrName, parents: Sequence[str], keys: Sequence[str]) -> Column:
     """An array with the JSON text of each of `keys` in the object under `parents`.
 
-    A key that is not there gives `ABSENT`, and the array is null if `text` is not JSON. A text
-    that repeats a key may count as not JSON.
+    A key that is not there gives `ABSENT`, and the array is null if the text or bytes in `data`
+    are not UTF-8 JSON. A document that repeats a key may count as not JSON.
     """
-    return F.coalesce(plain_members(text, parents, keys), parsed_members(text, parents, keys))
 
+    def pick(text: Column) -> Column:
+        return F.coalesce(_plain_members(text, parents, keys), _parsed_members(text, parents, keys))
 
-def parsed_members(text: ColumnOrName, parents: Sequence[str], keys: Sequence[str]) -> Column:
+    return bind(utf8_text(data), pick)
+
+
+def _parsed_members(text: Column, parents: Sequence[str], keys: Sequence[str]) -> Column:
     """`members` of any text, through Spark's variant parser."""
 
     def pick(found: Column) -> Column:
@@ -86,7 +90,7 @@ def parsed_members(text: ColumnOrName, parents: Sequence[str], keys: Sequence[st
     return bind(parse_document(text), from_document)
 
 
-def plain_members(text: ColumnOrName, parents: Sequence[str], keys: Sequence[str]) -> Column:
+def _plain_members(text: Column, parents: Sequence[str], keys: Sequence[str]) -> Column:
     """`members` of a document that holds only plain values, in any order; null for other texts.
 
     One pattern both validates such a document and picks out its values, which is several times

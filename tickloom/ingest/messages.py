@@ -101,6 +101,6 @@ def dead_letters(records: DataFrame, feed: Feed) -> DataFrame:
 def browse(records: DataFrame, feed: Feed) -> DataFrame:
     """Each record's topic and message fields as text, whatever their JSON type."""
     names, found = [field.name for field in feed.fields], F.col("_members")
-    parsed = records.withColumn("_members", once(members(utf8_text("value"), (), names)))
+    parsed = records.withColumn("_members", once(members("value", (), names)))
     values = parsed.select("topic", *(found[i].alias(name) for i, name in enumerate(names)))
     return values.withColumns({name: display_text(name) for name in names})

@@ -31,14 +31,19 @@ MAX_PERSISTENCE = 0.999
 # weight below 0.999^60000 = 1e-26, which no double could show.
 _MEMORY = 60_000
 # Candidates are evaluated a few at a time, in arrays of about this many values.
-_CELLS_PER_CHUNK = 1 << 16
+_CELLS_PER_CHUNK = 1 << 13
 
-_BETAS = (0, 0.003, 0.01, 0.025, 0.05, 0.1, 0.2, 0.3, 0.4, 0.5, 0.6, 0.7, 0.78, 0.85, 0.9, 0.93)
-_BETAS += (0.955, 0.97, 0.98, 0.99, 0.995, MAX_PERSISTENCE)
+# The loss changes fastest near both ends of the range of beta, so the grid is finest there.
+_BETAS = (
+    *(0, 0.00001, 0.0001, 0.001, 0.003, 0.01, 0.025, 0.05),
+    *(0.1, 0.2, 0.3, 0.4, 0.5, 0.6, 0.7, 0.78, 0.85),
+    *(0.9, 0.93, 0.955, 0.97, 0.98, 0.99, 0.995, 0.9975, MAX_PERSISTENCE),
+)
 # Starts, as the variance level that omega sustains and the share of the allowed alpha.
-_STARTS = ((1, 0), (0.5, 1), (0.01, 0), (0.001, 1))
-_STEPS_PER_GRID = 5
-_STEPS = 3 * _STEPS_PER_GRID
+_STARTS = ((1, 0), (1, 0.5), (0.1, 1), (0.01, 0), (0.005, 1), (0, 1))
+_STEPS = 22
+_NARROW_AFTER = (8, 16)
+_VALLEYS = 3
 
 # A search is an array of candidates. Parameters are (omega, alpha, beta); `slopes` holds the two
 # gradients and three Fisher entries at `best`, and `stride` shortens a step that overshot.
@@ -194,7 +199,7 @@ def _advance(search: np.ndarray, terms: np.ndarray, step: int) -> np.ndarray:
     tried["slopes"], tried["next_variance"] = terms[:, 1:-1], terms[:, -1]
     better = tried["loss"] <= search["loss"]
     search = np.where(better, tried, search)
-    if step % _STEPS_PER_GRID == 0 and step < _STEPS:
+    if step in _NARROW_AFTER:
         return _narrowed(search)
     search["stride"] = np.where(better, np.minimum(2 * search["stride"], 1), search["stride"] / 4)
     search["trial"] = search["best"] + search["stride"][:, None] * _scoring_step(search)
@@ -202,12 +207,17 @@ def _advance(search: np.ndarray, terms: np.ndarray, step: int) -> np.ndarray:
 
 
 def _narrowed(search: np.ndarray) -> np.ndarray:
-    """A new search on a finer grid of betas around the best candidate."""
-    omega, alpha, beta = search["best"][search["loss"].argmin()]
-    grid = np.unique(search["best"][:, 2])
-    around = np.searchsorted(grid, beta) + np.linspace(-1, 1, 11)
-    finer = np.unique(np.interp(around, np.arange(len(grid)), grid))
-    return _new_search([(omega, min(alpha, MAX_PERSISTENCE - b), b) for b in finer])
+    """A new search on finer betas, around the deepest valleys of the loss over the present ones."""
+    ranked = search[search["loss"].argsort()]
+    grid, winners = np.unique(ranked["best"][:, 2], return_index=True)
+    loss = ranked["loss"][winners]
+    valleys = np.flatnonzero((loss < np.r_[np.inf, loss[:-1]]) & (loss <= np.r_[loss[1:], np.inf]))
+    trials = []
+    for place in sorted(valleys, key=loss.item)[:_VALLEYS]:
+        omega, alpha, _ = ranked["best"][winners[place]]
+        finer = np.interp(place + np.linspace(-1, 1, 9), np.arange(len(grid)), grid)
+        trials += [(omega, min(alpha, MAX_PERSISTENCE - beta), beta) for beta in np.unique(finer)]
+    return _new_search(trials)
 
 
 def _scoring_step(search: np.ndarray) -> np.ndarray:

@@ -3,9 +3,11 @@
 Functions that take `frames` expect the landed frames of all feeds, with a `feed` column.
 """
 
+from collections.abc import Sequence
+from dataclasses import replace
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
 from tickloom.feeds import BOOK, KLINE, Feed
@@ -21,6 +23,7 @@ from tickloom.functions.times import (
     time_slot,
 )
 from tickloom.ingest.frames import subscribed_streams, with_stream
+from tickloom.operators.joins import broadcast_if_small
 from tickloom.operators.series import Series, previous, running_sum
 from tickloom.sources.storage import materialize
 
@@ -77,53 +80,55 @@ def schema_drift(frames: DataFrame) -> DataFrame:
 def outages(frames: DataFrame, longer_than: timedelta = RECONNECT_DELAY) -> DataFrame:
     """Silences of a whole feed, with the number of frames that other feeds received meanwhile.
 
-    That number is a difference of running frame counts, so silences are never joined to frames.
+    No silence fits inside a time slot as long as the threshold, so frames are reduced to slots.
+    The number is a difference of running counts, which need single instants only in the few slots
+    where a silence begins or ends.
     """
-    instants = frames.groupBy("received_at").agg(
-        F.count("*").alias("frames"), F.collect_set("feed").alias("feeds")
+    slot = time_slot("received_at", longer_than).alias("slot")
+    arrivals = frames.select("feed", "received_at", slot)
+    slots = materialize(
+        arrivals.groupBy("feed", "slot").agg(
+            F.min("received_at").alias("received_at"),
+            F.max("received_at").alias("last"),
+            F.count("*").alias("count"),
+        )
+    )
+    timeline = Series((), ("received_at",), time_slot("received_at", HOUR))
+    linked = replace(timeline, keys=("feed",)).scan(slots, silent_from=previous("last"))
+    silences = materialize(
+        linked.where(micros_between("silent_from", "received_at") > micros(longer_than)).select(
+            "feed",
+            "silent_from",
+            F.col("received_at").alias("silent_until"),
+            F.explode(F.array("silent_from", "received_at")).alias("received_at"),
+        )
     )
-    timeline = Series((), ("received_at",), time_slot("received_at", _ARRIVAL_BLOCK))
-    counted = timeline.scan(instants, through=running_sum("frames"))
 
-    # No silence fits inside a slot as long as the threshold, so only slot edges matter.
-    slots = (
-        counted.withColumn("feed", F.explode("feeds"))
-        .groupBy("feed", time_slot("received_at", longer_than))
+    edge_slots = broadcast_if_small(silences.select(slot))
+    instants = arrivals.join(edge_slots, "slot", "left_semi").groupBy("received_at").count()
+    elsewhere = slots.join(edge_slots, "slot", "left_anti").select(*instants.columns)
+    counted = timeline.scan(instants.union(elsewhere), through=running_sum("count"))
+    between = F.max(F.col("through") - F.col("count")) - F.min("through")
+    return (
+        silences.join(counted, "received_at")
+        .groupBy("feed", "silent_from", "silent_until")
         .agg(
-            F.min("received_at").alias("first"),
-            F.max("received_at").alias("last"),
-            F.min(F.col("through") - F.col("frames")).alias("before"),
-            F.max("through").alias("through"),
+            seconds_between("silent_from", "silent_until").alias("seconds"),
+            between.alias("other_feed_frames"),
         )
-        .select("feed", "first", "last", "before", "through")
-    )
-    by_feed = Series(("feed",), ("first",), time_slot("first", HOUR))
-    linked = by_feed.scan(materialize(slots), earlier=previous(F.struct("last", "through")))
-    return linked.where(micros_between("earlier.last", "first") > micros(longer_than)).select(
-        "feed",
-        F.col("earlier.last").alias("silent_from"),
-        F.col("first").alias("silent_until"),
-        seconds_between("earlier.last", "first").alias("seconds"),
-        (F.col("before") - F.col("earlier.through")).alias("other_feed_frames"),
     )
 
 
 def connection_summary(frames: DataFrame, subscriptions: DataFrame) -> DataFrame:
     """Per connection that delivered frames: its subscriptions, deliveries and longest stall."""
     connection = ("feed", "connection_id")
-    arrivals = frames.groupBy(*connection, "received_at").count()
-    series = Series(connection, ("received_at",), time_slot("received_at", _ARRIVAL_BLOCK))
-    silence = F.coalesce(seconds_between("before", "received_at"), F.lit(0.0))
-    delivered = (
-        series.scan(arrivals, before=previous("received_at"))
-        .groupBy(*connection)
-        .agg(
-            F.sum("count").alias("frames"),
-            F.min("received_at").alias("first_frame"),
-            F.max("received_at").alias("last_frame"),
-            F.max(silence).alias("longest_silence"),
-        )
+    instants = frames.groupBy(*connection, F.col("received_at").alias("first_frame")).agg(
+        F.count("*").alias("frames"), F.lit(0.0).alias("longest_silence")
     )
+    series = Series(connection, ("first_frame",), time_slot("first_frame", _ARRIVAL_BLOCK))
+    spells = series.with_block(instants.withColumn("last_frame", F.col("first_frame")))
+    blocks = _merge_spells(spells, series.block_keys, series.inside_block)
+    delivered = _merge_spells(blocks, series.keys, series.across_blocks)
     asked = subscriptions.groupBy("connection_id").agg(
         F.min("connected_at").alias("connected_at"),
         F.count_distinct("symbol", "channel").alias("streams"),
@@ -139,6 +144,21 @@ def connection_summary(frames: DataFrame, subscriptions: DataFrame) -> DataFrame
     )
 
 
+def _merge_spells(spells: DataFrame, keys: Sequence[str], in_order: WindowSpec) -> DataFrame:
+    """Merge each key's spells of frames into one, counting the pauses between them as silence."""
+    pause = seconds_between(F.lag("last_frame").over(in_order), "first_frame")
+    return (
+        spells.withColumn("longest_silence", F.greatest("longest_silence", pause))
+        .groupBy(*keys)
+        .agg(
+            F.sum("frames").alias("frames"),
+            F.min("first_frame").alias("first_frame"),
+            F.max("last_frame").alias("last_frame"),
+            F.max("longest_silence").alias("longest_silence"),
+        )
+    )
+
+
 def subscription_freshness(
     subscriptions: DataFrame,
     revisions: DataFrame,

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tickloom.feeds import BOOK, Feed, Kind
 from tickloom.functions.casts import is_plain_decimal
 from tickloom.functions.columns import double, floor_div, none_null, once
-from tickloom.functions.documents import members, string_content, utf8_text
+from tickloom.functions.documents import members, string_content
 from tickloom.functions.times import (
     HOUR,
     MINUTE,
@@ -95,7 +95,7 @@ def precision_loss(records: DataFrame, feed: Feed) -> DataFrame:
     """Per symbol and amount field, the worst error of storing its decimal text in 32 bits."""
     names, found = [field.name for field in feed.fields_of(Kind.AMOUNT)], F.col("members")
     texts = (
-        records.select(once(members(utf8_text("value"), (), ["symbol", *names])).alias("members"))
+        records.select(once(members("value", (), ["symbol", *names])).alias("members"))
         .where(found[0].startswith('"'))
         .select(
             string_content(found[0]).alias("symbol"),
