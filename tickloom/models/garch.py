@@ -30,6 +30,8 @@ MAX_PERSISTENCE = 0.999
 # A block is given this many earlier returns. What lies before them reaches its variances with a
 # weight below 0.999^60000 = 1e-26, which no double could show.
 _MEMORY = 60_000
+# Smaller weights change nothing, and arithmetic near underflow is very slow.
+_NEGLIGIBLE = 1e-30
 # Candidates are evaluated a few at a time, in arrays of about this many values.
 _CELLS_PER_CHUNK = 1 << 13
 
@@ -170,10 +172,12 @@ def _likelihood_terms(trials: np.ndarray, squares: np.ndarray, own: int) -> np.n
     betas = betas[:, None]
 
     # Variance = omega * constant + alpha * shocks + initial; shocks are summed by doubling.
-    initial = betas ** np.arange(len(squares) + 1)
+    log_decay = np.log(np.maximum(betas, _NEGLIGIBLE)) * np.arange(len(squares) + 1)
+    initial = np.exp(np.maximum(log_decay, np.log(_NEGLIGIBLE)))
     shocks = np.tile(np.r_[0.0, squares], (len(betas), 1))
     for lag in 2 ** np.arange(len(squares).bit_length()):
-        shocks[:, lag:] += betas**lag * shocks[:, :-lag]
+        if betas.max() ** lag > _NEGLIGIBLE:
+            shocks[:, lag:] += initial[:, [lag]] * shocks[:, :-lag]
     bases = ((1 - initial) / (1 - betas), shocks, initial)
     constant, shocks, initial = (basis[of_trial, -own - 1 :] for basis in bases)
     variance = trials[:, :1] * constant + trials[:, 1:2] * shocks + initial
@@ -203,7 +207,15 @@ def _advance(search: np.ndarray, terms: np.ndarray, step: int) -> np.ndarray:
         return _narrowed(search)
     search["stride"] = np.where(better, np.minimum(2 * search["stride"], 1), search["stride"] / 4)
     search["trial"] = search["best"] + search["stride"][:, None] * _scoring_step(search)
-    return search
+    return _without_twins(search)
+
+
+def _without_twins(search: np.ndarray) -> np.ndarray:
+    """Most starts soon head for the same point. Of those that do, only the best goes on."""
+    ranked = search[search["loss"].argsort()]
+    omega, alpha, beta = ranked["trial"].T
+    place = np.column_stack([beta, alpha.round(2), np.log(omega).round(1)])
+    return ranked[np.unique(place, axis=0, return_index=True)[1]]
 
 
 def _narrowed(search: np.ndarray) -> np.ndarray:
