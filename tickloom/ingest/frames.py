@@ -32,7 +32,7 @@ def extract(frames: DataFrame, feed: Feed) -> DataFrame:
 
     That is the JSON text of every message field; `stream`, null unless the frame names one; and
     for a frame that cannot be published, its `reason` and `missing_keys`. A key that holds null or
-    the wrong type is present: judging values is left to the consumer.
+    the wrong type is present: reading values is left to the consumer.
     """
     keys, found = [field.key for field in feed.fields], F.col("_members")
     lacks_key = F.array_contains(found, ABSENT)

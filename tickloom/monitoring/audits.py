@@ -1,4 +1,4 @@
-"""Row-level validation of the stored tables. Ingest stores everything; these rules judge it."""
+"""Row-level validation of the stored tables. Ingest stores everything; these rules check it."""
 
 from collections.abc import Mapping, Sequence
 

@@ -146,7 +146,7 @@ def reconcile(sent: DataFrame, held: DataFrame, feed: Feed) -> DataFrame:
 
 
 def consumer_lag(records: DataFrame, stored: DataFrame, feed: Feed) -> DataFrame:
-    """Per partition, the records whose row is not in the table, judged by content alone.
+    """Per partition, the records whose row is not in the table, going by content alone.
 
     It needs no checkpoint, so it also serves when that is lost: a consumer that starts at
     `resume_offset` misses nothing. Records without a symbol or time are never `pending`.

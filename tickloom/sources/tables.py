@@ -110,7 +110,7 @@ class JdbcTable:
         return self._load(spark, self.name, ranges)
 
     def _even_cuts(self, spark: SparkSession) -> list[str]:
-        """Whole hours that divide the rows about evenly, judged by the row count of each day.
+        """Whole hours that divide the rows about evenly, going by the row count of each day.
 
         Equal steps from the least time to the greatest would not do: one stray time in 1970 puts
         all other rows into the last range.
