@@ -5,7 +5,7 @@ from itertools import count
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.sources.storage import materialize
+from tickloom.sources.storage import materialize, release
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -19,18 +19,24 @@ def connected_components(edges: DataFrame) -> DataFrame:
     for attempt in count():
         merged = materialize(_first_neighbours(edges, attempt))
         merges.append(merged)
-        edges = _relabel(_relabel(edges, "src", merged), "dst", merged)
-        edges = materialize(edges.where(F.col("src") != F.col("dst")).distinct())
+        moved = _relabel(_relabel(edges, "src", merged), "dst", merged)
+        remaining = materialize(moved.where(F.col("src") != F.col("dst")).distinct())
+        if attempt:
+            release(edges)
+        edges = remaining
         if edges.isEmpty():
             break
 
     labels = merges[0].withColumnRenamed("into", "label")
     for merged in merges[1:]:
         labels = _relabel(labels, "label", merged)
+    labels = materialize(labels)
+    release(edges, *merges)
     components = labels.groupBy("label").agg(
         F.min("node").alias("component"), F.count("*").alias("size")
     )
-    return labels.join(components, "label").drop("label")
+    # As a table of its own, this side lets adaptive execution split a giant component.
+    return labels.join(materialize(components), "label").drop("label")
 
 
 def _first_neighbours(edges: DataFrame, attempt: int) -> DataFrame:

@@ -2,6 +2,9 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from weakref import WeakKeyDictionary
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
@@ -11,6 +14,11 @@ from pyspark.sql.types import StructType
 # A backlog is worked off in batches of this many files, so a failure repeats only one of them.
 FILES_PER_BATCH = 1_000
 
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+# The folder behind each table that `materialize` has returned.
+_intermediates: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
 
 def shared_root(spark: SparkSession) -> str:
     """The folder named by `spark.checkpoint.dir`. Only a local session may leave it unset."""
@@ -33,14 +41,26 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute `rows` once into a table on shared storage that lasts as long as the application.
 
     This cuts lineage and survives the loss of executors. It also tells the planner the real size
-    of the rows, so they are broadcast in a join only if they are small.
+    of the rows, so they are broadcast in a join only if they are small. The shuffle files that led
+    to the table are freed as soon as it is written.
     """
     spark = rows.sparkSession
     folder = fresh_folder(spark, "intermediate")
-    rows.write.parquet(folder)
+    with _setting(spark, _SHUFFLE_CLEANUP, "true"):
+        rows.write.parquet(folder)
     file_system, path = _resolve(spark, folder)
     file_system.deleteOnExit(path)
-    return spark.read.schema(rows.schema).parquet(folder)
+    table = spark.read.schema(rows.schema).parquet(folder)
+    _intermediates[table] = folder
+    return table
+
+
+def release(*tables: DataFrame) -> None:
+    """Free tables that `materialize` returned, once nothing will read them again."""
+    for table in tables:
+        file_system, path = _resolve(table.sparkSession, _intermediates.pop(table))
+        file_system.cancelDeleteOnExit(path)
+        file_system.delete(path, True)
 
 
 def empty_rows(spark: SparkSession, schema: StructType) -> DataFrame:
@@ -85,6 +105,16 @@ def count_partitions(spark: SparkSession, folder: str, column: str) -> int:
     return len(file_system.globStatus(pattern) or [])
 
 
+@contextmanager
+def _setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
+    before = spark.conf.get(key)
+    spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)
+
+
 def _resolve(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObject]:
     path = spark._jvm.org.apache.hadoop.fs.Path(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
