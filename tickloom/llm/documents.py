@@ -36,7 +36,7 @@ def attach(docs: DataFrame, findings: DataFrame, name: str) -> DataFrame:
     `findings` has at most one row per `doc_id` and `text_hash`.
     """
     found = F.col(name)
-    same = (F.col("doc_id") == found["doc_id"]) & (_text_hash() == found["text_hash"])
+    same = F.col("doc_id").eqNullSafe(found["doc_id"]) & (_text_hash() == found["text_hash"])
     return docs.join(findings.select(F.struct("*").alias(name)), same, "left")
 
 

@@ -12,6 +12,10 @@ from tickloom.sources.storage import materialize
 SALTS = 4096
 
 
+def shuffle_partitions(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def later_holders(rows: DataFrame, key: str, holder: str, min_holders: int = 2) -> DataFrame:
     """The `rows` of keys that have `min_holders` distinct holders, except the smallest holder's.
 

@@ -6,27 +6,45 @@ corpus can be compared cheaply. Call the operators themselves for the texts.
 """
 
 import os
+from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickloom.llm import bpe, web_archives
+from tickloom.llm.context_tree import code_lengths
+from tickloom.llm.decontamination import flag_contaminated
+from tickloom.llm.documents import IDENTITY
+from tickloom.llm.jaccard import near_duplicate_groups
 from tickloom.llm.line_dedup import drop_repeated_lines
 from tickloom.llm.quality import judge_quality
 from tickloom.llm.randomness import RandomnessModel, corpus_samples
 from tickloom.llm.secret_scan import KNOWN_SHAPES, find_secrets
+from tickloom.llm.shingles import Similarity
+from tickloom.llm.suffix_dedup import remove_repeated_passages
+from tickloom.llm.toxicity import ToxicityModel
+from tickloom.llm.unigrams import unigram_scores
+from tickloom.operators.joins import same_values
 from tickloom.sources.storage import fresh_folder
 
 VOCABULARY_FILE = "byte_bpe_50k.tiktoken"
 
+# A document is predicted to be toxic from this score on.
+TOXIC_FROM = 0.3
+
 # Spark's default of 64 MB is held several times over, by the executor and by its Python workers.
 ARROW_BATCH_SETTING, ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4 << 20
 
 
-def read_table(spark: SparkSession, corpus: str, name: str) -> DataFrame:
-    """A table of a corpus. The session gets small Arrow batches unless it has chosen a size."""
+def use_small_batches(spark: SparkSession) -> None:
+    """Give the session Arrow batches that suit long texts, unless it has chosen a size."""
     if spark.conf.get(ARROW_BATCH_SETTING, None) is None:
         spark.conf.set(ARROW_BATCH_SETTING, ARROW_BATCH_BYTES)
+
+
+def read_table(spark: SparkSession, corpus: str, name: str) -> DataFrame:
+    """A table of a corpus, in a session that is ready to work on it."""
+    use_small_batches(spark)
     return spark.read.parquet(f"{corpus}/{name}.parquet")
 
 
@@ -97,3 +115,67 @@ def secret_spans(spark: SparkSession, corpus: str) -> DataFrame:
         F.sha2(listed(of_kind(*known)), 256).alias("base_sha256"),
         listed(F.col("secrets")).alias("spans"),
     )
+
+
+def near_copies(spark: SparkSession, corpus: str) -> DataFrame:
+    """Per document, its group of texts that are linked by 90 percent of their word triples."""
+    similarity = Similarity(width=3, threshold=Fraction(9, 10))
+    groups = near_duplicate_groups(read_table(spark, corpus, "documents"), similarity)
+    return groups.select("doc_id", "n_shingles", "component_id")
+
+
+def passage_dedup(spark: SparkSession, corpus: str) -> DataFrame:
+    """Per document, how much of it repeats 50 bytes of an earlier one, and a digest of the rest."""
+    return remove_repeated_passages(read_table(spark, corpus, "documents")).select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def benchmark_leaks(spark: SparkSession, corpus: str) -> DataFrame:
+    """Per document, whether it contains benchmark items, as they are or with other parameters."""
+    docs, benchmark = (read_table(spark, corpus, name) for name in ("documents", "benchmark"))
+    return flag_contaminated(docs, benchmark).select(
+        "doc_id",
+        "contaminated",
+        F.size("item_ids").cast("long").alias("n_items"),
+        "coverage",
+        "reparameterised",
+    )
+
+
+def language_model_scores(spark: SparkSession, corpus: str) -> DataFrame:
+    """Per document, its log10 probability under word counts and under a context tree.
+
+    Both learn from four fifths of the documents, so the scores of the others are out of sample.
+    """
+    docs, held_out = read_table(spark, corpus, "documents"), _in_fold(1, of=5)
+    words = unigram_scores(docs, ~held_out)
+    tree = code_lengths(docs, ~held_out).dropDuplicates(IDENTITY)
+    scored = words.join(tree, same_values(words, tree, IDENTITY)).drop(tree["doc_id"])
+    return scored.select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "n_tokens",
+        "n_known",
+        "train_tokens",
+        "base_score",
+        "score",
+        "bits_per_byte",
+    )
+
+
+def toxicity_scores(spark: SparkSession, corpus: str) -> DataFrame:
+    """Per document, its toxicity under a lexicon learned from three quarters of the labels."""
+    docs, held_out = read_table(spark, corpus, "documents"), _in_fold(2, of=4)
+    model = ToxicityModel.train(docs, read_table(spark, corpus, "labels").where(~held_out))
+    scored = docs.select("doc_id", held_out.alias("held_out"), model.score(F.col("text")).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= TOXIC_FROM).cast("int"))
+
+
+def _in_fold(fold: int, of: int) -> Column:
+    """Folds go by a checksum of `doc_id`, so they are stable. A row without one is in none."""
+    return (F.crc32(F.col("doc_id").cast("string")) % of).eqNullSafe(fold)

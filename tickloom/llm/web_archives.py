@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from tickloom.llm import warc
-from tickloom.llm.groups import later_holders
+from tickloom.llm.groups import later_holders, shuffle_partitions
 from tickloom.llm.zip_directory import (
     DEFLATED,
     STORED,
@@ -276,7 +276,7 @@ def _fetch(file: pa.NativeFile, locations: list[dict]) -> Iterator[warc.Record]:
 
 def _deal(rows: DataFrame, *keys: str) -> DataFrame:
     """Spread small rows that stand for much work; adaptive execution would merge their tasks."""
-    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+    return rows.repartition(shuffle_partitions(rows), *keys)
 
 
 def _open(location: str) -> pa.NativeFile:
