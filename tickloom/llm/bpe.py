@@ -11,6 +11,7 @@ trainers map them into memory. `as_array` turns that into an array column.
 
 import base64
 import heapq
+import re
 from collections import defaultdict
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from itertools import count
@@ -28,12 +29,28 @@ from tickloom.llm.documents import texts
 # The pattern that splits text into words for the public 50k byte-level vocabularies.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+# Letters and numbers that Unicode added after version 16. The public tokenizer's pattern engine
+# takes them for signs, and the same text must give the same ids here.
+NEWER_CHARACTERS = """
+    558 58b-58c 88f c5c cdc 208f 209d-209f a7ce-a7cf a7d2 a7d4 a7dd a7e2 a7f1 ab6c-ab6d 107bb-107bf
+    10940-10959 10ec5-10ec7 10ed9-10eee 11b0a 11db0-11ddb 11de0-11de9 11df1 1246f 12475-1247f
+    12550-12686 16ea0-16eb8 16ebb-16ed3 16ff2-16ff6 187f8-187ff 18cd6-18cda 18d09-18d20 18d80-18df2
+    18e00-19191 191a0-191d2 1b123-1b128 1b168 1d6a6 1df1f-1df24 1df2b-1df81 1df90-1df96 1dfcd-1dfff
+    1e6c0-1e6de 1e6e0-1e6e2 1e6e4-1e6e5 1e6e7-1e6ed 1e6f0-1e6f4 1e6fe-1e6ff 2b73a-2b73f 2b81e
+    2cea2-2cead 323b0-33479 3d000-3fc3f
+""".split()
+
 # The merges are replayed once for this much text.
 BLOCK_BYTES = 8 << 20
 
 ID_TYPE = np.dtype("<u4")
 
 _NONE = -1
+_NEWER_RANGES = "".join(
+    "-".join(chr(int(end, 16)) for end in span.split("-")) for span in NEWER_CHARACTERS
+)
+# The first test alone rules out the common alphabets.
+_NEWER = re.compile(f"[{_NEWER_RANGES[0]}-{_NEWER_RANGES[-1]}](?<=[{_NEWER_RANGES}])")
 
 
 class Vocabulary:
@@ -42,7 +59,7 @@ class Vocabulary:
     def __init__(self, ranks: Mapping[bytes, int], pattern: str = SPLIT_PATTERN):
         if any(bytes([byte]) not in ranks for byte in range(256)):
             raise ValueError("A byte-level vocabulary needs a token for each of the 256 bytes.")
-        self.pattern = pattern
+        self._pattern = regex.compile(pattern)
         self.byte_ids = np.array([ranks[bytes([byte])] for byte in range(256)], np.int32)
 
         by_id = {rank: token for token, rank in ranks.items()}
@@ -66,6 +83,13 @@ class Vocabulary:
             entries = [line.split() for line in file if line.strip()]
         return cls({base64.b64decode(token): int(rank) for token, rank in entries}, pattern)
 
+    def split(self, text: str) -> list[str]:
+        """The matches of the pattern, which are encoded one by one."""
+        masked, n_masked = (text, 0) if text.isascii() else _NEWER.subn("\ufffd", text)
+        if n_masked:
+            return [text[match.start() : match.end()] for match in self._pattern.finditer(masked)]
+        return self._pattern.findall(text, concurrent=False)
+
     def merged(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """The token that each pair of tokens merges into, or -1."""
         pairs = left.astype(np.int64) << 32 | right
@@ -135,11 +159,9 @@ def replay_merges(words: Sequence[bytes], vocabulary: Vocabulary) -> tuple[np.nd
 
 
 def _encode_texts(block: pa.Array, vocabulary: Vocabulary) -> Iterator[bytes]:
-    split = regex.compile(vocabulary.pattern).findall
     numbers = defaultdict(count().__next__)
-    documents = [
-        np.fromiter(map(numbers.__getitem__, split(text.as_py())), np.int32) for text in block
-    ]
+    pieces = (vocabulary.split(text.as_py()) for text in block)
+    documents = [np.fromiter(map(numbers.__getitem__, own), np.int32, len(own)) for own in pieces]
     words = [word.encode() for word in numbers]
     numbers.clear()
     tokens, bounds = replay_merges(words, vocabulary)

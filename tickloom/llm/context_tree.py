@@ -113,7 +113,7 @@ def _grams(block: pa.Array, depth: int) -> tuple[np.ndarray, np.ndarray]:
     marked = np.insert(data, np.append([0] * 8, bounds[1:]), BOUNDARY)
     grams = eight_bytes(marked, ">")[1:].view(np.int64)
     bounds = bounds + np.arange(len(bounds))
-    for offset in range(1, depth):
+    for offset in range(depth):
         # The context of the first bytes would otherwise reach into the text before.
         early = bounds[:-1][np.diff(bounds) > offset] + offset
         grams[early] |= ~_mask(offset)
