@@ -1,11 +1,12 @@
 """Column expressions for splitting and normalising text."""
 
 import string
-from collections.abc import Callable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tickloom.functions.columns import bind
+
 BLANKS = " \t\n\x0b\x0c\r"
 WORD = r"[^\x20\x09-\x0D]+"
 
@@ -35,11 +36,6 @@ def ascii_lower(text: Column) -> Column:
     return F.when(F.length(text) == F.octet_length(text), F.lower(text)).otherwise(by_table)
 
 
-def let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """`body(value)`, with `value` computed once even if `body` uses it inside a lambda."""
-    return F.transform(F.array(value), lambda bound: body(bound))[0]
-
-
 def running_sums(numbers: Column) -> Column:
     """The prefix sums of an array of integers, by doubling, so that long arrays stay affordable."""
 
@@ -51,4 +47,4 @@ def running_sums(numbers: Column) -> Column:
         last_level = F.floor(F.log2(F.size(bound) + 0.5))
         return F.aggregate(F.sequence(F.lit(0), F.greatest(last_level, F.lit(0))), bound, add_earlier)
 
-    return let(numbers.cast("array<int>"), scan)
+    return bind(numbers.cast("array<int>"), scan)

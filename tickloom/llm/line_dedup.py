@@ -3,7 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.llm.columns import ascii_lower, let, lines, strip_blanks, whole_text
+from tickloom.functions.columns import bind
+from tickloom.llm.columns import ascii_lower, lines, strip_blanks, whole_text
 from tickloom.llm.documents import IDENTITY, attach, texts, unused_name
 from tickloom.llm.groups import later_holders
 from tickloom.sources.storage import materialize, release
@@ -31,7 +32,7 @@ def drop_repeated_lines(docs: DataFrame, min_documents: int = 2, min_length: int
     found = unused_name(docs, "dropped")
     positions = F.coalesce(F.col(found)["positions"], F.array().cast("array<int>"))
     reassembled = {
-        "text": let(lines(whole_text()), lambda own: _join_except(own, positions)),
+        "text": bind(lines(whole_text()), lambda own: _join_except(own, positions)),
         "n_lines": F.size(lines(whole_text())).cast("long"),
         "n_dropped": F.size(positions).cast("long"),
     }

@@ -12,8 +12,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tickloom.functions.columns import bind
 from tickloom.llm import sketches
-from tickloom.llm.columns import let, lines, strip_blanks, words
+from tickloom.llm.columns import lines, strip_blanks, words
 from tickloom.llm.documents import IDENTITY, texts, without
 from tickloom.operators.joins import broadcast_if_small
 from tickloom.sources.storage import materialize, release
@@ -182,7 +183,7 @@ def _repeated_words(own_words: Column) -> Column:
     windows = F.transform(
         starts, lambda _, at: F.struct(F.concat_ws(" ", *window(at)).alias("words"), at.alias("at"))
     )
-    covered = let(let(F.sort_array(windows), _repeated_starts), _covered_words)
+    covered = bind(bind(F.sort_array(windows), _repeated_starts), _covered_words)
     return F.when(F.size(F.array_distinct(hashes)) == F.size(starts), 0).otherwise(covered)
 
 

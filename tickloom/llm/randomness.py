@@ -10,7 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.llm.columns import let
+from tickloom.functions.columns import bind
 from tickloom.llm.documents import texts
 
 # The characters of keys and identifiers, by class.
@@ -62,7 +62,7 @@ class RandomnessModel:
             total = F.aggregate(F.array_compact(steps), F.lit(0.0), lambda sum_, at: sum_ + table[at])
             return total / F.greatest(F.size(own) - 1, F.lit(1))
 
-        return let(codes, mean_ratio)
+        return bind(codes, mean_ratio)
 
 
 def corpus_samples(docs: DataFrame, max_documents: int = 500) -> DataFrame:

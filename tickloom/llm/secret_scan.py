@@ -9,7 +9,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.llm.columns import let, running_sums, whole_text
+from tickloom.functions.columns import bind
+from tickloom.llm.columns import running_sums, whole_text
 from tickloom.llm.randomness import ALPHABET, RandomnessModel
 
 
@@ -57,7 +58,7 @@ def find_secrets(docs: DataFrame, model: RandomnessModel, min_ratio: float = 0.5
         for shape in KNOWN_SHAPES
     )
     random = _spans(text, RANDOM_SHAPE, lambda token: model.score(token) > min_ratio)
-    return docs.withColumn("secrets", let(F.sort_array(F.concat(*known, random)), _report))
+    return docs.withColumn("secrets", bind(F.sort_array(F.concat(*known, random)), _report))
 
 
 def _spans(text: Column, shape: Shape, accept: Callable[[Column], Column]) -> Column:
@@ -78,9 +79,9 @@ def _spans(text: Column, shape: Shape, accept: Callable[[Column], Column]) -> Co
         spans = F.array_compact(F.zip_with(running_sums(strides), lengths, span)).cast(_SPANS)
         return F.when(F.array_max(lengths) > 0, spans).otherwise(F.array().cast(_SPANS))
 
-    return let(
+    return bind(
         F.regexp_extract_all(text, pattern, 0),
-        lambda matches: let(
+        lambda matches: bind(
             F.transform(matches, accepted_length), lambda lengths: locate(matches, lengths)
         ),
     )

@@ -26,8 +26,11 @@ LENGTH_PRIOR = 100
 # Word beginnings of these lengths compete with whole words for a place in the lexicon.
 STEM_LENGTHS = range(4, 9)
 
+# A text counts for a stem once per different word that begins with it, up to this many times.
+MAX_STEM_VOTES = 4
+
 # A term needs this likelihood-ratio statistic against being neutral, and this weight.
-MIN_EVIDENCE, MIN_WEIGHT = 12.0, 0.5
+MIN_EVIDENCE, MIN_WEIGHT = 16.0, 0.4
 
 # A phrase around a term is an exception once this many clean texts and no toxic one have it.
 MIN_EXCEPTION_TEXTS = 3
@@ -49,11 +52,15 @@ class ToxicityModel:
         """Learn at most `max_terms` terms and as many exceptions from `labels` (`doc_id`, `toxic`).
 
         Labels with a null are ignored, and of conflicting ones the toxic one holds. Copies of a
-        text count once. Unless both classes occur, the lexicon is empty and all scores are equal.
+        text count once. Unless both classes occur, the lexicon is empty and nothing is toxic.
         """
         examples = materialize(_examples(docs, labels))
         base_rate = examples.agg(F.avg(F.col("toxic").cast("int"))).first()[0]
-        terms = _learn_terms(examples, base_rate, max_terms) if 0 < (base_rate or 0) < 1 else {}
+        if base_rate in (None, 0, 1):
+            release(examples)
+            return cls(Lexicon({}))
+
+        terms = _learn_terms(examples, base_rate, max_terms)
         lexicon = Lexicon(terms, _learn_exceptions(examples, Lexicon(terms), max_terms))
         rounded = F.round(density(F.col("text"), lexicon), _DENSITY_DIGITS)
         histogram = examples.select(rounded.alias("density"), "toxic").groupBy("density", "toxic")
@@ -87,8 +94,8 @@ def _examples(docs: DataFrame, labels: DataFrame) -> DataFrame:
     return rows.join(broadcast_if_small(verdicts), "doc_id").groupBy("text").agg(toxic)
 
 
-def _count_texts(examples: DataFrame, phrases_of: Callable[[list[str]], set[str]]) -> DataFrame:
-    """Per `phrase`, how many texts have it: `n_toxic` and `n_clean`."""
+def _count_votes(examples: DataFrame, phrases_of: Callable[[list[str]], Iterable[str]]) -> DataFrame:
+    """Per `phrase`, how often the texts of each class give it: `n_toxic` and `n_clean`."""
 
     def tally(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in text_blocks(batches, _BLOCK_BYTES):
@@ -107,10 +114,11 @@ def _count_texts(examples: DataFrame, phrases_of: Callable[[list[str]], set[str]
 def _learn_terms(examples: DataFrame, base_rate: float, max_terms: int) -> dict[str, float]:
     """A term's weight is how far it moves the toxic share from the base rate towards one."""
 
-    def candidates(words: list[str]) -> set[str]:
+    def candidates(words: list[str]) -> list[str]:
         distinct = set(words)
-        stems = {word[:n] for n in STEM_LENGTHS for word in distinct if len(word) >= n}
-        return distinct.union(stem + WILDCARD for stem in stems)
+        stems = Counter([word[:n] for n in STEM_LENGTHS for word in distinct if len(word) >= n])
+        votes = range(MAX_STEM_VOTES)
+        return [*distinct, *(stem + WILDCARD for v in votes for stem, n in stems.items() if n > v)]
 
     n_toxic, n_clean = F.col("n_toxic"), F.col("n_clean")
     n_texts = n_toxic + n_clean
@@ -122,7 +130,7 @@ def _learn_terms(examples: DataFrame, base_rate: float, max_terms: int) -> dict[
     # Two imagined neutral texts hold back the weight of a term that was seen only a few times.
     weight = (n_toxic - base_rate * n_texts) / ((1 - base_rate) * (n_texts + 2))
     best = (
-        _count_texts(examples, candidates)
+        _count_votes(examples, candidates)
         .where((evidence >= MIN_EVIDENCE) & (weight >= MIN_WEIGHT))
         .orderBy(evidence.desc(), "phrase")
         .limit(max_terms)
@@ -141,7 +149,7 @@ def _learn_exceptions(examples: DataFrame, lexicon: Lexicon, max_phrases: int) -
         }
 
     harmless = (
-        _count_texts(examples, surroundings)
+        _count_votes(examples, surroundings)
         .where((F.col("n_toxic") == 0) & (F.col("n_clean") >= MIN_EXCEPTION_TEXTS))
         .orderBy(F.desc("n_clean"), "phrase")
         .limit(max_phrases)
