@@ -24,6 +24,8 @@ NOT_OBJECTS = [
     SOUND[:-1],
     SOUND + b"x",
     SOUND + SOUND,
+    SOUND + b',{"end_of_text":0}',
+    SOUND[:-1] + b', "z": [1,]}\n',
     SOUND.replace(b"RE", b"\xff"),
     SOUND.replace(b'"', b"'"),
 ]
@@ -65,6 +67,13 @@ def test_an_unreadable_field_nulls_only_its_own_column(spark):
     assert_rows(messages.to_rows(topic(spark, values), KLINE, keep=["offset"]), expected)
 
 
+def test_a_repeated_key_does_not_null_the_row(spark):
+    value = b'{"symbol":"A","close":"1","z":1,"z":2}'
+    values = [value, value + b"\n", value[:-1] + b',"numTrades":"3"}']
+    rows = messages.to_rows(topic(spark, values), KLINE)
+    assert_rows(rows.select("symbol", "close", "num_trades"), [("A", 1.0, None)] * 3)
+
+
 def test_field_names_are_case_sensitive(spark):
     rows = messages.to_rows(topic(spark, [SOUND.replace(b"numTrades", b"numtrades")]), KLINE)
     assert_rows(rows, [tuple((ROW | {"num_trades": None}).values())])
@@ -78,6 +87,13 @@ def test_exact_amounts_keep_digits_that_a_double_would_lose(spark):
     assert_rows(rows.select("close", "open", "high", "low"), [expected])
 
 
+def test_exact_amounts_with_an_exponent_do_not_pass_through_a_double(spark):
+    value = b'{"symbol": "a:1.5", "close": 1.2345678912345678912e11, "numTrades": 3}'
+    rows = messages.to_rows(topic(spark, [value, value + b"x"]), KLINE, exact=True)
+    expected = [("a:1.5", Decimal("123456789123.45678912"), 3), (None, None, None)]
+    assert_rows(rows.select("symbol", "close", "num_trades"), expected)
+
+
 def test_dead_letters_keep_their_bytes_and_name_their_fault(spark):
     faults = {
         None: ("empty", None),

@@ -15,9 +15,21 @@ from tickloom.functions.columns import ColumnOrName, as_column, bind
 
 ABSENT = ""
 
+# Options under which `from_json` takes nothing but JSON.
+STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
 # A string without escapes, an integer, a boolean or null: what nearly every value in a feed is.
 _PLAIN_VALUE = r'"[^"\\\x00-\x1f]*+"|-?[1-9][0-9]{0,17}+|0|true|false|null'
 
+_STRING = r'"(?:[^"\\]++|\\.)*+"'
+_NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?\d++)?+"
+
+# All that lies before the next number outside strings, and that number unless it stands as a key.
+_UP_TO_NUMBER = rf'\G((?:[^"\d-]++|{_STRING})*+)({_NUMBER})(?!\s*:)'
+
+# A number with a larger exponent is shown as it was sent.
+_MAX_SPELLED_EXPONENT = 10_000
+
 _JSON_TYPES = {
     "STR": "string",
     "BIG": "number",
@@ -37,15 +49,30 @@ def utf8_text(data: ColumnOrName) -> Column:
 
 def parse_document(text: ColumnOrName) -> Column:
     """`text` as a variant; null unless it is exactly one JSON document that repeats no key."""
-    # Spark stops at the end of the first JSON value and ignores what follows. Inside an array,
-    # the marker is the second element only if the text was one value and nothing more.
-    marked = F.try_parse_json(F.concat(F.lit("["), text, F.lit(',{"end_of_text":0}]')))
 
     def first_of(array: Column) -> Column:
-        complete = F.try_variant_get(array, "$[1].end_of_text", "variant").isNotNull()
+        complete = F.try_variant_get(array, "$[1].end_of_text", "string") == F.md5(text)
         return F.when(complete, F.try_variant_get(array, "$[0]", "variant"))
 
-    return bind(marked, first_of)
+    return bind(F.try_parse_json(_with_end_marker(text)), first_of)
+
+
+def _with_end_marker(text: ColumnOrName) -> Column:
+    """An array of `text` and a marker, which is second only if `text` is one value and no more.
+
+    Spark's parsers stop after the first value and ignore what follows. The marker holds a digest
+    of the text, so no text can contain its own.
+    """
+    return F.concat(F.lit("["), text, F.lit(',{"end_of_text":"'), F.md5(text), F.lit('"}]'))
+
+
+def quote_numbers(text: ColumnOrName, tag: Column | None = None) -> Column:
+    """JSON `text` with every number made a string of its digits, after `tag`, as it was written.
+
+    Parsers round numbers but leave strings alone. A text that was not JSON does not become JSON.
+    """
+    replacement = F.concat(F.lit('$1"'), F.lit("") if tag is None else tag, F.lit('$2"'))
+    return F.regexp_replace(text, F.lit(_UP_TO_NUMBER), replacement)
 
 
 def object_at(document: ColumnOrName, path: str) -> Column:
@@ -60,7 +87,10 @@ def json_type(value: ColumnOrName) -> Column:
 
 
 def is_json_object(text: ColumnOrName) -> Column:
-    return object_at(parse_document(text), "$").isNotNull()
+    """Whether `text` is exactly one JSON object. It may repeat keys."""
+    parsed = F.from_json(_with_end_marker(text), "array<struct<end_of_text: string>>", STRICT_JSON)
+    complete = F.get(parsed, 1)["end_of_text"] == F.md5(text)
+    return (as_column(text).rlike(r"\A\s*\{") & complete).eqNullSafe(True)
 
 
 def members(data: ColumnOrName, parents: Sequence[str], keys: Sequence[str]) -> Column:
@@ -78,16 +108,23 @@ def members(data: ColumnOrName, parents: Sequence[str], keys: Sequence[str]) ->
 
 def _parsed_members(text: Column, parents: Sequence[str], keys: Sequence[str]) -> Column:
     """`members` of any text, through Spark's variant parser."""
+    tag = F.md5(text)
+
+    def json_text(value: Column) -> Column:
+        written = F.to_json(value)
+        unquoted = F.regexp_replace(
+            written, F.concat(F.lit('"'), tag, F.lit('([^"]*+)"')), F.lit("$1")
+        )
+        return F.coalesce(unquoted, F.lit(ABSENT))
 
     def pick(found: Column) -> Column:
-        values = F.transform(F.lit(list(keys)), lambda key: found[key])
-        return F.transform(values, lambda value: F.coalesce(_json_text(value), F.lit(ABSENT)))
+        return F.transform(F.lit(list(keys)), lambda key: json_text(found[key]))
 
     def from_document(document: Column) -> Column:
         payload = object_at(document, ".".join(["$", *parents]))
         return F.when(document.isNotNull(), bind(payload, pick))
 
-    return bind(parse_document(text), from_document)
+    return bind(bind(quote_numbers(text, tag), parse_document), from_document)
 
 
 def _plain_members(text: Column, parents: Sequence[str], keys: Sequence[str]) -> Column:
@@ -134,31 +171,25 @@ def string_content(json_text: ColumnOrName) -> Column:
 
 
 def display_text(json_text: ColumnOrName) -> Column:
-    """A string's content, null for JSON null, else the text, with a whole number's .0 left out."""
+    """A string's content, null for JSON null, else the text with numbers spelled plainly."""
     text = as_column(json_text)
+    pieces = F.regexp_extract_all(text, F.lit(f"{_STRING}|{_NUMBER}|."), 0)
     return (
         F.when(text.startswith('"'), string_content(text))
-        .when(text.endswith(".0"), F.substring_index(text, ".", 1))
+        .when(text.rlike(r"\d[.eE]|-0"), F.array_join(F.transform(pieces, _plainly), ""))
         .when(~text.isin(ABSENT, "null"), text)
     )
 
 
-def _json_text(value: Column) -> Column:
-    """A variant as compact JSON. A fractional number keeps a point, even 5.0, but no exponent."""
-    text, kind = F.to_json(value), F.schema_of_variant(value)
-    lost_point = kind.startswith("DECIMAL") & text.try_cast("long").isNotNull()
-    return (
-        F.when(lost_point, F.concat(text, F.lit(".0")))
-        .when((kind == "DOUBLE") & text.contains("E"), _without_exponent(text))
-        .otherwise(text)
-    )
-
-
-def _without_exponent(text: Column) -> Column:
-    """Rewrite the text of a double, such as 1.5E-7 or 1.0E8, as 0.00000015 or 100000000.0."""
-    sign = F.when(text.startswith("-"), "-").otherwise("")
-    exponent = F.substring_index(text, "E", -1).try_cast("int")
+def _plainly(piece: Column) -> Column:
+    """A number without exponent, needless zeros or a sign on zero; any other `piece` unchanged."""
+    power = F.regexp_extract(piece, r"[eE](.*)", 1)
+    exponent = F.when(power == "", 0).otherwise(power.try_cast("short").cast("int"))
     zeros = F.repeat(F.lit("0"), F.abs(exponent))
-    digits = F.concat(zeros, F.regexp_replace(text, r"E.*|\D", ""), zeros)
-    pointed = F.overlay(digits, F.lit("."), F.abs(exponent) + exponent + 2, 0)
-    return F.concat(sign, F.regexp_replace(pointed, r"\A0+(?=\d)|(?<!\.)0+\z", ""))
+    digits = F.concat(zeros, F.regexp_replace(piece, r"[eE].*|\D", ""), zeros)
+    whole_digits = F.abs(exponent) + exponent + F.length(F.regexp_extract(piece, r"\d+", 0))
+    pointed = F.overlay(digits, F.lit("."), whole_digits + 1, 0)
+    magnitude = F.regexp_replace(pointed, r"\A0+(?=\d)|\.0*+\z|(?<!0)0++\z", "")
+    sign = F.when(piece.rlike(r"\A-[0.]*+[1-9]"), "-").otherwise("")
+    can_spell = piece.rlike(r"\A-?\d") & (F.abs(exponent) <= _MAX_SPELLED_EXPONENT)
+    return F.when(can_spell, F.concat(sign, magnitude)).otherwise(piece)

@@ -4,12 +4,19 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StringType, StructField, StructType, VariantType
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from tickloom.feeds import Feed, Field, Kind
 from tickloom.functions.casts import from_epoch_ms, to_decimal, to_float
-from tickloom.functions.columns import none_null, once
-from tickloom.functions.documents import display_text, is_json_object, members, utf8_text
+from tickloom.functions.columns import any_of, none_null, once
+from tickloom.functions.documents import (
+    STRICT_JSON,
+    display_text,
+    is_json_object,
+    members,
+    quote_numbers,
+    utf8_text,
+)
 from tickloom.sources.topics import RECORD_SCHEMA
 
 DEAD_LETTER_SCHEMA = StructType(
@@ -23,11 +30,7 @@ DEAD_LETTER_SCHEMA = StructType(
 )
 
 _DAMAGED = "_damaged"
-_STRICT_JSON = {
-    "allowSingleQuotes": "false",
-    "allowNonNumericNumbers": "false",
-    "columnNameOfCorruptRecord": _DAMAGED,
-}
+_PARSING = {**STRICT_JSON, "columnNameOfCorruptRecord": _DAMAGED}
 
 
 def decode(
@@ -38,9 +41,9 @@ def decode(
     A value that is not a UTF-8 JSON object gives all nulls; a missing or mistyped field nulls
     only itself. With `exact`, an amount sent as a bare number keeps digits beyond a double's.
     """
-    schema = feed.message_schema(VariantType() if exact else StringType()).add(_DAMAGED, "string")
+    schema = feed.message_schema().add(_DAMAGED, "string")
     texts = records.select(*keep, utf8_text("value").alias("_text"))
-    parsed = texts.withColumn("_parsed", F.from_json("_text", schema, _STRICT_JSON))
+    parsed = texts.withColumn("_parsed", F.from_json("_text", schema, _PARSING))
 
     # `from_json` salvages parts of broken documents and ignores trailing text. Nearly all
     # messages parse cleanly and end at their first closing brace; only the rest are rechecked.
@@ -48,12 +51,18 @@ def decode(
     before_end = data.substr(F.lit(1), F.length(data) - 1).cast("string")
     clean = F.col("_parsed")[_DAMAGED].isNull() & ~before_end.contains("}")
     message = F.when(clean | is_json_object("_text"), F.col("_parsed"))
-    checked = parsed.select(*keep, message.alias("_message"))
 
-    values = (
-        F.col(f"_message.{field.name}").cast(field.dataType).alias(field.name)
-        for field in feed.message_schema()
+    # `from_json` takes bare numbers through a double. Where that matters, they are read again.
+    amounts = [field.name for field in feed.fields_of(Kind.AMOUNT)]
+    overflows = (F.col("_message")[name].endswith('Infinity"') for name in amounts)
+    matters = F.col("_text").rlike(r":\s*-?\d++[.eE]") if exact else any_of(
+        [F.lit(False), *overflows]
     )
+    as_written = F.from_json(quote_numbers("_text"), schema, _PARSING)
+    reread = F.when(none_null("_message") & matters, as_written).otherwise(F.col("_message"))
+
+    values = (f"{'_amounts' if f.name in amounts else '_message'}.{f.name}" for f in feed.fields)
+    checked = parsed.withColumn("_message", message).withColumn("_amounts", reread)
     return checked.select(*keep, *values)
 
 
