@@ -5,6 +5,7 @@ import random
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -45,14 +46,19 @@ def test_market_factor_is_the_leading_eigenvector(spark, data_dir):
     assert_leading_factor(found, usable_returns(data_dir))
 
 
-@pytest.mark.parametrize(("max_broadcast", "noise"), [(1000, 3.0), (0, 0.1)])
-def test_market_factor_with_and_without_broadcasting(spark, max_broadcast, noise):
+@pytest.mark.parametrize("shape", ["clear", "noisy", "two nearly equal factors"])
+def test_market_factor_on_made_up_returns(spark, shape):
     rng = np.random.default_rng(5)
     common = np.outer(rng.normal(size=60), rng.normal(0.5, size=150))
-    returns = pd.DataFrame(common + noise * rng.normal(size=common.shape))
+    values = common + (3.0 if shape == "noisy" else 0.1) * rng.normal(size=common.shape)
+    if shape == "two nearly equal factors":
+        # Two markets that trade at different times. Their eigenvalues differ by about 0.1 percent.
+        values = np.kron(np.eye(2), values)
+        values += 0.002 * rng.normal(size=values.shape)
+    returns = pd.DataFrame(values)
     returns.columns = [f"S{i:03d}" for i in returns.columns]
     cells = returns.rename_axis("minute").reset_index().melt("minute", var_name="symbol")
-    found = factor.market_factor(spark.createDataFrame(cells), max_broadcast=max_broadcast)
+    found = factor.market_factor(spark.createDataFrame(cells))
     assert_leading_factor(frame_of(found), returns)
 
 
@@ -115,12 +121,26 @@ def test_garch_on_odd_histories_and_on_one_split_into_blocks(spark):
     }
     rows = [(s, 100 * i, float(r)) for s, rs in histories.items() for i, r in enumerate(rs)]
     returns = spark.createDataFrame(rows, "symbol string, minute long, value double")
-    fits = frame_of(garch.fit_garch(returns, block_rows=150))
+    fits = frame_of(garch.fit_garch(returns, block_minutes=1_500))
     assert sorted(fits.symbol) == sorted(histories)
     for fit in fits.itertuples():
         assert_best_garch(fit, histories[fit.symbol])
 
 
+def test_garch_carries_a_long_memory_through_a_long_history(spark):
+    true, variance, history = (1e-9, 0.004, 0.995), 1e-6, []
+    for shock in np.random.default_rng(3).normal(size=210_000).tolist():
+        history.append(shock * math.sqrt(variance))
+        variance = true[0] + true[1] * history[-1] ** 2 + true[2] * variance
+    history = np.array(history)
+    returns = pd.DataFrame({"symbol": "A", "minute": range(len(history)), "value": history})
+    (fit,) = garch.fit_garch(spark.createDataFrame(pa.table(returns))).collect()
+
+    score, variance = garch_score(history, fit.omega, fit.alpha, fit.beta)
+    assert (fit.score, fit.next_vol) == pytest.approx((score, math.sqrt(variance)), rel=1e-9)
+    assert fit.score <= garch_score(history, *true)[0] + 1e-4
+
+
 def test_regimes_are_as_tight_as_the_best_of_ten_plain_runs(spark, data_dir):
     query = """
         SELECT symbol, time_bucket(INTERVAL 15 MINUTE, starttime) AS bucket_start,
@@ -212,6 +232,14 @@ def test_range_forecast_does_not_see_the_bucket_it_predicts(spark, data_dirs):
     assert_rows(forecasts.forecast_range(shocked).drop("actual"), honest)
 
 
+def test_range_forecast_uses_every_feature_on_a_short_history(spark, data_dirs):
+    candles = load_candles(spark, data_dirs["sample"])
+    examples = forecasts.range_examples(candles).drop("actual")
+    found = frame_of(forecasts.forecast_range(candles).join(examples, ["symbol", "bucket_start"]))
+    inputs = found[list(forecasts.RANGE_FEATURES)].assign(one=1)
+    assert (np.abs(np.linalg.lstsq(inputs, found.forecast)[0][:-1]) > 1e-4).all()
+
+
 def test_planted_faults_get_the_highest_anomaly_scores(spark):
     rng, rows = random.Random(4), []
     for symbol, spread in {"TIGHT": 0.01, "WIDE": 2.0}.items():

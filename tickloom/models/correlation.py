@@ -88,6 +88,7 @@ def clusters(
 
 def market_beta(candles: DataFrame) -> DataFrame:
     """Each symbol's least-squares slope on the returns of the symbol with the most turnover."""
+    candles = materialize(candles.select("symbol", "starttime", "close", "volume"))
     turnover = candles.groupBy("symbol").agg(F.sum(double("volume")).alias("volume"))
     leader = turnover.orderBy(F.desc("volume"), "symbol").limit(1).select("symbol").scalar()
     returns = minute_returns(candles)

@@ -1,54 +1,46 @@
 """The main common factor of all symbols' returns: the leading eigenvector of X'X.
 
 X has a row per minute and a column of unit length per symbol. X'X is never formed; Spark only
-multiplies a few vectors by it.
+multiplies a block of vectors by it. The method is LOBPCG (Knyazev, 2001): each pass finds the best
+vectors in the span of the present ones, their residuals and their last steps. Its pace depends on
+the gap to the first eigenvalue outside the block, so a close second factor does not slow it.
+
+Vectors stay in a table with a row per symbol. Only their inner products are collected.
 """
 
-from collections.abc import Callable, Iterator
-from itertools import islice
-from types import SimpleNamespace
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.operators.packing import map_packed
-from tickloom.sources.storage import materialize
-
-_TOLERANCE = 1e-9
-_MAX_PASSES = 10_000
-_BLOCK_WIDTH = 32
-_MAX_BASIS = 8 * _BLOCK_WIDTH
-_CELLS_PER_CHUNK = 1 << 21
+from tickloom.sources.storage import materialize, release
 
-# A block of vectors for this many symbols is 13 MB.
-MAX_BROADCAST_SYMBOLS = 50_000
+_WIDTH = 16
+_MAX_PASSES = 500
 
+# The error allowed in the loadings, and the residual at which rounding ends all progress.
+_TOLERANCE = 1e-7
+_ROUNDING = 1e-11
 
-def market_factor(
-    returns: DataFrame, min_returns: int = 20, max_broadcast: int = MAX_BROADCAST_SYMBOLS
-) -> DataFrame:
-    """Each symbol's `loading` on the factor, and the share of all variance it has `explained`.
 
-    Up to `max_broadcast` symbols, vectors are broadcast and a handful of passes suffice. Beyond
-    that the vector stays a DataFrame and takes more passes.
-    """
+def market_factor(returns: DataFrame, min_returns: int = 20) -> DataFrame:
+    """Each symbol's `loading` on the factor, and the share of all variance it has `explained`."""
     returns = materialize(returns)
     symbols = materialize(
         returns.groupBy("symbol")
         .agg(F.count("*").alias("n"), F.sqrt(F.sum(F.col("value") ** 2)).alias("length"))
         .where((F.col("n") >= min_returns) & (F.col("length") > 0))
     )
-    matrix = returns.join(symbols, "symbol").select(
-        "symbol", "minute", (F.col("value") / F.col("length")).alias("value")
-    )
     size = symbols.count()
     if size == 0:
         return symbols.select("symbol", F.lit(0.0).alias("loading"), F.lit(0.0).alias("explained"))
 
-    solve = _by_block_lanczos if size <= max_broadcast else _by_power_iteration
-    eigenvalue, vector = solve(matrix, symbols.select("symbol"))
+    scaled = (F.col("value") / F.col("length")).alias("value")
+    matrix = materialize(returns.join(symbols, "symbol").select("symbol", "minute", scaled))
+    eigenvalue, vector = _leading_eigenpair(matrix, symbols)
+    release(returns, symbols, matrix)
     sign = F.when(vector.agg(F.sum("loading")).scalar() < 0, -1).otherwise(1)
     return vector.select(
         "symbol",
@@ -57,85 +49,78 @@ def market_factor(
     )
 
 
-def _by_block_lanczos(matrix: DataFrame, symbols: DataFrame) -> tuple[float, DataFrame]:
-    spark = matrix.sparkSession
-    names = symbols.toArrow().sort_by("symbol")
-    size = len(names)
-    slots = spark.createDataFrame(names.append_column("slot", pa.array(range(size), pa.int32())))
-    minutes = materialize(
-        matrix.join(F.broadcast(slots), "symbol")
-        .groupBy("minute")
-        .agg(F.collect_list(F.struct("slot", "value")).alias("cells"))
-        .select("cells.slot", "cells.value")
-    )
-    eigenvalue, vector = _leading_eigenpair(lambda block: _multiply(minutes, block), size)
-    return eigenvalue, spark.createDataFrame(names.append_column("loading", pa.array(vector)))
-
-
-def _multiply(minutes: DataFrame, block: np.ndarray) -> np.ndarray:
-    """X'X times `block`. Each task sums over its own minutes, and a shuffle adds the tasks up."""
-    size, width = block.shape
-    shared = minutes.sparkSession.sparkContext.broadcast(block)
-
-    def partial_product(rows: Iterator[SimpleNamespace]) -> Iterator[tuple]:
-        total = np.zeros((size, width))
-        while chunk := list(islice(rows, max(1, _CELLS_PER_CHUNK // size))):
-            dense = np.zeros((len(chunk), size))
-            for target, row in zip(dense, chunk):
-                target[row.slot] = row.value
-            total += dense.T @ (dense @ shared.value)
-        return enumerate(total)
-
-    sums = (
-        map_packed(minutes, partial_product, "slot int, part array<double>")
-        .groupBy("slot")
-        .agg(*(F.expr(f"sum(part[{i}])") for i in range(width)))
-        .toArrow()
-    )
-    shared.unpersist()
-    return np.column_stack(sums.sort_by("slot").columns[1:])
-
-
-def _leading_eigenpair(
-    multiply: Callable[[np.ndarray], np.ndarray], size: int
-) -> tuple[float, np.ndarray]:
-    """Grow a basis by the residuals of its best vectors until the first of them is small."""
-    basis = images = np.zeros((size, 0))
-    directions = np.random.default_rng(0).normal(size=(size, min(size, _BLOCK_WIDTH)))
-    directions[:, 0] = 1
+def _leading_eigenpair(matrix: DataFrame, symbols: DataFrame) -> tuple[float, DataFrame]:
+    """A symbol's `row` holds a basis, whose first block is the newest, and then its images."""
+    start = F.expr(f"transform(sequence(1, {_WIDTH}), i -> if(i = 1, 1d, hash(symbol, i) / 2e9))")
+    state = materialize(_with_images(matrix, symbols.select("symbol", start.alias("row")), _WIDTH))
+    values = None
     for _ in range(_MAX_PASSES):
-        fresh = np.linalg.qr(np.c_[basis, directions])[0][:, basis.shape[1] :]
-        basis, images = np.c_[basis, fresh], np.c_[images, multiply(fresh)]
-        values, mixes = np.linalg.eigh(basis.T @ images)
-        values, mixes = values[-_BLOCK_WIDTH:], mixes[:, -_BLOCK_WIDTH:]
-        vectors = basis @ mixes
-        directions = images @ mixes - vectors * values
-        if np.linalg.norm(directions[:, -1]) <= _TOLERANCE * values[-1]:
-            return float(values[-1]), vectors[:, -1]
-        if basis.shape[1] >= _MAX_BASIS:
-            basis, images = vectors, images @ mixes
+        inner, across = _inner_products(state)
+        if values is not None:
+            allowed = max(_TOLERANCE * (values[0] - values[1]), _ROUNDING * values[0])
+            if np.sqrt(inner[0, 0]) <= allowed:
+                return float(values[0]), state.select(
+                    "symbol", F.col("row")[_WIDTH].alias("loading")
+                )
+
+        values, best = _ritz_pairs(inner, across)
+        steps, nothing = best.copy(), np.zeros_like(best)
+        steps[_WIDTH : 2 * _WIDTH] = 0
+        # Residuals, best vectors and steps, and then the images of the last two.
+        mixes = np.block(
+            [[-best * values, best, steps, nothing, nothing], [best, nothing, nothing, best, steps]]
+        )
+        mixed = materialize(state.withColumn("row", _times(F.col("row"), mixes)))
+        release(state)
+        state = materialize(_with_images(matrix, mixed, 3 * _WIDTH))
+        release(mixed)
     raise ArithmeticError("The leading factor did not converge.")
 
 
-def _by_power_iteration(matrix: DataFrame, symbols: DataFrame) -> tuple[float, DataFrame]:
-    start = 1 + F.pmod(F.xxhash64("symbol"), 1000) / 1000
-    vector = symbols.withColumn("loading", start)
-    for _ in range(_MAX_PASSES):
-        factor = (
-            matrix.join(vector, "symbol")
-            .groupBy("minute")
-            .agg(F.sum(F.col("value") * F.col("loading")).alias("factor"))
-        )
-        image = materialize(
-            matrix.join(factor, "minute")
-            .groupBy("symbol")
-            .agg(F.sum(F.col("value") * F.col("factor")).alias("image"))
-            .join(vector, "symbol")
-        )
-        (length,) = image.agg(F.sqrt(F.sum(F.col("image") ** 2))).first()
-        unit = F.col("image") / length
-        (change,) = image.agg(F.sqrt(F.sum((unit - F.col("loading")) ** 2))).first()
-        vector = image.select("symbol", unit.alias("loading"))
-        if change <= _TOLERANCE:
-            return length, vector
-    raise ArithmeticError("The leading factor did not converge.")
+def _with_images(matrix: DataFrame, rows: DataFrame, n_vectors: int) -> DataFrame:
+    """Insert X'X times the first block of each `row` after its first `n_vectors` entries."""
+    sums = F.array(*(F.expr(f"sum(value * block[{i}])") for i in range(_WIDTH))).alias("block")
+    blocks = rows.select("symbol", F.slice("row", 1, _WIDTH).alias("block"))
+    minutes = matrix.join(blocks, "symbol").groupBy("minute").agg(sums)
+    images = matrix.join(minutes, "minute").groupBy("symbol").agg(sums)
+    row = F.concat(F.slice("row", 1, n_vectors), "block", F.slice("row", n_vectors + 1, n_vectors))
+    return rows.join(images, "symbol").select("symbol", row.alias("row"))
+
+
+def _inner_products(state: DataFrame) -> list[np.ndarray]:
+    """Those of the basis with itself, and those of the basis with its images."""
+
+    def of_task(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = _as_matrix(batch["row"])
+            products = (np.hsplit(rows, 2)[0].T @ rows).ravel()
+            yield pa.record_batch({"cell": np.arange(len(products)), "product": products})
+
+    parts = state.select("row").mapInArrow(of_task, "cell long, product double")
+    sums = parts.groupBy("cell").sum("product").toArrow().sort_by("cell")[1].to_numpy()
+    return np.hsplit(sums.reshape(round(np.sqrt(len(sums) / 2)), -1), 2)
+
+
+def _ritz_pairs(inner: np.ndarray, across: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The greatest eigenvalues in the basis and their vectors as mixes; zeros beyond its rank."""
+    lengths = np.sqrt(np.diag(inner))
+    scale = np.divide(1, lengths, out=np.zeros_like(lengths), where=lengths > 0)
+    weights, axes = np.linalg.eigh(inner * scale * scale[:, None])
+    independent = weights > 1e-8
+    orthonormal = scale[:, None] * axes[:, independent] / np.sqrt(weights[independent])
+    values, vectors = np.linalg.eigh(orthonormal.T @ across @ orthonormal)
+    mixes = np.pad(orthonormal @ vectors[:, ::-1], [(0, 0), (0, _WIDTH)])
+    return np.pad(values[::-1], (0, _WIDTH))[:_WIDTH], mixes[:, :_WIDTH]
+
+
+def _times(row: Column, mixes: np.ndarray) -> Column:
+    @F.arrow_udf("array<double>")
+    def multiply(rows: pa.Array) -> pa.Array:
+        flat = (_as_matrix(rows) @ mixes).ravel()
+        return pa.ListArray.from_arrays(np.arange(len(rows) + 1) * mixes.shape[1], flat)
+
+    return multiply(row)
+
+
+def _as_matrix(rows: pa.Array) -> np.ndarray:
+    return rows.flatten().to_numpy().reshape(len(rows), -1)

@@ -19,12 +19,14 @@ from tickloom.sources.storage import materialize
 
 BUCKET = 5 * MINUTE
 
-# Features in order of usefulness. Each after the first has to be earned by this many training
-# examples, since on a short history it would fit only noise.
+# The first feature of each model is fitted freely. The others are shrunk towards zero, as if this
+# many further examples had shown them to have no effect, so a short history cannot overfit them.
 MOVE_FEATURES = ("imbalance", "strong_imbalance")
 RANGE_FEATURES = ("last_range", "last_minute_ranges", "hour_minute_ranges")
-EXAMPLES_PER_FEATURE = 1_000
+PRIOR_EXAMPLES = 200
 
+# Spark penalises all coefficients alike. Stretching a feature this much exempts it in effect.
+_FREE_SCALE = 1_000
 _MIN_PROBABILITY = 1e-6
 
 
@@ -65,8 +67,10 @@ def predict_next_move(stored_quotes: DataFrame) -> DataFrame:
     training, held_out = split_by_time(examples, "minute_start")
     size, ups = training.agg(F.count("*"), F.count_if("went_up")).first()
     if 0 < ups < size:
-        features = _feature_vector(MOVE_FEATURES, size)
-        model = LogisticRegression().fit(training.select("label", features))
+        features = _feature_vector(MOVE_FEATURES, training)
+        # An example carries at most a quarter of the information that it has in a linear model.
+        regression = LogisticRegression(regParam=PRIOR_EXAMPLES / 4 / size, standardization=False)
+        model = regression.fit(training.select("label", features))
         held_out = model.transform(held_out.select("*", features))
         p_up = vector_to_array(F.col("probability"))[1]
     else:
@@ -102,14 +106,21 @@ def forecast_range(candles: DataFrame) -> DataFrame:
     """The held-out examples with a `forecast`, from a regression on ranges at several horizons."""
     training, held_out = split_by_time(materialize(range_examples(candles)), "bucket_start")
     forecast = F.col("last_range")
-    if size := training.count():
-        features = _feature_vector(RANGE_FEATURES, size)
-        regression = LinearRegression(labelCol="actual", solver="normal", regParam=1e-12)
+    size, spread = training.agg(F.count("*"), F.stddev_pop("actual")).first()
+    if size:
+        features = _feature_vector(RANGE_FEATURES, training)
+        # Spark divides the penalty by the spread of the label.
+        penalty = spread * PRIOR_EXAMPLES / size
+        regression = LinearRegression(
+            labelCol="actual", solver="normal", regParam=penalty, standardization=False
+        )
         model = regression.fit(training.select("actual", features))
         held_out, forecast = model.transform(held_out.select("*", features)), F.col("prediction")
     return held_out.select("symbol", "bucket_start", "actual", forecast.alias("forecast"))
 
 
-def _feature_vector(features: Sequence[str], training_size: int) -> Column:
-    affordable = features[: 1 + training_size // EXAMPLES_PER_FEATURE]
-    return array_to_vector(F.array(*affordable)).alias("features")
+def _feature_vector(features: Sequence[str], training: DataFrame) -> Column:
+    """All `features`, in units of their spread in `training`."""
+    spreads = training.agg(*map(F.stddev_pop, features)).first()
+    free, *shrunk = (F.col(name) / (spread or 1) for name, spread in zip(features, spreads))
+    return array_to_vector(F.array(free * _FREE_SCALE, *shrunk)).alias("features")

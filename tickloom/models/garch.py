@@ -3,37 +3,41 @@
 For a fixed beta the variance is linear in omega and alpha, so Fisher scoring finds those two in a
 few steps. The search does this from several starts on a grid of betas, then narrows the grid.
 
-Each step needs only sums over the returns. A history that fits one block is fitted in one task.
-Longer ones take one Spark pass per step, with the sums added up over their blocks.
+Histories are packed once into blocks of time. The recursion is linear, so each block is run from
+zero and then given the state that the blocks before it hand on. For each beta of a grid, returns
+with nearly equal variance terms are pooled into cells, whose number does not grow with the history.
+The search runs on those cells. A last sweep scores the winner on the returns themselves.
 """
 
-from collections.abc import Iterator
-from functools import partial
-from itertools import groupby
+from collections.abc import Callable, Iterable, Iterator
+from functools import partial, reduce
+from itertools import chain, groupby
+from operator import attrgetter
 from types import SimpleNamespace
 
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.analytics.candles import MINUTES_PER_DAY
 from tickloom.functions.columns import floor_div
 from tickloom.operators.joins import broadcast_if_small
 from tickloom.operators.packing import map_packed, pack
-from tickloom.operators.series import Series, row_number
-from tickloom.sources.storage import materialize
+from tickloom.sources.storage import materialize, release
 
 # Omega is searched in units of the symbol's mean squared return.
 MIN_OMEGA = 1e-6
 MAX_PERSISTENCE = 0.999
 
-# A block is given this many earlier returns. What lies before them reaches its variances with a
-# weight below 0.999^60000 = 1e-26, which no double could show.
-_MEMORY = 60_000
+BLOCK_MINUTES = 1 << 14
+
+# Variances within a cell differ by this share at most, which shifts the loss by about its square.
+_CELL_WIDTH = 0.04
+# Terms below this are too small beside the least omega to need cells of their own.
+_CELL_FLOOR = MIN_OMEGA / 100
 # Smaller weights change nothing, and arithmetic near underflow is very slow.
 _NEGLIGIBLE = 1e-30
 # Candidates are evaluated a few at a time, in arrays of about this many values.
-_CELLS_PER_CHUNK = 1 << 13
+_VALUES_PER_CHUNK = 1 << 13
 
 # The loss changes fastest near both ends of the range of beta, so the grid is finest there.
 _BETAS = (
@@ -43,8 +47,8 @@ _BETAS = (
 )
 # Starts, as the variance level that omega sustains and the share of the allowed alpha.
 _STARTS = ((1, 0), (1, 0.5), (0.1, 1), (0.01, 0), (0.005, 1), (0, 1))
-_STEPS = 22
-_NARROW_AFTER = (8, 16)
+_GRIDS = 3
+_STEPS_PER_GRID = 8
 _VALLEYS = 3
 
 # A search is an array of candidates. Parameters are (omega, alpha, beta); `slopes` holds the two
@@ -55,12 +59,10 @@ _CANDIDATE = np.dtype(
         ("best", float, 3),
         ("loss", float),
         ("slopes", float, 5),
-        ("next_variance", float),
         ("stride", float),
     ]
 )
 
-_SYMBOL = ("symbol", "returns", "mean_square")
 _SEARCH_SCHEMA = "symbol string, returns long, mean_square double, search binary"
 _FIT_SCHEMA = (
     "symbol string, returns long, omega double, alpha double, beta double, score double, "
@@ -68,76 +70,138 @@ _FIT_SCHEMA = (
 )
 
 
-def fit_garch(returns: DataFrame, min_returns: int = 20, block_rows: int = 1 << 17) -> DataFrame:
+def fit_garch(
+    returns: DataFrame, min_returns: int = 20, block_minutes: int = BLOCK_MINUTES
+) -> DataFrame:
     """Per symbol: the parameters, their mean ln(v) + r^2/v as `score`, and the next volatility."""
-    squares = materialize(returns.selectExpr("symbol", "minute", "value * value AS squares"))
-    symbols = materialize(
-        squares.groupBy("symbol")
-        .agg(F.count("*").alias("returns"), F.avg("squares").alias("mean_square"))
+    squares = returns.selectExpr("symbol", "minute", "value * value AS squares")
+    keys = ["symbol", floor_div("minute", block_minutes).alias("block")]
+    totals = F.count("*").alias("length"), F.sum("squares").alias("total")
+    blocks = materialize(pack(squares, keys, ["minute", "squares"], *totals).drop("minute"))
+    searches = materialize(
+        blocks.groupBy("symbol")
+        .agg(
+            F.sum("length").alias("returns"),
+            (F.sum("total") / F.sum("length")).alias("mean_square"),
+        )
         .where((F.col("returns") >= min_returns) & (F.col("mean_square") > 0))
+        .withColumn("search", F.lit(_first_search().tobytes()))
     )
-    is_short = F.col("returns") <= block_rows
-    short = squares.join(broadcast_if_small(symbols.where(is_short)), "symbol")
-    fits = map_packed(pack(short, _SYMBOL, ["minute", "squares"]), _fit_in_place, _FIT_SCHEMA)
-    long_histories = symbols.where(~is_short)
-    if long_histories.isEmpty():
-        return fits
-    return fits.unionByName(_fit_across_blocks(squares, long_histories, block_rows))
-
-
-def _fit_in_place(histories: Iterator[SimpleNamespace]) -> Iterator[tuple]:
-    for history in histories:
-        squares, search = history.squares / history.mean_square, _first_search()
-        for step in range(1, _STEPS + 1):
-            search = _advance(search, _evaluate(search, squares, len(squares)), step)
-        yield _report(history, search)
-
-
-def _fit_across_blocks(squares: DataFrame, symbols: DataFrame, block_rows: int) -> DataFrame:
-    blocks = materialize(_pack_blocks(squares.join(symbols, "symbol", "left_semi"), block_rows))
-    searches = symbols.withColumn("search", F.lit(_first_search().tobytes()))
-    part_schema = f"{_SEARCH_SCHEMA}, block long, terms array<double>"
-    for step in range(1, _STEPS + 1):
-        spread = blocks.join(searches, "symbol").repartition("symbol", "block")
-        parts = map_packed(spread, _evaluate_blocks, part_schema)
-        in_order = parts.repartition("symbol").sortWithinPartitions("symbol", "block")
-        advanced = map_packed(in_order, partial(_advance_symbols, step=step), _SEARCH_SCHEMA)
-        searches = materialize(advanced)
-    return map_packed(searches, _report_symbols, _FIT_SCHEMA)
-
-
-def _pack_blocks(squares: DataFrame, block_rows: int) -> DataFrame:
-    """Each history in blocks, of whose `squares` only the last `own` belong to the block itself."""
-    history = Series(("symbol",), ("minute",), floor_div("minute", MINUTES_PER_DAY))
-    index = F.col("position") - 1
-    home, last = floor_div(index, block_rows), floor_div(index + _MEMORY, block_rows)
-    numbered = history.scan(squares, position=row_number())
-    spread = numbered.withColumn("block", F.explode(F.sequence(home, last)))
-    own = F.count_if(F.col("block") == home).alias("own")
-    packed = pack(spread, ["symbol", "block"], ["position", "squares"], own)
-    return packed.where(F.col("own") > 0).drop("position")
-
-
-def _evaluate_blocks(blocks: Iterator[SimpleNamespace]) -> Iterator[tuple]:
-    for row in blocks:
-        terms = _evaluate(_search_of(row), row.squares / row.mean_square, row.own)
-        yield row.symbol, row.returns, row.mean_square, row.search, row.block, terms.ravel()
-
-
-def _advance_symbols(parts: Iterator[SimpleNamespace], step: int) -> Iterator[tuple]:
-    """Add up each symbol's blocks, which come in time order, and move its search on."""
-    for symbol, of_symbol in groupby(parts, key=lambda part: part.symbol):
-        sums = 0
-        for part in of_symbol:
-            search = _search_of(part)
-            terms = part.terms.reshape(len(search), -1)
-            sums = sums + terms[:, :-1]
-        search = _advance(search, np.c_[sums, terms[:, -1]], step)
-        yield symbol, part.returns, part.mean_square, search.tobytes()
-
-
-def _report_symbols(symbols: Iterator[SimpleNamespace]) -> Iterator[tuple]:
-    return (_report(symbol, _search_of(symbol)) for symbol in symbols)
+    for conclude in [*[_narrowed] * (_GRIDS - 1), _winner]:
+        search_grid = partial(_search_grid, conclude=conclude)
+        found = materialize(_sweep(blocks, searches, _block_cells, search_grid, _SEARCH_SCHEMA))
+        release(searches)
+        searches = found
+    return _sweep(blocks, searches, _block_loss, _report, _FIT_SCHEMA)
+
+
+def _sweep(
+    blocks: DataFrame,
+    searches: DataFrame,
+    summarise: Callable[[np.ndarray, np.ndarray, np.ndarray, np.ndarray], np.ndarray],
+    finish: Callable[[SimpleNamespace, Iterable[np.ndarray]], tuple],
+    schema: str,
+) -> DataFrame:
+    """Summarise every block under its symbol's betas, then `finish` each symbol from those.
+
+    `summarise` gets the search, the scaled squares and, per beta, the `shocks` and `initial` terms
+    before each return and after the last. A variance is omega * (1 - initial) / (1 - beta) +
+    alpha * shocks + initial.
+    """
+
+    def own_ends(rows: Iterator[SimpleNamespace]) -> Iterator[tuple]:
+        for row in rows:
+            weights = _decay(_betas(row), np.arange(row.length)[::-1])
+            kept = _decay(_betas(row), row.length).ravel()
+            yield row.symbol, row.block, row.length, weights @ row.squares / row.mean_square, kept
+
+    def hand_on(rows: Iterator[SimpleNamespace]) -> Iterator[tuple]:
+        for _, of_symbol in groupby(rows, attrgetter("symbol")):
+            earlier, state = 0, 0.0
+            for row in of_symbol:
+                yield row.symbol, row.block, earlier, state + np.zeros_like(row.end)
+                earlier, state = earlier + row.length, state * row.kept + row.end
+
+    def summaries(rows: Iterator[SimpleNamespace]) -> Iterator[tuple]:
+        for row in rows:
+            betas, squares = _betas(row), row.squares / row.mean_square
+            initial = _decay(betas, row.earlier + np.arange(row.length + 1))
+            summary = summarise(
+                _search_of(row), squares, _shocks(betas, row.state, squares), initial
+            )
+            yield row.symbol, row.returns, row.mean_square, row.search, row.block, summary.ravel()
+
+    def finished(rows: Iterator[SimpleNamespace]) -> Iterator[tuple]:
+        for _, of_symbol in groupby(rows, attrgetter("symbol")):
+            first = next(of_symbol)
+            yield finish(first, (row.summary for row in chain([first], of_symbol)))
+
+    def in_order(rows: DataFrame) -> DataFrame:
+        return rows.repartition("symbol").sortWithinPartitions("symbol", "block")
+
+    place, array = "symbol string, block long", "array<double>"
+    work = blocks.join(broadcast_if_small(searches), "symbol")
+    ends = map_packed(work, own_ends, f"{place}, length long, end {array}, kept {array}")
+    starts = map_packed(in_order(ends), hand_on, f"{place}, earlier long, state {array}")
+    started = work.join(starts, ["symbol", "block"])
+    parts = map_packed(started, summaries, f"{_SEARCH_SCHEMA}, block long, summary {array}", 16)
+    return map_packed(in_order(parts), finished, schema)
+
+
+def _decay(betas: np.ndarray, steps: np.ndarray | int) -> np.ndarray:
+    """Each beta, in a row of its own, to the power of `steps`."""
+    log_decay = np.log(np.maximum(betas, _NEGLIGIBLE))[:, None] * steps
+    return np.exp(np.maximum(log_decay, np.log(_NEGLIGIBLE)))
+
+
+def _shocks(betas: np.ndarray, state: np.ndarray, squares: np.ndarray) -> np.ndarray:
+    """Per beta, the recursion s -> square + beta * s from `state` on, summed by doubling."""
+    shocks = np.column_stack([state, np.tile(squares, (len(betas), 1))])
+    for lag in 2 ** np.arange(len(squares).bit_length()):
+        shocks[:, lag:] += _decay(betas, lag) * shocks[:, :-lag]
+    return shocks
+
+
+def _block_cells(
+    search: np.ndarray, squares: np.ndarray, shocks: np.ndarray, initial: np.ndarray
+) -> np.ndarray:
+    """Per cell: a key that starts with its beta's place, a count, and the sums of its terms."""
+    shocks, initial = shocks[:, :-1], initial[:, :-1]
+    keys = np.arange(len(shocks))[:, None]
+    for term in (shocks, initial / (1 + _CELL_FLOOR - initial)):
+        keys = keys << 16 | (np.log1p(term / _CELL_FLOOR) / _CELL_WIDTH).astype(int)
+    columns = np.broadcast_arrays(keys, 1, squares, shocks, initial)
+    return _pooled(np.column_stack([column.ravel() for column in columns]))
+
+
+def _pooled(*parts: np.ndarray) -> np.ndarray:
+    cells = np.vstack([part.reshape(-1, 5) for part in parts])
+    keys, places = np.unique(cells[:, 0], return_inverse=True)
+    return np.column_stack([keys, *(np.bincount(places, column) for column in cells.T[1:])])
+
+
+def _search_grid(
+    symbol: SimpleNamespace, parts: Iterable[np.ndarray], conclude: Callable[
+        [np.ndarray], np.ndarray
+    ]
+) -> tuple:
+    keys, counts, squares, shocks, initial = reduce(_pooled, parts, np.empty(0)).T
+    rows = keys.astype(int) >> 32
+    columns = np.arange(len(rows)) - np.searchsorted(rows, rows)
+    # One row of cells per beta, filled up with empty cells that have a variance of one.
+    cells = np.zeros((4, rows[-1] + 1, columns.max() + 1))
+    cells[-1] = 1
+    cells[:, rows, columns] = counts, squares, shocks / counts, initial / counts
+
+    search, betas = _search_of(symbol), _betas(symbol)
+    for _ in range(_STEPS_PER_GRID - 1):
+        search = _with_new_trials(_accept(search, _evaluate(search, betas, cells)))
+    search = conclude(_accept(search, _evaluate(search, betas, cells)))
+    return symbol.symbol, symbol.returns, symbol.mean_square, search.tobytes()
+
+
+def _betas(row: SimpleNamespace) -> np.ndarray:
+    return np.unique(_search_of(row)["trial"][:, 2])
 
 
 def _search_of(row: SimpleNamespace) -> np.ndarray:
@@ -160,52 +224,48 @@ def _new_search(trials: list[tuple[float, float, float]]) -> np.ndarray:
     return search
 
 
-def _evaluate(search: np.ndarray, squares: np.ndarray, own: int) -> np.ndarray:
-    """Per trial: the loss and slopes summed over the last `own` squares, and the next variance."""
-    trials, size = search["trial"], max(_CELLS_PER_CHUNK // len(squares), len(_STARTS))
+def _evaluate(search: np.ndarray, betas: np.ndarray, cells: np.ndarray) -> np.ndarray:
+    """Per trial: the loss and its slopes, summed over the cells of the trial's beta."""
+    trials, size = search["trial"], max(_VALUES_PER_CHUNK // cells.shape[-1], len(_STARTS))
     chunks = (trials[start : start + size] for start in range(0, len(trials), size))
-    return np.vstack([_likelihood_terms(chunk, squares, own) for chunk in chunks])
-
+    return np.vstack(
+        [_loss_terms(own, *cells[:, np.searchsorted(betas, own[:, 2])]) for own in chunks]
+    )
 
-def _likelihood_terms(trials: np.ndarray, squares: np.ndarray, own: int) -> np.ndarray:
-    betas, of_trial = np.unique(trials[:, 2], return_inverse=True)
-    betas = betas[:, None]
 
-    # Variance = omega * constant + alpha * shocks + initial; shocks are summed by doubling.
-    log_decay = np.log(np.maximum(betas, _NEGLIGIBLE)) * np.arange(len(squares) + 1)
-    initial = np.exp(np.maximum(log_decay, np.log(_NEGLIGIBLE)))
-    shocks = np.tile(np.r_[0.0, squares], (len(betas), 1))
-    for lag in 2 ** np.arange(len(squares).bit_length()):
-        if betas.max() ** lag > _NEGLIGIBLE:
-            shocks[:, lag:] += initial[:, [lag]] * shocks[:, :-lag]
-    bases = ((1 - initial) / (1 - betas), shocks, initial)
-    constant, shocks, initial = (basis[of_trial, -own - 1 :] for basis in bases)
-    variance = trials[:, :1] * constant + trials[:, 1:2] * shocks + initial
-
-    following, variance = variance[:, -1], variance[:, :-1]
-    ratio = squares[-own:] / variance
-    by_omega, by_alpha, excess = constant[:, :-1] / variance, shocks[:, :-1] / variance, ratio - 1
+def _loss_terms(
+    trials: np.ndarray,
+    counts: np.ndarray,
+    squares: np.ndarray,
+    shocks: np.ndarray,
+    initial: np.ndarray,
+) -> np.ndarray:
+    omega, alpha, beta = trials.T[:, :, None]
+    constant = (1 - initial) / (1 - beta)
+    variance = omega * constant + alpha * shocks + initial
+    ratio, by_omega, by_alpha = squares / variance, constant / variance, shocks / variance
     products = (
-        (by_omega, excess),
-        (by_alpha, excess),
-        (by_omega, by_omega),
-        (by_omega, by_alpha),
-        (by_alpha, by_alpha),
+        (by_omega, ratio - counts),
+        (by_alpha, ratio - counts),
+        (by_omega, by_omega * counts),
+        (by_omega, by_alpha * counts),
+        (by_alpha, by_alpha * counts),
     )
     slopes = (np.einsum("ij,ij->i", *pair) for pair in products)
-    return np.column_stack([(np.log(variance) + ratio).sum(axis=1), *slopes, following])
+    return np.column_stack([(counts * np.log(variance) + ratio).sum(axis=1), *slopes])
 
 
-def _advance(search: np.ndarray, terms: np.ndarray, step: int) -> np.ndarray:
-    """Accept the trials that improved, shorten the stride of the rest, and choose new trials."""
+def _accept(search: np.ndarray, terms: np.ndarray) -> np.ndarray:
+    """Accept the trials that improved, and shorten the stride of the rest."""
     tried = search.copy()
-    tried["best"], tried["loss"] = search["trial"], terms[:, 0]
-    tried["slopes"], tried["next_variance"] = terms[:, 1:-1], terms[:, -1]
+    tried["best"], tried["loss"], tried["slopes"] = search["trial"], terms[:, 0], terms[:, 1:]
     better = tried["loss"] <= search["loss"]
     search = np.where(better, tried, search)
-    if step in _NARROW_AFTER:
-        return _narrowed(search)
     search["stride"] = np.where(better, np.minimum(2 * search["stride"], 1), search["stride"] / 4)
+    return search
+
+
+def _with_new_trials(search: np.ndarray) -> np.ndarray:
     search["trial"] = search["best"] + search["stride"][:, None] * _scoring_step(search)
     return _without_twins(search)
 
@@ -244,12 +304,25 @@ def _scoring_step(search: np.ndarray) -> np.ndarray:
     return np.column_stack([d_omega, d_alpha, np.zeros_like(beta)])
 
 
-def _report(symbol: SimpleNamespace, search: np.ndarray) -> tuple:
-    winner, scale = search[search["loss"].argmin()], symbol.mean_square
-    omega, alpha, beta = winner["best"]
+def _winner(search: np.ndarray) -> np.ndarray:
+    omega, alpha, beta = search["best"][search["loss"].argmin()]
     # A hair inside the bounds, so that they also hold when checked in floating point.
     omega = max(omega, MIN_OMEGA * (1 + 1e-12))
     alpha = max(0.0, min(alpha, MAX_PERSISTENCE - beta - 1e-15))
-    score = winner["loss"] / symbol.returns + np.log(scale)
-    next_vol = np.sqrt(winner["next_variance"] * scale)
+    return _new_search([(omega, alpha, beta)])
+
+
+def _block_loss(
+    search: np.ndarray, squares: np.ndarray, shocks: np.ndarray, initial: np.ndarray
+) -> np.ndarray:
+    """The exact loss of the only trial, and its variance after the block."""
+    omega, alpha, beta = search["trial"][0]
+    (variance,) = omega * (1 - initial) / (1 - beta) + alpha * shocks + initial
+    return np.array([(np.log(variance[:-1]) + squares / variance[:-1]).sum(), variance[-1]])
+
+
+def _report(symbol: SimpleNamespace, parts: Iterable[np.ndarray]) -> tuple:
+    (omega, alpha, beta), scale = _search_of(symbol)["trial"][0], symbol.mean_square
+    losses, variances = np.array(list(parts)).T
+    score, next_vol = losses.sum() / symbol.returns + np.log(scale), np.sqrt(variances[-1] * scale)
     return symbol.symbol, symbol.returns, omega * scale, alpha, beta, score, next_vol

@@ -21,7 +21,7 @@ def broadcast_if_small(rows: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) ->
     far too low for well-compressed keys, so the rows are measured, which computes them once more.
     In a sort-merge join, adaptive execution splits the partitions of hot keys.
     """
-    texts = (F.octet_length(name) for name, kind in rows.dtypes if kind == "string")
+    texts = (F.octet_length(name) for name, kind in rows.dtypes if kind in ("string", "binary"))
     fixed = F.lit(_BYTES_PER_VALUE * len(rows.columns))
     (size,) = rows.agg(F.sum(sum((F.coalesce(text, F.lit(0)) for text in texts), fixed))).first()
     return rows.hint("broadcast" if (size or 0) <= max_bytes else "merge")

@@ -13,8 +13,6 @@ from pyspark.sql.types import StructType
 
 from tickloom.functions.columns import ColumnOrName
 
-_ROWS_PER_BATCH = 4096
-
 
 def pack(
     rows: DataFrame, keys: Sequence[ColumnOrName], columns: Sequence[str], *aggregates: Column
@@ -29,7 +27,10 @@ def pack(
 
 
 def map_packed(
-    rows: DataFrame, function: Callable[[Iterator[SimpleNamespace]], Iterable[tuple]], schema: str
+    rows: DataFrame,
+    function: Callable[[Iterator[SimpleNamespace]], Iterable[tuple]],
+    schema: str,
+    rows_per_batch: int = 4096,
 ) -> DataFrame:
     """Stream each partition through `function`, which yields tuples that match `schema`.
 
@@ -40,7 +41,7 @@ def map_packed(
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         results = iter(function(row for batch in batches for row in _unpack(batch)))
-        while chunk := list(islice(results, _ROWS_PER_BATCH)):
+        while chunk := list(islice(results, rows_per_batch)):
             yield pa.record_batch([list(column) for column in zip(*chunk)], schema=arrow_schema)
 
     return rows.mapInArrow(run, result_type)
