@@ -4,18 +4,23 @@ import re
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from tickloom.plans import catalog
 from tickloom.sources.storage import shared_root
 
 
 @pytest.fixture
-def plan_of(spark, data_dirs, capsys):
-    """A job's plan as it would be if no table were small enough to broadcast by default."""
+def session(spark):
+    """A session in which no table is small enough to be broadcast by default."""
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
     session.conf.set("spark.sql.maxMetadataStringLength", 10_000)
+    return session
 
+
+@pytest.fixture
+def plan_of(session, data_dirs, capsys):
     def explain(name: str) -> str:
         catalog.jobs()[name](session, data_dirs["sample"]).explain()
         return capsys.readouterr().out
@@ -23,6 +28,28 @@ def plan_of(spark, data_dirs, capsys):
     return explain
 
 
+@pytest.fixture
+def executed_plans(session, data_dirs, capsys, monkeypatch):
+    """The final plans of a job's intermediate tables and of its result."""
+    frames, write = [], DataFrameWriter.parquet
+
+    def write_and_note(writer: DataFrameWriter, path: str) -> None:
+        frames.append(writer._df)
+        write(writer, path)
+
+    def explain(name: str) -> str:
+        result = catalog.jobs()[name](session, data_dirs["sample"])
+        plans = []
+        for frame in (*frames, result):
+            frame.collect()
+            frame.explain()
+            plans.append(capsys.readouterr().out.partition("\n+- == Initial Plan ==")[0])
+        return "\n".join(plans)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", write_and_note)
+    return explain
+
+
 @pytest.mark.parametrize(
     ("name", "shuffles"),
     [
@@ -47,7 +74,27 @@ def test_job_shuffles_no_more_than_it_must_and_stays_in_the_jvm(plan_of, name, s
 def test_frames_meet_their_subscriptions_without_a_shuffle_and_are_parsed_once(plan_of):
     plan = plan_of("subscribed_candles")
     assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
-    assert plan.count('{"end_of_text":0}') == 1
+    assert plan.count('{"end_of_text":') == 1
+
+
+@pytest.mark.parametrize(
+    ("name", "tables"),
+    [
+        ("quote_at_candle_close", ["kline_1m_data", "order_book_data"]),
+        ("bollinger_bands", ["kline_1m_data"]),
+        ("market_beta", ["kline_1m_data"]),
+        ("topic_partition_health", ["book_topic", "kline_topic"]),
+    ],
+)
+def test_job_scans_each_table_once(executed_plans, name, tables):
+    assert sorted(re.findall(r"FileScan .*/sf0.01/(\w+)\.parquet", executed_plans(name))) == tables
+
+
+def test_markouts_never_bring_the_quotes_of_a_symbol_together(executed_plans):
+    by_symbol = re.findall(
+        r"Exchange hashpartitioning\(symbol#\d+, \d+\).*\n(.*)", executed_plans("quote_markouts")
+    )
+    assert by_symbol and all("partial_max" in below for below in by_symbol)
 
 
 def test_filters_and_column_choices_reach_the_scan(plan_of):

@@ -27,7 +27,8 @@ def bollinger_bands(candles: DataFrame, length: int = 20, deviations: float = 2.
         close = double("close")
         return {"sma": F.avg(close).over(recent), "deviation": F.stddev_pop(close).over(recent)}
 
-    numbered = candle_history().scan(candles, position=row_number())
+    closes = candles.select("symbol", "starttime", "close")
+    numbered = candle_history().scan(closes, position=row_number())
     position = F.col("position")
     windowed = over_nearby(
         numbered, ["symbol"], position, moments, block=100 * length, back=length - 1

@@ -20,9 +20,10 @@ from tickloom.analytics.quotes import (
 from tickloom.functions.columns import double
 from tickloom.functions.market import mid_price, quoted_depth, spread_bps
 from tickloom.functions.times import HOUR, MINUTE, SECOND, micros, seconds_between, time_slot
-from tickloom.operators.joins import restrict_to
+from tickloom.operators.joins import broadcast_if_small, restrict_to
 from tickloom.operators.nearby import over_nearby, trailing
 from tickloom.operators.series import previous
+from tickloom.sources.storage import materialize
 
 # Book order, with the time as epoch microseconds so that it can bound a range frame.
 _ORDER = ("instant", *QUOTE_ORDER[1:])
@@ -86,20 +87,16 @@ def markouts(quotes: DataFrame, horizon_seconds: Sequence[int] = (1, 10, 60)) ->
 
     A quote is left out of a horizon that reaches beyond its symbol's final quote.
     """
-    if quote_history().crowded_rows(quotes):
-        # Quotes of one instant share their later mids. Finding those once bounds every block.
-        instant = ["transactiontime", "symbol"]
-        marks = _with_later_mids(standing_quotes(quotes), horizon_seconds)
-        marked = quotes.join(marks.select(*instant, "marks"), instant)
-    else:
-        marked = _with_later_mids(quotes, horizon_seconds)
-
-    finals = quotes.groupBy("symbol").agg(F.max("transactiontime").alias("final"))
+    # Quotes of one instant share their later mids. Finding those once bounds every block.
+    standing, instant = materialize(standing_quotes(quotes)), ["transactiontime", "symbol"]
+    finals = materialize(standing.groupBy("symbol").agg(F.max("transactiontime").alias("final")))
+    marks = _with_later_mids(standing, horizon_seconds).join(broadcast_if_small(finals), "symbol")
+
     bid, ask = F.col("bestbidqty"), F.col("bestaskqty")
     heavier = F.when(bid > ask, "bid").when(bid < ask, "ask").otherwise("even")
     mid, later = mid_price(), F.col("later_mid")
     return (
-        marked.join(finals, "symbol")
+        quotes.join(marks.select(*instant, "marks", "final"), instant)
         .select("*", F.inline("marks"))
         .where(seconds_between("transactiontime", "final") >= F.col("horizon_seconds"))
         .groupBy("symbol", heavier.alias("heavier_side"), "horizon_seconds")

@@ -90,7 +90,7 @@ class Series:
 
     def scan(self, rows: DataFrame, **scans: Scan) -> DataFrame:
         """Add one column per named scan. Keys and order columns must not be null."""
-        blocked = self.with_block(rows)
+        blocked = self._shuffled_once(self.with_block(rows))
         sort_key = F.struct(*self.order) if len(self.order) > 1 else F.col(self.order[0])
         summaries = blocked.groupBy(*self.block_keys).agg(
             *(scan.summary(sort_key).alias(name) for name, scan in scans.items())
@@ -107,6 +107,13 @@ class Series:
         joined = blocked.withColumns(inside).join(inherited, self.block_keys)
         return joined.withColumns(whole).select(*rows.columns, *scans)
 
+    def _shuffled_once(self, blocked: DataFrame) -> DataFrame:
+        # Branches share a scan and shuffle only if they read the same columns from it. Passing
+        # the whole row through a generator keeps either branch from pruning any.
+        others = [name for name in blocked.columns if name not in self.block_keys]
+        whole_row = F.inline(F.array(F.struct(*others)))
+        return blocked.repartition(*self.block_keys).select(*self.block_keys, whole_row)
+
     def _with_uncut_block(self, rows: DataFrame) -> DataFrame:
         # A block that cannot be null keeps joins from pushing null checks into only one branch
         # of the plan, which would stop the branches from sharing their scan and first shuffle.
