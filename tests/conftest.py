@@ -33,14 +33,20 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     session.stop()
 
 
+class _Recordings(dict):
+    """Looks for the sample only when a test asks for it."""
+
+    def __missing__(self, name: str) -> str:
+        return {"sample": os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")}[name]
+
+
 @pytest.fixture(scope="session")
 def data_dirs(tmp_path_factory: pytest.TempPathFactory) -> dict[str, str]:
     """The recordings that jobs are tested on, by name."""
-    return {
-        "sample": os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01"),
-        "awkward": recordings.write(tmp_path_factory.mktemp("awkward"), **recordings.awkward()),
-        "empty": recordings.write(tmp_path_factory.mktemp("empty")),
-    }
+    return _Recordings(
+        awkward=recordings.write(tmp_path_factory.mktemp("awkward"), **recordings.awkward()),
+        empty=recordings.write(tmp_path_factory.mktemp("empty")),
+    )
 
 
 @pytest.fixture(params=["sample", "awkward"])

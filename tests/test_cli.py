@@ -31,10 +31,13 @@ def test_frames_flow_into_tables_that_views_and_jobs_read(tickloom, tmp_path):
     assert_rows(pq.read_table(tmp_path / "latest"), [tuple(newest.values())])
 
     tickloom(f"live price-board candle-table --root {root} --once")
-    board = pq.read_table(root / "views/price-board/board/current").drop_columns("bucket")
-    assert_rows(board, [tuple(newest.values())])
-    candles = pq.read_table(root / "views/candle-table/candles/current").drop_columns("hour")
-    assert_rows(candles, [(*bar.values(), "kept")])
+    for view, expected in {"price-board": newest, "candle-table": bar | {"origin": "kept"}}.items():
+        tickloom(f"show {view} --root {root} --output {tmp_path / view}")
+        assert_rows(pq.read_table(tmp_path / view), [tuple(expected.values())])
+
+    chosen = "--symbols AAA --until 2024-03-01T00:00:01"
+    tickloom(f"job latest_quote --data {root} {chosen} --output {tmp_path}/earlier")
+    assert_rows(pq.read_table(tmp_path / "earlier"), [tuple(landed["book"][1].values())])
 
     tickloom(f"replay kline --root {root}")
     tickloom(f"snapshot {tmp_path}/copy --root {root}")

@@ -7,6 +7,7 @@ import pytest
 from hypothesis import HealthCheck, Phase, given, settings
 from hypothesis import strategies as st
 
+from tests import recordings
 from tests.compare import assert_rows, rows_of, run_sql, table_of
 from tests.recordings import INF, MIDNIGHT, candle, frame, frame_text, payload, quote, subscription
 from tickloom.feeds import BOOK, FEEDS, KLINE, Feed
@@ -53,6 +54,8 @@ def test_unsound_frames_are_rejected_with_their_reason(spark):
         "<html>502</html>": ("malformed", None),
         sound[:-1]: ("malformed", None),
         sound + "x": ("malformed", None),
+        sound + ',{"end_of_text":0}': ("malformed", None),
+        sound.replace('"n"', "7"): ("malformed", None),
         sound + "," + sound: ("malformed", None),
         sound.replace('"', "'"): ("malformed", None),
         sound.replace("}}}", ",}}}"): ("malformed", None),
@@ -96,6 +99,31 @@ def test_no_bytes_in_a_landed_line_can_fail_the_batch(spark, tmp_path):
     assert_rows(stored, [(42, price) for price in prices.values()])
 
 
+def test_numbers_are_published_as_written_and_shown_plainly(spark):
+    shown = {
+        "1e999": "1" + "0" * 999,
+        "[1e-7,1e2]": "[0.0000001,100]",
+        '{"a":-1.50E+1,"b":"2.50e1"}': '{"a":-15,"b":"2.50e1"}',
+        f"0.{'123' * 15}0": f"0.{'123' * 15}",
+        "120.0": "120",
+        "-0.0": "0",
+        "1e99999": "1e99999",
+    }
+    texts = [frame_text(QUOTE | {"b": "?"}, False).replace('"?"', number) for number in shown]
+    sent = frames.to_messages(landed(spark, texts), SymbolList(["AAA"]).read(spark), BOOK)
+    published = b"".join(value for _, value in rows_of(sent)).decode()
+    assert all(f'"bestbidprice":{number},' in published for number in shown)
+    browsed = messages.browse(sent.selectExpr("'' AS topic", "value"), BOOK)
+    assert_rows(browsed.select("bestbidprice"), [(text,) for text in shown.values()])
+
+
+def test_byte_order_marks_survive_landing_at_any_place_in_a_file(spark, tmp_path):
+    texts = ["\ufeff", "\ufeff{}", "\ufeff\ufeffa\ufeff\ufeff"]
+    alone = [frame(text) | {"received_at": n * recordings.HOUR} for n, text in enumerate(texts)]
+    data_dir = recordings.write(tmp_path, book_frames=alone + [frame(text) for text in texts])
+    assert_rows(stages.frame_scan(spark, data_dir).select("value"), [(t,) for t in texts * 2])
+
+
 def test_only_subscribed_streams_are_published_once_per_frame(spark):
     wanted = [subscription(symbol, "kline_1m") for symbol in ("aaa", "aaa", "öre", "BBB", "7")]
     wanted += [subscription("ccc", "bookTicker"), subscription("aaa", "kline_5m")]

@@ -3,8 +3,10 @@
 from collections.abc import Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
 from dataclasses import replace
+from pathlib import Path
 
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from tests import recordings
@@ -72,6 +74,31 @@ def test_batches_and_a_crash_do_not_change_the_result(interrupted, data_dirs, na
     assert_same(interrupted[name].result(), run_sql(data_dirs["awkward"], catalog.sql(name)))
 
 
+@pytest.mark.parametrize("name", VIEWS)
+def test_a_batch_of_one_row_writes_few_rows_into_a_full_hour(data, deliver, name):
+    kind, *feeds = VIEWS[name]
+    view = kind(f"{data.path}/view", *map(data.topic, feeds))
+
+    def row(feed, symbol: int, minute: int, revision: int = 0) -> dict:
+        time, price = MIDNIGHT + minute * MINUTE, 100.0 + minute % 2 + revision
+        if feed is KLINE:
+            return candle(f"S{symbol}", time, price)
+        return quote(f"S{symbol}", time + revision * SECOND, minute, price)
+
+    def rows_on_disk() -> dict[Path, int]:
+        return {
+            file: pq.read_metadata(file).num_rows
+            for file in Path(view.path).rglob("part-*.parquet")
+        }
+
+    for feed in feeds:
+        held = deliver(view, *(row(feed, s, minute) for s in range(30) for minute in range(60)))
+    assert held.count() >= 30
+    before = rows_on_disk()
+    deliver(view, row(feeds[0], 7, 5, revision=3), late=MINUTE)
+    assert 0 < sum(n for file, n in rows_on_disk().items() if file not in before) <= 6
+
+
 def test_a_correction_withdraws_the_alert_of_the_next_hour(data, deliver):
     view = candle_views.PriceAlerts(f"{data.path}/view", data.topic(KLINE))
     raised = deliver(view, candle("A", MIDNIGHT - MINUTE, 100.0), candle("A", MIDNIGHT, 101.0))

@@ -1,5 +1,6 @@
 """Producers and consumers lose and repeat nothing, whatever fails. Credentials are made up."""
 
+import os
 import threading
 import time
 from dataclasses import replace
@@ -23,7 +24,9 @@ from tests.recordings import (
 )
 from tickloom.feeds import BOOK, FEEDS, KLINE
 from tickloom.plans import catalog
+from tickloom.sources.landing import ParquetFrames, TextFrames
 from tickloom.sources.recording import Recording
+from tickloom.sources.subscriptions import SymbolList
 from tickloom.sources.topics import FileTopic
 from tickloom.streaming.deployment import Deployment, database_options, kafka_options
 from tickloom.streaming.supervisor import ServicesFailed, Supervisor
@@ -61,6 +64,35 @@ def test_every_frame_arrives_once_although_both_services_crash(spark, data_dirs,
     assert len(set(positions)) == expected.num_rows
 
 
+@pytest.mark.parametrize("kind", [TextFrames, ParquetFrames])
+def test_a_file_that_lands_with_an_old_date_is_published_once(spark, site, tmp_path, kind):
+    folder = tmp_path / "book_frames.parquet"
+    folder.mkdir()
+    producer = site.producer(BOOK, kind(str(folder)), SymbolList(["AAA"]))
+    for row, age_days in zip(QUOTES, (0, 30, 0)):
+        text, known = frame_text(payload(row), False), set(folder.iterdir())
+        if kind is TextFrames:
+            (folder / f"{row['update_id']}.txt").write_text(text)
+        else:
+            recordings.add_file(tmp_path, "book_frames", [frame(text)])
+        (file,) = set(folder.iterdir()) - known
+        os.utime(file, (time.time() - age_days * 86_400,) * 2)
+        producer.catch_up(spark)
+    site.consumer(BOOK).catch_up(spark)
+    assert_rows(site.table(BOOK).read(spark), ROWS[:3])
+
+
+def test_a_lost_frame_shows_in_the_accounts(spark, site, tmp_path):
+    texts = [frame_text(payload(quote(s, MIDNIGHT, 1)), False) for s in ("AAA", "BBB", None)]
+    landed = ParquetFrames(
+        recordings.add_file(tmp_path, "book_frames", [*map(frame, [*texts, ""])])
+    )
+    site.producer(BOOK, landed, SymbolList(["AAA"])).catch_up(spark)
+    site.consumer(BOOK).catch_up(spark)
+    recordings.add_file(tmp_path, "book_frames", [frame(texts[0])])
+    assert_rows(site.account(BOOK, landed.read(spark)), [(5, 1, 2, 1, 1, 0)])
+
+
 def test_a_failed_write_stops_the_consumer_and_is_retried_on_restart(spark, site, topic):
     consumer = site.consumer(BOOK, topic)
     table = UnreliableTable(consumer.table, failing=2)

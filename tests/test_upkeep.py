@@ -1,13 +1,20 @@
 """Repairs and rewrites can be run again, and the reports find what was lost on the way."""
 
+import json
+
 import pytest
 
 from tests import recordings
-from tests.compare import assert_rows
+from tests.compare import assert_rows, assert_same, table_of
 from tests.recordings import DAY, MIDNIGHT, MINUTE, candle, frame, frame_text, payload, quote
+from tickloom.analytics.candles import current_candles
 from tickloom.feeds import BOOK, KLINE
+from tickloom.ingest.messages import to_rows
+from tickloom.monitoring.topics import consumer_lag
 from tickloom.plans import health, upkeep
 from tickloom.sources.recording import Recording
+from tickloom.sources.tables import ParquetTable
+from tickloom.sources.topics import POSITION
 
 
 @pytest.mark.parametrize(
@@ -21,6 +28,67 @@ def test_a_second_backfill_appends_nothing(spark, data_dirs, tmp_path, job, feed
     assert after == before + appended
 
 
+def test_backfill_adds_corrections_and_revisions_with_nulls(spark, tmp_path):
+    stored = [candle("A", MIDNIGHT, 1.0), candle("B", MIDNIGHT, 1.0, volume=None)]
+    lacking = [candle("A", MIDNIGHT, 2.0), candle("C", MIDNIGHT, 1.0, num_trades=None)]
+    topic = recordings.records([*stored, *lacking, lacking[0], candle(None, MIDNIGHT, 1.0)])
+    data_dir = recordings.write(tmp_path, kline_1m_data=stored, kline_topic=topic)
+    assert_rows(
+        upkeep.kline_backfill_missing(spark, data_dir), [tuple(r.values()) for r in lacking]
+    )
+
+
+def test_backfilled_candles_equal_those_of_a_full_ingest(spark, data_dir, tmp_path):
+    upkeep.kline_backfill_missing(spark, data_dir, str(tmp_path))
+    data, repaired = Recording(spark, data_dir), Recording(spark, str(tmp_path)).table(KLINE)
+    everything = data.table(KLINE).union(to_rows(data.records(KLINE), KLINE))
+    assert_same(current_candles(repaired), current_candles(everything))
+
+
+FIRST, SECOND, UNREADABLE = quote(
+    "A", MIDNIGHT, 1
+), quote("A", MIDNIGHT, 2), dict.fromkeys(BOOK.columns)
+
+
+@pytest.fixture
+def lagging_topic(spark):
+    """A quote sent twice, a message that was cut off on purpose, and another quote."""
+    texts = [json.dumps(recordings.message(row)).encode() for row in (FIRST, FIRST, SECOND)]
+    values = [*texts[:2], texts[2][:9], texts[2]]
+    records = [recordings.record(value, n) | {"partition": 0} for n, value in enumerate(values)]
+    return table_of(spark, "book_topic", records)
+
+
+@pytest.mark.parametrize(
+    ("stored", "pending", "resume_offset"),
+    [
+        ([FIRST], 3, 1),
+        ([FIRST, FIRST, UNREADABLE], 1, 3),
+        ([UNREADABLE, UNREADABLE, FIRST, FIRST], 2, 2),
+        ([FIRST, FIRST, UNREADABLE, SECOND], 0, 4),
+    ],
+    ids=["one copy", "all but the last", "older unreadable rows", "all"],
+)
+def test_resuming_loses_no_repeated_or_unreadable_record(
+    spark, lagging_topic, stored, pending, resume_offset
+):
+    lag = consumer_lag(lagging_topic, table_of(spark, "order_book_data", stored), BOOK)
+    assert_rows(lag.select("pending", "resume_offset"), [(pending, resume_offset)])
+
+
+def test_lag_goes_by_position_where_the_table_has_it(lagging_topic):
+    stored = to_rows(lagging_topic, BOOK, keep=POSITION).where("offset > 0")
+    assert_rows(
+        consumer_lag(lagging_topic, stored, BOOK).select("pending", "resume_offset"), [(1, 0)]
+    )
+
+
+def test_a_bulk_append_writes_few_files_however_many_tasks_feed_it(spark, tmp_path):
+    rows = table_of(spark, "order_book_data", [quote("A", n % 6 * DAY, n) for n in range(600)])
+    ParquetTable.for_feed(str(tmp_path), BOOK).append_bulk(rows.repartition(16), "bulk")
+    assert len(list(tmp_path.rglob("part-*.parquet"))) == 6
+
+
 def test_archiving_again_replaces_only_the_days_it_writes(spark, tmp_path):
     first = [candle("OLD", MIDNIGHT - DAY, 1.0), candle("OLD", MIDNIGHT, 1.0)]
     second = [candle("NEW", MIDNIGHT, 1.0), candle("NEW", MIDNIGHT, 2.0)]

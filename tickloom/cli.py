@@ -11,15 +11,16 @@ import os
 import signal
 import threading
 from collections.abc import Callable, Sequence
+from datetime import datetime
 from itertools import chain
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from tickloom.feeds import BOOK, FEEDS, KLINE, Feed
 from tickloom.plans import catalog
 from tickloom.session import build_session
 from tickloom.sources.landing import ParquetFrames, TextFrames
-from tickloom.sources.recording import Recording
+from tickloom.sources.recording import Recording, Selection
 from tickloom.sources.storage import FILES_PER_BATCH
 from tickloom.sources.subscriptions import DEFAULT_SYMBOLS, SubscriptionTable, SymbolList
 from tickloom.sources.topics import RECORDS_PER_BATCH
@@ -29,6 +30,7 @@ from tickloom.streaming.deployment import Deployment, database_options, kafka_op
 from tickloom.streaming.producer import Producer
 from tickloom.streaming.service import Service
 from tickloom.streaming.supervisor import Supervisor
+from tickloom.streaming.views import LiveView
 
 FEED_BY_NAME = {feed.name: feed for feed in FEEDS}
 FRAME_FORMATS = {"parquet": ParquetFrames, "text": TextFrames}
@@ -73,10 +75,11 @@ def build_parser() -> argparse.ArgumentParser:
     add(consume, *service, _consumer_options).add_argument("feed", choices=FEED_BY_NAME)
     add(run_all, *service, _producer_options, _consumer_options)
     add(live, *service).add_argument("views", nargs="+", choices=VIEWS)
+    add(show, _site_options, _output_options).add_argument("view", choices=VIEWS)
     add(replay, _site_options, _consumer_options).add_argument("feed", choices=FEED_BY_NAME)
     add(snapshot, _site_options, _snapshot_options)
     add(jobs)
-    add(job, _job_options)
+    add(job, _job_options, _output_options)
     return parser
 
 
@@ -116,14 +119,22 @@ def _consumer_options(parser: argparse.ArgumentParser) -> None:
 def _snapshot_options(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("output", help="new folder for the recording")
     parser.add_argument("--exact", action="store_true", help="the tables hold decimals")
+    parser.add_argument("--subscriptions", help="Parquet table of subscribed streams to include")
 
 
 def _job_options(parser: argparse.ArgumentParser) -> None:
     add = parser.add_argument
     add("name", choices=catalog.jobs(), metavar="name")
-    add("--data", required=True, help="a recording, or the root of a deployment on files")
+    add("--data", required=True, help="a recording, or the root of a deployment")
+    add("--database", action="store_true", help="read the stored tables from DB_URL")
+    add("--since", type=datetime.fromisoformat, help="earliest time of stored rows to read, in UTC")
+    add("--until", type=datetime.fromisoformat, help="time before which stored rows must lie")
+    add("--symbols", nargs="+", default=(), help="symbols of stored rows to read")
     add("--work-dir", help="where a job that writes keeps its tables")
-    add("--output", help="new folder for the result; else a preview is printed")
+
+
+def _output_options(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("--output", help="new folder for the result; else a preview is printed")
 
 
 def produce(args: argparse.Namespace) -> None:
@@ -149,17 +160,19 @@ def run_all(args: argparse.Namespace) -> None:
 
 def live(args: argparse.Namespace) -> None:
     """Keep live views of the topics current."""
-    spark, site = _session(), _deployment(args)
-    views = []
-    for name in args.views:
-        kind, feeds = VIEWS[name]
-        view = kind(f"{site.root}/views/{name}", *map(site.topic, feeds))
+    site = _deployment(args)
+    views = [_view(site, name) for name in args.views]
+    for view in views:
         if isinstance(view, candle_views.CandleTable):
-            view.seed(site.table(KLINE).read(spark))
-        views.append(view)
+            view.seed(site.table(KLINE).read(_session()))
     _serve(args, views)
 
 
+def show(args: argparse.Namespace) -> None:
+    """Print or export the present content of a live view."""
+    _deliver(_view(_deployment(args), args.view).read(_session()), args)
+
+
 def snapshot(args: argparse.Namespace) -> None:
     """Copy the topics and tables into a recording, so that jobs can run on them."""
     spark, site = _session(), _deployment(args)
@@ -167,6 +180,8 @@ def snapshot(args: argparse.Namespace) -> None:
     for feed in FEEDS:
         stored = site.table(feed, args.exact).read(spark)
         recording.save(feed, site.topic(feed).read(spark), stored)
+    if args.subscriptions:
+        recording.save_subscriptions(SubscriptionTable(args.subscriptions).read(spark))
 
 
 def jobs(args: argparse.Namespace) -> None:
@@ -179,7 +194,14 @@ def job(args: argparse.Namespace) -> None:
     """Run one ready-made job on a recording."""
     function = catalog.jobs()[args.name]
     writes = "work_dir" in inspect.signature(function).parameters
-    result = function(_session(), args.data, **({"work_dir": args.work_dir} if writes else {}))
+    database = database_options(os.environ) if args.database else {}
+    if args.database and not database:
+        raise SystemExit("--database needs DB_URL to be set.")
+    source = Selection(args.data, args.since, args.until, args.symbols, database)
+    _deliver(function(_session(), source, **({"work_dir": args.work_dir} if writes else {})), args)
+
+
+def _deliver(result: DataFrame, args: argparse.Namespace) -> None:
     if args.output:
         result.write.parquet(args.output)
     else:
@@ -200,6 +222,11 @@ def _deployment(args: argparse.Namespace) -> Deployment:
     )
 
 
+def _view(site: Deployment, name: str) -> LiveView:
+    kind, feeds = VIEWS[name]
+    return kind(f"{site.root}/views/{name}", *map(site.topic, feeds))
+
+
 def _producer(args: argparse.Namespace, feed: Feed) -> Producer:
     path = args.frames.replace("{feed}", feed.name)
     landed = FRAME_FORMATS[args.frame_format](path, args.files_per_batch)

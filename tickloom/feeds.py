@@ -58,7 +58,7 @@ class Feed:
 
     `fields` are in message order and `columns` in table order. `payload` is the path to the
     fields inside a frame. `time_column` says when a row happened, and the `update_key` columns
-    tell one update from another.
+    tell one update from another. A row is an update only if its `required` columns are filled.
     """
 
     name: str
@@ -70,6 +70,7 @@ class Feed:
     columns: tuple[str, ...]
     time_column: str
     update_key: tuple[str, ...]
+    required: tuple[str, ...]
 
     @property
     def table_fields(self) -> list[Field]:
@@ -83,9 +84,8 @@ class Feed:
         fields = tuple(field for field in self.fields if field.column in columns)
         return replace(self, fields=fields, columns=columns)
 
-    def message_schema(self, amount_type: DataType = MESSAGE_TYPES[Kind.AMOUNT]) -> StructType:
-        types = MESSAGE_TYPES | {Kind.AMOUNT: amount_type}
-        return StructType([StructField(field.name, types[field.kind]) for field in self.fields])
+    def message_schema(self) -> StructType:
+        return StructType([StructField(f.name, MESSAGE_TYPES[f.kind]) for f in self.fields])
 
     def table_schema(self, exact: bool = False) -> StructType:
         """The stored columns, with decimals in place of 32-bit floats if `exact`."""
@@ -95,6 +95,19 @@ class Feed:
 
 # Wire formats: the exchange's frame keys, and the topic, field, table and column names that
 # downstream readers depend on. A candle's volume is its turnover `q`, not its quantity `v`.
+_KLINE_COLUMNS = (
+    "close",
+    "high",
+    "low",
+    "open",
+    "volume",
+    "symbol",
+    "interval",
+    "num_trades",
+    "isKlineClosed",
+    "closetime",
+    "starttime",
+)
 KLINE = Feed(
     name="kline",
     channel="kline_1m",
@@ -114,21 +127,11 @@ KLINE = Feed(
         Field("t", "startTime", "starttime", Kind.EPOCH_MS),
         Field("T", "closeTime", "closetime", Kind.EPOCH_MS),
     ),
-    columns=(
-        "close",
-        "high",
-        "low",
-        "open",
-        "volume",
-        "symbol",
-        "interval",
-        "num_trades",
-        "isKlineClosed",
-        "closetime",
-        "starttime",
-    ),
+    columns=_KLINE_COLUMNS,
     time_column="starttime",
-    update_key=("starttime", "symbol", "interval", "num_trades", "isKlineClosed"),
+    # Revisions have no id, and a correction may change nothing but a price.
+    update_key=_KLINE_COLUMNS,
+    required=("symbol", "interval", "starttime"),
 )
 
 BOOK = Feed(
@@ -159,6 +162,7 @@ BOOK = Feed(
     ),
     time_column="transactiontime",
     update_key=("update_id", "symbol"),
+    required=("update_id", "symbol"),
 )
 
 FEEDS = (KLINE, BOOK)

@@ -69,14 +69,19 @@ def subscribed_streams(subscriptions: DataFrame) -> DataFrame:
     return subscriptions.select(stream_name("symbol", "channel").alias("stream")).distinct()
 
 
+def wanted_streams(subscriptions: DataFrame, feed: Feed) -> DataFrame:
+    """The streams that are subscribed on the feed's channel."""
+    return subscribed_streams(subscriptions.where(F.col("channel") == feed.channel))
+
+
 def keep_subscribed(extracted: DataFrame, subscriptions: DataFrame, feed: Feed) -> DataFrame:
     """Keep the frames of symbols that are subscribed on the feed's channel.
 
     Subscriptions grow with every reconnect while their distinct streams stay few, so the frames
     normally need no shuffle.
     """
-    wanted = subscribed_streams(subscriptions.where(F.col("channel") == feed.channel))
-    return extracted.join(broadcast_if_small(wanted), "stream", "left_semi")
+    wanted = broadcast_if_small(wanted_streams(subscriptions, feed))
+    return extracted.join(wanted, "stream", "left_semi")
 
 
 def message_value(feed: Feed) -> Column:

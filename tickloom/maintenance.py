@@ -9,6 +9,7 @@ from tickloom.feeds import BOOK, Feed
 from tickloom.functions.columns import any_of, none_null
 from tickloom.functions.times import DAY, floor_time, utc_date
 from tickloom.ingest.messages import to_rows
+from tickloom.operators.joins import same_values
 from tickloom.operators.latest import greatest_row
 from tickloom.sources.topics import ARRIVAL_ORDER
 
@@ -19,11 +20,12 @@ def missing_rows(records: DataFrame, stored: DataFrame, feed: Feed) -> DataFrame
     others = [name for name in feed.columns if name not in key]
     first_deliveries = (
         to_rows(records, feed, keep=ARRIVAL_ORDER)
-        .where(none_null(*key))
+        .where(none_null(*feed.required))
         .groupBy(*key)
         .agg(F.min(F.struct(*ARRIVAL_ORDER, *others)).alias("first"))
     )
-    missing = first_deliveries.join(stored.select(*key).distinct(), key, "left_anti")
+    held = stored.where(none_null(*feed.required)).select(*key).distinct()
+    missing = first_deliveries.join(held, same_values(first_deliveries, held, key), "left_anti")
     return missing.select(*key, "first.*").select(*feed.columns)
 
 

@@ -60,17 +60,14 @@ def failing_quotes(stored: DataFrame) -> DataFrame:
 def with_id_conflicts(stored: DataFrame) -> DataFrame:
     """Add `id_conflict`, true where different quotes share a symbol and update id, else null.
 
-    Quotes are compared by a 64-bit fingerprint, which halves the shuffle and needs no sort. A
-    conflict has one chance in 2^64 to go unseen. Conflicts are rare, so they are usually broadcast.
+    Conflicts are rare, so they are usually broadcast.
     """
     key = list(BOOK.update_key)
-    content = [name for name in BOOK.columns if name not in key]
-    # The hash skips nulls, so it has to be told where they are.
-    fingerprint = F.xxhash64(*content, *map(F.isnull, content))
+    content = F.struct(*(name for name in BOOK.columns if name not in key))
     conflicts = (
         stored.where(none_null(*key))
         .groupBy(*key)
-        .agg((F.min(fingerprint) != F.max(fingerprint)).alias("id_conflict"))
+        .agg((F.min(content) != F.max(content)).alias("id_conflict"))
         .where("id_conflict")
     )
     return stored.join(broadcast_if_small(materialize(conflicts)), key, "left")

@@ -16,11 +16,11 @@ from tickloom.functions.times import (
     time_slot,
 )
 from tickloom.ingest.messages import to_rows
-from tickloom.operators.joins import restrict_to, same_values
+from tickloom.operators.joins import broadcast_if_small, restrict_to
 from tickloom.operators.quantiles import percentile_rank, values_at_ranks
-from tickloom.operators.series import BLOCK_ROWS, Series, previous, running_max
+from tickloom.operators.series import BLOCK_ROWS, Series, previous, row_number, running_max
 from tickloom.sources.storage import materialize
-from tickloom.sources.topics import ARRIVAL_ORDER
+from tickloom.sources.topics import ARRIVAL_ORDER, POSITION
 
 _OFFSETS_PER_BLOCK = 1 << 18
 
@@ -146,18 +146,33 @@ def reconcile(sent: DataFrame, held: DataFrame, feed: Feed) -> DataFrame:
 
 
 def consumer_lag(records: DataFrame, stored: DataFrame, feed: Feed) -> DataFrame:
-    """Per partition, the records whose row is not in the table, going by content alone.
+    """Per partition, the `pending` records that the table may lack, and a safe `resume_offset`.
 
-    It needs no checkpoint, so it also serves when that is lost: a consumer that starts at
-    `resume_offset` misses nothing. Records without a symbol or time are never `pending`.
+    It needs no checkpoint, so it also serves when that is lost. Records are matched by position if
+    the table stores it, and else by content and number of copies. A record that content cannot
+    vouch for is pending unless it lies before a stored record that precedes all missing ones.
     """
     rows = materialize(to_rows(records, feed, keep=ARRIVAL_ORDER))
-    held = _in_minutes_of(rows, stored, feed).distinct().withColumn("held", F.lit(True))
-    marked = rows.join(held, same_values(rows, held, feed.columns), "left")
-    pending = rows["symbol"].isNotNull() & rows[feed.time_column].isNotNull() & F.isnull("held")
-    first_offset, first_time = (F.min(F.when(pending, rows[c])) for c in ("offset", "timestamp"))
+    if set(POSITION) <= set(stored.columns):
+        held = stored.select(*POSITION, F.lit(True).alias("is_stored")).distinct()
+        marked = rows.join(held, list(POSITION), "left").fillna({"is_stored": False})
+    else:
+        marked = _matched_by_content(rows, stored, feed)
+    marked = materialize(marked.select(*ARRIVAL_ORDER, "is_stored"))
+
+    def with_bound(known: DataFrame, bound: Column) -> DataFrame:
+        bounds = materialize(known.groupBy("partition").agg(bound))
+        return marked.join(broadcast_if_small(bounds), "partition", "left")
+
+    offset, is_stored = F.col("offset"), F.col("is_stored")
+    gaps = with_bound(marked, F.min(F.when(~is_stored, offset)).alias("gap"))
+    is_safe = is_stored & (F.isnull("gap") | (offset < F.col("gap")))
+    bounded = with_bound(gaps, F.max(F.when(is_safe, offset)).alias("safe"))
+
+    pending = F.coalesce(~is_stored, offset > F.col("safe"), F.lit(True))
+    first_offset, first_time = (F.min(F.when(pending, F.col(c))) for c in ("offset", "timestamp"))
     lag = seconds_between(first_time, F.max("timestamp"))
-    return marked.groupBy("partition").agg(
+    return bounded.groupBy("partition").agg(
         F.count("*").alias("records"),
         F.count_if(pending).alias("pending"),
         F.coalesce(first_offset, F.max("offset") + 1).alias("resume_offset"),
@@ -165,6 +180,33 @@ def consumer_lag(records: DataFrame, stored: DataFrame, feed: Feed) -> DataFrame
     )
 
 
+def _matched_by_content(rows: DataFrame, stored: DataFrame, feed: Feed) -> DataFrame:
+    """Add `is_stored`, which is null where content cannot tell.
+
+    If the table lacks some copies of a row, they may be the last ones of any partition. Rows
+    without a symbol or time also resemble older ones, so only an exact count vouches for them.
+    """
+    content, is_placed = F.struct(*feed.columns).alias("row"), none_null("symbol", feed.time_column)
+    comparable = _in_minutes_of(rows, stored, feed).unionByName(stored.where(~is_placed))
+    shortfalls = (
+        rows.select(content, F.lit(1).alias("owed"))
+        .union(comparable.select(content, F.lit(-1)))
+        .groupBy("row")
+        .agg(F.sum("owed").alias("shortfall"))
+    )
+    copies = rows.select(
+        *ARRIVAL_ORDER,
+        content,
+        is_placed.alias("is_placed"),
+        F.struct("partition").alias("origin"),
+        F.bitwise_not("offset").alias("recency"),
+    )
+    newest_first = Series(("row", "origin"), ("recency",), floor_div("recency", _OFFSETS_PER_BLOCK))
+    ranked = newest_first.scan(copies, rank=row_number()).join(materialize(shortfalls), "row")
+    can_tell = F.col("is_placed") | (F.col("shortfall") == 0)
+    return ranked.withColumn("is_stored", F.when(can_tell, F.col("rank") > F.col("shortfall")))
+
+
 def _in_minutes_of(recent: DataFrame, history: DataFrame, feed: Feed) -> DataFrame:
     """`history` cut down to the minutes of `recent`, which is usually a far shorter stretch."""
     placed = history.where(none_null("symbol")).select(*feed.columns, _minute(feed))

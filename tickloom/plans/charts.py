@@ -5,85 +5,85 @@ from pyspark.sql import DataFrame, SparkSession
 from tickloom.analytics import candles, indicators, overview, swings
 from tickloom.feeds import BOOK, KLINE
 from tickloom.plans.common import load_candles, load_quotes
-from tickloom.sources.recording import Recording
+from tickloom.sources.recording import Data, Recording
 
 
-def candle_series(spark: SparkSession, data_dir: str) -> DataFrame:
+def candle_series(spark: SparkSession, source: Data) -> DataFrame:
     """One current candle per symbol, interval and start time, from the log of revisions."""
-    return candles.current_candles(Recording(spark, data_dir).table(KLINE))
+    return candles.current_candles(Recording(spark, source).table(KLINE))
 
 
-def candle_gap_fill(spark: SparkSession, data_dir: str) -> DataFrame:
+def candle_gap_fill(spark: SparkSession, source: Data) -> DataFrame:
     """Continuous minute series, with the last close carried across gaps of up to an hour."""
-    return candles.fill_gaps(load_candles(spark, data_dir))
+    return candles.fill_gaps(load_candles(spark, source))
 
 
-def candle_rollups(spark: SparkSession, data_dir: str) -> DataFrame:
+def candle_rollups(spark: SparkSession, source: Data) -> DataFrame:
     """Five-minute, quarter-hour, hourly and daily candles."""
-    return candles.rollups(load_candles(spark, data_dir))
+    return candles.rollups(load_candles(spark, source))
 
 
-def rolling_24h_ticker(spark: SparkSession, data_dir: str) -> DataFrame:
+def rolling_24h_ticker(spark: SparkSession, source: Data) -> DataFrame:
     """The trailing 24-hour open, high, low, volume and change at every minute."""
-    return candles.rolling_ticker(load_candles(spark, data_dir))
+    return candles.rolling_ticker(load_candles(spark, source))
 
 
-def daily_running_vwap(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_running_vwap(spark: SparkSession, source: Data) -> DataFrame:
     """The volume-weighted average price through each day, minute by minute."""
-    return candles.running_vwap(load_candles(spark, data_dir))
+    return candles.running_vwap(load_candles(spark, source))
 
 
-def bollinger_bands(spark: SparkSession, data_dir: str) -> DataFrame:
+def bollinger_bands(spark: SparkSession, source: Data) -> DataFrame:
     """The 20-candle moving average and its two-deviation bands."""
-    return indicators.bollinger_bands(load_candles(spark, data_dir))
+    return indicators.bollinger_bands(load_candles(spark, source))
 
 
-def ema_macd(spark: SparkSession, data_dir: str) -> DataFrame:
+def ema_macd(spark: SparkSession, source: Data) -> DataFrame:
     """Exponential moving averages, MACD and its signal line over each whole history."""
-    return indicators.ema_macd(load_candles(spark, data_dir))
+    return indicators.ema_macd(load_candles(spark, source))
 
 
-def rsi_atr(spark: SparkSession, data_dir: str) -> DataFrame:
+def rsi_atr(spark: SparkSession, source: Data) -> DataFrame:
     """The 14-candle relative strength index and average true range."""
-    return indicators.rsi_atr(load_candles(spark, data_dir))
+    return indicators.rsi_atr(load_candles(spark, source))
 
 
-def realized_volatility(spark: SparkSession, data_dir: str) -> DataFrame:
+def realized_volatility(spark: SparkSession, source: Data) -> DataFrame:
     """Hourly volatility from minute returns and from high-low ranges."""
-    return indicators.realized_volatility(load_candles(spark, data_dir))
+    return indicators.realized_volatility(load_candles(spark, source))
 
 
-def max_drawdown(spark: SparkSession, data_dir: str) -> DataFrame:
+def max_drawdown(spark: SparkSession, source: Data) -> DataFrame:
     """Each symbol's deepest fall from an earlier peak, and when it recovered."""
-    return indicators.max_drawdown(load_candles(spark, data_dir))
+    return indicators.max_drawdown(load_candles(spark, source))
 
 
-def volume_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
+def volume_spikes(spark: SparkSession, source: Data) -> DataFrame:
     """The minutes with over five times the median volume of the hour before."""
-    return indicators.volume_spikes(load_candles(spark, data_dir))
+    return indicators.volume_spikes(load_candles(spark, source))
 
 
-def swing_points(spark: SparkSession, data_dir: str) -> DataFrame:
+def swing_points(spark: SparkSession, source: Data) -> DataFrame:
     """Alternating swing highs and lows, each confirmed by a one-percent reversal."""
-    return swings.swing_points(load_candles(spark, data_dir))
+    return swings.swing_points(load_candles(spark, source))
 
 
-def top_movers(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_movers(spark: SparkSession, source: Data) -> DataFrame:
     """The five strongest gainers and losers of every hour."""
-    return overview.top_movers(load_candles(spark, data_dir))
+    return overview.top_movers(load_candles(spark, source))
 
 
-def market_index(spark: SparkSession, data_dir: str) -> DataFrame:
+def market_index(spark: SparkSession, source: Data) -> DataFrame:
     """An equal-weight index of all symbols, with counts of rising and falling ones."""
-    return overview.market_index(load_candles(spark, data_dir))
+    return overview.market_index(load_candles(spark, source))
 
 
-def quote_at_candle_close(spark: SparkSession, data_dir: str) -> DataFrame:
+def quote_at_candle_close(spark: SparkSession, source: Data) -> DataFrame:
     """Every candle with the best bid and ask in force when its minute ended."""
-    stored_quotes = Recording(spark, data_dir).table(BOOK)
-    return overview.quote_at_close(load_candles(spark, data_dir), stored_quotes)
+    stored_quotes = Recording(spark, source).table(BOOK)
+    return overview.quote_at_close(load_candles(spark, source), stored_quotes)
 
 
-def daily_symbol_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_symbol_report(spark: SparkSession, source: Data) -> DataFrame:
     """Each symbol's daily close, volume, market share, quote count and median spread."""
-    return overview.daily_report(load_candles(spark, data_dir), load_quotes(spark, data_dir))
+    return overview.daily_report(load_candles(spark, source), load_quotes(spark, source))

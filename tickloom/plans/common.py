@@ -9,17 +9,17 @@ from pyspark.sql import functions as F
 from tickloom.analytics.candles import minute_candles
 from tickloom.analytics.quotes import clean_quotes
 from tickloom.feeds import BOOK, FEEDS, KLINE, Feed
-from tickloom.sources.recording import Recording
+from tickloom.sources.recording import Data, Recording
 
 
-def load_candles(spark: SparkSession, data_dir: str) -> DataFrame:
+def load_candles(spark: SparkSession, source: Data) -> DataFrame:
     """A recording's clean one-minute candles."""
-    return minute_candles(Recording(spark, data_dir).table(KLINE))
+    return minute_candles(Recording(spark, source).table(KLINE))
 
 
-def load_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
+def load_quotes(spark: SparkSession, source: Data) -> DataFrame:
     """A recording's distinct sound quotes."""
-    return clean_quotes(Recording(spark, data_dir).table(BOOK))
+    return clean_quotes(Recording(spark, source).table(BOOK))
 
 
 def per_feed(rows_of: Callable[[Feed], DataFrame]) -> DataFrame:

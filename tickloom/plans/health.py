@@ -8,65 +8,65 @@ from tickloom.ingest.messages import normalize, to_rows
 from tickloom.monitoring import audits, connections, consistency, topics
 from tickloom.plans.common import load_candles, load_quotes, per_feed
 from tickloom.sources.layout import by_day, rewrite
-from tickloom.sources.recording import Recording
+from tickloom.sources.recording import Data, Recording
 from tickloom.sources.storage import fresh_folder
 
 
-def stream_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_traffic(spark: SparkSession, source: Data) -> DataFrame:
     """Frames and bytes per stream, and whether anyone subscribed to it."""
-    data = Recording(spark, data_dir)
+    data = Recording(spark, source)
     subscriptions = data.subscriptions()
     return per_feed(lambda feed: connections.stream_traffic(data.frames(feed), subscriptions, feed))
 
 
-def frame_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+def frame_schema_drift(spark: SparkSession, source: Data) -> DataFrame:
     """The keys and JSON types that the exchange really sends, and since when."""
-    return connections.schema_drift(per_feed(Recording(spark, data_dir).frames))
+    return connections.schema_drift(per_feed(Recording(spark, source).frames))
 
 
-def feed_outages(spark: SparkSession, data_dir: str) -> DataFrame:
+def feed_outages(spark: SparkSession, source: Data) -> DataFrame:
     """The periods in which a whole feed was silent for longer than a reconnect takes."""
-    return connections.outages(per_feed(Recording(spark, data_dir).frames))
+    return connections.outages(per_feed(Recording(spark, source).frames))
 
 
-def connection_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def connection_summary(spark: SparkSession, source: Data) -> DataFrame:
     """Each socket connection's subscriptions, deliveries and longest stall."""
-    data = Recording(spark, data_dir)
+    data = Recording(spark, source)
     return connections.connection_summary(per_feed(data.frames), data.subscriptions())
 
 
-def subscription_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
+def subscription_freshness(spark: SparkSession, source: Data) -> DataFrame:
     """Which subscribed streams are live, have gone stale or never reached their table."""
-    data = Recording(spark, data_dir)
+    data = Recording(spark, source)
     return connections.subscription_freshness(
         data.subscriptions(), data.table(KLINE), data.table(BOOK)
     )
 
 
-def topic_partition_health(spark: SparkSession, data_dir: str) -> DataFrame:
+def topic_partition_health(spark: SparkSession, source: Data) -> DataFrame:
     """Each topic partition's load, offset holes and backward clock steps."""
-    return topics.partition_health(per_feed(Recording(spark, data_dir).records))
+    return topics.partition_health(per_feed(Recording(spark, source).records))
 
 
-def out_of_order_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
+def out_of_order_quotes(spark: SparkSession, source: Data) -> DataFrame:
     """How often and how far each symbol's quote messages arrive out of order."""
-    return topics.quote_disorder(Recording(spark, data_dir).records(BOOK))
+    return topics.quote_disorder(Recording(spark, source).records(BOOK))
 
 
-def feed_latency(spark: SparkSession, data_dir: str) -> DataFrame:
+def feed_latency(spark: SparkSession, source: Data) -> DataFrame:
     """Exact hourly percentiles of the delay from the exchange to the quote topic."""
-    return topics.quote_latency(Recording(spark, data_dir).records(BOOK))
+    return topics.quote_latency(Recording(spark, source).records(BOOK))
 
 
-def float_precision_loss(spark: SparkSession, data_dir: str) -> DataFrame:
+def float_precision_loss(spark: SparkSession, source: Data) -> DataFrame:
     """How much accuracy each symbol's amounts lose by being stored as 32-bit floats."""
-    data = Recording(spark, data_dir)
+    data = Recording(spark, source)
     return per_feed(lambda feed: topics.precision_loss(data.records(feed), feed))
 
 
-def frame_topic_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
+def frame_topic_reconcile(spark: SparkSession, source: Data) -> DataFrame:
     """Where sound, subscribed frames are missing from their topic, or were published too often."""
-    data = Recording(spark, data_dir)
+    data = Recording(spark, source)
 
     def compared(feed: Feed) -> DataFrame:
         due = normalize(to_fields(data.frames(feed), data.subscriptions(), feed), feed)
@@ -75,9 +75,9 @@ def frame_topic_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
     return per_feed(compared).withColumnsRenamed({"sent": "frame_rows", "held": "topic_rows"})
 
 
-def topic_table_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
+def topic_table_reconcile(spark: SparkSession, source: Data) -> DataFrame:
     """Where a topic's rows are missing from its table, or are stored too often."""
-    data = Recording(spark, data_dir)
+    data = Recording(spark, source)
 
     def compared(feed: Feed) -> DataFrame:
         return topics.reconcile(to_rows(data.records(feed), feed), data.table(feed), feed)
@@ -85,47 +85,51 @@ def topic_table_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
     return per_feed(compared).withColumnsRenamed({"sent": "topic_rows", "held": "table_rows"})
 
 
-def consumer_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+def consumer_lag(spark: SparkSession, source: Data) -> DataFrame:
     """How far each table is behind each topic partition, and the offset to resume from."""
-    data = Recording(spark, data_dir)
-    return per_feed(lambda feed: topics.consumer_lag(data.records(feed), data.table(feed), feed))
+    data = Recording(spark, source)
+
+    def lag(feed: Feed) -> DataFrame:
+        return topics.consumer_lag(data.records(feed), data.table(feed, keep_position=True), feed)
+
+    return per_feed(lag)
 
 
 def candle_quality_audit(
-    spark: SparkSession, data_dir: str, work_dir: str | None = None
+    spark: SparkSession, source: Data, work_dir: str | None = None
 ) -> DataFrame:
     """Quarantine the candle revisions that break a rule, and count the breaches of each."""
-    stored = Recording(spark, data_dir).table(KLINE)
+    stored = Recording(spark, source).table(KLINE)
     folder = f"{work_dir or fresh_folder(spark, 'audit')}/quarantine/candles"
     quarantine = rewrite(audits.failing_candles(stored), folder, by_day("starttime"))
     return audits.breach_report(quarantine, list(audits.candle_rules()), stored)
 
 
 def quote_quality_audit(
-    spark: SparkSession, data_dir: str, work_dir: str | None = None
+    spark: SparkSession, source: Data, work_dir: str | None = None
 ) -> DataFrame:
     """Quarantine the quotes that break a rule, and count the breaches of each."""
-    stored = Recording(spark, data_dir).table(BOOK)
+    stored = Recording(spark, source).table(BOOK)
     folder = f"{work_dir or fresh_folder(spark, 'audit')}/quarantine/quotes"
     quarantine = rewrite(audits.failing_quotes(stored), folder, by_day("transactiontime"))
     return audits.breach_report(quarantine, list(audits.quote_rules()), stored)
 
 
-def candle_revision_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+def candle_revision_conflicts(spark: SparkSession, source: Data) -> DataFrame:
     """Candles whose stored revisions contradict each other."""
-    return consistency.revision_conflicts(Recording(spark, data_dir).table(KLINE))
+    return consistency.revision_conflicts(Recording(spark, source).table(KLINE))
 
 
-def candle_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+def candle_gaps(spark: SparkSession, source: Data) -> DataFrame:
     """The stretches of minutes without a closed candle, as a work list for refetching."""
-    return consistency.candle_gaps(Recording(spark, data_dir).table(KLINE))
+    return consistency.candle_gaps(Recording(spark, source).table(KLINE))
 
 
-def crossed_quote_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
+def crossed_quote_episodes(spark: SparkSession, source: Data) -> DataFrame:
     """The episodes in which a symbol's bid stood at or above its ask."""
-    return consistency.crossed_episodes(Recording(spark, data_dir).table(BOOK))
+    return consistency.crossed_episodes(Recording(spark, source).table(BOOK))
 
 
-def cross_feed_check(spark: SparkSession, data_dir: str) -> DataFrame:
+def cross_feed_check(spark: SparkSession, source: Data) -> DataFrame:
     """Minutes that only one feed covers, and quotes outside their candle's price range."""
-    return consistency.feed_agreement(load_candles(spark, data_dir), load_quotes(spark, data_dir))
+    return consistency.feed_agreement(load_candles(spark, source), load_quotes(spark, source))

@@ -6,69 +6,69 @@ from tickloom.analytics import microstructure, quotes, summaries
 from tickloom.feeds import BOOK
 from tickloom.plans.common import load_quotes
 from tickloom.sources.layout import by_day, rewrite
-from tickloom.sources.recording import Recording
+from tickloom.sources.recording import Data, Recording
 from tickloom.sources.storage import fresh_folder
 
 
-def latest_quote(spark: SparkSession, data_dir: str) -> DataFrame:
+def latest_quote(spark: SparkSession, source: Data) -> DataFrame:
     """The current best bid and ask of every symbol."""
-    return quotes.latest_quotes(Recording(spark, data_dir).table(BOOK))
+    return quotes.latest_quotes(Recording(spark, source).table(BOOK))
 
 
-def quote_bars(spark: SparkSession, data_dir: str) -> DataFrame:
+def quote_bars(spark: SparkSession, source: Data) -> DataFrame:
     """One-minute bars of mid price, spread and book balance."""
-    return quotes.minute_bars(load_quotes(spark, data_dir))
+    return quotes.minute_bars(load_quotes(spark, source))
 
 
-def quote_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
+def quote_snapshots(spark: SparkSession, source: Data) -> DataFrame:
     """Quotes resampled onto a ten-second grid, so that symbols can be compared."""
-    return quotes.snapshots(Recording(spark, data_dir).table(BOOK))
+    return quotes.snapshots(Recording(spark, source).table(BOOK))
 
 
-def quote_price_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def quote_price_history(spark: SparkSession, source: Data) -> DataFrame:
     """The versions of each symbol's bid and ask, with their periods of validity."""
-    return quotes.price_history(load_quotes(spark, data_dir))
+    return quotes.price_history(load_quotes(spark, source))
 
 
-def time_weighted_spread(spark: SparkSession, data_dir: str) -> DataFrame:
+def time_weighted_spread(spark: SparkSession, source: Data) -> DataFrame:
     """Hourly spread and depth, weighted by how long each quote stood."""
-    return microstructure.time_weighted_liquidity(Recording(spark, data_dir).table(BOOK))
+    return microstructure.time_weighted_liquidity(Recording(spark, source).table(BOOK))
 
 
-def order_flow_imbalance(spark: SparkSession, data_dir: str) -> DataFrame:
+def order_flow_imbalance(spark: SparkSession, source: Data) -> DataFrame:
     """Buying and selling pressure per minute."""
-    return microstructure.order_flow(load_quotes(spark, data_dir))
+    return microstructure.order_flow(load_quotes(spark, source))
 
 
-def quote_markouts(spark: SparkSession, data_dir: str) -> DataFrame:
+def quote_markouts(spark: SparkSession, source: Data) -> DataFrame:
     """How the mid moves 1, 10 and 60 seconds after a quote, by the book's heavier side."""
-    return microstructure.markouts(load_quotes(spark, data_dir))
+    return microstructure.markouts(load_quotes(spark, source))
 
 
-def flash_moves(spark: SparkSession, data_dir: str) -> DataFrame:
+def flash_moves(spark: SparkSession, source: Data) -> DataFrame:
     """Minutes with quotes over one percent away from a price of the preceding minute."""
-    return microstructure.flash_moves(Recording(spark, data_dir).table(BOOK))
+    return microstructure.flash_moves(Recording(spark, source).table(BOOK))
 
 
-def approx_spread_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_spread_quantiles(spark: SparkSession, source: Data) -> DataFrame:
     """Estimated median and tail spreads per symbol, by day and overall."""
-    return summaries.spread_quantiles(load_quotes(spark, data_dir))
+    return summaries.spread_quantiles(load_quotes(spark, source))
 
 
 def approx_distinct_updates(
-    spark: SparkSession, data_dir: str, work_dir: str | None = None
+    spark: SparkSession, source: Data, work_dir: str | None = None
 ) -> DataFrame:
     """Store hourly sketches of update ids, and estimate distinct updates per period from them."""
-    sketches = summaries.hourly_update_sketches(Recording(spark, data_dir).table(BOOK))
+    sketches = summaries.hourly_update_sketches(Recording(spark, source).table(BOOK))
     folder = f"{work_dir or fresh_folder(spark, 'sketches')}/tables/update_sketches"
     return summaries.distinct_updates(rewrite(sketches, folder, by_day("hour_start")))
 
 
-def heavy_price_levels(spark: SparkSession, data_dir: str) -> DataFrame:
+def heavy_price_levels(spark: SparkSession, source: Data) -> DataFrame:
     """The price bands in which each symbol is quoted most often."""
-    return summaries.heavy_price_bands(load_quotes(spark, data_dir))
+    return summaries.heavy_price_bands(load_quotes(spark, source))
 
 
-def quote_stratified_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+def quote_stratified_sample(spark: SparkSession, source: Data) -> DataFrame:
     """A repeatable, weighted random sample of up to 200 quotes per symbol."""
-    return summaries.stratified_sample(load_quotes(spark, data_dir))
+    return summaries.stratified_sample(load_quotes(spark, source))

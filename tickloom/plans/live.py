@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tickloom.feeds import BOOK, KLINE
-from tickloom.sources.recording import Recording
+from tickloom.sources.recording import Data, Recording
 from tickloom.sources.storage import fresh_folder
 from tickloom.sources.topics import Topic
 from tickloom.streaming.candle_views import CandleRollup, CandleTable, LiveCandles, PriceAlerts
@@ -18,17 +18,17 @@ from tickloom.streaming.views import LiveView
 
 
 def live_candle_series(
-    spark: SparkSession, data_dir: str, work_dir: str | None = None
+    spark: SparkSession, source: Data, work_dir: str | None = None
 ) -> DataFrame:
     """The current candle of every symbol and minute, updated as timely revisions arrive."""
-    return _run(spark, LiveCandles, work_dir, Recording(spark, data_dir).topic(KLINE))
+    return _run(spark, LiveCandles, work_dir, Recording(spark, source).topic(KLINE))
 
 
 def candle_table_upsert(
-    spark: SparkSession, data_dir: str, work_dir: str | None = None
+    spark: SparkSession, source: Data, work_dir: str | None = None
 ) -> DataFrame:
     """One current candle per key: the stored history with the candle topic merged into it."""
-    data = Recording(spark, data_dir)
+    data = Recording(spark, source)
     view = CandleTable(_folder(spark, CandleTable, work_dir), data.topic(KLINE))
     view.seed(data.table(KLINE))
     view.catch_up(spark)
@@ -36,50 +36,50 @@ def candle_table_upsert(
 
 
 def stream_candle_rollup(
-    spark: SparkSession, data_dir: str, work_dir: str | None = None
+    spark: SparkSession, source: Data, work_dir: str | None = None
 ) -> DataFrame:
     """Five-minute candles, built live from closed one-minute candles."""
-    return _run(spark, CandleRollup, work_dir, Recording(spark, data_dir).topic(KLINE))
+    return _run(spark, CandleRollup, work_dir, Recording(spark, source).topic(KLINE))
 
 
 def stream_price_alerts(
-    spark: SparkSession, data_dir: str, work_dir: str | None = None
+    spark: SparkSession, source: Data, work_dir: str | None = None
 ) -> DataFrame:
     """Live alerts for closes more than half a percent from that of the minute before."""
-    return _run(spark, PriceAlerts, work_dir, Recording(spark, data_dir).topic(KLINE))
+    return _run(spark, PriceAlerts, work_dir, Recording(spark, source).topic(KLINE))
 
 
-def live_latest_quote(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+def live_latest_quote(spark: SparkSession, source: Data, work_dir: str | None = None) -> DataFrame:
     """A live price board with the newest best bid and ask of every symbol."""
-    return _run(spark, PriceBoard, work_dir, Recording(spark, data_dir).topic(BOOK))
+    return _run(spark, PriceBoard, work_dir, Recording(spark, source).topic(BOOK))
 
 
 def stream_quote_dedup(
-    spark: SparkSession, data_dir: str, work_dir: str | None = None
+    spark: SparkSession, source: Data, work_dir: str | None = None
 ) -> DataFrame:
     """The quote topic stored so that each quote appears once, however often it is delivered."""
-    return _run(spark, DistinctQuotes, work_dir, Recording(spark, data_dir).topic(BOOK))
+    return _run(spark, DistinctQuotes, work_dir, Recording(spark, source).topic(BOOK))
 
 
 def stream_spread_windows(
-    spark: SparkSession, data_dir: str, work_dir: str | None = None
+    spark: SparkSession, source: Data, work_dir: str | None = None
 ) -> DataFrame:
     """Quote count, spread and price range per symbol over sliding five-minute windows."""
-    return _run(spark, SpreadWindows, work_dir, Recording(spark, data_dir).topic(BOOK))
+    return _run(spark, SpreadWindows, work_dir, Recording(spark, source).topic(BOOK))
 
 
 def stream_quote_sessions(
-    spark: SparkSession, data_dir: str, work_dir: str | None = None
+    spark: SparkSession, source: Data, work_dir: str | None = None
 ) -> DataFrame:
     """Each symbol's spells of quoting, ended by more than thirty seconds of silence."""
-    return _run(spark, QuoteSessions, work_dir, Recording(spark, data_dir).topic(BOOK))
+    return _run(spark, QuoteSessions, work_dir, Recording(spark, source).topic(BOOK))
 
 
 def stream_candle_quote_join(
-    spark: SparkSession, data_dir: str, work_dir: str | None = None
+    spark: SparkSession, source: Data, work_dir: str | None = None
 ) -> DataFrame:
     """Every closed candle message with the count, best bid and best ask of its minute's quotes."""
-    data = Recording(spark, data_dir)
+    data = Recording(spark, source)
     return _run(spark, CandlesWithQuotes, work_dir, data.topic(BOOK), data.topic(KLINE))
 
 

@@ -6,49 +6,49 @@ from tickloom.analytics.candles import minute_returns
 from tickloom.feeds import BOOK
 from tickloom.models import anomalies, correlation, factor, forecasts, garch, regimes
 from tickloom.plans.common import load_candles
-from tickloom.sources.recording import Recording
+from tickloom.sources.recording import Data, Recording
 
 
-def correlated_peers(spark: SparkSession, data_dir: str) -> DataFrame:
+def correlated_peers(spark: SparkSession, source: Data) -> DataFrame:
     """For each symbol, the five others whose minute returns move most closely with its own."""
-    return correlation.closest_peers(minute_returns(load_candles(spark, data_dir)))
+    return correlation.closest_peers(minute_returns(load_candles(spark, source)))
 
 
-def correlation_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+def correlation_clusters(spark: SparkSession, source: Data) -> DataFrame:
     """Clusters of symbols linked, directly or through others, by correlations of 0.7 or more."""
-    return correlation.clusters(load_candles(spark, data_dir))
+    return correlation.clusters(load_candles(spark, source))
 
 
-def market_beta(spark: SparkSession, data_dir: str) -> DataFrame:
+def market_beta(spark: SparkSession, source: Data) -> DataFrame:
     """Each symbol's sensitivity to the minute returns of the most traded one."""
-    return correlation.market_beta(load_candles(spark, data_dir))
+    return correlation.market_beta(load_candles(spark, source))
 
 
-def market_factor(spark: SparkSession, data_dir: str) -> DataFrame:
+def market_factor(spark: SparkSession, source: Data) -> DataFrame:
     """The main common factor of all returns, and each symbol's loading on it."""
-    return factor.market_factor(minute_returns(load_candles(spark, data_dir)))
+    return factor.market_factor(minute_returns(load_candles(spark, source)))
 
 
-def garch_volatility(spark: SparkSession, data_dir: str) -> DataFrame:
+def garch_volatility(spark: SparkSession, source: Data) -> DataFrame:
     """One GARCH(1,1) model per symbol, and the volatility it expects in the next minute."""
-    return garch.fit_garch(minute_returns(load_candles(spark, data_dir)))
+    return garch.fit_garch(minute_returns(load_candles(spark, source)))
 
 
-def market_regimes(spark: SparkSession, data_dir: str) -> DataFrame:
+def market_regimes(spark: SparkSession, source: Data) -> DataFrame:
     """Every symbol's quarter hours, clustered into four regimes."""
-    return regimes.market_regimes(load_candles(spark, data_dir))
+    return regimes.market_regimes(load_candles(spark, source))
 
 
-def volatility_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+def volatility_forecast(spark: SparkSession, source: Data) -> DataFrame:
     """Forecasts of the next five minutes' price range, on the held-out latest fifth of the time."""
-    return forecasts.forecast_range(load_candles(spark, data_dir))
+    return forecasts.forecast_range(load_candles(spark, source))
 
 
-def next_move_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+def next_move_classifier(spark: SparkSession, source: Data) -> DataFrame:
     """The chance of a higher mid a minute later, on the held-out latest fifth of the time."""
-    return forecasts.predict_next_move(Recording(spark, data_dir).table(BOOK))
+    return forecasts.predict_next_move(Recording(spark, source).table(BOOK))
 
 
-def quote_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+def quote_anomaly_scores(spark: SparkSession, source: Data) -> DataFrame:
     """Every quote scored by how unusual its spread, size or timing is for its symbol."""
-    return anomalies.anomaly_scores(Recording(spark, data_dir).table(BOOK))
+    return anomalies.anomaly_scores(Recording(spark, source).table(BOOK))

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tickloom.feeds import BOOK, FEEDS, KLINE, Feed
 from tickloom.ingest.messages import browse
 from tickloom.plans.common import per_feed
-from tickloom.sources.recording import Recording
+from tickloom.sources.recording import Data, Recording
 from tickloom.sources.storage import fresh_folder
 from tickloom.streaming.deployment import Deployment
 from tickloom.streaming.producer import Producer
@@ -13,60 +13,60 @@ from tickloom.streaming.supervisor import Supervisor
 
 
 def kline_frames_to_topic(
-    spark: SparkSession, data_dir: str, work_dir: str | None = None
+    spark: SparkSession, source: Data, work_dir: str | None = None
 ) -> DataFrame:
     """Run the candle producer, and return the fields of every message it published."""
-    return _produce(Recording(spark, data_dir), _site(spark, work_dir), KLINE)
+    return _produce(Recording(spark, source), _site(spark, work_dir), KLINE)
 
 
 def book_frames_to_topic(
-    spark: SparkSession, data_dir: str, work_dir: str | None = None
+    spark: SparkSession, source: Data, work_dir: str | None = None
 ) -> DataFrame:
     """Run the quote producer, and return the fields of every message it published."""
-    return _produce(Recording(spark, data_dir), _site(spark, work_dir), BOOK)
+    return _produce(Recording(spark, source), _site(spark, work_dir), BOOK)
 
 
 def kline_stream_ingest(
-    spark: SparkSession, data_dir: str, work_dir: str | None = None
+    spark: SparkSession, source: Data, work_dir: str | None = None
 ) -> DataFrame:
     """Run the candle consumer over the recorded topic, and return the table it filled."""
-    consumer = _site(spark, work_dir).consumer(KLINE, Recording(spark, data_dir).topic(KLINE))
+    consumer = _site(spark, work_dir).consumer(KLINE, Recording(spark, source).topic(KLINE))
     consumer.catch_up(spark)
     return consumer.table.read(spark)
 
 
 def book_stream_ingest(
-    spark: SparkSession, data_dir: str, work_dir: str | None = None
+    spark: SparkSession, source: Data, work_dir: str | None = None
 ) -> DataFrame:
     """Run the quote consumer over the recorded topic, and return the table it filled."""
-    consumer = _site(spark, work_dir).consumer(BOOK, Recording(spark, data_dir).topic(BOOK))
+    consumer = _site(spark, work_dir).consumer(BOOK, Recording(spark, source).topic(BOOK))
     consumer.catch_up(spark)
     return consumer.table.read(spark)
 
 
 def kline_decimal_ingest(
-    spark: SparkSession, data_dir: str, work_dir: str | None = None
+    spark: SparkSession, source: Data, work_dir: str | None = None
 ) -> DataFrame:
     """Run the candle consumer with exact decimal amounts, which 32-bit floats would blur."""
-    topic = Recording(spark, data_dir).topic(KLINE)
+    topic = Recording(spark, source).topic(KLINE)
     consumer = _site(spark, work_dir).consumer(KLINE, topic, exact=True, keep_position=True)
     consumer.catch_up(spark)
     return consumer.table.read(spark)
 
 
-def kline_end_to_end(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+def kline_end_to_end(spark: SparkSession, source: Data, work_dir: str | None = None) -> DataFrame:
     """Stream candle frames through producer, topic and consumer, and return the table."""
-    return _run_feed(Recording(spark, data_dir), _site(spark, work_dir), KLINE)
+    return _run_feed(Recording(spark, source), _site(spark, work_dir), KLINE)
 
 
-def book_end_to_end(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+def book_end_to_end(spark: SparkSession, source: Data, work_dir: str | None = None) -> DataFrame:
     """Stream quote frames through producer, topic and consumer, and return the table."""
-    return _run_feed(Recording(spark, data_dir), _site(spark, work_dir), BOOK)
+    return _run_feed(Recording(spark, source), _site(spark, work_dir), BOOK)
 
 
-def all_feeds_run(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+def all_feeds_run(spark: SparkSession, source: Data, work_dir: str | None = None) -> DataFrame:
     """Run both producers and both consumers side by side, and account for every frame."""
-    data, site = Recording(spark, data_dir), _site(spark, work_dir)
+    data, site = Recording(spark, source), _site(spark, work_dir)
     producers = [_producer(data, site, feed) for feed in FEEDS]
     with Supervisor(spark) as supervisor:
         supervisor.start([*producers, *map(site.consumer, FEEDS)])
@@ -74,9 +74,9 @@ def all_feeds_run(spark: SparkSession, data_dir: str, work_dir: str | None = Non
     return per_feed(lambda feed: site.account(feed, data.frames(feed)))
 
 
-def topic_replay(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+def topic_replay(spark: SparkSession, source: Data, work_dir: str | None = None) -> DataFrame:
     """Replay the whole retained candle topic onto a table that holds the recorded history."""
-    data = Recording(spark, data_dir)
+    data = Recording(spark, source)
     consumer = _site(spark, work_dir).consumer(KLINE, data.topic(KLINE))
     consumer.table.append(data.table(KLINE), "history")
     consumer.replaying().catch_up(spark)

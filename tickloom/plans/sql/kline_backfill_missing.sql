@@ -1,9 +1,6 @@
 -- uses: shared/kline_rows
 SELECT * EXCLUDE ("partition", "offset", "timestamp")
 FROM kline_rows
-ANTI JOIN kline_1m_data USING (symbol, "interval", starttime, num_trades, isKlineClosed)
-WHERE COLUMNS('^(symbol|interval|starttime|num_trades|isKlineClosed)$') IS NOT NULL
-QUALIFY row_number() OVER (
-    PARTITION BY symbol, "interval", starttime, num_trades, isKlineClosed
-    ORDER BY "timestamp", "partition", "offset"
-) = 1
+WHERE COLUMNS('^(symbol|interval|starttime)$') IS NOT NULL
+EXCEPT
+FROM kline_1m_data

@@ -11,40 +11,40 @@ from tickloom.ingest.repair import repair
 from tickloom.plans.common import per_feed
 from tickloom.sources.landing import FRAME_SCHEMA, land_as_text, scan_landed_text
 from tickloom.sources.layout import by_day, rewrite
-from tickloom.sources.recording import Recording
+from tickloom.sources.recording import Data, Recording
 from tickloom.sources.storage import fresh_folder, materialize
-from tickloom.sources.tables import new_batch
+from tickloom.sources.tables import ParquetTable, new_batch
 from tickloom.sources.topics import POSITION, RECORD_SCHEMA
 from tickloom.streaming.deployment import Deployment
 
 _ARRIVAL = ("connection_id", "received_at")
 
 
-def subscribed_candles(spark: SparkSession, data_dir: str) -> DataFrame:
+def subscribed_candles(spark: SparkSession, source: Data) -> DataFrame:
     """The one-minute candles of every subscribed symbol, straight from the landed frames."""
-    data = Recording(spark, data_dir)
+    data = Recording(spark, source)
     fields = frames.to_fields(data.frames(KLINE), data.subscriptions(), KLINE)
     return current_candles(messages.normalize(fields, KLINE))
 
 
-def frame_scan(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+def frame_scan(spark: SparkSession, source: Data, work_dir: str | None = None) -> DataFrame:
     """Land the frames of both feeds as text in hourly folders, and scan the lines back."""
     folder = f"{work_dir or fresh_folder(spark, 'landing')}/frames"
-    land_as_text(per_feed(Recording(spark, data_dir).frames), folder)
+    land_as_text(per_feed(Recording(spark, source).frames), folder)
     return scan_landed_text(spark, folder)
 
 
-def frame_reject(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+def frame_reject(spark: SparkSession, source: Data, work_dir: str | None = None) -> DataFrame:
     """Quarantine the frames that are not JSON or lack a key, and return the quarantine."""
-    data = Recording(spark, data_dir)
+    data = Recording(spark, source)
     rejects = per_feed(lambda feed: frames.rejected(frames.extract(data.frames(feed), feed), feed))
     folder = f"{work_dir or fresh_folder(spark, 'rejects')}/quarantine/frames"
     return rewrite(rejects, folder, by_day("received_at"))
 
 
-def stream_name(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_name(spark: SparkSession, source: Data) -> DataFrame:
     """The stream, such as `abcxyz@kline_1m`, that each frame belongs to; null if it names none."""
-    data = Recording(spark, data_dir)
+    data = Recording(spark, source)
 
     def named(feed: Feed) -> DataFrame:
         return frames.with_stream(data.frames(feed), feed).select(*_ARRIVAL, "stream")
@@ -52,9 +52,9 @@ def stream_name(spark: SparkSession, data_dir: str) -> DataFrame:
     return per_feed(named)
 
 
-def subscription_filter(spark: SparkSession, data_dir: str) -> DataFrame:
+def subscription_filter(spark: SparkSession, source: Data) -> DataFrame:
     """The frames whose stream is subscribed on their own feed's channel."""
-    data = Recording(spark, data_dir)
+    data = Recording(spark, source)
 
     def subscribed(feed: Feed) -> DataFrame:
         named = frames.with_stream(data.frames(feed), feed)
@@ -64,19 +64,19 @@ def subscription_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     return per_feed(subscribed)
 
 
-def kline_extract(spark: SparkSession, data_dir: str) -> DataFrame:
+def kline_extract(spark: SparkSession, source: Data) -> DataFrame:
     """The eleven message fields of every sound candle frame, shown as text."""
-    return _extracted_text(Recording(spark, data_dir), KLINE)
+    return _extracted_text(Recording(spark, source), KLINE)
 
 
-def book_extract(spark: SparkSession, data_dir: str) -> DataFrame:
+def book_extract(spark: SparkSession, source: Data) -> DataFrame:
     """The eight message fields of every sound quote frame, shown as text."""
-    return _extracted_text(Recording(spark, data_dir), BOOK)
+    return _extracted_text(Recording(spark, source), BOOK)
 
 
-def json_encode(spark: SparkSession, data_dir: str) -> DataFrame:
+def json_encode(spark: SparkSession, source: Data) -> DataFrame:
     """The flat JSON message of every sound frame."""
-    data = Recording(spark, data_dir)
+    data = Recording(spark, source)
 
     def encoded(feed: Feed) -> DataFrame:
         sound = frames.accepted(frames.extract(data.frames(feed), feed))
@@ -85,9 +85,9 @@ def json_encode(spark: SparkSession, data_dir: str) -> DataFrame:
     return per_feed(encoded)
 
 
-def topic_publish(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+def topic_publish(spark: SparkSession, source: Data, work_dir: str | None = None) -> DataFrame:
     """Publish each feed's landed frames as one batch, and return what its topic then holds."""
-    data = Recording(spark, data_dir)
+    data = Recording(spark, source)
     site = Deployment(work_dir or fresh_folder(spark, "publish"))
 
     def published(feed: Feed) -> DataFrame:
@@ -98,9 +98,9 @@ def topic_publish(spark: SparkSession, data_dir: str, work_dir: str | None = Non
     return per_feed(published)
 
 
-def topic_scan(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+def topic_scan(spark: SparkSession, source: Data, work_dir: str | None = None) -> DataFrame:
     """Follow each topic from its earliest record into an archive, and return the raw records."""
-    data = Recording(spark, data_dir)
+    data = Recording(spark, source)
     root = work_dir or fresh_folder(spark, "topic-archive")
 
     def archived(feed: Feed) -> DataFrame:
@@ -113,72 +113,72 @@ def topic_scan(spark: SparkSession, data_dir: str, work_dir: str | None = None)
     return per_feed(archived)
 
 
-def kline_decode(spark: SparkSession, data_dir: str) -> DataFrame:
+def kline_decode(spark: SparkSession, source: Data) -> DataFrame:
     """Every candle record's position and message fields, under the declared schema."""
-    return messages.decode(Recording(spark, data_dir).records(KLINE), KLINE, keep=POSITION)
+    return messages.decode(Recording(spark, source).records(KLINE), KLINE, keep=POSITION)
 
 
-def book_decode(spark: SparkSession, data_dir: str) -> DataFrame:
+def book_decode(spark: SparkSession, source: Data) -> DataFrame:
     """Every quote record's position and message fields, under the declared schema."""
-    return messages.decode(Recording(spark, data_dir).records(BOOK), BOOK, keep=POSITION)
+    return messages.decode(Recording(spark, source).records(BOOK), BOOK, keep=POSITION)
 
 
-def kline_normalize(spark: SparkSession, data_dir: str) -> DataFrame:
+def kline_normalize(spark: SparkSession, source: Data) -> DataFrame:
     """Every candle record as a typed table row."""
-    return messages.to_rows(Recording(spark, data_dir).records(KLINE), KLINE)
+    return messages.to_rows(Recording(spark, source).records(KLINE), KLINE)
 
 
-def book_normalize(spark: SparkSession, data_dir: str) -> DataFrame:
+def book_normalize(spark: SparkSession, source: Data) -> DataFrame:
     """Every quote record as a typed table row."""
-    return messages.to_rows(Recording(spark, data_dir).records(BOOK), BOOK)
+    return messages.to_rows(Recording(spark, source).records(BOOK), BOOK)
 
 
-def numeric_cast(spark: SparkSession, data_dir: str) -> DataFrame:
+def numeric_cast(spark: SparkSession, source: Data) -> DataFrame:
     """Every price and quantity on the topics as sent, as a 32-bit float and as a decimal."""
-    amounts = _message_values(Recording(spark, data_dir), Kind.AMOUNT)
+    amounts = _message_values(Recording(spark, source), Kind.AMOUNT)
     return amounts.withColumns({"as_float": to_float("sent"), "as_decimal": to_decimal("sent")})
 
 
-def epoch_ms_timestamp(spark: SparkSession, data_dir: str) -> DataFrame:
+def epoch_ms_timestamp(spark: SparkSession, source: Data) -> DataFrame:
     """Every time on the topics as sent, in epoch milliseconds, and as a timestamp."""
-    times = _message_values(Recording(spark, data_dir), Kind.EPOCH_MS)
+    times = _message_values(Recording(spark, source), Kind.EPOCH_MS)
     return times.withColumn("as_timestamp", from_epoch_ms("sent"))
 
 
 def message_dead_letters(
-    spark: SparkSession, data_dir: str, work_dir: str | None = None
+    spark: SparkSession, source: Data, work_dir: str | None = None
 ) -> DataFrame:
     """Copy the records that decode with a null to a dead-letter table, and list their faults."""
-    data = Recording(spark, data_dir)
+    data = Recording(spark, source)
     letters = per_feed(lambda feed: messages.dead_letters(data.records(feed), feed))
     folder = f"{work_dir or fresh_folder(spark, 'dead-letters')}/quarantine/messages"
     stored = rewrite(letters, folder, by_day("timestamp"))
     return stored.select("feed", *POSITION, "reason", "null_columns", "value_bytes")
 
 
-def dead_letter_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+def dead_letter_repair(spark: SparkSession, source: Data) -> DataFrame:
     """Corrected messages for the dead letters whose values are only spelled the wrong way."""
-    data = Recording(spark, data_dir)
+    data = Recording(spark, source)
     letters = materialize(per_feed(lambda feed: messages.dead_letters(data.records(feed), feed)))
     return per_feed(lambda feed: repair(letters, feed))
 
 
 def kline_table_append(
-    spark: SparkSession, data_dir: str, work_dir: str | None = None
+    spark: SparkSession, source: Data, work_dir: str | None = None
 ) -> DataFrame:
     """Append the retained candle topic to the candle table as one batch, and read the table."""
-    return _load_topic(Recording(spark, data_dir), KLINE, work_dir)
+    return _load_topic(Recording(spark, source), KLINE, work_dir)
 
 
-def book_table_append(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+def book_table_append(spark: SparkSession, source: Data, work_dir: str | None = None) -> DataFrame:
     """Append the retained quote topic to the quote table as one batch, and read the table."""
-    return _load_topic(Recording(spark, data_dir), BOOK, work_dir)
+    return _load_topic(Recording(spark, source), BOOK, work_dir)
 
 
-def table_scan(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+def table_scan(spark: SparkSession, source: Data, work_dir: str | None = None) -> DataFrame:
     """Append the recorded quotes to the quote table, creating it, and read it back in full."""
-    table = Deployment(work_dir or fresh_folder(spark, "table")).table(BOOK)
-    table.append(Recording(spark, data_dir).table(BOOK), new_batch())
+    table = ParquetTable.for_feed(work_dir or fresh_folder(spark, "table"), BOOK)
+    table.append_bulk(Recording(spark, source).table(BOOK), new_batch())
     return table.read(spark)
 
 
@@ -197,6 +197,6 @@ def _message_values(data: Recording, kind: Kind) -> DataFrame:
 
 
 def _load_topic(data: Recording, feed: Feed, work_dir: str | None) -> DataFrame:
-    table = Deployment(work_dir or fresh_folder(data.spark, "table")).table(feed)
-    table.append(messages.to_rows(data.records(feed), feed), new_batch())
+    table = ParquetTable.for_feed(work_dir or fresh_folder(data.spark, "table"), feed)
+    table.append_bulk(messages.to_rows(data.records(feed), feed), new_batch())
     return table.read(data.spark)

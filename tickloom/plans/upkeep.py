@@ -5,44 +5,44 @@ from pyspark.sql import DataFrame, SparkSession
 from tickloom import maintenance
 from tickloom.feeds import BOOK, KLINE, Feed
 from tickloom.sources.layout import by_day, rewrite
-from tickloom.sources.recording import Recording
+from tickloom.sources.recording import Data, Recording
 from tickloom.sources.storage import fresh_folder
 from tickloom.sources.tables import ParquetTable, new_batch
 
 
 def book_backfill_missing(
-    spark: SparkSession, data_dir: str, work_dir: str | None = None
+    spark: SparkSession, source: Data, work_dir: str | None = None
 ) -> DataFrame:
     """Append to a copy of the quote table the topic's updates that it lacks, and return those."""
-    return _backfill(Recording(spark, data_dir), BOOK, work_dir)
+    return _backfill(Recording(spark, source), BOOK, work_dir)
 
 
 def kline_backfill_missing(
-    spark: SparkSession, data_dir: str, work_dir: str | None = None
+    spark: SparkSession, source: Data, work_dir: str | None = None
 ) -> DataFrame:
     """Append to a copy of the candle table the topic's revisions it lacks, and return those."""
-    return _backfill(Recording(spark, data_dir), KLINE, work_dir)
+    return _backfill(Recording(spark, source), KLINE, work_dir)
 
 
-def book_table_dedup(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+def book_table_dedup(spark: SparkSession, source: Data, work_dir: str | None = None) -> DataFrame:
     """Write the quote table without copies and all-null rows, and return it."""
-    cleaned = maintenance.distinct_quotes(Recording(spark, data_dir).table(BOOK))
+    cleaned = maintenance.distinct_quotes(Recording(spark, source).table(BOOK))
     folder = f"{work_dir or fresh_folder(spark, 'dedup')}/tables/distinct_quotes"
     return rewrite(cleaned, folder, by_day("transactiontime"))
 
 
 def kline_daily_archive(
-    spark: SparkSession, data_dir: str, work_dir: str | None = None
+    spark: SparkSession, source: Data, work_dir: str | None = None
 ) -> DataFrame:
     """Compact candle revisions into one folder per day, and report what the archive holds."""
-    compacted = maintenance.compact_candles(Recording(spark, data_dir).table(KLINE))
+    compacted = maintenance.compact_candles(Recording(spark, source).table(KLINE))
     folder = f"{work_dir or fresh_folder(spark, 'archive')}/tables/candle_archive"
     return maintenance.archive_contents(rewrite(compacted, folder, by_day("starttime")))
 
 
-def quote_retention(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+def quote_retention(spark: SparkSession, source: Data, work_dir: str | None = None) -> DataFrame:
     """Write the newest day of quotes in full and older days thinned to minutes, and return it."""
-    retained = maintenance.retained_quotes(Recording(spark, data_dir).table(BOOK))
+    retained = maintenance.retained_quotes(Recording(spark, source).table(BOOK))
     folder = f"{work_dir or fresh_folder(spark, 'retention')}/tables/retained_quotes"
     return rewrite(retained, folder, by_day("transactiontime"))
 
@@ -50,6 +50,6 @@ def quote_retention(spark: SparkSession, data_dir: str, work_dir: str | None = N
 def _backfill(data: Recording, feed: Feed, work_dir: str | None) -> DataFrame:
     spark, repair = data.spark, new_batch()
     table = ParquetTable.for_feed(work_dir or fresh_folder(spark, "backfill"), feed)
-    table.append(data.table(feed), "history")
-    table.append(maintenance.missing_rows(data.records(feed), table.read(spark), feed), repair)
+    table.append_bulk(data.table(feed), "history")
+    table.append_bulk(maintenance.missing_rows(data.records(feed), table.read(spark), feed), repair)
     return table.read_batch(spark, repair)

@@ -3,7 +3,7 @@
 from dataclasses import dataclass
 from typing import Protocol
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
 
@@ -12,8 +12,9 @@ from tickloom.sources.layout import by_hour
 from tickloom.sources.storage import (
     FILES_PER_BATCH,
     as_pattern,
-    count_partitions,
     empty_rows,
+    follow_files,
+    matching_paths,
     stream_parquet,
 )
 
@@ -25,6 +26,8 @@ FRAME_SCHEMA = StructType(
     ]
 )
 
+_BYTE_ORDER_MARK = "\ufeff"
+
 
 class FrameSource(Protocol):
     """Landed frames of one feed, with the columns of `FRAME_SCHEMA`."""
@@ -61,7 +64,7 @@ class TextFrames:
         return self._as_frames(spark.read.text(self.path, recursiveFileLookup=True))
 
     def stream(self, spark: SparkSession) -> DataFrame:
-        reader = spark.readStream.option("maxFilesPerTrigger", self.files_per_batch)
+        reader = follow_files(spark, self.files_per_batch)
         return self._as_frames(reader.text(as_pattern(self.path), recursiveFileLookup=True))
 
     @staticmethod
@@ -76,9 +79,11 @@ class TextFrames:
 def land_as_text(frames: DataFrame, path: str) -> None:
     """Add frames, which carry a `feed` column, to text files in folders by feed and UTC hour.
 
-    Line breaks inside a frame become blanks, so one frame is always one line.
+    Line breaks inside a frame become blanks, so one frame is always one line. Byte order marks at
+    its start are doubled, because readers swallow one if the line comes first in its file.
     """
-    line = F.regexp_replace("value", r"[\r\n]", " ").alias("value")
+    one_line = F.regexp_replace("value", r"[\r\n]", " ")
+    line = _at_leading_marks(one_line, rf"\A{_BYTE_ORDER_MARK}+", "$0$0").alias("value")
     lines = by_hour("received_at").arrange(frames).select("feed", "hour", line)
     lines.write.mode("append").partitionBy("feed", "hour").text(path)
 
@@ -86,6 +91,12 @@ def land_as_text(frames: DataFrame, path: str) -> None:
 def scan_landed_text(spark: SparkSession, path: str) -> DataFrame:
     """The lines that `land_as_text` wrote. Filters on `feed` and `hour_start` skip folders."""
     schema = StructType.fromDDL("value string, feed string, hour string")
-    landed = count_partitions(spark, path, "feed")
+    landed = matching_paths(spark, f"{path}/feed=*")
     lines = spark.read.schema(schema).text(path) if landed else empty_rows(spark, schema)
-    return lines.select("feed", hour_from_label("hour").alias("hour_start"), "value")
+    value = _at_leading_marks(F.col("value"), rf"\G{_BYTE_ORDER_MARK}{{1,2}}", _BYTE_ORDER_MARK)
+    return lines.select("feed", hour_from_label("hour").alias("hour_start"), value.alias("value"))
+
+
+def _at_leading_marks(line: Column, pattern: str, replacement: str) -> Column:
+    replaced = F.regexp_replace(line, pattern, replacement)
+    return F.when(line.startswith(_BYTE_ORDER_MARK), replaced).otherwise(line)

@@ -1,9 +1,8 @@
 """How a Parquet table is divided into folders, so that a job touches only the ones it needs."""
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable
 from dataclasses import dataclass
 
-import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
@@ -31,10 +30,6 @@ class Partitioning:
         """The folder label of each row."""
         return F.coalesce(self.label(F.col(self.column)), F.lit(UNKNOWN))
 
-    def touched(self, rows: DataFrame) -> list[str]:
-        """The sorted labels that `rows` fall under: one per folder, whatever the row count."""
-        return sorted(label for (label,) in rows.select(self.of_row()).distinct().collect())
-
     def arrange(self, rows: DataFrame) -> DataFrame:
         """Label `rows` and shuffle them so that a folder gets few files, written side by side.
 
@@ -59,12 +54,6 @@ def by_hash(column: str, buckets: int) -> Partitioning:
     return Partitioning("bucket", column, bucket, bucket)
 
 
-def hours_around(hours: Iterable[str], before: int = 0, after: int = 0) -> list[str]:
-    """Labels of `by_hour` together with those of their neighbouring hours."""
-    steps = range(-before, after + 1)
-    return sorted({str(np.datetime64(hour, "h") + step) for hour in hours for step in steps})
-
-
 def table_folder(root: str, feed: Feed) -> str:
     """Where a deployment without a database keeps the feed's table."""
     return f"{root}/tables/{feed.table}"
@@ -85,19 +74,13 @@ def replace_folders(rows: DataFrame, path: str, *partition_columns: str) -> None
 
 
 def read_folders(
-    spark: SparkSession,
-    path: str,
-    schema: StructType,
-    partition_columns: list[str],
-    labels: Iterable[str] | None = None,
+    spark: SparkSession, path: str, schema: StructType, partition_columns: list[str]
 ) -> DataFrame:
-    """Read a table with its partition columns. Given `labels`, list only those top folders."""
+    """Read a table with its partition columns. One that was never written has no rows."""
     schema = StructType([*schema, *(StructField(name, StringType()) for name in partition_columns)])
-    wanted = [path] if labels is None else [f"{path}/{partition_columns[0]}={x}" for x in labels]
-    present = [folder for folder in wanted if exists(spark, folder)]
-    if not present:
+    if not exists(spark, path):
         return empty_rows(spark, schema)
-    return spark.read.schema(schema).option("basePath", path).parquet(*present)
+    return spark.read.schema(schema).parquet(path)
 
 
 def rewrite(rows: DataFrame, path: str, partitioning: Partitioning) -> DataFrame:

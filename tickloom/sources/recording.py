@@ -1,15 +1,56 @@
 """A recording: one folder with a Parquet snapshot of every stage of the feeds."""
 
-from dataclasses import dataclass
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field
+from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tickloom.feeds import Feed
 from tickloom.sources.landing import ParquetFrames
-from tickloom.sources.layout import table_folder, topic_folder
+from tickloom.sources.layout import by_day, table_folder, topic_folder
 from tickloom.sources.storage import exists
 from tickloom.sources.subscriptions import SubscriptionTable
-from tickloom.sources.topics import FileTopic
+from tickloom.sources.tables import JdbcTable
+from tickloom.sources.topics import POSITION, FileTopic, with_position
+
+
+@dataclass(frozen=True)
+class Selection:
+    """The recording at `path` with only a part of its stored tables. Any job takes it as its data.
+
+    Rows are those from `since` up to but not including `until`, both UTC unless they have a zone,
+    and of the `symbols`, if any are named. With JDBC options in `database`, they are read from
+    there. Frames, topics and subscriptions are those of `path`, in full.
+    """
+
+    path: str
+    since: datetime | None = None
+    until: datetime | None = None
+    symbols: Sequence[str] = ()
+    database: Mapping[str, str] = field(default_factory=dict, repr=False)
+
+    @property
+    def period(self) -> list[datetime | None]:
+        ends = self.since, self.until
+        return [
+            end and end.replace(tzinfo=end.tzinfo or timezone.utc).astimezone(timezone.utc)
+            for end in ends
+        ]
+
+    def keeps_row(self, feed: Feed) -> Column:
+        (since, until), time = self.period, F.col(feed.time_column)
+        keep = F.col("symbol").isin(*self.symbols) if self.symbols else F.lit(True)
+        return keep & (since is None or time >= since) & (until is None or time < until)
+
+    def keeps_day(self, label: Column) -> Column:
+        first, last = (end and end.date().isoformat() for end in self.period)
+        return F.lit(True) & (first is None or label >= first) & (last is None or label <= last)
+
+
+# What a job reads: the folder of a recording, or a selection from one.
+Data = str | Selection
 
 
 @dataclass(frozen=True)
@@ -22,7 +63,15 @@ class Recording:
     """
 
     spark: SparkSession
-    path: str
+    data: Data
+
+    @property
+    def selection(self) -> Selection:
+        return self.data if isinstance(self.data, Selection) else Selection(self.data)
+
+    @property
+    def path(self) -> str:
+        return self.selection.path
 
     def subscription_source(self) -> SubscriptionTable:
         return SubscriptionTable(self._first_existing(f"{self.path}/subscriptions.parquet"))
@@ -43,19 +92,33 @@ class Recording:
     def records(self, feed: Feed) -> DataFrame:
         return self.topic(feed).read(self.spark)
 
-    def table(self, feed: Feed) -> DataFrame:
-        recorded, schema = self._table_path(feed), feed.table_schema()
-        location = self._first_existing(recorded, table_folder(self.path, feed))
-        if location == recorded:
-            return self.spark.read.schema(schema).parquet(location).select(*feed.columns)
+    def table(self, feed: Feed, keep_position: bool = False) -> DataFrame:
+        """The selected rows. With `keep_position`, also partition and offset if they are stored."""
+        stored, schema = self._stored(feed), feed.table_schema()
+        if keep_position and set(POSITION) <= set(stored.columns):
+            schema = with_position(schema)
         # A deployment may have stored decimals.
-        return self.spark.read.parquet(location).to(schema)
+        return stored.where(self.selection.keeps_row(feed)).to(schema)
 
     def save(self, feed: Feed, records: DataFrame, stored: DataFrame) -> None:
         """Write a feed's topic records and table rows. It fails if the recording has them."""
         records.write.parquet(self._topic_path(feed))
         stored.to(feed.table_schema()).write.parquet(self._table_path(feed))
 
+    def save_subscriptions(self, subscriptions: DataFrame) -> None:
+        subscriptions.write.parquet(f"{self.path}/subscriptions.parquet")
+
+    def _stored(self, feed: Feed) -> DataFrame:
+        selection, recorded = self.selection, self._table_path(feed)
+        if selection.database:
+            table = JdbcTable(feed.table, feed.time_column, selection.database)
+            return table.read(self.spark, *selection.period)
+        location = self._first_existing(recorded, table_folder(self.path, feed))
+        if location == recorded:
+            return self.spark.read.parquet(location)
+        day = F.col(by_day(feed.time_column).name).cast("string")
+        return self.spark.read.parquet(location).where(selection.keeps_day(day))
+
     def _topic_path(self, feed: Feed) -> str:
         return f"{self.path}/{feed.name}_topic.parquet"
 

@@ -2,23 +2,30 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from weakref import WeakKeyDictionary
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 # A backlog is worked off in batches of this many files, so a failure repeats only one of them.
 FILES_PER_BATCH = 1_000
 
+# Spark ignores files that are dated over a week before the newest, as restored ones often are.
+_ANY_FILE_AGE = "100000d"
+
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 # The folder behind each table that `materialize` has returned.
 _intermediates: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
+# Further folders that this process has written, and may therefore remove again.
+_own_folders: set[str] = set()
+
 
 def shared_root(spark: SparkSession) -> str:
     """The folder named by `spark.checkpoint.dir`. Only a local session may leave it unset."""
@@ -63,17 +70,36 @@ def release(*tables: DataFrame) -> None:
         file_system.delete(path, True)
 
 
+def note_own(folders: Iterable[str]) -> None:
+    """Record that this process has just written `folders`."""
+    _own_folders.update(folders)
+
+
+def discard_own(spark: SparkSession, folders: Iterable[str]) -> None:
+    """Remove those of `folders` that this process has written, and leave any others alone."""
+    for folder in folders:
+        if folder in _own_folders:
+            _own_folders.remove(folder)
+            file_system, path = _resolve(spark, folder)
+            file_system.delete(path, True)
+
+
 def empty_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """No rows, in a form that the optimizer removes from unions and joins."""
     nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in schema)
     return spark.range(0).select(*nulls).limit(0)
 
 
+def follow_files(spark: SparkSession, files_per_batch: int) -> DataStreamReader:
+    """A reader that takes every file once, in bounded batches, whatever its date."""
+    return spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge=_ANY_FILE_AGE)
+
+
 def stream_parquet(
     spark: SparkSession, path: str, schema: StructType, files_per_batch: int
 ) -> DataFrame:
     """Follow a Parquet file, or a folder tree of them, starting with what is already there."""
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
+    reader = follow_files(spark, files_per_batch).schema(schema)
     return reader.parquet(as_pattern(path), recursiveFileLookup=True)
 
 
@@ -88,23 +114,17 @@ def exists(spark: SparkSession, location: str) -> bool:
     return file_system.exists(path)
 
 
+def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
+    """The files and folders that match a glob `pattern`."""
+    file_system, path = _resolve(spark, pattern)
+    return [status.getPath().toString() for status in file_system.globStatus(path) or []]
+
+
 def touch(spark: SparkSession, location: str) -> None:
     file_system, path = _resolve(spark, location)
     file_system.createNewFile(path)
 
 
-def partition_values(spark: SparkSession, folder: str, column: str) -> list[str]:
-    """The sorted values of the `column=value` folders directly under `folder`."""
-    file_system, pattern = _resolve(spark, f"{folder}/{column}=*")
-    found = file_system.globStatus(pattern) or []
-    return sorted(status.getPath().getName().partition("=")[2] for status in found)
-
-
-def count_partitions(spark: SparkSession, folder: str, column: str) -> int:
-    file_system, pattern = _resolve(spark, f"{folder}/{column}=*")
-    return len(file_system.globStatus(pattern) or [])
-
-
 @contextmanager
 def _setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
     before = spark.conf.get(key)

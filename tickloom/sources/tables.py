@@ -1,13 +1,14 @@
 """Append-only tables, in a database or as Parquet files."""
 
 import uuid
-from collections.abc import Iterable, Mapping
+from collections.abc import Mapping
 from dataclasses import dataclass, field
+from datetime import datetime
 from itertools import pairwise
 from typing import Protocol
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -60,25 +61,18 @@ class ParquetTable:
         placed = rows.select(*self.schema.names, folder, F.lit(batch).alias(BATCH))
         replace_folders(placed, self.path, self.partitioning.name, BATCH)
 
-    def read(self, spark: SparkSession, partitions: Iterable[str] | None = None) -> DataFrame:
-        return self._read(spark, partitions, F.lit(True))
+    def append_bulk(self, rows: DataFrame, batch: str) -> None:
+        """As `append`, with a shuffle that keeps every task from writing into every folder."""
+        self.append(self.partitioning.arrange(rows), batch)
 
-    def read_batch(
-        self, spark: SparkSession, batch: str, partitions: Iterable[str] | None = None
-    ) -> DataFrame:
-        return self._read(spark, partitions, F.col(BATCH) == batch)
+    def read(self, spark: SparkSession) -> DataFrame:
+        return self._with_folders(spark).select(*self.schema.names)
 
-    def read_other_batches(
-        self, spark: SparkSession, batch: str, partitions: Iterable[str] | None = None
-    ) -> DataFrame:
-        return self._read(spark, partitions, F.col(BATCH) != batch)
+    def read_batch(self, spark: SparkSession, batch: str) -> DataFrame:
+        return self._with_folders(spark).where(F.col(BATCH) == batch).select(*self.schema.names)
 
-    def _read(
-        self, spark: SparkSession, partitions: Iterable[str] | None, keep: Column
-    ) -> DataFrame:
-        folders = [self.partitioning.name, BATCH]
-        stored = read_folders(spark, self.path, self.schema, folders, partitions)
-        return stored.where(keep).select(*self.schema.names)
+    def _with_folders(self, spark: SparkSession) -> DataFrame:
+        return read_folders(spark, self.path, self.schema, [self.partitioning.name, BATCH])
 
 
 @dataclass(frozen=True)
@@ -96,10 +90,15 @@ class JdbcTable:
     rows_per_request: int = 10_000
 
     def append(self, rows: DataFrame, batch: str) -> None:
-        rows.write.jdbc(self.options["url"], self.name, "append", self._properties())
+        # Left to itself, Spark would also narrow the reading and decoding to this many tasks.
+        writer = rows.repartition(self.connections).write
+        writer.jdbc(self.options["url"], self.name, "append", self._properties())
 
-    def read(self, spark: SparkSession) -> DataFrame:
-        time, cuts = f'"{self.time_column}"', self._even_cuts(spark)
+    def read(
+        self, spark: SparkSession, since: datetime | None = None, until: datetime | None = None
+    ) -> DataFrame:
+        """All rows. If they will be filtered to a period, name it, and it is what gets divided."""
+        time, cuts = f'"{self.time_column}"', self._even_cuts(spark, since, until)
         if not cuts:
             return self._load(spark, self.name)
         ranges = [
@@ -109,19 +108,25 @@ class JdbcTable:
         ]
         return self._load(spark, self.name, ranges)
 
-    def _even_cuts(self, spark: SparkSession) -> list[str]:
+    def _even_cuts(
+        self, spark: SparkSession, since: datetime | None, until: datetime | None
+    ) -> list[str]:
         """Whole hours that divide the rows about evenly, going by the row count of each day.
 
         Equal steps from the least time to the greatest would not do: one stray time in 1970 puts
         all other rows into the last range.
         """
+        first = f"{since:%Y-%m-%d %H}:00:00" if since else "0001-01-01 00:00:00"
+        last = f"{until:%Y-%m-%d %H:%M:%S}" if until else "9999-12-31 23:59:59"
         day = f'CAST("{self.time_column}" AS DATE)'
-        counts = f"(SELECT {day} AS d, COUNT(*) AS n FROM {self.name} GROUP BY {day}) counts"
-        days = sorted(self._load(spark, counts).toDF("day", "rows").dropna().collect())
-        hours = [f"{day} {hour:02d}:00:00" for day, _ in days for hour in range(24)]
-        through = np.cumsum(np.repeat([rows for _, rows in days], 24))
+        period = f"{self.name} WHERE \"{self.time_column}\" BETWEEN '{first}' AND '{last}'"
+        counts = f"(SELECT {day} AS d, COUNT(*) AS n FROM {period} GROUP BY {day}) counts"
+        days = self._load(spark, counts).collect()
+        sizes = {f"{day} {hour:02d}:00:00": rows for day, rows in days for hour in range(24)}
+        hours = sorted(hour for hour in sizes if first <= hour <= last)
+        through = np.cumsum([sizes[hour] for hour in hours])
         shares = np.arange(1, self.connections) / self.connections
-        wanted = np.searchsorted(through, shares * through[-1], side="right") if days else ()
+        wanted = np.searchsorted(through, shares * through[-1], side="right") if hours else ()
         return sorted({hours[index] for index in wanted})
 
     def _load(self, spark: SparkSession, table: str, ranges: list[str] | None = None) -> DataFrame:

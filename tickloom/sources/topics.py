@@ -1,5 +1,6 @@
 """Topics: Kafka, or a folder of Parquet files that has the columns of Spark's Kafka source."""
 
+import time
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 from typing import Protocol
@@ -17,13 +18,7 @@ from pyspark.sql.types import (
 )
 
 from tickloom.sources.layout import replace_folders
-from tickloom.sources.storage import (
-    FILES_PER_BATCH,
-    count_partitions,
-    empty_rows,
-    exists,
-    stream_parquet,
-)
+from tickloom.sources.storage import FILES_PER_BATCH, empty_rows, exists, stream_parquet
 from tickloom.sources.tables import BATCH
 
 RECORD_SCHEMA = StructType(
@@ -43,7 +38,7 @@ ARRIVAL_ORDER = ("timestamp", *POSITION)
 RECORDS_PER_BATCH = 50_000_000
 
 # `monotonically_increasing_id` counts a task's rows in its lower 33 bits.
-_OFFSETS_PER_BATCH = 1 << 33
+_ROWS_PER_TASK = 1 << 33
 
 
 def with_position(schema: StructType) -> StructType:
@@ -114,13 +109,14 @@ class FileTopic:
         spark = messages.sparkSession
         if exists(spark, f"{self.path}/{BATCH}={batch}"):
             return
-        first_offset = count_partitions(spark, self.path, BATCH) * _OFFSETS_PER_BATCH
+        # No task writes a row per nanosecond, so the clock is beyond every earlier offset.
+        first_offset = time.time_ns()
         records = messages.select(
             "key",
             "value",
             F.lit(self.name).alias("topic"),
             F.spark_partition_id().alias("partition"),
-            (F.monotonically_increasing_id() % _OFFSETS_PER_BATCH + first_offset).alias("offset"),
+            (F.monotonically_increasing_id() % _ROWS_PER_TASK + first_offset).alias("offset"),
             F.current_timestamp().alias("timestamp"),
             F.lit(0).alias("timestampType"),
             F.lit(batch).alias(BATCH),

@@ -19,15 +19,25 @@ from tickloom.analytics.candles import (
 )
 from tickloom.feeds import KLINE
 from tickloom.functions.columns import double, none_null
-from tickloom.functions.times import HOUR, MINUTE
+from tickloom.functions.times import HOUR, MINUTE, floor_time, shift
 from tickloom.ingest.messages import to_rows
 from tickloom.operators.latest import greatest_row
-from tickloom.sources.layout import by_hour, hours_around
+from tickloom.sources.layout import by_hour
+from tickloom.sources.segments import UpsertTable
+from tickloom.sources.storage import exists, touch
 from tickloom.sources.topics import ARRIVAL_ORDER
-from tickloom.sources.upserts import UpsertTable
 from tickloom.streaming.service import cached
 from tickloom.streaming.views import LiveView
 
+_MINUTE_KEY = ["starttime", "symbol"]
+
+# The name of the batch that seeds a table. It sorts before that of any batch of a stream.
+_SEED_BATCH = "0"
+
+
+def _candle_table(path: str, schema: StructType) -> UpsertTable:
+    return UpsertTable(path, schema, by_hour("starttime"), CANDLE_KEY)
+
 
 class LiveCandles(LiveView):
     """The best revision so far of every candle, from messages that were published on time."""
@@ -36,7 +46,7 @@ class LiveCandles(LiveView):
 
     @property
     def result(self) -> UpsertTable:
-        return UpsertTable(f"{self.path}/candles", KLINE.table_schema(), by_hour("starttime"))
+        return _candle_table(f"{self.path}/candles", KLINE.table_schema())
 
     def source(self, spark: SparkSession) -> DataFrame:
         rows = to_rows(self.topic.stream(spark), KLINE, keep=ARRIVAL_ORDER)
@@ -58,12 +68,15 @@ class CandleTable(LiveView):
 
     @property
     def result(self) -> UpsertTable:
-        schema = KLINE.table_schema().add("origin", "string")
-        return UpsertTable(f"{self.path}/candles", schema, by_hour("starttime"))
+        return _candle_table(f"{self.path}/candles", KLINE.table_schema().add("origin", "string"))
 
     def seed(self, revisions: DataFrame) -> None:
         """Start the table from stored revisions. Once it has been written, this does nothing."""
-        self.result.create(current_candles(revisions).withColumn("origin", F.lit("kept")))
+        spark, marker = revisions.sparkSession, f"{self.path}/_seeded"
+        if not exists(spark, marker):
+            kept = current_candles(revisions).withColumn("origin", F.lit("kept"))
+            self.result.put(kept, self.result.scope(revisions), _SEED_BATCH)
+            touch(spark, marker)
 
     def source(self, spark: SparkSession) -> DataFrame:
         return to_rows(self.topic.stream(spark), KLINE).where(none_null(*CANDLE_KEY))
@@ -85,13 +98,13 @@ class CandleTable(LiveView):
 class ClosedCandleView(LiveView):
     """A result derived from the best closed revision of each minute.
 
-    The minutes are kept in a table of their own and the result is recomputed for the hours in
-    which they change, so repeated and corrected revisions are never counted twice.
+    The minutes are kept in a table of their own and the result is recomputed around those that
+    change, so repeated and corrected revisions are never counted twice.
     """
 
     @property
     def minutes(self) -> UpsertTable:
-        return UpsertTable(f"{self.path}/minutes", KLINE.table_schema(), by_hour("starttime"))
+        return _candle_table(f"{self.path}/minutes", KLINE.table_schema())
 
     def source(self, spark: SparkSession) -> DataFrame:
         sound = none_null(*KLINE.columns) & is_minute_revision() & has_sound_values()
@@ -99,12 +112,12 @@ class ClosedCandleView(LiveView):
 
     def process(self, rows: DataFrame, batch: str) -> None:
         with cached(rows):
-            if hours := self.minutes.merge(rows, current_candles, batch):
-                self.refresh(rows.sparkSession, hours)
+            changed = self.minutes.merge(rows, current_candles, batch)
+        self.refresh(changed.select(_MINUTE_KEY), batch)
 
     @abstractmethod
-    def refresh(self, spark: SparkSession, hours: list[str]) -> None:
-        """Bring the result up to date after the minutes of `hours` have changed."""
+    def refresh(self, changed: DataFrame, batch: str) -> None:
+        """Bring the result up to date for the minutes (`starttime`, `symbol`) that `changed`."""
 
 
 @dataclass(frozen=True)
@@ -124,10 +137,17 @@ class CandleRollup(ClosedCandleView):
             "symbol string, bucket_start timestamp, open float, high float, low float, "
             "close float, volume double, num_trades bigint, minutes bigint"
         )
-        return UpsertTable(f"{self.path}/rollup", schema, by_hour("bucket_start"))
+        return UpsertTable(
+            f"{self.path}/rollup", schema, by_hour("bucket_start"), ["bucket_start", "symbol"]
+        )
 
-    def refresh(self, spark: SparkSession, hours: list[str]) -> None:
-        self.result.write(bars(self.minutes.read(spark, hours), self.width))
+    def refresh(self, changed: DataFrame, batch: str) -> None:
+        bucket = floor_time("starttime", self.width).alias("bucket_start")
+        affected = changed.select(bucket, "symbol")
+        scope = self.result.scope(affected)
+        minutes = self.minutes.read(changed.sparkSession, scope).select("*", bucket)
+        needed = minutes.join(affected, affected.columns, "left_semi").drop("bucket_start")
+        self.result.put(bars(needed, self.width), scope, batch)
 
 
 @dataclass(frozen=True)
@@ -143,17 +163,23 @@ class PriceAlerts(ClosedCandleView):
             "symbol string, starttime timestamp, previous_close float, close float, "
             "change_pct double"
         )
-        return UpsertTable(f"{self.path}/alerts", schema, by_hour("starttime"))
+        return UpsertTable(f"{self.path}/alerts", schema, by_hour("starttime"), _MINUTE_KEY)
+
+    def refresh(self, changed: DataFrame, batch: str) -> None:
+        def around(*steps: int) -> DataFrame:
+            times = F.array(*(shift("starttime", step * MINUTE) for step in steps))
+            return changed.select(F.explode(times).alias("starttime"), "symbol")
 
-    def refresh(self, spark: SparkSession, hours: list[str]) -> None:
-        # A candle also decides the next minute's alert, and the first alert of an hour needs the
-        # last candle of the hour before.
-        affected, needed = hours_around(hours, after=1), hours_around(hours, before=1, after=1)
+        # A candle also decides the next minute's alert, and its own needs the minute before.
+        spark, affected, needed = changed.sparkSession, around(0, 1), around(-1, 0, 1)
+        scope = self.minutes.scope(needed)
+        minutes = self.minutes.read(spark, scope).join(needed, _MINUTE_KEY, "left_semi")
         close, before = double("close"), double("previous_close")
         alerts = (
-            with_previous_close(self.minutes.read(spark, needed))
+            with_previous_close(minutes)
             .withColumn("change_pct", 100 * (close - before) / before)
             .where(F.abs("change_pct") > self.threshold_pct)
-            .where(self.result.partitioning.of_row().isin(affected))
+            .join(affected, _MINUTE_KEY, "left_semi")
         )
-        self.result.replace(alerts, affected)
+        outdated = self.result.read(spark, scope, batch).join(affected, _MINUTE_KEY, "left_semi")
+        self.result.put(alerts, scope, batch, withdrawn=outdated)

@@ -16,7 +16,7 @@ from tickloom.sources.subscriptions import Subscriptions
 from tickloom.sources.tables import JdbcTable, ParquetTable, Table
 from tickloom.sources.topics import RECORDS_PER_BATCH, FileTopic, KafkaTopic, Topic, with_position
 from tickloom.streaming.consumer import SKIPPED_SCHEMA, Consumer
-from tickloom.streaming.producer import Producer
+from tickloom.streaming.producer import UNSUBSCRIBED_SCHEMA, Producer
 
 _PLAIN_LOGIN = "org.apache.kafka.common.security.plain.PlainLoginModule"
 
@@ -83,6 +83,10 @@ class Deployment:
         path = f"{self.root}/rejects/{feed.name}"
         return ParquetTable(path, REJECT_SCHEMA, by_day("received_at"))
 
+    def unsubscribed(self, feed: Feed) -> ParquetTable:
+        path = f"{self.root}/unsubscribed/{feed.name}"
+        return ParquetTable(path, UNSUBSCRIBED_SCHEMA, by_day("counted_at"))
+
     def skipped(self, feed: Feed) -> ParquetTable:
         path = f"{self.root}/skipped/{feed.name}"
         return ParquetTable(path, SKIPPED_SCHEMA, by_day("skipped_at"))
@@ -100,6 +104,7 @@ class Deployment:
             subscriptions=subscriptions,
             topic=self.topic(feed),
             rejects=self.rejects(feed),
+            unsubscribed=self.unsubscribed(feed),
             checkpoint=f"{self.root}/checkpoints/{feed.name}-producer",
             key_by_symbol=key_by_symbol,
         )
@@ -126,8 +131,8 @@ class Deployment:
     def account(self, feed: Feed, frames: DataFrame) -> DataFrame:
         """One row that says what became of the feed's landed `frames`, from what was written.
 
-        Once the services have caught up, a frame that is neither a reject nor on the topic can
-        only have been unsubscribed.
+        Each figure is counted on its own. Once the services have caught up, `frames` exceeds the
+        sum of `rejected`, `unsubscribed` and `published` only if frames were lost.
         """
         spark = frames.sparkSession
         stored = self.table(feed).read(spark)
@@ -143,7 +148,8 @@ class Deployment:
         counts = counts.withColumns(
             {name: rows.agg(F.count("*")).scalar() for name, rows in stages.items()}
         )
-        unsubscribed = F.col("frames") - F.col("rejected") - F.col("published")
+        tallies = self.unsubscribed(feed).read(spark)
+        unsubscribed = tallies.agg(F.coalesce(F.sum("frames"), F.lit(0))).scalar()
         return counts.withColumn("unsubscribed", unsubscribed).select(
             "frames", "rejected", "unsubscribed", "published", "stored", "incomplete"
         )

@@ -4,20 +4,31 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
 
 from tickloom.feeds import Feed
 from tickloom.ingest import frames
+from tickloom.operators.joins import broadcast_if_small
 from tickloom.sources.landing import FrameSource
 from tickloom.sources.subscriptions import Subscriptions
 from tickloom.sources.tables import Table
 from tickloom.sources.topics import Topic
 from tickloom.streaming.service import Service, cached
 
+UNSUBSCRIBED_SCHEMA = StructType(
+    [
+        StructField("stream", StringType()),
+        StructField("frames", LongType()),
+        StructField("counted_at", TimestampType()),
+    ]
+)
+
 
 @dataclass(frozen=True)
 class Producer(Service):
     """Publishes the sound frames of subscribed symbols, and keeps all unsound ones in `rejects`.
 
+    Sound frames that nobody asked for are counted per stream and batch in `unsubscribed`.
     Subscriptions are read anew for every batch, so adding one needs no restart. A batch is
     committed only once it is delivered, so stopping at any moment loses no frame.
     """
@@ -27,6 +38,7 @@ class Producer(Service):
     subscriptions: Subscriptions
     topic: Topic
     rejects: Table
+    unsubscribed: Table
     checkpoint: str
     key_by_symbol: bool = False
 
@@ -48,8 +60,12 @@ class Producer(Service):
         )
 
     def process(self, rows: DataFrame, batch: str) -> None:
-        with cached(rows):
+        streams = frames.wanted_streams(self.subscriptions.read(rows.sparkSession), self.feed)
+        with cached(rows), cached(streams):
             self.rejects.append(frames.rejected(rows, self.feed), batch)
-            subscriptions = self.subscriptions.read(rows.sparkSession)
-            wanted = frames.keep_subscribed(frames.accepted(rows), subscriptions, self.feed)
+            sound, listed = frames.accepted(rows), broadcast_if_small(streams)
+            unwanted = sound.join(listed, "stream", "left_anti").groupBy("stream")
+            tally = F.count("*").alias("frames"), F.current_timestamp().alias("counted_at")
+            self.unsubscribed.append(unwanted.agg(*tally), batch)
+            wanted = sound.join(listed, "stream", "left_semi")
             self.topic.publish(wanted.select("key", F.col("message").alias("value")), batch)

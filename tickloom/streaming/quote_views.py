@@ -16,17 +16,16 @@ from tickloom.functions.market import mid_price, spread_bps
 from tickloom.functions.times import (
     MINUTE,
     SECOND,
-    hour_label,
+    floor_time,
     micros,
     micros_between,
     shift,
     time_slot,
 )
 from tickloom.ingest.messages import to_rows
-from tickloom.sources.layout import by_hash, by_hour, hours_around
-from tickloom.sources.tables import ParquetTable
+from tickloom.sources.layout import by_hash, by_hour
+from tickloom.sources.segments import Scope, SegmentLog, UpsertTable
 from tickloom.sources.topics import ARRIVAL_ORDER, POSITION, Topic
-from tickloom.sources.upserts import UpsertTable
 from tickloom.streaming.service import cached
 from tickloom.streaming.views import LiveView, append_unseen, distinct_quote_table
 
@@ -45,14 +44,13 @@ class PriceBoard(LiveView):
     @property
     def result(self) -> UpsertTable:
         layout = by_hash("symbol", self.buckets)
-        return UpsertTable(f"{self.path}/board", BOOK.table_schema(), layout)
+        return UpsertTable(f"{self.path}/board", BOOK.table_schema(), layout, ["symbol"])
 
     def source(self, spark: SparkSession) -> DataFrame:
         return latest_quotes(to_rows(self.topic.stream(spark), BOOK))
 
     def process(self, rows: DataFrame, batch: str) -> None:
-        with cached(rows):
-            self.result.merge(rows, latest_quotes, batch)
+        self.result.put(rows, Scope(list(map(str, range(self.buckets)))), batch)
 
 
 class DistinctQuotes(LiveView):
@@ -61,7 +59,7 @@ class DistinctQuotes(LiveView):
     name = "distinct-quotes"
 
     @property
-    def result(self) -> ParquetTable:
+    def result(self) -> SegmentLog:
         return distinct_quote_table(f"{self.path}/quotes")
 
     def source(self, spark: SparkSession) -> DataFrame:
@@ -76,7 +74,7 @@ class CleanQuoteView(LiveView):
     """A result to which every distinct, sound and timely quote is added exactly once."""
 
     @property
-    def seen(self) -> ParquetTable:
+    def seen(self) -> SegmentLog:
         return distinct_quote_table(f"{self.path}/seen")
 
     def source(self, spark: SparkSession) -> DataFrame:
@@ -108,7 +106,9 @@ class SpreadWindows(CleanQuoteView):
             "symbol string, window_start timestamp, quotes bigint, mean_spread_bps double, "
             "max_spread_bps double, low_mid double, high_mid double"
         )
-        return UpsertTable(f"{self.path}/windows", schema, by_hour("window_start"))
+        return UpsertTable(
+            f"{self.path}/windows", schema, by_hour("window_start"), ["window_start", "symbol"]
+        )
 
     def update(self, fresh: DataFrame, rows: DataFrame, batch: str) -> None:
         # Quotes are reduced to minutes first, so that only minutes are copied into each window.
@@ -141,7 +141,8 @@ class QuoteSessions(CleanQuoteView):
     """Spells of quoting without a silence longer than `gap`. A late quote can join two of them.
 
     Sessions are filed by the hour in which they end. A quote can only change sessions that end
-    at most `gap` before it, so a batch leaves all earlier hours alone.
+    at most `gap` before it, so a batch reads no earlier hour, and it rewrites only the sessions
+    that lie within `gap` of a symbol's new quotes.
     """
 
     name = "quote-sessions"
@@ -153,7 +154,8 @@ class QuoteSessions(CleanQuoteView):
             "symbol string, session_start timestamp, session_end timestamp, quotes bigint, "
             "low_bid float, high_ask float"
         )
-        return UpsertTable(f"{self.path}/sessions", schema, by_hour("session_end"))
+        keys = ["session_end", "session_start", "symbol"]
+        return UpsertTable(f"{self.path}/sessions", schema, by_hour("session_end"), keys)
 
     def update(self, fresh: DataFrame, rows: DataFrame, batch: str) -> None:
         spark = fresh.sparkSession
@@ -165,19 +167,33 @@ class QuoteSessions(CleanQuoteView):
             F.col("bestbidprice").alias("low_bid"),
             F.col("bestaskprice").alias("high_ask"),
         )
-        (reached,) = fresh.agg(hour_label(shift(F.min("transactiontime"), -self.gap))).first()
-        if reached is None:
+        ends = F.array(shift("transactiontime", -self.gap), "transactiontime")
+        hours, since = self.result.scope(fresh.select(F.explode(ends).alias("session_end")))
+        if not hours:
             return
-        hours = [hour for hour in self.result.partitions(spark) if hour >= reached]
+        later_hours = (hour for hour in self.result.partitions(spark) if hour > hours[0])
+        scope = Scope(sorted({*hours, *later_hours}), since)
+
+        reach = fresh.groupBy(F.col("symbol").alias("quoted")).agg(
+            shift(F.min("transactiontime"), -self.gap).alias("earliest"),
+            shift(F.max("transactiontime"), self.gap).alias("latest"),
+        )
+        is_near = (
+            (F.col("symbol") == F.col("quoted"))
+            & (F.col("session_end") >= F.col("earliest"))
+            & (F.col("session_start") <= F.col("latest"))
+        )
+        neighbours = self.result.read(spark, scope, batch).join(reach, is_near, "left_semi")
 
         # Quotes in a slot as long as the gap always share a session. Merging them first leaves a
         # symbol at most one row per slot, however busy it is.
         slots = self._merged(singles.groupBy("symbol", time_slot("session_end", self.gap)))
-        spells = self.result.before(spark, hours, batch).unionByName(slots)
+        spells = neighbours.unionByName(slots)
         open_for = micros_between("session_start", "session_end") + micros(self.gap)
         seconds = open_for.cast("decimal(18,0)") / micros(SECOND)
         session = F.session_window("session_start", F.make_interval(secs=seconds))
-        self.result.replace(self._merged(spells.groupBy("symbol", session)), hours)
+        sessions = self._merged(spells.groupBy("symbol", session))
+        self.result.put(sessions, scope, batch, withdrawn=neighbours)
 
     def _merged(self, spells: GroupedData) -> DataFrame:
         return spells.agg(
@@ -205,7 +221,8 @@ class CandlesWithQuotes(CleanQuoteView):
             "partition int, offset bigint, symbol string, starttime timestamp, close float, "
             "quotes bigint, max_bid float, min_ask float"
         )
-        return UpsertTable(f"{self.path}/candles", schema, by_hour("starttime"))
+        keys = ["starttime", "symbol", *POSITION]
+        return UpsertTable(f"{self.path}/candles", schema, by_hour("starttime"), keys)
 
     def source(self, spark: SparkSession) -> DataFrame:
         closed = F.col("isKlineClosed") & (F.col("interval") == "1m") & none_null("symbol")
@@ -218,16 +235,16 @@ class CandlesWithQuotes(CleanQuoteView):
         arrived = self.keep_timely(rows, KLINE, batch).select(*candle)
 
         # A quote counts for candles that start up to a minute before it.
-        quote_reach = F.array("transactiontime", shift("transactiontime", -MINUTE))
-        starts = arrived.select("starttime").union(fresh.select(F.explode(quote_reach)))
-        hours = self.result.partitioning.touched(starts)
-        if not hours:
-            return
-        (earliest,) = starts.agg(F.unix_micros(F.min("starttime"))).first()
-        since = F.timestamp_micros(F.lit(earliest))
-
-        held, affected = self.result.before(spark, hours, batch), F.col("starttime") >= since
-        candles = held.where(affected).select(*candle).unionByName(arrived)
-        quotes = self.seen.read(spark, hours_around(hours, after=1))
-        revised = with_minute_quotes(candles, quotes.where(F.col("transactiontime") >= since))
-        self.result.write(revised.unionByName(held.where(~affected)))
+        minute = floor_time("transactiontime", MINUTE)
+        reach = F.explode(F.array(minute, shift(minute, -MINUTE)))
+        reached = fresh.select("symbol", reach.alias("minute_start")).distinct()
+        starts = arrived.select("starttime").union(fresh.select(reach))
+        spans = F.array("starttime", shift("starttime", 2 * MINUTE))
+        scope = self.result.scope(starts.select(F.explode(spans).alias("starttime")))
+
+        held = self.result.read(spark, scope, batch)
+        placed = held.withColumn("minute_start", floor_time("starttime", MINUTE))
+        affected = placed.join(reached, reached.columns, "left_semi").select(*candle)
+        with cached(affected.unionByName(arrived)) as candles:
+            revised = with_minute_quotes(candles, self.seen.read(spark, scope))
+            self.result.put(revised, scope, batch)

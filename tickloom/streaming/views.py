@@ -2,8 +2,8 @@
 
 Messages arrive seconds to days late, and partitions catch up at different speeds after a stop,
 so any watermark would silently drop some. The views therefore keep their state in tables divided
-by event hour. A batch reads and rewrites only the hours it touches, old hours cost nothing but
-storage, and the result does not depend on arrival order or batch boundaries.
+by event hour. A batch looks only at the times it touches and writes only the rows it changes. Old
+hours cost nothing but storage, and no result depends on arrival order or batch boundaries.
 """
 
 from abc import abstractmethod
@@ -17,9 +17,9 @@ from pyspark.sql.types import StructType
 from tickloom.feeds import BOOK, Feed
 from tickloom.functions.times import MINUTE, micros, micros_between
 from tickloom.sources.layout import by_day, by_hour
+from tickloom.sources.segments import SegmentLog
 from tickloom.sources.tables import ParquetTable
 from tickloom.sources.topics import ARRIVAL_ORDER, RECORD_SCHEMA, Topic
-from tickloom.sources.upserts import UpsertTable
 from tickloom.streaming.service import Service
 
 CLOCK_TOLERANCE = 10 * MINUTE
@@ -38,7 +38,7 @@ class LiveView(Service):
 
     @property
     @abstractmethod
-    def result(self) -> UpsertTable | ParquetTable:
+    def result(self) -> SegmentLog:
         """The table that readers query."""
 
     def read(self, spark: SparkSession) -> DataFrame:
@@ -58,19 +58,17 @@ class LiveView(Service):
         return rows.where(timely)
 
 
-def distinct_quote_table(path: str) -> ParquetTable:
-    return ParquetTable(path, BOOK.table_schema(), by_hour("transactiontime"))
+def distinct_quote_table(path: str) -> SegmentLog:
+    return SegmentLog(path, BOOK.table_schema(), by_hour("transactiontime"))
 
 
-def append_unseen(table: ParquetTable, rows: DataFrame, batch: str) -> DataFrame:
+def append_unseen(table: SegmentLog, rows: DataFrame, batch: str) -> DataFrame:
     """Append the distinct rows that no earlier batch stored, and return them as written.
 
-    Copies share their time, so only the batch's own partitions are searched for them. Finding the
-    copies first lets Spark broadcast a small batch, where it would else shuffle those partitions.
+    Copies share their time, so only the batch's own times are searched for them. Finding the
+    copies first lets Spark broadcast a small batch, where it would else shuffle the stored rows.
     """
-    spark = rows.sparkSession
-    touched = table.partitioning.touched(rows)
+    scope = table.scope(rows)
     arrived = rows.select(*table.schema.names).distinct()
-    copies = table.read_other_batches(spark, batch, touched).intersect(arrived)
-    table.append(arrived.subtract(copies), batch)
-    return table.read_batch(spark, batch, touched)
+    copies = table.read(rows.sparkSession, scope, batch).intersect(arrived)
+    return table.append(arrived.subtract(copies), scope, batch)
