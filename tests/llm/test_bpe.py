@@ -22,7 +22,9 @@ def ranks() -> dict[bytes, int]:
 
 @pytest.fixture(scope="module")
 def expected_ids(ranks):
-    encoding = tiktoken.Encoding("own", pat_str=bpe.SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    encoding = tiktoken.Encoding(
+        "own", pat_str=bpe.SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}
+    )
     return lambda text: encoding.encode_ordinary(text or "")
 
 
@@ -36,7 +38,9 @@ def test_the_report_matches_tiktoken_and_decodes_to_the_text(spark, tmp_path, ex
         ids = np.array(expected_ids(text), "<u4")
         return doc_id, len(ids), sha256(ids.tobytes()), sha256(text or "")
 
-    rows = odd_rows() + [(1, "<|endoftext|> I'll've  'S don't\t\t42nd ==========="), (2, "ab" * 5_000)]
+    rows = odd_rows() + [
+        (1, "<|endoftext|> I'll've  'S don't\t\t42nd ==========="), (2, "ab" * 5_000)
+    ]
     corpus = corpora.write(tmp_path, documents=corpora.table(rows))
     assert bag(jobs.token_round_trip(spark, corpus)) == Counter(report(*row) for row in rows)
 

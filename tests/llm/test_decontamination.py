@@ -14,12 +14,16 @@ TEMPLATE = (
 )
 QUESTION = TEMPLATE.format("Tom", "Ann", "Tom", "Tom", "Ann", 3, 2, "10 minutes", "miles")
 SHORT_ITEM = "which of the nine old bridges was opened first of all"
-ITEMS = [(1, QUESTION), (1, QUESTION), (None, SHORT_ITEM), (3, None), (4, "too short"), (5, "1 2 " * 20)]
+ITEMS = [
+    (1, QUESTION), (1, QUESTION), (None, SHORT_ITEM), (3, None), (4, "too short"), (5, "1 2 " * 20)
+]
 
 # The text in a document, and whether it is a leak and has other parameters.
 CASES = {
     "verbatim": (QUESTION, True, False),
-    "upper case, other spacing": (QUESTION.upper().replace(" ", " \n").replace("?", ""), True, False),
+    "upper case, other spacing": (
+        QUESTION.upper().replace(" ", " \n").replace("?", ""), True, False
+    ),
     "other parameters": (
         TEMPLATE.format("Zoë", "Omar", "Zoë", "Zoë", "Omar", "1,250.5", "six", "2 hours", "km"),
         True,
@@ -39,13 +43,20 @@ CASES = {
 
 @pytest.fixture(scope="module")
 def benchmark(spark):
-    return spark.createDataFrame([(*item, 0) for item in ITEMS], "item_id long, text string, doc_id int")
+    return spark.createDataFrame(
+        [(*item, 0) for item in ITEMS], "item_id long, text string, doc_id int"
+    )
 
 
 @pytest.fixture(scope="module")
 def flags(spark, benchmark):
-    rows = [(n, f"{prose(n, 40)} {case[0]} {prose(-n - 1, 40)}") for n, case in enumerate(CASES.values())]
-    return {row["doc_id"]: row for row in flag_contaminated(frame(spark, rows), benchmark).collect()}
+    rows = [
+        (n, f"{prose(n, 40)} {case[0]} {prose(-n - 1, 40)}")
+        for n, case in enumerate(CASES.values())
+    ]
+    return {
+        row["doc_id"]: row for row in flag_contaminated(frame(spark, rows), benchmark).collect()
+    }
 
 
 @pytest.mark.parametrize("case", CASES)
@@ -73,7 +84,9 @@ def test_the_sample_agrees_with_a_plain_search_for_thirteen_words(spark, sample)
         own = re.findall(r"[^\W\d_]+|\d+", text.lower())
         return {tuple(own[at : at + 13]) for at in range(len(own) - 12)}
 
-    docs, items = (jobs.read_table(spark, sample, name).collect() for name in ("documents", "benchmark"))
+    docs, items = (
+        jobs.read_table(spark, sample, name).collect() for name in ("documents", "benchmark")
+    )
     wanted = set().union(*(windows(item["text"]) for item in items))
     expected = {doc["doc_id"] for doc in docs if windows(doc["text"]) & wanted}
     found = jobs.benchmark_leaks(spark, sample).where("contaminated").collect()

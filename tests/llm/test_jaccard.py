@@ -17,7 +17,9 @@ from tickloom.llm.shingles import Similarity
 
 def shingles(text, width):
     own = words(text, lower=True)
-    return frozenset(tuple(own[at : at + width]) for at in range(max(len(own) - width + 1, bool(own))))
+    return frozenset(
+        tuple(own[at : at + width]) for at in range(max(len(own) - width + 1, bool(own)))
+    )
 
 
 def linked(rows, width, threshold):
@@ -47,11 +49,15 @@ def edited_copies(seed):
             copy = list(versions[-1 if family % 2 else 0])
             for _ in range(dice.randint(0, 1 + len(copy) // 40)):
                 at = dice.randrange(len(copy) + 1)
-                copy[at : at + dice.randint(0, 3)] = dice.choices(["x", "y", "z"], k=dice.randint(0, 2))
+                copy[at : at + dice.randint(0, 3)] = dice.choices(
+                    ["x", "y", "z"], k=dice.randint(0, 2)
+                )
             versions.append(copy)
         texts += [" ".join(version) for version in versions]
     growing = [f"w{n}" for n in range(90)]
-    texts += [" ".join(growing[:n]) for n in (11, 12, 20, 22, 24, 29, 32, 36, 40, 47, 52, 59, 74, 82)]
+    texts += [
+        " ".join(growing[:n]) for n in (11, 12, 20, 22, 24, 29, 32, 36, 40, 47, 52, 59, 74, 82)
+    ]
     dice.shuffle(texts)
     return list(enumerate(texts))
 
@@ -84,7 +90,9 @@ def test_sets_at_the_threshold_meet_in_a_band(common, percent, split, seed):
     distance = common * (100 - percent) // percent
     hashes = np.random.default_rng(seed).integers(2**64, size=common + distance, dtype=np.uint64)
     cut = round(split * distance)
-    one, other = (list(similarity.divisions(np.sort(s))) for s in (hashes[cut:], hashes[: cut + common]))
+    one, other = (
+        list(similarity.divisions(np.sort(s))) for s in (hashes[cut:], hashes[: cut + common])
+    )
     assert any(
         len(own.keys) == len(theirs.keys)
         and np.count_nonzero(own.keys != theirs.keys) <= distance < min(own.need, theirs.need)

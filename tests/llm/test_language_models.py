@@ -25,7 +25,9 @@ class TextbookTree:
     """Predicts a bit as the ratio of the tree's weighted probabilities with and without it."""
 
     def __init__(self, texts, depth):
-        self.depth, self.counts, self.children = depth, defaultdict(lambda: [0, 0]), defaultdict(set)
+        self.depth, self.counts, self.children = depth, defaultdict(
+            lambda: [0, 0]
+        ), defaultdict(set)
         self.log_estimates = defaultdict(float)
         for context, prefix, bit in (each for text in texts for each in decisions(text, depth)):
             for start in range(depth + 1):
@@ -53,7 +55,9 @@ class TextbookTree:
         gain = 0.0
         for start in range(self.depth + 1):
             node = context[start:], prefix
-            gain = self._log_weighted(node, self._log_next(node, bit), gain) - self._log_weighted(node)
+            gain = self._log_weighted(
+                node, self._log_next(node, bit), gain
+            ) - self._log_weighted(node)
         return gain
 
 
@@ -84,7 +88,9 @@ WORD_COLUMNS = ["doc_id", "n_tokens", "n_known", "train_tokens", "base_score"]
 def test_the_tree_matches_the_textbook_definition(spark, depth, max_broadcast_keys):
     texts = [None, "", "a", "ab", "\0\0", "😀 unseen", *(prose(n, 4 * n) for n in range(15))]
     tree = TextbookTree([text for n, text in enumerate(texts) if n % 4 != 1], depth)
-    found = code_lengths(frame(spark, enumerate(texts)), F.col("doc_id") % 4 != 1, depth, max_broadcast_keys)
+    found = code_lengths(
+        frame(spark, enumerate(texts)), F.col("doc_id") % 4 != 1, depth, max_broadcast_keys
+    )
     scores = [row["score"] for row in found.orderBy("doc_id").collect()]
     assert scores == pytest.approx([tree.score(text) for text in texts])
 
@@ -94,7 +100,9 @@ def test_the_job_matches_word_counts_on_odd_rows(spark, tmp_path):
         return doc_id is None or zlib.crc32(str(doc_id).encode()) % 5 != 1
 
     rows = odd_rows() + [(n, prose(n, 60)) for n in range(40)]
-    found = jobs.language_model_scores(spark, corpora.write(tmp_path, documents=corpora.table(rows)))
+    found = jobs.language_model_scores(
+        spark, corpora.write(tmp_path, documents=corpora.table(rows))
+    )
     assert in_order(found.select(WORD_COLUMNS).collect()) == in_order(word_scores(rows, is_learned))
     for row in found.collect():
         assert row["held_out"] != is_learned(row["doc_id"]) and -math.inf < row["score"] < 0

@@ -59,7 +59,9 @@ def test_thresholds_follow_language_and_source(spark):
 
 
 def test_verdicts_agree_with_the_labels_of_the_sample(spark, sample):
-    verdicts = jobs.quality_verdicts(spark, sample).join(jobs.read_table(spark, sample, "labels"), "doc_id")
+    verdicts = jobs.quality_verdicts(spark, sample).join(
+        jobs.read_table(spark, sample, "labels"), "doc_id"
+    )
     shares = dict(verdicts.groupBy("quality").agg(F.avg(F.col("kept").cast("int"))).collect())
     assert shares[0] < 0.02 and shares[1] > 0.95
     assert verdicts.where("quality = 1 AND NOT kept AND NOT base_failed").isEmpty()
@@ -67,7 +69,9 @@ def test_verdicts_agree_with_the_labels_of_the_sample(spark, sample):
 
 def test_merged_sketches_give_quantiles_within_their_error(spark):
     values = np.random.default_rng(2).lognormal(size=2_000)
-    rows = spark.createDataFrame([("all", n % 7, float(v)) for n, v in enumerate(values)], ["k", "part", "v"])
+    rows = spark.createDataFrame(
+        [("all", n % 7, float(v)) for n, v in enumerate(values)], ["k", "part", "v"]
+    )
     merged = sketches.merge(sketches.sketch(rows, ["k", "part"], "v"), ["k"])
     assert bag(merged) == bag(sketches.sketch(rows, ["k"], "v"))
     found = sketches.quantiles(merged, ["k"], {"low": 0.1, "high": 0.9}).first()

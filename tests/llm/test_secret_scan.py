@@ -14,13 +14,28 @@ from tickloom.llm import jobs
 from tickloom.llm.randomness import RandomnessModel, corpus_samples
 from tickloom.llm.secret_scan import find_secrets
 
-ASSIGNMENT = r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
+ASSIGNMENT = (
+    r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
+)
 KINDS = [
     ("assign", re.compile(ASSIGNMENT, re.IGNORECASE | re.ASCII), 2, 12),
     ("access", re.compile("AKIA[A-Z0-9]+"), 0, 18),
     ("hex", re.compile("[0-9a-f]+"), 0, 16),
 ]
-PIECES = ["token", "PassWord", "api_key", "ſecret", " = ", ":", "'", "AKIA", "TEST00000", "0123abcdef", "😀", " "]
+PIECES = [
+    "token",
+    "PassWord",
+    "api_key",
+    "ſecret",
+    " = ",
+    ":",
+    "'",
+    "AKIA",
+    "TEST00000",
+    "0123abcdef",
+    "😀",
+    " ",
+]
 
 
 def brute_force(doc_id, text):
@@ -80,7 +95,9 @@ def test_training_reads_a_bounded_and_stable_sample(spark):
 
 
 def test_samples_with_nulls_are_ignored(spark):
-    samples = spark.createDataFrame([(None, True), ("abc", None)], "sample string, is_random boolean")
+    samples = spark.createDataFrame(
+        [(None, True), ("abc", None)], "sample string, is_random boolean"
+    )
     assert set(RandomnessModel.train(samples).log_ratios.values()) == {0}
 
 

@@ -37,7 +37,9 @@ def patchwork(seed, window):
     def piece():
         start = dice.randrange(len(source))
         borrowed = source[start : start + dice.randint(window - 12, 2 * window)]
-        return dice.choice([borrowed, source[:90], prose(dice.randrange(10**6), 5), "ab" * dice.randrange(40)])
+        return dice.choice(
+            [borrowed, source[:90], prose(dice.randrange(10**6), 5), "ab" * dice.randrange(40)]
+        )
 
     texts = ["".join(piece() for _ in range(dice.randint(1, 6))) for _ in range(150)]
     texts += ["".join(dice.choices("\0a", [9, 1], k=dice.randrange(200))) for _ in range(30)]
@@ -52,19 +54,25 @@ def test_the_job_matches_brute_force(spark, tmp_path):
         (doc_id, size, size - len(kept), len(spans), sha256(kept))
         for doc_id, size, spans, kept in brute_force(rows, 50)
     )
-    assert bag(jobs.passage_dedup(spark, corpora.write(tmp_path, documents=corpora.table(rows)))) == expected
+    assert bag(
+        jobs.passage_dedup(spark, corpora.write(tmp_path, documents=corpora.table(rows)))
+    ) == expected
 
 
 @pytest.mark.parametrize("window", [8, 21, 50, 130])
 def test_small_runs_and_crowded_seeds_change_nothing(spark, window):
     rows = patchwork(window, window)
     found = remove_repeated_passages(frame(spark, rows), window, Sizing(3_000, 60)).collect()
-    results = Counter((doc_id, n, tuple(map(tuple, spans)), kept) for doc_id, n, spans, kept in found)
+    results = Counter(
+        (doc_id, n, tuple(map(tuple, spans)), kept) for doc_id, n, spans, kept in found
+    )
     assert results == Counter(brute_force(rows, window))
 
 
 @settings(max_examples=300, deadline=None, database=None)
-@given(st.lists(st.lists(st.text("\0ab", max_size=6), min_size=1, max_size=9), min_size=1, max_size=9))
+@given(
+    st.lists(st.lists(st.text("\0ab", max_size=6), min_size=1, max_size=9), min_size=1, max_size=9)
+)
 def test_the_loser_tree_sorts_and_keeps_common_prefixes(unsorted_runs):
     def lcps_of(strings):
         return [len(commonprefix(pair)) for pair in zip([b"", *strings], strings)]
@@ -79,7 +87,9 @@ def test_the_loser_tree_sorts_and_keeps_common_prefixes(unsorted_runs):
     assert merged_lcps.tolist() == lcps_of(sorted(strings))
 
 
-@pytest.mark.parametrize("rows", [[], [(1, None), (2, "short")], [(1, prose(1, 50)), (2, prose(2, 50))]])
+@pytest.mark.parametrize(
+    "rows", [[], [(1, None), (2, "short")], [(1, prose(1, 50)), (2, prose(2, 50))]]
+)
 def test_tables_without_repeats_stay_whole(spark, rows):
     found = remove_repeated_passages(frame(spark, rows)).select("doc_id", "kept")
     assert bag(found) == Counter((doc_id, (text or "").encode()) for doc_id, text in rows)

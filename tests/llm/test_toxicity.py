@@ -39,24 +39,32 @@ def test_terms_are_found_through_disguises_but_not_in_other_words(text, hits):
 
 def test_the_same_insults_count_for_less_in_a_longer_text(spark):
     texts = [None, "", *(f"idiot loser {prose(1, n)}" for n in (5_000, 500, 5))]
-    scored = frame(spark, enumerate(texts)).select("doc_id", ToxicityModel(LEXICON).score(F.col("text")))
+    scored = frame(spark, enumerate(texts)).select(
+        "doc_id", ToxicityModel(LEXICON).score(F.col("text"))
+    )
     scores = [score for _, score in sorted(scored.collect())]
     assert 0 < scores[0] == scores[1] < scores[2] < scores[3] < 0.3 < scores[4] < 1
 
 
 def test_terms_and_exceptions_are_learned(spark):
     inserts = ["you gork, you gork"] * 30 + ["fresh gork salad"] * 4 + [""] * 150
-    docs = frame(spark, [(n, f"{prose(n, 30)} {insert} {prose(-n, 9)}") for n, insert in enumerate(inserts)])
+    docs = frame(
+        spark, [(n, f"{prose(n, 30)} {insert} {prose(-n, 9)}") for n, insert in enumerate(inserts)]
+    )
     labels = spark.createDataFrame(labels_table((n, int(n < 30)) for n in range(len(inserts))))
     model = ToxicityModel.train(docs, labels)
     assert "gork" in model.lexicon.terms and "gork saiad" in model.lexicon.exceptions
     unseen = spark.createDataFrame([("Y0U G0RK, you gоrk",), ("one gork salad",)], ["text"])
-    assert [score >= 0.3 for (score,) in unseen.select(model.score(unseen.text)).collect()] == [True, False]
+    assert [
+        score >= 0.3 for (score,) in unseen.select(model.score(unseen.text)).collect()
+    ] == [True, False]
 
 
 def test_held_out_labels_of_the_sample_are_predicted(spark, sample):
     scored = jobs.toxicity_scores(spark, sample).where("held_out")
-    outcomes = bag(scored.join(jobs.read_table(spark, sample, "labels"), "doc_id").select("toxic", "predicted"))
+    outcomes = bag(
+        scored.join(jobs.read_table(spark, sample, "labels"), "doc_id").select("toxic", "predicted")
+    )
     assert 2 * outcomes[1, 1] / (2 * outcomes[1, 1] + outcomes[0, 1] + outcomes[1, 0]) >= 0.8
 
 
@@ -68,7 +76,9 @@ def test_held_out_labels_have_no_effect_on_odd_rows_or_others(spark, tmp_path_fa
         labels = [(n, int((n % 3 == 0) != (flip and held))) for n, held in enumerate(held_out)]
         labels += [(None, 1), (9001, 0), (9002, None), (9010, 0), (9010, 0), (77_777, 1)]
         tables = {"documents": corpora.table(rows), "labels": labels_table(labels)}
-        return bag(jobs.toxicity_scores(spark, corpora.write(tmp_path_factory.mktemp("corpus"), **tables)))
+        return bag(
+            jobs.toxicity_scores(spark, corpora.write(tmp_path_factory.mktemp("corpus"), **tables))
+        )
 
     found = scores(flip=False)
     assert found.total() == len(rows) and found == scores(flip=True)
@@ -78,4 +88,6 @@ def test_held_out_labels_have_no_effect_on_odd_rows_or_others(spark, tmp_path_fa
 @pytest.mark.parametrize("rows", [[], [(1, "some text"), (2, None)]], ids=["no texts", "texts"])
 def test_without_labels_nothing_is_toxic(spark, tmp_path, rows):
     corpus = corpora.write(tmp_path, documents=corpora.table(rows), labels=labels_table([]))
-    assert [row["predicted"] for row in jobs.toxicity_scores(spark, corpus).collect()] == [0] * len(rows)
+    assert [
+        row["predicted"] for row in jobs.toxicity_scores(spark, corpus).collect()
+    ] == [0] * len(rows)

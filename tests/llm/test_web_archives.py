@@ -64,12 +64,16 @@ def test_archives_are_sound_zips_and_leftovers_of_lost_tasks_are_ignored(spark,
     (folder / "pages-lost.wacz").write_bytes(archives[0].read_bytes()[:500])
     locations = locate_records(list_archives(spark, str(folder)))
     chosen = read_records(locations.where(F.col("url").endswith("/7")))
-    assert [(row["page_id"], row["payload"]) for row in chosen.collect()] == [(7, rows[7][2].encode())]
+    assert [(row["page_id"], row["payload"]) for row in chosen.collect()] == [
+        (7, rows[7][2].encode())
+    ]
 
 
 def write_foreign_archive(path, compression):
     record = b"WARC/1.0\r\nwarc-type: resource\r\ncontent-length: 5\r\n\r\nhello\r\n\r\n"
-    places = ({"filename": "x.warc", "offset": str(at), "length": len(record)} for at in (0, len(record)))
+    places = (
+        {"filename": "x.warc", "offset": str(at), "length": len(record)} for at in (0, len(record))
+    )
     index = b"".join(gzip.compress(f"org,x)/ 2024 {json.dumps(at)}\n".encode()) for at in places)
     with zipfile.ZipFile(path, "w") as package:
         package.writestr("indexes/index.cdx.gz", index)

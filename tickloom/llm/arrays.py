@@ -59,7 +59,7 @@ def flat_lists(lists: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def bounds_of(lengths: Iterable[int]) -> np.ndarray:
-    """Where pieces of these lengths start when they are laid end to end, and where the last ends."""
+    """Where pieces of these lengths start when laid end to end, and where the last ends."""
     return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])
 
 

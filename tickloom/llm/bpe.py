@@ -54,7 +54,7 @@ _NEWER = re.compile(f"[{_NEWER_RANGES[0]}-{_NEWER_RANGES[-1]}](?<=[{_NEWER_RANGE
 
 
 class Vocabulary:
-    """The tokens of a trained BPE model. A token's id is also the rank of the merge that makes it."""
+    """The tokens of a trained BPE model. A token's id is the rank of the merge that makes it."""
 
     def __init__(self, ranks: Mapping[bytes, int], pattern: str = SPLIT_PATTERN):
         if any(bytes([byte]) not in ranks for byte in range(256)):

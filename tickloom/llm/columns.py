@@ -41,10 +41,14 @@ def running_sums(numbers: Column) -> Column:
 
     def add_earlier(sums: Column, level: Column) -> Column:
         reach = F.pow(F.lit(2), level).cast("int")
-        return F.transform(sums, lambda own, at: own + F.coalesce(F.get(sums, at - reach), F.lit(0)))
+        return F.transform(
+            sums, lambda own, at: own + F.coalesce(F.get(sums, at - reach), F.lit(0))
+        )
 
     def scan(bound: Column) -> Column:
         last_level = F.floor(F.log2(F.size(bound) + 0.5))
-        return F.aggregate(F.sequence(F.lit(0), F.greatest(last_level, F.lit(0))), bound, add_earlier)
+        return F.aggregate(
+            F.sequence(F.lit(0), F.greatest(last_level, F.lit(0))), bound, add_earlier
+        )
 
     return bind(numbers.cast("array<int>"), scan)

@@ -27,7 +27,9 @@ MAX_FILTER_BITS = 1 << 27
 MIN_LITERALS = 2
 
 _BLOCK_BYTES = 256 << 10
-_WINDOWS = "doc_id long, text_hash long, window long, position long, n_words long, slots array<long>"
+_WINDOWS = (
+    "doc_id long, text_hash long, window long, position long, n_words long, slots array<long>"
+)
 
 
 @dataclass(frozen=True)
@@ -82,7 +84,10 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, overlap: Overlap = Overlap
 def flag_contaminated(
     docs: DataFrame, benchmark: DataFrame, overlap: Overlap = Overlap()
 ) -> DataFrame:
-    """Per document: `contaminated`, and its leaks' `item_ids`, top `coverage`, `reparameterised`."""
+    """Per document: `contaminated`, `item_ids`, their top `coverage`, and `reparameterised`.
+
+    These sum up the document's rows in `find_leaks`, whose rules for odd rows apply.
+    """
     found = (
         find_leaks(docs, benchmark, overlap)
         .groupBy(*IDENTITY)
@@ -161,7 +166,9 @@ def _alignments(matches: DataFrame, pair: list[str]) -> DataFrame:
         F.array_distinct(F.flatten(F.collect_set(filled))).alias("swaps"),
     )
     swaps = F.col("swaps")
-    one_to_one = F.least(*(F.size(F.array_distinct(swaps[side])) for side in ("item_slots", "slots")))
+    one_to_one = F.least(
+        *(F.size(F.array_distinct(swaps[side])) for side in ("item_slots", "slots"))
+    )
     return aligned.withColumns(
         {
             "consistency": F.coalesce(F.try_divide(one_to_one, F.size(swaps)), F.lit(1.0)),

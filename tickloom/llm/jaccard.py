@@ -101,7 +101,9 @@ def _links(
 ) -> DataFrame:
     """Links as `src` and `dst`: all, or enough to span each component. Releases `profiles`."""
     filled = profiles.where((F.col("n_shingles") > 0) & F.col("doc_id").isNotNull())
-    copies = materialize(later_holders(filled.select("row", "doc_id", "digest"), "digest", "doc_id"))
+    copies = materialize(
+        later_holders(filled.select("row", "doc_id", "digest"), "digest", "doc_id")
+    )
     distinct = filled.join(broadcast_if_small(copies.select("row")), "row", "left_anti")
     contested = only(docs, _contested(distinct))
     release(profiles)
@@ -203,7 +205,9 @@ def _plan_searches(sets: DataFrame, similarity: Similarity) -> DataFrame:
     whole = entries.where(~F.col("deleted")).groupBy("key")
     subsets = materialize(whole.agg(F.count("*").alias("n_whole"), F.min("node").alias("head")))
     live = materialize(entries.join(subsets, "key"))
-    deletions = materialize(live.where("deleted").groupBy("key").agg(F.count("*").alias("n_deleted")))
+    deletions = materialize(
+        live.where("deleted").groupBy("key").agg(F.count("*").alias("n_deleted"))
+    )
 
     listed = live.join(deletions, "key", "left").fillna({"n_deleted": 0})
     searches = materialize(_cheapest_steps(listed).join(_hubs(live), "node"))
@@ -305,7 +309,9 @@ def _verify_in_blocks(
 
     def verify(rows: pa.Table) -> pa.Table:
         found = Block(rows, similarity)
-        pairs = np.fromiter(found.spanning_links() if spanning else found.all_links(), (np.int64, 2))
+        pairs = np.fromiter(
+            found.spanning_links() if spanning else found.all_links(), (np.int64, 2)
+        )
         ids = rows["doc_id"].to_numpy()
         return pa.table({"src": ids[pairs[:, 0]], "dst": ids[pairs[:, 1]]})
 

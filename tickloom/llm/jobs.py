@@ -57,7 +57,9 @@ def load_vocabulary(folder: str | None = None) -> bpe.Vocabulary:
 def line_dedup(spark: SparkSession, corpus: str) -> DataFrame:
     """Per document, how many of its lines an earlier document has, and a digest of the others."""
     cleaned = drop_repeated_lines(read_table(spark, corpus, "documents"))
-    return cleaned.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
+    return cleaned.select(
+        "doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256")
+    )
 
 
 def archive_round_trip(spark: SparkSession, corpus: str) -> DataFrame:
@@ -172,7 +174,9 @@ def toxicity_scores(spark: SparkSession, corpus: str) -> DataFrame:
     """Per document, its toxicity under a lexicon learned from three quarters of the labels."""
     docs, held_out = read_table(spark, corpus, "documents"), _in_fold(2, of=4)
     model = ToxicityModel.train(docs, read_table(spark, corpus, "labels").where(~held_out))
-    scored = docs.select("doc_id", held_out.alias("held_out"), model.score(F.col("text")).alias("score"))
+    scored = docs.select(
+        "doc_id", held_out.alias("held_out"), model.score(F.col("text")).alias("score")
+    )
     return scored.withColumn("predicted", (F.col("score") >= TOXIC_FROM).cast("int"))
 
 

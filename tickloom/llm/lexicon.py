@@ -46,7 +46,7 @@ def _spell_out(word: str) -> str:
 
 @dataclass(frozen=True)
 class Lexicon:
-    """Weighted words, phrases and stems such as `insult*`, and phrases in which they are harmless."""
+    """Weighted words, phrases and stems such as `insult*`, and phrases that excuse them."""
 
     terms: Mapping[str, float]
     exceptions: Sequence[str] = ()
@@ -82,4 +82,6 @@ class Matcher:
             else:
                 terms.append((weight, index, covered))
         terms.sort(key=lambda term: term[0])
-        return {index: weight for weight, index, covered in terms if not excused.issuperset(covered)}
+        return {
+            index: weight for weight, index, covered in terms if not excused.issuperset(covered)
+        }

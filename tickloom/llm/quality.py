@@ -100,7 +100,10 @@ def measure(docs: DataFrame, groups: Sequence[str] = GROUPS) -> DataFrame:
     group = F.array(*(F.col(name).cast("string") for name in groups)).cast("array<string>")
     text, own_words, own_lines = F.col("text"), F.col("words"), F.col("lines")
     split = texts(docs, group.alias("group")).withColumns(
-        {"words": words(text), "lines": F.filter(lines(text), lambda line: strip_blanks(line) != "")}
+        {
+            "words": words(text),
+            "lines": F.filter(lines(text), lambda line: strip_blanks(line) != ""),
+        }
     )
     counts = {
         "n_words": F.size(own_words),
@@ -111,7 +114,9 @@ def measure(docs: DataFrame, groups: Sequence[str] = GROUPS) -> DataFrame:
         "n_lines": F.size(own_lines),
         "n_dup_lines": F.size(own_lines) - F.size(F.array_distinct(own_lines)),
         "n_repeat_words": _repeated_words(own_words),
-        "n_stutters": F.size(F.filter(own_words, lambda word, at: word == F.get(own_words, at - 1))),
+        "n_stutters": F.size(
+            F.filter(own_words, lambda word, at: word == F.get(own_words, at - 1))
+        ),
     }
     measured = split.select(
         *IDENTITY, "group", *(count.cast("long").alias(name) for name, count in counts.items())
@@ -150,7 +155,9 @@ def thresholds(sketched: DataFrame, levels: int) -> DataFrame:
         norms = own.join(wider, ["parent", "signal"]).select("group", "signal", *blended)
     return norms.groupBy(F.to_json("group").alias("group_key")).agg(
         *(
-            F.max(F.when(F.col("signal") == signal.name, F.col(name))).alias(f"{signal.name}_{name}")
+            F.max(F.when(F.col("signal") == signal.name, F.col(name))).alias(
+                f"{signal.name}_{name}"
+            )
             for signal in SIGNALS
             for name in ("median", "spread")
         )

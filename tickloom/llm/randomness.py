@@ -59,7 +59,9 @@ class RandomnessModel:
 
         def mean_ratio(own: Column) -> Column:
             steps = F.transform(own, lambda code, at: F.get(own, at - 1) * _ASCII + code)
-            total = F.aggregate(F.array_compact(steps), F.lit(0.0), lambda sum_, at: sum_ + table[at])
+            total = F.aggregate(
+                F.array_compact(steps), F.lit(0.0), lambda sum_, at: sum_ + table[at]
+            )
             return total / F.greatest(F.size(own) - 1, F.lit(1))
 
         return bind(codes, mean_ratio)

@@ -16,7 +16,7 @@ from tickloom.llm.randomness import ALPHABET, RandomnessModel
 
 @dataclass(frozen=True)
 class Shape:
-    """A kind of secret. The secret is the pattern's `group`, which must end where the match ends."""
+    """A kind of secret. The secret is the pattern's `group`, which must end with the match."""
 
     kind: str
     pattern: str
@@ -98,6 +98,8 @@ def _report(ordered: Column) -> Column:
     return F.transform(
         F.filter(ordered, is_news),
         lambda span: F.struct(
-            kinds[span["rank"]].alias("kind"), span["start"].alias("start"), span["end"].alias("end")
+            kinds[
+                span["rank"]
+            ].alias("kind"), span["start"].alias("start"), span["end"].alias("end")
         ),
     )

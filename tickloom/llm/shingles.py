@@ -47,7 +47,7 @@ class Similarity:
             raise ValueError("The width must be positive and the threshold above 0 and at most 1.")
 
     def shingles(self, text: bytes) -> np.ndarray:
-        """The sorted, distinct 64-bit hashes. Too few words make one shingle, and none make none."""
+        """Sorted, distinct hashes. Fewer words than `width`, if any, are one shingle."""
         words = word_hashes(text)
         if 0 < len(words) < self.width:
             words = np.pad(words, (0, self.width - len(words)))
@@ -55,7 +55,7 @@ class Similarity:
         return np.concatenate([hashes[:1], hashes[1:][hashes[1:] != hashes[:-1]]])
 
     def links(self, common, size, other_size):
-        """Whether sets of these sizes with `common` shingles link; for numbers, arrays or columns."""
+        """Whether sets of these sizes with `common` shingles link. Takes arrays or columns."""
         union = size + other_size - common
         return common * self.threshold.denominator >= union * self.threshold.numerator
 
@@ -112,7 +112,9 @@ class Block:
     def all_links(self) -> Iterator[tuple[int, int]]:
         """Every linked pair of a visitor's row and the row of a resident with a smaller node."""
         for visitor in np.flatnonzero(self.is_visitor):
-            yield from ((visitor, row) for row in self._verified(visitor, self._candidates(visitor)))
+            yield from (
+                (visitor, row) for row in self._verified(visitor, self._candidates(visitor))
+            )
 
     def spanning_links(self) -> Iterator[tuple[int, int]]:
         """Enough links to connect what `all_links` connects. Connected sets are not compared."""
@@ -128,7 +130,9 @@ class Block:
 
     def _candidates(self, visitor: int) -> np.ndarray:
         probed = self.lists[self.list_bounds[visitor] : self.list_bounds[visitor + 1]]
-        first, last = (np.searchsorted(self.index_lists, probed, side) for side in ("left", "right"))
+        first, last = (
+            np.searchsorted(self.index_lists, probed, side) for side in ("left", "right")
+        )
         rows = np.unique(self.index_rows[ranges(first, last - first)])
         size, sizes = self.sizes[visitor], self.sizes[rows]
         possible = self.similarity.links(np.minimum(size, sizes), size, sizes)

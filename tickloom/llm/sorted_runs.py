@@ -10,7 +10,9 @@ import numpy as np
 from numpy.lib.stride_tricks import sliding_window_view
 
 
-def cut_strings(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray, width: int) -> np.ndarray:
+def cut_strings(
+    data: np.ndarray, starts: np.ndarray, lengths: np.ndarray, width: int
+) -> np.ndarray:
     """Strings of `data` as zero-padded rows. `data` must reach `width` beyond every start."""
     return sliding_window_view(data, width)[starts] * within(lengths, width)
 
@@ -60,7 +62,9 @@ def merge_runs(
         following = cursors[run] = cursors[run] + 1
         if following < ends[run]:
             lcp = lcps[following]
-            heads[run] = heads[run][:lcp] + tails[tail_bounds[following] : tail_bounds[following + 1]]
+            heads[run] = heads[run][:lcp] + tails[
+                tail_bounds[following] : tail_bounds[following + 1]
+            ]
         else:
             lcp = -1  # An exhausted run loses every match.
         node = (run + n_runs) >> 1

@@ -24,7 +24,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from tickloom.llm.anchors import MAX_WINDOW, MIN_WINDOW, Sites, find_sites, fingerprints, seed_length
+from tickloom.llm.anchors import (
+    MAX_WINDOW,
+    MIN_WINDOW,
+    Sites,
+    find_sites,
+    fingerprints,
+    seed_length,
+)
 from tickloom.llm.arrays import (
     binary_array,
     bounds_of,
@@ -110,7 +117,9 @@ def _shared_sites(originals: DataFrame, total_bytes: int, window: int, sizing: S
     return dealt.applyInArrow(lambda rows: _compare_seeds(rows, crowd), _SHARED_SITES)
 
 
-def _repeated_spans(originals: DataFrame, shared: DataFrame, window: int, sizing: Sizing) -> DataFrame:
+def _repeated_spans(
+    originals: DataFrame, shared: DataFrame, window: int, sizing: Sizing
+) -> DataFrame:
     """Stretches to remove, as `span` = start << 32 | end. They may overlap."""
     n_sites, seeds = shared.agg(F.count("*"), F.collect_list("crowded_seed")).first()
     n_buckets = max(shuffle_partitions(shared), math.ceil(n_sites / sizing.suffixes))
@@ -125,7 +134,7 @@ def _repeated_spans(originals: DataFrame, shared: DataFrame, window: int, sizing
 
 
 def _per_document(rows: DataFrame, value: str) -> DataFrame:
-    """Rows of one document come from all buckets, so combining them before the shuffle is futile."""
+    """A document's rows come from all buckets, so combining them before the shuffle is futile."""
     return rows.repartition(*IDENTITY).groupBy(*IDENTITY).agg(F.collect_set(value).alias(value))
 
 
@@ -144,7 +153,9 @@ def _deal_seeds(block: pa.RecordBatch, window: int, n_buckets: int) -> pa.Record
     order = np.argsort(seeds)
     groups, ids = run_bounds(seeds[order]), places["doc_id"][order]
     settled, weights = np.zeros(len(seeds), bool), np.zeros(len(seeds), np.int32)
-    settled[order] = (_spread(np.minimum, ids, groups) < ids) & (ids < _spread(np.maximum, ids, groups))
+    settled[order] = (_spread(np.minimum, ids, groups) < ids) & (
+        ids < _spread(np.maximum, ids, groups)
+    )
     weights[order[groups[:-1]]] = np.diff(groups)
     settled &= weights == 0
 
@@ -197,7 +208,9 @@ class _RunWriter:
         rows = np.searchsorted(self.bounds, sites.position, "right") - 1
         reach = max(int(sites.before.max()), 1)
         suffixes = cut_strings(self.forwards, sites.position, sites.after, self.window)
-        contexts = cut_strings(self.backwards, self.bounds[-1] - sites.position, sites.before, reach)
+        contexts = cut_strings(
+            self.backwards, self.bounds[-1] - sites.position, sites.before, reach
+        )
         lengths = sites.after.astype(np.uint8)[:, None], sites.before.astype(np.uint8)[:, None]
         content = np.hstack([suffixes, lengths[0], contexts, lengths[1]])
 
@@ -215,7 +228,9 @@ class _RunWriter:
         coded = {
             "lcps": binary_array(lcps.astype(np.uint8), runs),
             "tails": binary_array(tails, bounds_of(after - lcps)[runs]),
-            "contexts": binary_array(contexts[sent][within(before, reach)], bounds_of(before)[runs]),
+            "contexts": binary_array(
+                contexts[sent][within(before, reach)], bounds_of(before)[runs]
+            ),
         }
         yield pa.record_batch({**_by_bucket(buckets, places, sent), **coded})
 
@@ -282,7 +297,9 @@ def _cut_spans(block: pa.RecordBatch) -> pa.RecordBatch:
     per_row = np.searchsorted(starts, origins)
     rows = np.repeat(np.arange(block.num_rows), np.diff(per_row))
     spans = pa.StructArray.from_arrays([starts - origins[rows], ends - origins[rows]], type=_SPAN)
-    edges = np.concatenate([[0], np.column_stack([starts - rows, ends - rows]).ravel(), bounds[-1:]])
+    edges = np.concatenate(
+        [[0], np.column_stack([starts - rows, ends - rows]).ravel(), bounds[-1:]]
+    )
     kept = data[np.repeat(np.arange(len(edges) - 1) % 2 == 0, np.diff(edges))]
     kept_bounds = bounds - bounds_of(ends - starts)[per_row]
     columns = np.diff(bounds), list_array(spans, per_row), binary_array(kept, kept_bounds)

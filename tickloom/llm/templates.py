@@ -55,7 +55,9 @@ class Canonicaliser:
         characters = list(map(chr, range(_CODE_POINTS)))
         self._classes = np.array([_class_of(character) for character in characters], np.uint8)
         self._capitals = np.array([character.istitle() for character in characters])
-        self._folded = np.array([ord(character.casefold()[0]) for character in characters], np.uint32)
+        self._folded = np.array(
+            [ord(character.casefold()[0]) for character in characters], np.uint32
+        )
 
         units = [*UNIT_WORDS, *(f"{word}s" for word in UNIT_WORDS), *UNIT_SIGNS]
         hashes = self._split([*NUMBER_WORDS, *units])[0]

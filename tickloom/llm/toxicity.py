@@ -69,7 +69,7 @@ class ToxicityModel:
         return cls(lexicon, *line)
 
     def score(self, text: Column) -> Column:
-        """The probability that `text` is toxic. A null or empty text scores as one without terms."""
+        """The probability that `text` is toxic. A null or empty text counts as having no terms."""
         return 1 / (1 + F.exp(-self.intercept - self.slope * density(text, self.lexicon)))
 
 
@@ -94,7 +94,9 @@ def _examples(docs: DataFrame, labels: DataFrame) -> DataFrame:
     return rows.join(broadcast_if_small(verdicts), "doc_id").groupBy("text").agg(toxic)
 
 
-def _count_votes(examples: DataFrame, phrases_of: Callable[[list[str]], Iterable[str]]) -> DataFrame:
+def _count_votes(
+    examples: DataFrame, phrases_of: Callable[[list[str]], Iterable[str]]
+) -> DataFrame:
     """Per `phrase`, how often the texts of each class give it: `n_toxic` and `n_clean`."""
 
     def tally(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -103,7 +105,9 @@ def _count_votes(examples: DataFrame, phrases_of: Callable[[list[str]], Iterable
             for text, toxic in zip(block["text"], block["toxic"].to_pylist()):
                 counts[toxic].update(phrases_of(fold(text.as_py())))
             for toxic, counted in counts.items():
-                phrases, own = pa.array(counted.keys(), pa.string()), np.fromiter(counted.values(), int)
+                phrases, own = pa.array(counted.keys(), pa.string()), np.fromiter(
+                    counted.values(), int
+                )
                 columns = {"phrase": phrases, "n_toxic": own * toxic, "n_clean": own * (not toxic)}
                 yield pa.record_batch(columns)
 

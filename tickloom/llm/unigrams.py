@@ -29,7 +29,9 @@ def unigram_scores(
     """
     counts = materialize(count_keys(docs, _tokens, learn_from))
     count = F.col("count")
-    n_tokens, n_kinds = counts.agg(F.coalesce(F.sum(count), F.lit(0)), F.count_if(count > 0)).first()
+    n_tokens, n_kinds = counts.agg(
+        F.coalesce(F.sum(count), F.lit(0)), F.count_if(count > 0)
+    ).first()
     table = counts.withColumns(
         {"log_count": F.log10(count + SMOOTHING), "known": (count > 0).cast("double")}
     )

@@ -180,7 +180,9 @@ def _write_archive(location: str, records: Iterable[warc.Record], captured_at: d
                 digest.update(stored)
         listing = "".join(sorted(index)).encode()
         package.writestr(_INDEX_MEMBER, listing, zipfile.ZIP_DEFLATED, 1)
-        members = (_WARC_MEMBER, digest, size), (_INDEX_MEMBER, hashlib.sha256(listing), len(listing))
+        members = (_WARC_MEMBER, digest, size), (
+            _INDEX_MEMBER, hashlib.sha256(listing), len(listing)
+        )
         resources = [
             {
                 "name": posixpath.basename(name),
@@ -199,7 +201,9 @@ def _locations(archive: str) -> Iterator[dict]:
         with _open(archive) as file:
             members = list(read_directory(file))
             stored = {
-                member.name.removeprefix("archive/"): (data_offset(file, member), member.stored_bytes)
+                member.name.removeprefix("archive/"): (
+                    data_offset(file, member), member.stored_bytes
+                )
                 for member in members
                 if member.name.startswith("archive/") and member.method == STORED
             }
@@ -210,7 +214,9 @@ def _locations(archive: str) -> Iterator[dict]:
                 offset, length = int(entry["offset"]), int(entry["length"])
                 if not 0 <= offset < offset + length <= size:
                     raise ArchiveError(f"the index points outside {entry['filename']}")
-                yield dict(archive=archive, url=entry.get("url"), offset=start + offset, length=length)
+                yield dict(
+                    archive=archive, url=entry.get("url"), offset=start + offset, length=length
+                )
     except (ValueError, KeyError, zlib.error) as error:
         raise ArchiveError(f"{archive}: {error}") from error
 
@@ -223,7 +229,9 @@ def _index_entries(file: pa.NativeFile, members: list[Member]) -> Iterator[dict]
         start = data_offset(file, index)
         end = start + index.stored_bytes
         chunks = (
-            file.read_at(min(STRETCH_BYTES, end - at), at) for at in range(start, end, STRETCH_BYTES)
+            file.read_at(min(STRETCH_BYTES, end - at), at) for at in range(
+                start, end, STRETCH_BYTES
+            )
         )
         if index.method == DEFLATED:
             chunks = _inflate(chunks, -zlib.MAX_WBITS)

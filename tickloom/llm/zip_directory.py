@@ -45,7 +45,9 @@ def read_directory(file: NativeFile) -> Iterator[Member]:
         name = directory[at + _CENTRAL_BYTES : extra_at].decode(encoding)
         if flags & _ENCRYPTED_FLAG:
             raise ArchiveError(f"member {name} is encrypted")
-        _, stored, header = _widen([plain, stored, header], directory[extra_at : extra_at + n_extra])
+        _, stored, header = _widen(
+            [plain, stored, header], directory[extra_at : extra_at + n_extra]
+        )
         yield Member(name, method, header, stored)
         at = extra_at + n_extra + n_comment
 
