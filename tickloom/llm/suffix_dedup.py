@@ -15,51 +15,22 @@ is too frequent for one bucket are sent as suffixes of their own and dealt by al
 """
 
 import math
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from tickloom.llm.anchors import (
-    MAX_WINDOW,
-    MIN_WINDOW,
-    Sites,
-    find_sites,
-    fingerprints,
-    seed_length,
-)
-from tickloom.llm.arrays import (
-    binary_array,
-    bounds_of,
-    flat_bytes,
-    flat_lists,
-    list_array,
-    ranges,
-    run_bounds,
-    text_blocks,
-)
+from tickloom.llm import suffix_exchange as exchange
+from tickloom.llm.anchors import MAX_WINDOW, MIN_WINDOW
+from tickloom.llm.arrays import text_blocks
 from tickloom.llm.documents import IDENTITY, texts, without
 from tickloom.llm.groups import later_holders, shuffle_partitions
-from tickloom.llm.sorted_runs import common_prefixes, cut_strings, merge_runs, sort_order, within
+from tickloom.operators.joins import broadcast_if_small
 from tickloom.sources.storage import materialize, release
 
-# The seeds that count as crowded are broadcast, so there are never more of them than this.
-MAX_CROWDED_SEEDS = 1_000_000
-
-_PLACES = "doc_id array<long>, text_hash array<long>, site array<long>"
-_SEEDS = f"bucket long, {_PLACES}, seed array<long>, weight array<int>"
-_SHARED_SITES = "doc_id long, text_hash long, site long, crowded_seed long"
-_RUNS = f"bucket long, {_PLACES}, lcps binary, tails binary, contexts binary"
-_SPANS = "doc_id long, text_hash long, span long"
-_SPAN = pa.struct({"start": pa.int64(), "end": pa.int64()})
-_CUT = pa.schema(
-    {"doc_id": pa.int64(), "n_bytes": pa.int64(), "spans": pa.list_(_SPAN), "kept": pa.binary()}
-)
-
 
 @dataclass(frozen=True)
 class Sizing:
@@ -99,224 +70,58 @@ def remove_repeated_passages(
     release(digests, copies, shared)
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return map(_cut_spans, text_blocks(batches, sizing.text_bytes))
+        return map(exchange.cut_spans, text_blocks(batches, sizing.text_bytes))
 
-    return texts(docs).join(removed, IDENTITY, "left").mapInArrow(cut, from_arrow_schema(_CUT))
+    marked = texts(docs).join(removed, IDENTITY, "left")
+    return marked.mapInArrow(cut, from_arrow_schema(exchange.CUT))
 
 
 def _shared_sites(originals: DataFrame, total_bytes: int, window: int, sizing: Sizing) -> DataFrame:
-    """Each `site` whose seed two documents have. One site of each `crowded_seed` names it."""
-    n_buckets = max(shuffle_partitions(originals), math.ceil(total_bytes / sizing.text_bytes))
-    crowd = max(sizing.suffixes, total_bytes // MAX_CROWDED_SEEDS)
+    """Each `site` whose `seed` two documents have."""
+    n_buckets = _bucket_count(originals, total_bytes / sizing.text_bytes)
 
     def send(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in text_blocks(batches, sizing.text_bytes):
-            yield _deal_seeds(block, window, n_buckets)
+            yield exchange.deal_seeds(block, window, n_buckets)
 
-    dealt = originals.mapInArrow(send, _SEEDS).groupBy("bucket")
-    return dealt.applyInArrow(lambda rows: _compare_seeds(rows, crowd), _SHARED_SITES)
+    def receive(rows: pa.Table) -> pa.Table:
+        return exchange.compare_seeds(rows, crowd=sizing.suffixes)
+
+    return _in_buckets(originals.mapInArrow(send, exchange.SEEDS), receive, exchange.SHARED_SITES)
 
 
 def _repeated_spans(
     originals: DataFrame, shared: DataFrame, window: int, sizing: Sizing
 ) -> DataFrame:
-    """Stretches to remove, as `span` = start << 32 | end. They may overlap."""
-    n_sites, seeds = shared.agg(F.count("*"), F.collect_list("crowded_seed")).first()
-    n_buckets = max(shuffle_partitions(shared), math.ceil(n_sites / sizing.suffixes))
-    crowded = np.array(seeds, np.int64)
+    """Stretches to remove. They may overlap."""
+    n_buckets = _bucket_count(shared, shared.count() / sizing.suffixes)
+    crowded = materialize(shared.where("heads_crowd").select("seed", F.lit(-1).alias("sign")))
+    signed = F.col("site") * F.coalesce("sign", F.lit(1))
+    sites = shared.join(broadcast_if_small(crowded), "seed", "left").withColumn("site", signed)
 
     def send(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in text_blocks(batches, sizing.text_bytes):
-            yield from _RunWriter(block, window, n_buckets, crowded).runs(sizing.suffixes)
+            yield from exchange.RunWriter(block, window, n_buckets).runs(sizing.suffixes)
 
-    runs = originals.join(_per_document(shared, "site"), IDENTITY).mapInArrow(send, _RUNS)
-    return runs.groupBy("bucket").applyInArrow(lambda rows: _merge_bucket(rows, window), _SPANS)
+    def receive(rows: pa.Table) -> pa.Table:
+        return exchange.merge_bucket(rows, window)
 
+    runs = originals.join(_per_document(sites, "site"), IDENTITY).mapInArrow(send, exchange.RUNS)
+    return _in_buckets(runs, receive, exchange.SPANS)
 
-def _per_document(rows: DataFrame, value: str) -> DataFrame:
-    """A document's rows come from all buckets, so combining them before the shuffle is futile."""
-    return rows.repartition(*IDENTITY).groupBy(*IDENTITY).agg(F.collect_set(value).alias(value))
 
+def _bucket_count(rows: DataFrame, needed: float) -> int:
+    """At least `needed` buckets, and equally many for every task."""
+    tasks = shuffle_partitions(rows)
+    return tasks * max(math.ceil(needed / tasks), 1)
 
-def _deal_seeds(block: pa.RecordBatch, window: int, n_buckets: int) -> pa.RecordBatch:
-    """One row per bucket. Negative buckets carry sites that are already known to be shared.
 
-    Of the texts that have a seed, only the first and the last go to the seed's bucket. That is
-    enough for the bucket to see that the seed is shared.
-    """
-    data, bounds = flat_bytes(block["text"])
-    sites = find_sites(data, bounds, window)
-    seeds = fingerprints(data, sites.position, seed_length(window))
-    rows = np.searchsorted(bounds, sites.position, "right") - 1
-    places = _places(block, rows, sites.moved(-bounds[rows]))
-
-    order = np.argsort(seeds)
-    groups, ids = run_bounds(seeds[order]), places["doc_id"][order]
-    settled, weights = np.zeros(len(seeds), bool), np.zeros(len(seeds), np.int32)
-    settled[order] = (_spread(np.minimum, ids, groups) < ids) & (
-        ids < _spread(np.maximum, ids, groups)
-    )
-    weights[order[groups[:-1]]] = np.diff(groups)
-    settled &= weights == 0
-
-    buckets = np.where(settled, ~(places["text_hash"] % n_buckets), seeds % n_buckets)
-    columns = {**places, "seed": seeds * ~settled, "weight": weights}
-    return pa.record_batch(_by_bucket(buckets, columns, np.argsort(buckets, kind="stable")))
-
-
-def _compare_seeds(rows: pa.Table, crowd: int) -> pa.Table:
-    places = {name: flat_lists(rows[name])[0] for name in (*IDENTITY, "site")}
-    seeds, weights = flat_lists(rows["seed"])[0], flat_lists(rows["weight"])[0]
-    shared, crowded = np.ones(len(seeds), bool), np.zeros(len(seeds), bool)
-    if rows["bucket"][0].as_py() >= 0:
-        order = np.argsort(seeds)
-        groups, ids = run_bounds(seeds[order]), places["doc_id"][order]
-        shared[order] = _spread(np.minimum, ids, groups) < _spread(np.maximum, ids, groups)
-        totals = np.add.reduceat(weights[order], groups[:-1], dtype=np.int64)
-        crowded[order[groups[:-1]]] = totals > crowd
-    return pa.table({**places, "crowded_seed": pa.array(seeds, mask=~crowded)}).filter(shared)
-
-
-class _RunWriter:
-    """Turns the sites of a block of texts into sorted, front-coded runs."""
-
-    def __init__(self, block: pa.RecordBatch, window: int, n_buckets: int, crowded: np.ndarray):
-        self.block, self.window, self.n_buckets, self.crowded = block, window, n_buckets, crowded
-        data, self.bounds = flat_bytes(block["text"])
-        self.forwards, self.backwards = np.pad(data, (0, window)), np.pad(data[::-1], (0, window))
-
-    def runs(self, at_once: int) -> Iterator[pa.RecordBatch]:
-        packed, per_row = flat_lists(pa.chunked_array([self.block["site"]]))
-        starts = np.repeat(self.bounds[:-1], np.diff(per_row))
-        sites, buckets = self._deal(Sites.unpack(packed).moved(starts))
-        for first in range(0, len(buckets), at_once):
-            part = slice(first, first + at_once)
-            yield from self._sorted(sites.take(part), buckets[part])
-
-    def _deal(self, sites: Sites) -> tuple[Sites, np.ndarray]:
-        """The bucket of each site, after those with crowded seeds are replaced by their windows."""
-        seeds = fingerprints(self.forwards, sites.position, seed_length(self.window))
-        is_crowded = np.isin(seeds, self.crowded)
-        position, before, after = sites.take(is_crowded)
-        starts = ranges(position - before, before + after - self.window + 1)
-        windows = Sites(starts, np.zeros_like(starts), np.full_like(starts, self.window))
-        hashes = np.append(seeds[~is_crowded], fingerprints(self.forwards, starts, self.window))
-        return Sites(*map(np.append, sites.take(~is_crowded), windows)), hashes % self.n_buckets
-
-    def _sorted(self, sites: Sites, buckets: np.ndarray) -> Iterator[pa.RecordBatch]:
-        """The runs, and in negative buckets the sites that an earlier text here has in full."""
-        rows = np.searchsorted(self.bounds, sites.position, "right") - 1
-        reach = max(int(sites.before.max()), 1)
-        suffixes = cut_strings(self.forwards, sites.position, sites.after, self.window)
-        contexts = cut_strings(
-            self.backwards, self.bounds[-1] - sites.position, sites.before, reach
-        )
-        lengths = sites.after.astype(np.uint8)[:, None], sites.before.astype(np.uint8)[:, None]
-        content = np.hstack([suffixes, lengths[0], contexts, lengths[1]])
-
-        order = sort_order(buckets.astype(">u4"), content)
-        equals = run_bounds(content.view(f"S{content.shape[1]}").ravel()[order])
-        places = _places(self.block, rows, sites.moved(-self.bounds[rows]))
-        ids = places["doc_id"][order]
-        is_settled = _spread(np.minimum, ids, equals) < ids
-
-        sent = order[~is_settled]
-        before, after, runs = sites.before[sent], sites.after[sent], run_bounds(buckets[sent])
-        lcps = common_prefixes(suffixes[sent], after)
-        lcps[runs[:-1]] = 0
-        tails = suffixes[sent][within(after, self.window) & ~within(lcps, self.window)]
-        coded = {
-            "lcps": binary_array(lcps.astype(np.uint8), runs),
-            "tails": binary_array(tails, bounds_of(after - lcps)[runs]),
-            "contexts": binary_array(
-                contexts[sent][within(before, reach)], bounds_of(before)[runs]
-            ),
-        }
-        yield pa.record_batch({**_by_bucket(buckets, places, sent), **coded})
-
-        homes = ~(places["text_hash"] % self.n_buckets)
-        settled = order[is_settled]
-        listed = _by_bucket(homes, places, settled[np.argsort(homes[settled], kind="stable")])
-        nothing = pa.nulls(len(listed["bucket"]), pa.binary())
-        yield pa.record_batch({**listed, **dict.fromkeys(coded, nothing)})
-
-
-def _merge_bucket(rows: pa.Table, window: int) -> pa.Table:
-    (ids, runs), hashes = flat_lists(rows["doc_id"]), flat_lists(rows["text_hash"])[0]
-    sites = Sites.unpack(flat_lists(rows["site"])[0])
-    if rows["bucket"][0].as_py() >= 0:
-        lcps, tails, context_bytes = (
-            flat_bytes(rows[name].combine_chunks())[0] for name in ("lcps", "tails", "contexts")
-        )
-        tail_bounds = bounds_of(sites.after - lcps).tolist()
-        order, lcps = merge_runs(lcps.tobytes(), tails.tobytes(), tail_bounds, runs.tolist())
-        contexts = np.zeros((len(ids), max(sites.before.max(), 1)), np.uint8)
-        contexts[within(sites.before, contexts.shape[1])] = context_bytes
-        ids, hashes = ids[order], hashes[order]
-        sites = _repeated_parts(sites.take(order), ids, lcps, contexts[order], window)
-    spans = (sites.position - sites.before) << 32 | (sites.position + sites.after)
-    return pa.table({"doc_id": ids, "text_hash": hashes, "span": spans}).filter(sites.after > 0)
-
-
-def _repeated_parts(
-    sites: Sites, ids: np.ndarray, lcps: np.ndarray, contexts: np.ndarray, window: int
-) -> Sites:
-    """Sites in suffix order, shrunk to the windows that a smaller id has, or to nothing.
-
-    Two windows that start `lead` bytes before their anchors are equal if the suffixes share
-    `window - lead` bytes and the reversed contexts share `lead`. In either sorted order, strings
-    that share a prefix are neighbours up to the next smaller LCP.
-    """
-    by_context = sort_order(contexts, sites.before.astype(np.uint8))
-    context_lcps = common_prefixes(contexts[by_context], sites.before[by_context])
-    context_rank = np.argsort(by_context)
-
-    before, after = np.zeros_like(sites.before), np.zeros_like(sites.after)
-    for lead in range(contexts.shape[1] + 1):
-        active = np.flatnonzero((sites.before >= lead) & (sites.after >= window - lead))
-        suffix_class = np.cumsum(lcps < window - lead)[active]
-        classes = suffix_class << 32 | np.cumsum(context_lcps < lead)[context_rank[active]]
-        order = np.argsort(classes, kind="stable")
-        active = active[order]
-        later = active[_spread(np.minimum, ids[active], run_bounds(classes[order])) < ids[active]]
-        before[later], after[later] = lead, np.maximum(after[later], window - lead)
-    return Sites(sites.position, before, after)
-
-
-def _cut_spans(block: pa.RecordBatch) -> pa.RecordBatch:
-    data, bounds = flat_bytes(block["text"])
-    packed, per_row = flat_lists(pa.chunked_array([block["span"].fill_null([])]))
-    # Texts are set one byte apart, so that the spans of neighbours cannot touch.
-    origins = bounds + np.arange(len(bounds))
-    origin = np.repeat(origins[:-1], np.diff(per_row))
-    starts, ends = np.sort(origin + (packed >> 32)), np.sort(origin + (packed & 0xFFFFFFFF))
-    gaps = np.ones(len(packed) + 1, bool)
-    gaps[1:-1] = starts[1:] > ends[:-1]
-    starts, ends = starts[gaps[:-1]], ends[gaps[1:]]
-
-    per_row = np.searchsorted(starts, origins)
-    rows = np.repeat(np.arange(block.num_rows), np.diff(per_row))
-    spans = pa.StructArray.from_arrays([starts - origins[rows], ends - origins[rows]], type=_SPAN)
-    edges = np.concatenate(
-        [[0], np.column_stack([starts - rows, ends - rows]).ravel(), bounds[-1:]]
-    )
-    kept = data[np.repeat(np.arange(len(edges) - 1) % 2 == 0, np.diff(edges))]
-    kept_bounds = bounds - bounds_of(ends - starts)[per_row]
-    columns = np.diff(bounds), list_array(spans, per_row), binary_array(kept, kept_bounds)
-    return pa.record_batch([block["doc_id"], *columns], schema=_CUT)
-
-
-def _places(block: pa.RecordBatch, rows: np.ndarray, sites: Sites) -> dict[str, np.ndarray]:
-    return {**{name: block[name].to_numpy()[rows] for name in IDENTITY}, "site": sites.pack()}
-
-
-def _by_bucket(buckets: np.ndarray, columns: dict[str, np.ndarray], order: np.ndarray) -> dict:
-    """The entries in `order`, which keeps buckets together, as one row of lists per bucket."""
-    runs = run_bounds(buckets[order])
-    lists = {name: list_array(values[order], runs) for name, values in columns.items()}
-    return {"bucket": buckets[order[runs[:-1]]], **lists}
-
-
-def _spread(reduction: np.ufunc, values: np.ndarray, groups: np.ndarray) -> np.ndarray:
-    """For each value, the reduction of its group."""
-    return np.repeat(reduction.reduceat(values, groups[:-1]), np.diff(groups))
+def _in_buckets(rows: DataFrame, receive: Callable[[pa.Table], pa.Table], schema: str) -> DataFrame:
+    """Buckets are dealt to tasks in turn. They are too few for a hash to spread them evenly."""
+    dealt = rows.repartitionById(shuffle_partitions(rows), "bucket")
+    return dealt.groupBy("bucket").applyInArrow(receive, schema)
+
+
+def _per_document(rows: DataFrame, value: str) -> DataFrame:
+    """A document's rows come from all buckets, so combining them before the shuffle is futile."""
+    return rows.repartition(*IDENTITY).groupBy(*IDENTITY).agg(F.collect_set(value).alias(value))

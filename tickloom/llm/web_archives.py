@@ -293,7 +293,7 @@ def _open(location: str) -> pa.NativeFile:
 
 
 def _resolve(location: str) -> tuple[fs.FileSystem, str]:
-    """Spark names local files without the escapes that a URI would need."""
+    """Spark names local files without the escapes that a URI would need, and S3 as `s3a`."""
     if location.startswith(("file:", "/")):
         return fs.LocalFileSystem(), "/" + location.removeprefix("file:").lstrip("/")
-    return fs.FileSystem.from_uri(location)
+    return fs.FileSystem.from_uri(location.replace("s3a://", "s3://", 1))
