@@ -6,7 +6,7 @@ share is cut: a group without junk loses nothing. Only built-in functions are us
 once, and they are never shuffled to be judged.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -153,15 +153,13 @@ def thresholds(sketched: DataFrame, levels: int) -> DataFrame:
         )
         own = _norms(sketched, level).withColumn("parent", F.slice("group", 1, level - 1))
         norms = own.join(wider, ["parent", "signal"]).select("group", "signal", *blended)
-    return norms.groupBy(F.to_json("group").alias("group_key")).agg(
-        *(
-            F.max(F.when(F.col("signal") == signal.name, F.col(name))).alias(
-                f"{signal.name}_{name}"
-            )
-            for signal in SIGNALS
-            for name in ("median", "spread")
-        )
-    )
+    columns = {
+        f"{signal.name}_{name}": F.when(F.col("signal") == signal.name, F.col(name))
+        for signal in SIGNALS
+        for name in ("median", "spread")
+    }
+    by_group = norms.groupBy(F.to_json("group").alias("group_key"))
+    return by_group.agg(*(F.max(value).alias(name) for name, value in columns.items()))
 
 
 def _norms(sketched: DataFrame, level: int) -> DataFrame:
@@ -180,26 +178,41 @@ def _deviation(signal: Signal) -> Column:
 
 
 def _repeated_words(own_words: Column) -> Column:
-    """Hashes clear most texts. Only those with a repeated hash have their windows sorted."""
-    starts = F.slice(own_words, 1, F.greatest(F.size(own_words) - REPEAT_WINDOW + 1, F.lit(0)))
+    """Hashes clear most texts and most windows. Only windows with equal hashes are compared."""
 
-    def window(at: Column) -> list[Column]:
-        return [own_words[at + step] for step in range(REPEAT_WINDOW)]
+    def spelled(key: Column) -> Column:
+        at = key.bitwiseAND(2**31 - 1).cast("int")
+        window = F.concat_ws(" ", F.slice(own_words, at + 1, REPEAT_WINDOW))
+        return F.struct(window.alias("words"), at.alias("at"))
 
-    hashes = F.transform(starts, lambda _, at: F.xxhash64(*window(at)))
-    windows = F.transform(
-        starts, lambda _, at: F.struct(F.concat_ws(" ", *window(at)).alias("words"), at.alias("at"))
-    )
-    covered = bind(bind(F.sort_array(windows), _repeated_starts), _covered_words)
-    return F.when(F.size(F.array_distinct(hashes)) == F.size(starts), 0).otherwise(covered)
+    def count(hashes: Column) -> Column:
+        keys = F.transform(hashes, lambda own, at: F.shiftleft(own, 32) + at)
+        suspects = _twins(keys, lambda key: F.shiftright(key, 32))
+        repeats = _twins(F.transform(suspects, spelled), lambda suspect: suspect["words"])
+        covered = bind(F.sort_array(repeats["at"]), _covered_words)
+        return F.when(F.size(F.array_distinct(hashes)) == F.size(hashes), 0).otherwise(covered)
+
+    return bind(bind(F.transform(own_words, lambda word: F.crc32(word)), _window_hashes), count)
+
+
+def _window_hashes(checksums: Column) -> Column:
+    def combined(first: Column, at: Column) -> Column:
+        return sum((F.shiftleft(checksums[at + n], n) for n in range(1, REPEAT_WINDOW)), first)
+
+    n_windows = F.greatest(F.size(checksums) - REPEAT_WINDOW + 1, F.lit(0))
+    return F.transform(F.slice(checksums, 1, n_windows), combined)
+
+
+def _twins(items: Column, head: Callable[[Column], Column]) -> Column:
+    """The `items` whose `head`, the part that sorts first, occurs more than once."""
 
+    def among(ordered: Column) -> Column:
+        def has_twin(item: Column, rank: Column) -> Column:
+            return head(item).isin(head(F.get(ordered, rank - 1)), head(F.get(ordered, rank + 1)))
 
-def _repeated_starts(ordered: Column) -> Column:
-    def has_twin(window: Column, rank: Column) -> Column:
-        before, after = F.get(ordered, rank - 1), F.get(ordered, rank + 1)
-        return (window["words"] == before["words"]) | (window["words"] == after["words"])
+        return F.filter(ordered, has_twin)
 
-    return F.sort_array(F.filter(ordered, has_twin)["at"])
+    return bind(F.sort_array(items), among)
 
 
 def _covered_words(starts: Column) -> Column:
