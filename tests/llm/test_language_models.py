@@ -25,9 +25,8 @@ class TextbookTree:
     """Predicts a bit as the ratio of the tree's weighted probabilities with and without it."""
 
     def __init__(self, texts, depth):
-        self.depth, self.counts, self.children = depth, defaultdict(
-            lambda: [0, 0]
-        ), defaultdict(set)
+        self.depth = depth
+        self.counts, self.children = defaultdict(lambda: [0, 0]), defaultdict(set)
         self.log_estimates = defaultdict(float)
         for context, prefix, bit in (each for text in texts for each in decisions(text, depth)):
             for start in range(depth + 1):

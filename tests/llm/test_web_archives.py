@@ -2,6 +2,7 @@ import gzip
 import io
 import json
 import zipfile
+from collections import Counter
 from datetime import datetime, timezone
 
 import pyarrow as pa
@@ -12,7 +13,13 @@ from pyspark.sql import functions as F
 from tests.llm import corpora
 from tests.llm.corpora import bag, prose, sha256
 from tickloom.llm import jobs, reference_sql, warc
-from tickloom.llm.web_archives import list_archives, locate_records, read_records, write_archives
+from tickloom.llm.web_archives import (
+    list_archives,
+    locate_records,
+    read_records,
+    with_revisited_payloads,
+    write_archives,
+)
 from tickloom.llm.zip_directory import STORED, ArchiveError, data_offset, read_directory
 
 # Made up for the test: a payload that looks like the end of one record and the start of another.
@@ -53,6 +60,12 @@ def test_made_up_pages_match_sql(spark, tmp_path, rows):
     assert bag(jobs.archive_round_trip(spark, corpus)) == expected
 
 
+def test_every_page_comes_back_byte_for_byte(spark, tmp_path):
+    write_archives(spark.createDataFrame(pages_table(PAGES)), str(tmp_path))
+    found = with_revisited_payloads(read_folder(spark, tmp_path)).select("page_id", "payload")
+    assert bag(found) == Counter((page_id, (html or "").encode()) for page_id, _, html in PAGES)
+
+
 def test_archives_are_sound_zips_and_leftovers_of_lost_tasks_are_ignored(spark, tmp_path):
     rows = [(n, f"https://example.org/{n}", prose(n, 50)) for n in range(10)]
     folder = tmp_path / "with blank"

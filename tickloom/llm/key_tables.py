@@ -36,9 +36,8 @@ def count_keys(docs: DataFrame, keys_of: KeysOf, learn_from: Column) -> DataFram
         held = []
         for block in text_blocks(batches, _BLOCK_BYTES):
             for learned in (True, False):
-                keys = np.sort(
-                    keys_of(block["text"].filter(pc.equal(block["learned"], learned)))[0]
-                )
+                chosen = block["text"].filter(pc.equal(block["learned"], learned))
+                keys = np.sort(keys_of(chosen)[0])
                 runs = run_bounds(keys)
                 held.append((keys[runs[:-1]], np.diff(runs), np.diff(runs) * learned))
             if sum(len(part[0]) for part in held) > _HELD_COUNTS:
@@ -84,10 +83,9 @@ def sum_values(
             }
             yield pa.record_batch({**{name: block[name] for name in IDENTITY}, **found})
 
-    schema = "doc_id long, text_hash long, n_keys long, rare array<long>"
-    looked_up = texts(docs).mapInArrow(
-        look_up, ", ".join([schema, *(f"{v} double" for v in values)])
-    )
+    doubles = ", ".join(f"{name} double" for name in values)
+    schema = f"doc_id long, text_hash long, n_keys long, rare array<long>, {doubles}"
+    looked_up = texts(docs).mapInArrow(look_up, schema)
     partial = materialize(looked_up.withColumn("row", F.monotonically_increasing_id()))
     shared.destroy()
 

@@ -98,8 +98,8 @@ def _report(ordered: Column) -> Column:
     return F.transform(
         F.filter(ordered, is_news),
         lambda span: F.struct(
-            kinds[
-                span["rank"]
-            ].alias("kind"), span["start"].alias("start"), span["end"].alias("end")
+            kinds[span["rank"]].alias("kind"),
+            span["start"].alias("start"),
+            span["end"].alias("end"),
         ),
     )

@@ -62,9 +62,8 @@ def merge_runs(
         following = cursors[run] = cursors[run] + 1
         if following < ends[run]:
             lcp = lcps[following]
-            heads[run] = heads[run][:lcp] + tails[
-                tail_bounds[following] : tail_bounds[following + 1]
-            ]
+            tail = tails[tail_bounds[following] : tail_bounds[following + 1]]
+            heads[run] = heads[run][:lcp] + tail
         else:
             lcp = -1  # An exhausted run loses every match.
         node = (run + n_runs) >> 1

@@ -105,9 +105,8 @@ def _count_votes(
             for text, toxic in zip(block["text"], block["toxic"].to_pylist()):
                 counts[toxic].update(phrases_of(fold(text.as_py())))
             for toxic, counted in counts.items():
-                phrases, own = pa.array(counted.keys(), pa.string()), np.fromiter(
-                    counted.values(), int
-                )
+                phrases = pa.array(counted.keys(), pa.string())
+                own = np.fromiter(counted.values(), np.int64)
                 columns = {"phrase": phrases, "n_toxic": own * toxic, "n_clean": own * (not toxic)}
                 yield pa.record_batch(columns)
 

@@ -32,7 +32,7 @@ from tickloom.llm.zip_directory import (
     data_offset,
     read_directory,
 )
-from tickloom.operators.joins import broadcast_if_small
+from tickloom.operators.joins import broadcast_if_small, restrict_to
 from tickloom.sources.storage import exists, materialize, release
 
 # An archive is closed after this many records, which bounds the index that a task holds.
@@ -142,6 +142,16 @@ def read_records(locations: DataFrame) -> DataFrame:
     return ordered.mapInArrow(read, from_arrow_schema(_RECORDS))
 
 
+def with_revisited_payloads(records: DataFrame) -> DataFrame:
+    """`records` of `read_records`, in which revisits have the payload of a response among them."""
+    key, is_revisit = "payload_digest", F.col("record_type").eqNullSafe("revisit")
+    revisits, others = materialize(records.where(is_revisit)), records.where(~is_revisit)
+    originals = restrict_to(others, revisits.select(key).distinct()).dropDuplicates([key])
+    # As a table of its own, this side lets adaptive execution split a much revisited payload.
+    payloads = materialize(originals.select(key, "payload"))
+    return others.unionByName(revisits.drop("payload").join(payloads, key, "left"))
+
+
 def _as_records(pages: DataFrame, min_revisit_bytes: int) -> DataFrame:
     payload = F.coalesce("html", F.lit("")).cast("binary")
     captures = pages.select(
@@ -180,9 +190,10 @@ def _write_archive(location: str, records: Iterable[warc.Record], captured_at: d
                 digest.update(stored)
         listing = "".join(sorted(index)).encode()
         package.writestr(_INDEX_MEMBER, listing, zipfile.ZIP_DEFLATED, 1)
-        members = (_WARC_MEMBER, digest, size), (
-            _INDEX_MEMBER, hashlib.sha256(listing), len(listing)
-        )
+        members = [
+            (_WARC_MEMBER, digest, size),
+            (_INDEX_MEMBER, hashlib.sha256(listing), len(listing)),
+        ]
         resources = [
             {
                 "name": posixpath.basename(name),
@@ -201,18 +212,16 @@ def _locations(archive: str) -> Iterator[dict]:
         with _open(archive) as file:
             members = list(read_directory(file))
             stored = {
-                member.name.removeprefix("archive/"): (
-                    data_offset(file, member), member.stored_bytes
-                )
+                member.name.removeprefix("archive/"): (member, data_offset(file, member))
                 for member in members
                 if member.name.startswith("archive/") and member.method == STORED
             }
             for entry in _index_entries(file, members):
                 if entry["filename"] not in stored:
                     raise ArchiveError(f"{entry['filename']} is not a stored member")
-                start, size = stored[entry["filename"]]
+                member, start = stored[entry["filename"]]
                 offset, length = int(entry["offset"]), int(entry["length"])
-                if not 0 <= offset < offset + length <= size:
+                if not 0 <= offset < offset + length <= member.stored_bytes:
                     raise ArchiveError(f"the index points outside {entry['filename']}")
                 yield dict(
                     archive=archive, url=entry.get("url"), offset=start + offset, length=length
@@ -228,11 +237,8 @@ def _index_entries(file: pa.NativeFile, members: list[Member]) -> Iterator[dict]
     for index in indexes:
         start = data_offset(file, index)
         end = start + index.stored_bytes
-        chunks = (
-            file.read_at(min(STRETCH_BYTES, end - at), at) for at in range(
-                start, end, STRETCH_BYTES
-            )
-        )
+        starts = range(start, end, STRETCH_BYTES)
+        chunks = (file.read_at(min(STRETCH_BYTES, end - at), at) for at in starts)
         if index.method == DEFLATED:
             chunks = _inflate(chunks, -zlib.MAX_WBITS)
         if index.name.endswith(".gz"):
