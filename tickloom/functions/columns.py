@@ -26,7 +26,7 @@ def all_of(conditions: Iterable[Column]) -> Column:
 
 
 def any_of(conditions: Iterable[Column]) -> Column:
-    return reduce(operator.or_, conditions)
+    return reduce(operator.or_, conditions, F.lit(False))
 
 
 def none_null(*names: str) -> Column:

@@ -109,13 +109,11 @@ def members(data: ColumnOrName, parents: Sequence[str], keys: Sequence[str]) ->
 def _parsed_members(text: Column, parents: Sequence[str], keys: Sequence[str]) -> Column:
     """`members` of any text, through Spark's variant parser."""
     tag = F.md5(text)
+    quoted_number = F.concat(F.lit('"'), tag, F.lit('([^"]*+)"'))
 
     def json_text(value: Column) -> Column:
-        written = F.to_json(value)
-        unquoted = F.regexp_replace(
-            written, F.concat(F.lit('"'), tag, F.lit('([^"]*+)"')), F.lit("$1")
-        )
-        return F.coalesce(unquoted, F.lit(ABSENT))
+        restored = F.regexp_replace(F.to_json(value), quoted_number, F.lit("$1"))
+        return F.coalesce(restored, F.lit(ABSENT))
 
     def pick(found: Column) -> Column:
         return F.transform(F.lit(list(keys)), lambda key: json_text(found[key]))

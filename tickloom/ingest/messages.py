@@ -54,10 +54,10 @@ def decode(
 
     # `from_json` takes bare numbers through a double. Where that matters, they are read again.
     amounts = [field.name for field in feed.fields_of(Kind.AMOUNT)]
-    overflows = (F.col("_message")[name].endswith('Infinity"') for name in amounts)
-    matters = F.col("_text").rlike(r":\s*-?\d++[.eE]") if exact else any_of(
-        [F.lit(False), *overflows]
-    )
+    if exact:
+        matters = F.col("_text").rlike(r":\s*-?\d++[.eE]")
+    else:
+        matters = any_of(F.col("_message")[name].endswith('Infinity"') for name in amounts)
     as_written = F.from_json(quote_numbers("_text"), schema, _PARSING)
     reread = F.when(none_null("_message") & matters, as_written).otherwise(F.col("_message"))
 

@@ -59,9 +59,8 @@ def _leading_eigenpair(matrix: DataFrame, symbols: DataFrame) -> tuple[float, Da
         if values is not None:
             allowed = max(_TOLERANCE * (values[0] - values[1]), _ROUNDING * values[0])
             if np.sqrt(inner[0, 0]) <= allowed:
-                return float(values[0]), state.select(
-                    "symbol", F.col("row")[_WIDTH].alias("loading")
-                )
+                loading = F.col("row")[_WIDTH].alias("loading")
+                return float(values[0]), state.select("symbol", loading)
 
         values, best = _ritz_pairs(inner, across)
         steps, nothing = best.copy(), np.zeros_like(best)

@@ -144,7 +144,8 @@ def _sweep(
     ends = map_packed(work, own_ends, f"{place}, length long, end {array}, kept {array}")
     starts = map_packed(in_order(ends), hand_on, f"{place}, earlier long, state {array}")
     started = work.join(starts, ["symbol", "block"])
-    parts = map_packed(started, summaries, f"{_SEARCH_SCHEMA}, block long, summary {array}", 16)
+    part_schema = f"{_SEARCH_SCHEMA}, block long, summary {array}"
+    parts = map_packed(started, summaries, part_schema, rows_per_batch=16)
     return map_packed(in_order(parts), finished, schema)
 
 
@@ -181,9 +182,9 @@ def _pooled(*parts: np.ndarray) -> np.ndarray:
 
 
 def _search_grid(
-    symbol: SimpleNamespace, parts: Iterable[np.ndarray], conclude: Callable[
-        [np.ndarray], np.ndarray
-    ]
+    symbol: SimpleNamespace,
+    parts: Iterable[np.ndarray],
+    conclude: Callable[[np.ndarray], np.ndarray],
 ) -> tuple:
     keys, counts, squares, shocks, initial = reduce(_pooled, parts, np.empty(0)).T
     rows = keys.astype(int) >> 32

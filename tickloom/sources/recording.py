@@ -33,11 +33,7 @@ class Selection:
 
     @property
     def period(self) -> list[datetime | None]:
-        ends = self.since, self.until
-        return [
-            end and end.replace(tzinfo=end.tzinfo or timezone.utc).astimezone(timezone.utc)
-            for end in ends
-        ]
+        return [end and _in_utc(end) for end in (self.since, self.until)]
 
     def keeps_row(self, feed: Feed) -> Column:
         (since, until), time = self.period, F.col(feed.time_column)
@@ -49,6 +45,10 @@ class Selection:
         return F.lit(True) & (first is None or label >= first) & (last is None or label <= last)
 
 
+def _in_utc(time: datetime) -> datetime:
+    return time.astimezone(timezone.utc) if time.tzinfo else time.replace(tzinfo=timezone.utc)
+
+
 # What a job reads: the folder of a recording, or a selection from one.
 Data = str | Selection
 

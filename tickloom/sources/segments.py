@@ -57,9 +57,8 @@ class SegmentLog:
         """The part of the table that the times of `rows` fall in."""
         earliest = F.unix_micros(F.min(self.partitioning.column))
         found = dict(rows.groupBy(self.partitioning.of_row()).agg(earliest).collect())
-        return Scope(
-            sorted(found), min(found.values()) if found and None not in found.values() else None
-        )
+        times = found.values()
+        return Scope(sorted(found), None if None in times else min(times, default=None))
 
     def partitions(self, spark: SparkSession) -> list[str]:
         folders = matching_paths(spark, f"{self.path}/{self.partitioning.name}=*")
@@ -72,9 +71,8 @@ class SegmentLog:
         segments = _uncovered(self._segments(spark, scope))
         stored = self._load(spark, (own for own in segments if before is None or own.last < before))
         if scope and scope.since is not None:
-            stored = stored.where(
-                F.col(self.partitioning.column) >= F.timestamp_micros(F.lit(scope.since))
-            )
+            since = F.timestamp_micros(F.lit(scope.since))
+            stored = stored.where(F.col(self.partitioning.column) >= since)
         return self._visible(stored).select(*self.schema.names)
 
     def append(self, rows: DataFrame, scope: Scope, batch: str) -> DataFrame:

@@ -13,7 +13,7 @@ from tickloom.sources.landing import FrameSource
 from tickloom.sources.subscriptions import Subscriptions
 from tickloom.sources.tables import Table
 from tickloom.sources.topics import Topic
-from tickloom.streaming.service import Service, cached
+from tickloom.streaming.service import Service, cached, side_by_side
 
 UNSUBSCRIBED_SCHEMA = StructType(
     [
@@ -62,10 +62,17 @@ class Producer(Service):
     def process(self, rows: DataFrame, batch: str) -> None:
         streams = frames.wanted_streams(self.subscriptions.read(rows.sparkSession), self.feed)
         with cached(rows), cached(streams):
-            self.rejects.append(frames.rejected(rows, self.feed), batch)
             sound, listed = frames.accepted(rows), broadcast_if_small(streams)
-            unwanted = sound.join(listed, "stream", "left_anti").groupBy("stream")
-            tally = F.count("*").alias("frames"), F.current_timestamp().alias("counted_at")
-            self.unsubscribed.append(unwanted.agg(*tally), batch)
             wanted = sound.join(listed, "stream", "left_semi")
-            self.topic.publish(wanted.select("key", F.col("message").alias("value")), batch)
+            messages = wanted.select("key", F.col("message").alias("value"))
+            tally = (
+                sound.join(listed, "stream", "left_anti")
+                .groupBy("stream")
+                .agg(F.count("*").alias("frames"), F.current_timestamp().alias("counted_at"))
+            )
+            side_by_side(
+                rows.sparkSession,
+                lambda: self.topic.publish(messages, batch),
+                lambda: self.rejects.append(frames.rejected(rows, self.feed), batch),
+                lambda: self.unsubscribed.append(tally, batch),
+            )

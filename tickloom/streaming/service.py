@@ -4,9 +4,11 @@ import logging
 import time
 import zlib
 from abc import ABC, abstractmethod
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
@@ -64,6 +66,14 @@ class Service(ABC):
         log.info("%s finished batch %d in %.1f s", self.name, number, time.monotonic() - started)
 
 
+def side_by_side(spark: SparkSession, *writes: Callable[[], None]) -> None:
+    """Run a batch's independent writes together. All have ended before any error is raised."""
+    with ThreadPoolExecutor(len(writes)) as pool:
+        outcomes = [pool.submit(inheritable_thread_target(spark)(write)) for write in writes]
+    for outcome in outcomes:
+        outcome.result()
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep a batch while it feeds several writes, so that it is read and parsed once."""
