@@ -34,7 +34,12 @@ from tickloom.sources.storage import materialize, release
 
 @dataclass(frozen=True)
 class Sizing:
-    """How much a task holds at once. No result depends on it."""
+    """How much a task holds at once. No result depends on it.
+
+    Every sender has a run for every bucket, so runs get shorter as the corpus grows. The defaults
+    suit small executors and up to about 100 GB of text. Beyond that, raise both with the square
+    root of the corpus to keep runs long enough for front coding to pay.
+    """
 
     # The text whose seeds are sorted together, by a sender or by a bucket.
     text_bytes: int = 8 << 20
