@@ -77,6 +77,11 @@ def test_frames_meet_their_subscriptions_without_a_shuffle_and_are_parsed_once(p
     assert plan.count('{"end_of_text":') == 1
 
 
+@pytest.mark.parametrize("name", ["subscribed_candles", "kline_extract"])
+def test_one_expression_spells_the_numbers_of_all_fields(plan_of, name):
+    assert plan_of(name).count("regexp_extract_all(") == 1
+
+
 @pytest.mark.parametrize(
     ("name", "tables"),
     [

@@ -168,9 +168,15 @@ def string_content(json_text: ColumnOrName) -> Column:
     return F.when(text.startswith('"'), F.when(text.contains("\\"), unescaped).otherwise(unquoted))
 
 
-def display_text(json_text: ColumnOrName) -> Column:
-    """A string's content, null for JSON null, else the text with numbers spelled plainly."""
-    text = as_column(json_text)
+def display_texts(json_texts: ColumnOrName) -> Column:
+    """Per JSON text of an array: a string's content, null for null, else numbers spelled plainly.
+
+    The expression is large, so it takes all values of a row and appears in a plan only once.
+    """
+    return F.transform(json_texts, _display_text)
+
+
+def _display_text(text: Column) -> Column:
     pieces = F.regexp_extract_all(text, F.lit(f"{_STRING}|{_NUMBER}|."), 0)
     return (
         F.when(text.startswith('"'), string_content(text))

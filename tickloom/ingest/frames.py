@@ -1,5 +1,7 @@
 """The producer's work: screen raw frames, keep the subscribed ones and flatten them to messages."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
@@ -8,7 +10,7 @@ from tickloom.feeds import KLINE, Feed, Field, Kind
 from tickloom.functions.columns import once
 from tickloom.functions.documents import (
     ABSENT,
-    display_text,
+    display_texts,
     encode_record,
     members,
     string_content,
@@ -26,6 +28,9 @@ REJECT_SCHEMA = StructType(
     ]
 )
 
+# The kinds of field that a message does not carry as strings.
+_UNQUOTED = (Kind.FLAG, Kind.INTEGER, Kind.EPOCH_MS)
+
 
 def extract(frames: DataFrame, feed: Feed) -> DataFrame:
     """Parse each frame once and add what all later steps need.
@@ -103,7 +108,15 @@ def to_messages(frames: DataFrame, subscriptions: DataFrame, feed: Feed) -> Data
 def to_fields(frames: DataFrame, subscriptions: DataFrame, feed: Feed) -> DataFrame:
     """What a consumer would decode from `to_messages`, without the detour through a message."""
     wanted = keep_subscribed(accepted(extract(frames, feed)), subscriptions, feed)
-    return wanted.select(*(_decoded(field).alias(field.name) for field in feed.fields))
+    shown = as_text(wanted, [field.name for field in feed.fields if field.kind not in _UNQUOTED])
+    return shown.select(*(_decoded(field).alias(field.name) for field in feed.fields))
+
+
+def as_text(extracted: DataFrame, names: Sequence[str]) -> DataFrame:
+    """Replace the JSON text of the fields `names` by the text that a reader would be shown."""
+    shown = extracted.withColumn("_shown", once(display_texts(F.array(*names))))
+    replaced = {name: F.col("_shown")[i] for i, name in enumerate(names)}
+    return shown.withColumns(replaced).drop("_shown")
 
 
 def _channel(feed: Feed) -> Column:
@@ -118,4 +131,4 @@ def _decoded(field: Field) -> Column:
         return F.when(text.isin("true", "false"), text == "true")
     if field.kind in (Kind.INTEGER, Kind.EPOCH_MS):
         return text.try_cast("long")
-    return display_text(text)
+    return text

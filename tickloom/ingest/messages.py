@@ -11,7 +11,7 @@ from tickloom.functions.casts import from_epoch_ms, to_decimal, to_float
 from tickloom.functions.columns import any_of, none_null, once
 from tickloom.functions.documents import (
     STRICT_JSON,
-    display_text,
+    display_texts,
     is_json_object,
     members,
     quote_numbers,
@@ -109,7 +109,6 @@ def dead_letters(records: DataFrame, feed: Feed) -> DataFrame:
 
 def browse(records: DataFrame, feed: Feed) -> DataFrame:
     """Each record's topic and message fields as text, whatever their JSON type."""
-    names, found = [field.name for field in feed.fields], F.col("_members")
-    parsed = records.withColumn("_members", once(members("value", (), names)))
-    values = parsed.select("topic", *(found[i].alias(name) for i, name in enumerate(names)))
-    return values.withColumns({name: display_text(name) for name in names})
+    names, shown = [field.name for field in feed.fields], F.col("_shown")
+    parsed = records.withColumn("_shown", once(display_texts(members("value", (), names))))
+    return parsed.select("topic", *(shown[i].alias(name) for i, name in enumerate(names)))

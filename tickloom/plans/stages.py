@@ -5,7 +5,6 @@ from pyspark.sql import DataFrame, SparkSession
 from tickloom.analytics.candles import current_candles
 from tickloom.feeds import BOOK, KLINE, Feed, Kind
 from tickloom.functions.casts import from_epoch_ms, to_decimal, to_float
-from tickloom.functions.documents import display_text
 from tickloom.ingest import frames, messages
 from tickloom.ingest.repair import repair
 from tickloom.plans.common import per_feed
@@ -184,7 +183,8 @@ def table_scan(spark: SparkSession, source: Data, work_dir: str | None = None) -
 
 def _extracted_text(data: Recording, feed: Feed) -> DataFrame:
     sound = frames.accepted(frames.extract(data.frames(feed), feed))
-    return sound.select(*(display_text(field.name).alias(field.name) for field in feed.fields))
+    names = [field.name for field in feed.fields]
+    return frames.as_text(sound, names).select(*names)
 
 
 def _message_values(data: Recording, kind: Kind) -> DataFrame:
