@@ -66,6 +66,13 @@ def test_replay_handles_runs_and_overlaps(vocabulary, expected_ids, words):
     assert found == [expected_ids(word) for word in words]
 
 
+def test_a_round_trip_equals_decoding_afterwards(spark, vocabulary):
+    docs = frame(spark, odd_rows() + [(n, corpora.prose(n, 30_000)) for n in range(4)]).coalesce(1)
+    decoded = bpe.decode(F.col("token_ids"), vocabulary)
+    in_two_steps = bpe.encode(docs, vocabulary, block_bytes=1).withColumn("decoded", decoded)
+    assert bag(bpe.round_trip(docs, vocabulary)) == bag(in_two_steps)
+
+
 def test_null_ids_stay_null(spark, vocabulary):
     ids = spark.createDataFrame([(None,), (b"",)], "ids binary").coalesce(1)
     decoded = ids.select(bpe.decode(ids.ids, vocabulary), bpe.as_array(ids.ids))

@@ -13,8 +13,8 @@ import base64
 import heapq
 import re
 from collections import defaultdict
-from collections.abc import Iterable, Iterator, Mapping, Sequence
-from itertools import count
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from itertools import count, islice
 
 import numpy as np
 import pyarrow as pa
@@ -45,6 +45,9 @@ BLOCK_BYTES = 8 << 20
 
 ID_TYPE = np.dtype("<u4")
 
+# A block's results leave the task in batches for this much text.
+_OUTPUT_BYTES = 512 << 10
+
 _NONE = -1
 _NEWER_RANGES = "".join(
     "-".join(chr(int(end, 16)) for end in span.split("-")) for span in NEWER_CHARACTERS
@@ -110,16 +113,18 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, block_bytes: int = BLOCK_BYT
     A null or empty text has no tokens, and bytes that are not UTF-8 are read as U+FFFD. Every row
     is encoded on its own, with or without a `doc_id`.
     """
+    return _encode_as(docs, vocabulary, block_bytes, token_ids=np.ndarray.tobytes)
 
-    def encode_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in text_blocks(batches, block_bytes):
-            packed = pa.array(_encode_texts(block["text"], vocabulary), pa.binary())
-            yield pa.record_batch({"doc_id": block["doc_id"], "token_ids": packed})
 
-    valid = texts(docs).select("doc_id", F.make_valid_utf8("text").alias("text"))
-    encoded = valid.mapInArrow(encode_blocks, "doc_id long, token_ids binary")
-    n_tokens = (F.length("token_ids") / ID_TYPE.itemsize).cast("long")
-    return encoded.select("doc_id", n_tokens.alias("n_tokens"), "token_ids")
+def round_trip(
+    docs: DataFrame, vocabulary: Vocabulary, block_bytes: int = BLOCK_BYTES
+) -> DataFrame:
+    """The rows of `encode`, with the bytes that their ids stand for as `decoded`.
+
+    This equals `decode` after `encode`, but a task needs one Python worker for it and not two.
+    """
+    forms = {"token_ids": np.ndarray.tobytes, "decoded": vocabulary.spell}
+    return _encode_as(docs, vocabulary, block_bytes, **forms)
 
 
 def decode(token_ids: Column, vocabulary: Vocabulary) -> Column:
@@ -158,7 +163,32 @@ def replay_merges(words: Sequence[bytes], vocabulary: Vocabulary) -> tuple[np.nd
     return chain.tokens[survivors].astype(ID_TYPE), np.searchsorted(survivors, bounds)
 
 
-def _encode_texts(block: pa.Array, vocabulary: Vocabulary) -> Iterator[bytes]:
+def _encode_as(
+    docs: DataFrame,
+    vocabulary: Vocabulary,
+    block_bytes: int,
+    **forms: Callable[[np.ndarray], bytes],
+) -> DataFrame:
+    """Per document: `doc_id`, `n_tokens` and a binary column for each of the `forms` of its ids."""
+
+    def encode_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in text_blocks(batches, block_bytes):
+            encoded = _encode_texts(block["text"], vocabulary)
+            for part in text_blocks([block], _OUTPUT_BYTES):
+                ids = list(islice(encoded, part.num_rows))
+                columns = {
+                    "doc_id": part["doc_id"],
+                    "n_tokens": pa.array(map(len, ids), pa.int64()),
+                    **{name: pa.array(map(form, ids), pa.binary()) for name, form in forms.items()},
+                }
+                yield pa.record_batch(columns)
+
+    schema = ", ".join(["doc_id long", "n_tokens long", *(f"{name} binary" for name in forms)])
+    valid = texts(docs).select("doc_id", F.make_valid_utf8("text").alias("text"))
+    return valid.mapInArrow(encode_blocks, schema)
+
+
+def _encode_texts(block: pa.Array, vocabulary: Vocabulary) -> Iterator[np.ndarray]:
     numbers = defaultdict(count().__next__)
     pieces = (vocabulary.split(text.as_py()) for text in block)
     documents = [np.fromiter(map(numbers.__getitem__, own), np.int32, len(own)) for own in pieces]
@@ -166,7 +196,7 @@ def _encode_texts(block: pa.Array, vocabulary: Vocabulary) -> Iterator[bytes]:
     numbers.clear()
     tokens, bounds = replay_merges(words, vocabulary)
     lengths = np.diff(bounds)
-    return (tokens[ranges(bounds[own], lengths[own])].tobytes() for own in documents)
+    return (tokens[ranges(bounds[own], lengths[own])] for own in documents)
 
 
 class _TokenChain:

@@ -89,12 +89,11 @@ def quality_verdicts(spark: SparkSession, corpus: str) -> DataFrame:
 
 def token_round_trip(spark: SparkSession, corpus: str) -> DataFrame:
     """Per document, its number of tokens and digests of their ids and of what they decode to."""
-    vocabulary = load_vocabulary()
-    return bpe.encode(read_table(spark, corpus, "documents"), vocabulary).select(
+    return bpe.round_trip(read_table(spark, corpus, "documents"), load_vocabulary()).select(
         "doc_id",
         "n_tokens",
         F.sha2("token_ids", 256).alias("ids_sha256"),
-        F.sha2(bpe.decode(F.col("token_ids"), vocabulary), 256).alias("decoded_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
 
