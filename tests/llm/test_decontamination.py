@@ -3,10 +3,11 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.llm.corpora import bag, frame, odd_rows, prose
 from tickloom.llm import jobs
-from tickloom.llm.decontamination import drop_contaminated, flag_contaminated
+from tickloom.llm.decontamination import drop_contaminated, find_leaks, flag_contaminated
 
 TEMPLATE = (
     "{0} walks {5} {8} to the market and {1} walks {6} {8} more than {2} does. "
@@ -79,6 +80,31 @@ def test_only_leaks_are_dropped_and_none_spans_two_documents(spark, benchmark):
     assert verdicts == {(True,): len(leaks), (False,): len(odd_rows() + halves)}
 
 
+def test_documents_that_hit_the_same_windows_are_told_apart_by_their_slots(spark, benchmark):
+    versions = [CASES[case][0] for case in ("verbatim", "other parameters", "inconsistent names")]
+    rows = [(n, f"{prose(n, 5 + n)} {versions[n % 3]}") for n in range(9)]
+    leaks = find_leaks(frame(spark, rows + rows[:1]), benchmark)
+    assert bag(leaks.select("doc_id", "item_id", "reparameterised")) == {
+        (n, 1, n % 3 == 1): 1 for n in range(9) if n % 3 < 2
+    }
+
+
+def test_a_phrase_of_all_items_and_all_documents_does_not_pair_them(spark):
+    def asking(n_rows, topic):
+        word = F.translate(topic.cast("string"), "0123456789", "bcdfghjkpq")
+        text = F.format_string(
+            "which of the following claims is not true of x%s y%s z%s w%s", *[word] * 4
+        )
+        return spark.range(n_rows).select("id", text.alias("text"))
+
+    # Pairing would make four billion rows. Only the first three documents have an item's topic.
+    items = asking(20_000, F.col("id")).toDF("item_id", "text")
+    docs = asking(100_000, F.col("id") + 19_997).toDF("doc_id", "text")
+    assert bag(find_leaks(docs, items).select("doc_id", "item_id")) == {
+        (n, 19_997 + n): 1 for n in range(3)
+    }
+
+
 def test_the_sample_agrees_with_a_plain_search_for_thirteen_words(spark, sample):
     def windows(text):
         own = re.findall(r"[^\W\d_]+|\d+", text.lower())

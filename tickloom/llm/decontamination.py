@@ -3,6 +3,9 @@
 Documents and items become templates, and windows of those are joined by hash. A Bloom filter of
 the items' windows keeps nearly all windows of the corpus from ever leaving their task. Matches at
 one alignment count only if their slots correspond: what stands for Tom once must do so throughout.
+
+Documents that hit the same windows in the same way have one *footprint*, which is judged once. So
+a phrase that many items share with many documents never pairs each of them with each.
 """
 
 from collections.abc import Callable, Iterable, Iterator
@@ -10,11 +13,12 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickloom.llm.arrays import list_array, text_blocks
 from tickloom.llm.documents import IDENTITY, texts, without
+from tickloom.llm.groups import salted_join
 from tickloom.llm.templates import Canonicaliser
 from tickloom.operators.joins import same_values
 from tickloom.sources.storage import materialize, release
@@ -51,34 +55,9 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, overlap: Overlap = Overlap
     `reparameterised` (whether a slot is filled differently). Null and empty texts match nothing.
     Repeated rows on either side count once, and null ids are reported like any other.
     """
-    canonicaliser = Canonicaliser(overlap.width)
-    questions = benchmark.select(F.col("item_id").alias("doc_id"), "text").distinct()
-    n_literals = F.size(F.filter("slots", lambda slot: slot == 0))
-    items = materialize(
-        _windows(questions, canonicaliser)
-        .where(n_literals >= MIN_LITERALS)
-        .toDF("item_id", "item_hash", "window", "item_position", "item_words", "item_slots")
-    )
-    matches = _windows(docs, canonicaliser, _bloom_filter(items)).join(items, "window")
-
-    pair = [*IDENTITY, "item_id", "item_hash", "item_words"]
-    starts = F.array_distinct(F.flatten(F.collect_set("starts")))
-    words = F.flatten(F.transform(starts, lambda at: F.sequence(at, at + overlap.width - 1)))
-    leaks = materialize(
-        _alignments(matches, pair)
-        .where(F.col("consistency") >= overlap.min_consistency)
-        .groupBy(*pair)
-        .agg(F.size(F.array_distinct(words)).alias("covered"), F.max("changed").alias("changed"))
-        .where(F.col("covered") >= F.least("item_words", F.lit(overlap.min_words)))
-        .select(
-            *IDENTITY,
-            "item_id",
-            (F.col("covered") / F.col("item_words")).alias("coverage"),
-            F.col("changed").alias("reparameterised"),
-        )
-    )
-    release(items)
-    return leaks
+    holders, leaks = _judge_footprints(docs, benchmark, overlap)
+    found = salted_join(holders, leaks, "footprint", IDENTITY)
+    return found.select(*IDENTITY, "item_id", "coverage", "reparameterised")
 
 
 def flag_contaminated(
@@ -88,15 +67,13 @@ def flag_contaminated(
 
     These sum up the document's rows in `find_leaks`, whose rules for odd rows apply.
     """
-    found = (
-        find_leaks(docs, benchmark, overlap)
-        .groupBy(*IDENTITY)
-        .agg(
-            F.sort_array(F.collect_set("item_id")).alias("item_ids"),
-            F.max("coverage").alias("coverage"),
-            F.max("reparameterised").alias("reparameterised"),
-        )
+    holders, leaks = _judge_footprints(docs, benchmark, overlap)
+    verdicts = leaks.groupBy("footprint").agg(
+        F.sort_array(F.collect_set("item_id")).alias("item_ids"),
+        F.max("coverage").alias("coverage"),
+        F.max("reparameterised").alias("reparameterised"),
     )
+    found = salted_join(holders, verdicts, "footprint", IDENTITY)
     names = texts(docs).select(IDENTITY)
     return names.join(found, same_values(names, found, IDENTITY), "left").select(
         names["doc_id"],
@@ -111,7 +88,65 @@ def drop_contaminated(
     docs: DataFrame, benchmark: DataFrame, overlap: Overlap = Overlap()
 ) -> DataFrame:
     """The `docs` in which `find_leaks` finds nothing, unchanged."""
-    return without(docs, find_leaks(docs, benchmark, overlap).select(IDENTITY).distinct())
+    holders, leaks = _judge_footprints(docs, benchmark, overlap)
+    leaking = salted_join(holders, leaks.select("footprint").distinct(), "footprint", IDENTITY)
+    clean = without(docs, leaking.select(IDENTITY))
+    release(holders, leaks)
+    return clean
+
+
+def _judge_footprints(
+    docs: DataFrame, benchmark: DataFrame, overlap: Overlap
+) -> tuple[DataFrame, DataFrame]:
+    """Two tables: the `footprint` of each document that has one, and the leaks of each of those."""
+    canonicaliser = Canonicaliser(overlap.width)
+    questions = benchmark.select(F.col("item_id").alias("doc_id"), "text").distinct()
+    n_literals = F.size(F.filter("slots", lambda slot: slot == 0))
+    items = materialize(
+        _windows(questions, canonicaliser)
+        .where(n_literals >= MIN_LITERALS)
+        .toDF("item_id", "item_hash", "window", "item_position", "item_words", "item_slots")
+    )
+    suspects = materialize(_windows(docs, canonicaliser, _bloom_filter(items)).drop("n_words"))
+    confirmed = salted_join(suspects, items.select("window").distinct(), "window", IDENTITY)
+    hits = materialize(_with_footprints(confirmed))
+
+    holders = materialize(hits.select(*IDENTITY, "footprint").distinct())
+    leaks = materialize(_leaks(hits.drop(*IDENTITY).distinct().join(items, "window"), overlap))
+    release(items, suspects, hits)
+    return holders, leaks
+
+
+def _with_footprints(hits: DataFrame) -> DataFrame:
+    """Distinct `hits`, placed from their document's first, and a hash of them all: `footprint`."""
+    document = Window.partitionBy(*IDENTITY)
+    return (
+        hits.distinct()
+        .withColumn("position", F.col("position") - F.min("position").over(document))
+        .withColumn(
+            "footprint", F.bit_xor(F.xxhash64("window", "position", "slots")).over(document)
+        )
+    )
+
+
+def _leaks(matches: DataFrame, overlap: Overlap) -> DataFrame:
+    """Each `footprint` with the items of which its consistent alignments cover enough."""
+    pair = ["footprint", "item_id", "item_hash", "item_words"]
+    starts = F.array_distinct(F.flatten(F.collect_set("starts")))
+    words = F.flatten(F.transform(starts, lambda at: F.sequence(at, at + overlap.width - 1)))
+    return (
+        _alignments(matches, pair)
+        .where(F.col("consistency") >= overlap.min_consistency)
+        .groupBy(*pair)
+        .agg(F.size(F.array_distinct(words)).alias("covered"), F.max("changed").alias("changed"))
+        .where(F.col("covered") >= F.least("item_words", F.lit(overlap.min_words)))
+        .select(
+            "footprint",
+            "item_id",
+            (F.col("covered") / F.col("item_words")).alias("coverage"),
+            F.col("changed").alias("reparameterised"),
+        )
+    )
 
 
 def _windows(docs: DataFrame, canonicaliser: Canonicaliser, wanted=None) -> DataFrame:

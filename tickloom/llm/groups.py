@@ -22,9 +22,7 @@ def later_holders(rows: DataFrame, key: str, holder: str, min_holders: int = 2)
     That smallest holder is added as `first_holder`. Rows without a holder are ignored. Counts are
     combined before they are shuffled, and return to the rows through a salted join.
     """
-    salted = rows.where(F.col(holder).isNotNull()).withColumn(
-        "salt", F.pmod(F.hash(holder), F.lit(SALTS))
-    )
+    salted = _salted(rows.where(F.col(holder).isNotNull()), [holder])
     shared = (
         salted.select(key, holder, "salt")
         .distinct()
@@ -41,6 +39,17 @@ def later_holders(rows: DataFrame, key: str, holder: str, min_holders: int = 2)
     return later.drop("salt")
 
 
+def salted_join(rows: DataFrame, table: DataFrame, key: str, member: Sequence[str]) -> DataFrame:
+    """The inner join on `key`, with the `rows` of a key dealt to many tasks by their `member`.
+
+    A row of `table` is copied only to the salts that its key has among `rows`. Those are read
+    twice, so they should be cheap to compute.
+    """
+    salted = _salted(rows, member)
+    copies = salted.select(key, "salt").distinct().join(table, key)
+    return salted.join(copies, [key, "salt"]).drop("salt")
+
+
 def split_groups(
     rows: DataFrame, keys: Sequence[str], member: str, weight: str, capacity: int
 ) -> DataFrame:
@@ -52,3 +61,7 @@ def split_groups(
     sizes = materialize(rows.groupBy(*keys).agg(n_parts.alias("n_parts")))
     sized = rows.join(broadcast_if_small(sizes), list(keys))
     return sized.withColumn("part", F.pmod(F.xxhash64(member), F.col("n_parts")))
+
+
+def _salted(rows: DataFrame, member: Sequence[str]) -> DataFrame:
+    return rows.withColumn("salt", F.pmod(F.hash(*member), F.lit(SALTS)))
