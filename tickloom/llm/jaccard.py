@@ -110,7 +110,7 @@ def _links(
 
     sets = materialize(_numbered_sets(contested, similarity))
     searches = _plan_searches(sets, similarity)
-    members = materialize(_meet_hubs(searches, sets, similarity, spanning))
+    members = materialize(_meet_hubs(searches, sets, similarity, capacity, spanning))
     release(sets, searches)
 
     to_copies = copies.select("doc_id", "first_holder")
@@ -167,7 +167,8 @@ def _numbered_sets(docs: DataFrame, similarity: Similarity) -> DataFrame:
         return pa.array(sets, _LONGS)
 
     sets = texts(docs).distinct().select("doc_id", shingles("text").alias("shingles"))
-    return sets.withColumn("node", F.monotonically_increasing_id())
+    weight = F.size("shingles").cast("long") + _SET_WEIGHT
+    return sets.withColumns({"node": F.monotonically_increasing_id(), "weight": weight})
 
 
 def _index_entries(sets: DataFrame, similarity: Similarity) -> DataFrame:
@@ -262,15 +263,27 @@ def _hubs(entries: DataFrame) -> DataFrame:
 
 
 def _meet_hubs(
-    searches: DataFrame, sets: DataFrame, similarity: Similarity, spanning: bool
+    searches: DataFrame, sets: DataFrame, similarity: Similarity, capacity: int, spanning: bool
 ) -> DataFrame:
-    """`searches` with their sets and a `star`: the hub if a link to it is to be used, or itself."""
-    hubs = sets.toDF(*("hub" if name == "node" else f"hub_{name}" for name in sets.columns))
+    """`searches` with their sets, a `star` and the `block` in which they reside.
+
+    The star is the hub if a link to it is to be used, or else the set itself. The sets of a hub
+    are split into parts that fit a block, and each part meets a copy of the hub.
+    """
+    weighed = searches.join(sets.select("node", "weight"), "node")
+    placed = split_groups(weighed, ["hub"], "node", "weight", capacity)
+    hubs = sets.select("node", "doc_id", "shingles").toDF("hub", "hub_doc_id", "hub_shingles")
+    copies = placed.select("hub", "part").distinct().join(hubs, "hub")
+    met = placed.join(sets.drop("weight"), "node").join(copies, ["hub", "part"])
+
     common = F.array_intersect("shingles", "hub_shingles")
     sizes = [F.size(own).cast("long") for own in (common, "shingles", "hub_shingles")]
     star = F.when(F.lit(spanning) & similarity.links(*sizes), F.col("hub")).otherwise(F.col("node"))
-    met = searches.join(sets, "node").join(hubs, "hub")
-    return met.withColumns({"star": star, "weight": sizes[1] + _SET_WEIGHT}).drop("hub_shingles")
+    return (
+        met.withColumn("star", star)
+        .withColumn("block", F.xxhash64("hub", "part", F.col("star") == F.col("hub")))
+        .drop("hub_shingles", "part", "n_parts")
+    )
 
 
 def _visits(residents: DataFrame) -> DataFrame:
@@ -297,11 +310,8 @@ def _visits(residents: DataFrame) -> DataFrame:
 def _verify_in_blocks(
     members: DataFrame, similarity: Similarity, capacity: int, spanning: bool
 ) -> DataFrame:
-    """Sets of one hub reside together. A block with many visitors is copied to several tasks."""
-    placed = split_groups(members, ["hub"], "node", "weight", capacity)
-    block = F.xxhash64("hub", "part", F.col("star") == F.col("hub"))
-    residents = placed.withColumn("block", block).drop("part", "n_parts")
-    visits = split_groups(materialize(_visits(residents)), ["block"], "node", "weight", capacity)
+    """Links between visitors and residents. A much visited block is copied to several tasks."""
+    visits = split_groups(materialize(_visits(members)), ["block"], "node", "weight", capacity)
 
     def side(rows: DataFrame, lists: str, is_visitor: bool) -> DataFrame:
         own = F.col(lists).alias("lists"), F.lit(is_visitor).alias("is_visitor")
@@ -315,6 +325,7 @@ def _verify_in_blocks(
         ids = rows["doc_id"].to_numpy()
         return pa.table({"src": ids[pairs[:, 0]], "dst": ids[pairs[:, 1]]})
 
-    hosts = residents.join(visits.select("block", "part").distinct(), "block")
-    met = side(hosts, "postings", False).union(side(members.join(visits, "node"), "probes", True))
+    hosts = members.join(visits.select("block", "part").distinct(), "block")
+    guests = members.drop("block").join(visits, "node")
+    met = side(hosts, "postings", False).union(side(guests, "probes", True))
     return met.groupBy("block", "part").applyInArrow(verify, "src long, dst long")
