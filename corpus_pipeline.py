@@ -48,9 +48,8 @@ def decontaminate(spark: SparkSession, docs: DataFrame, corpus: str) -> DataFram
 def tokenize(spark: SparkSession, docs: DataFrame, corpus: str) -> DataFrame:
     """Encode each text. `decoded_sha256` lets a reader check the tokens against their source."""
     use_small_batches(spark)
-    vocabulary = load_vocabulary()
-    decoded = bpe.decode(F.col("token_ids"), vocabulary)
-    return bpe.encode(docs, vocabulary).withColumn("decoded_sha256", F.sha2(decoded, 256))
+    tokens = bpe.round_trip(docs, load_vocabulary())
+    return tokens.withColumn("decoded_sha256", F.sha2("decoded", 256)).drop("decoded")
 
 
 STAGES = [
