@@ -1,6 +1,8 @@
 """The insults here, and their disguises, are made up for the tests."""
 
+import random
 import zlib
+from itertools import islice, product
 
 import pyarrow as pa
 import pytest
@@ -22,6 +24,17 @@ def labels_table(rows) -> pa.Table:
     return pa.Table.from_pylist([dict(zip(types, row)) for row in rows], pa.schema(types))
 
 
+def coined(n_words) -> list[str]:
+    """Different words that `prose` never has and that folding leaves as they are."""
+    return ["".join(letters) for letters in islice(product("bfjqwxyz", repeat=4), n_words)]
+
+
+def train(spark, toxic, clean, **options) -> ToxicityModel:
+    labels = labels_table((n, int(n < len(toxic))) for n in range(len(toxic + clean)))
+    docs = frame(spark, enumerate(toxic + clean))
+    return ToxicityModel.train(docs, spark.createDataFrame(labels), **options)
+
+
 @pytest.mark.parametrize(
     "text, hits",
     [
@@ -60,6 +73,39 @@ def test_terms_and_exceptions_are_learned(spark):
     ] == [True, False]
 
 
+def test_thousands_of_terms_and_exceptions_are_all_kept(spark):
+    insults = coined(2_100)
+    orders = [random.Random(n).sample(insults, len(insults)) for n in range(13)]
+    toxic = [" ".join(order) for order in orders[:10]]
+    clean = [" soup ".join([*order, prose(-n, 2_000)]) for n, order in enumerate(orders[10:])]
+    lexicon = train(spark, toxic, clean + [prose(n, 20) for n in range(3, 150)]).lexicon
+    assert set(insults) <= set(lexicon.terms)
+    assert {f"{insult} soup" for insult in insults} <= set(lexicon.exceptions)
+
+
+def test_a_crowd_of_near_copies_votes_once_for_the_words_of_all_its_texts(spark):
+    rant = coined(1_500)
+    crowd = [" ".join(rant[:n] + rant[n + 1 :] + ["gork"] * (n == 77)) for n in range(150)]
+    toxic = [f"{prose(n, 30)} gork" for n in range(30)]
+    terms = train(spark, toxic + crowd, [prose(n, 30) for n in range(30, 400)]).lexicon.terms
+    assert terms.keys().isdisjoint(rant)
+    assert terms["gork"] == pytest.approx(31 / 33)
+
+
+def test_a_lexicon_too_large_for_an_automaton_gives_the_same_scores(spark):
+    toxic = [f"{prose(n, 30)} you gork, snärf{ending}" for n, ending in enumerate(coined(30))]
+    clean = [prose(n, 30) + " fresh gork salad" * (n < 34) for n in range(30, 180)]
+    unseen = ["G0RK", "gork salad", "fresh gork", "you gorkish snärfer, you gork salad gork"]
+    docs = frame(spark, [*odd_rows(), *enumerate(toxic + unseen), *[(None, toxic[0])] * 2])
+    held, joined = train(spark, toxic, clean), train(spark, toxic, clean, max_automaton_bytes=0)
+    assert "gork saiad" in held.lexicon.exceptions and not isinstance(joined.lexicon, Lexicon)
+
+    def scores(model):
+        return [row["score"] for row in model.with_scores(docs).orderBy("doc_id", "text").collect()]
+
+    assert scores(joined) == pytest.approx(scores(held))
+
+
 def test_held_out_labels_of_the_sample_are_predicted(spark, sample):
     scored = jobs.toxicity_scores(spark, sample).where("held_out")
     outcomes = bag(

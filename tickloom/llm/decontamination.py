@@ -8,7 +8,7 @@ Documents that hit the same windows in the same way have one *footprint*, which
 a phrase that many items share with many documents never pairs each of them with each.
 """
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -17,16 +17,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickloom.llm.arrays import list_array, text_blocks
+from tickloom.llm.bloom import bloom_filter
 from tickloom.llm.documents import IDENTITY, texts, without
 from tickloom.llm.groups import salted_join
 from tickloom.llm.templates import Canonicaliser
 from tickloom.operators.joins import same_values
 from tickloom.sources.storage import materialize, release
 
-# The filter has 256 bits per window, up to this many in all. A fuller one only passes more
-# windows on to the join.
-MAX_FILTER_BITS = 1 << 27
-
 # A window with fewer literal words than this, such as a row of figures, says nothing.
 MIN_LITERALS = 2
 
@@ -107,7 +104,8 @@ def _judge_footprints(
         .where(n_literals >= MIN_LITERALS)
         .toDF("item_id", "item_hash", "window", "item_position", "item_words", "item_slots")
     )
-    suspects = materialize(_windows(docs, canonicaliser, _bloom_filter(items)).drop("n_words"))
+    wanted = bloom_filter(items, "window")
+    suspects = materialize(_windows(docs, canonicaliser, wanted).drop("n_words"))
     confirmed = salted_join(suspects, items.select("window").distinct(), "window", IDENTITY)
     hits = materialize(_with_footprints(confirmed))
 
@@ -166,33 +164,6 @@ def _windows(docs: DataFrame, canonicaliser: Canonicaliser, wanted=None) -> Data
     return texts(docs).withColumn("text", F.make_valid_utf8("text")).mapInArrow(cut, _WINDOWS)
 
 
-def _bloom_filter(items: DataFrame) -> Callable[[np.ndarray], np.ndarray]:
-    """A test that every `window` of `items` passes. Both halves of a hash set one bit each."""
-    mask = min(1 << (256 * items.count() + 64).bit_length(), MAX_FILTER_BITS) - 1
-    halves = F.array(F.col("window"), F.shiftrightunsigned("window", 32))
-    bit = F.col("half").bitwiseAND(mask)
-    filled = (
-        items.select(F.explode(halves).alias("half"))
-        .groupBy(F.shiftright(bit, 6).alias("cell"))
-        .agg(F.bit_or(F.expr("shiftleft(1L, int(half & 63))")).alias("bits"))
-        .toArrow()
-    )
-    cells = np.zeros((mask + 1) // 64, np.int64)
-    cells[filled["cell"].to_numpy()] = filled["bits"].to_numpy()
-    shared = items.sparkSession.sparkContext.broadcast(cells)
-
-    def is_set(half: np.ndarray) -> np.ndarray:
-        half = half.view(np.int64)
-        return (shared.value[(half & mask) >> 6] >> (half & 63) & 1).astype(bool)
-
-    def passes(hashes: np.ndarray) -> np.ndarray:
-        passed = is_set(hashes)
-        passed[passed] = is_set(hashes[passed] >> 32)
-        return passed
-
-    return passes
-
-
 def _alignments(matches: DataFrame, pair: list[str]) -> DataFrame:
     """Per `pair` and shift between them: matched `starts`, slot `consistency`, any `changed`."""
     filled = F.filter(F.arrays_zip("item_slots", "slots"), lambda slot: slot["item_slots"] != 0)

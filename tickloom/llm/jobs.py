@@ -173,9 +173,7 @@ def toxicity_scores(spark: SparkSession, corpus: str) -> DataFrame:
     """Per document, its toxicity under a lexicon learned from three quarters of the labels."""
     docs, held_out = read_table(spark, corpus, "documents"), _in_fold(2, of=4)
     model = ToxicityModel.train(docs, read_table(spark, corpus, "labels").where(~held_out))
-    scored = docs.select(
-        "doc_id", held_out.alias("held_out"), model.score(F.col("text")).alias("score")
-    )
+    scored = model.with_scores(docs).select("doc_id", held_out.alias("held_out"), "score")
     return scored.withColumn("predicted", (F.col("score") >= TOXIC_FROM).cast("int"))
 
 

@@ -1,11 +1,12 @@
 """Toxicity scores from a weighted lexicon, and learning that lexicon from labelled texts.
 
 A text's density is the weight of the terms in it per hundred words, and a logistic curve turns
-that into a probability. Scoring reads nothing but the text and shuffles nothing. Training counts
-over all labelled rows; only the lexicon and a histogram of densities, both bounded, are collected.
+that into a probability. Training counts over all labelled rows and keeps every term and exception
+that the counts support. A lexicon that fits one automaton is sent to the tasks, and scoring then
+shuffles nothing. A larger one stays a table and is matched by a join, with the same result.
 """
 
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 
@@ -16,15 +17,24 @@ from pyspark.sql import functions as F
 
 from tickloom.llm.arrays import text_blocks
 from tickloom.llm.columns import whole_text
-from tickloom.llm.lexicon import WILDCARD, Lexicon, Matcher, fold
+from tickloom.llm.documents import attach, unused_name
+from tickloom.llm.jaccard import near_duplicate_groups
+from tickloom.llm.lexicon import Lexicon, Matcher, fold
+from tickloom.llm.lexicon_table import (
+    collect_if_small,
+    stems,
+    surroundings,
+    term_filter,
+    total_weights,
+)
 from tickloom.operators.joins import broadcast_if_small
 from tickloom.sources.storage import materialize, release
 
 # Added to every text's length, so that one word cannot condemn a very short text.
 LENGTH_PRIOR = 100
 
-# Word beginnings of these lengths compete with whole words for a place in the lexicon.
-STEM_LENGTHS = range(4, 9)
+# A lexicon whose phrases take more bytes than this is matched by a join.
+MAX_AUTOMATON_BYTES = 1 << 20
 
 # A text counts for a stem once per different word that begins with it, up to this many times.
 MAX_STEM_VOTES = 4
@@ -41,36 +51,54 @@ _DENSITY_DIGITS = 2
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """A lexicon, and the log odds of toxicity as a line in the density."""
+    """A lexicon or its table, and the log odds of toxicity as a line in the density."""
 
-    lexicon: Lexicon
+    lexicon: Lexicon | DataFrame
     intercept: float = -4.0
     slope: float = 6.0
 
     @classmethod
-    def train(cls, docs: DataFrame, labels: DataFrame, max_terms: int = 2_000) -> "ToxicityModel":
-        """Learn at most `max_terms` terms and as many exceptions from `labels` (`doc_id`, `toxic`).
+    def train(
+        cls, docs: DataFrame, labels: DataFrame, max_automaton_bytes: int = MAX_AUTOMATON_BYTES
+    ) -> "ToxicityModel":
+        """Learn every term and exception that `labels` (`doc_id`, `toxic`) give evidence for.
 
         Labels with a null are ignored, and of conflicting ones the toxic one holds. Copies of a
-        text count once. Unless both classes occur, the lexicon is empty and nothing is toxic.
+        text count once, and so do near copies with the same label. Unless both classes occur, the
+        lexicon is empty and nothing is toxic.
         """
-        examples = materialize(_examples(docs, labels))
-        base_rate = examples.agg(F.avg(F.col("toxic").cast("int"))).first()[0]
-        if base_rate in (None, 0, 1):
-            release(examples)
+        labelled = materialize(_labelled_texts(docs, labels))
+        if labelled.select("toxic").distinct().count() < 2:
+            release(labelled)
             return cls(Lexicon({}))
 
-        terms = _learn_terms(examples, base_rate, max_terms)
-        lexicon = Lexicon(terms, _learn_exceptions(examples, Lexicon(terms), max_terms))
-        rounded = F.round(density(F.col("text"), lexicon), _DENSITY_DIGITS)
-        histogram = examples.select(rounded.alias("density"), "toxic").groupBy("density", "toxic")
+        crowds = _crowds(labelled)
+        examples = labelled.join(broadcast_if_small(crowds), "doc_id", "left")
+        voter = F.coalesce("crowd", "doc_id").alias("voter"), "toxic"
+        voters = examples.select(*voter).distinct()
+        base_rate = voters.agg(F.avg(F.col("toxic").cast("int"))).first()[0]
+        lexicon = _learn_lexicon(examples, base_rate, max_automaton_bytes)
+
+        rounded = F.round(F.avg("density"), _DENSITY_DIGITS).alias("density")
+        densities = _with_density(examples, lexicon, "density").groupBy(*voter).agg(rounded)
+        histogram = densities.groupBy("density", "toxic")
         line = _fit_logistic(np.array(sorted(histogram.count().collect()), float).reshape(-1, 3))
-        release(examples)
+        release(labelled, crowds)
         return cls(lexicon, *line)
 
+    def with_scores(self, docs: DataFrame) -> DataFrame:
+        """`docs` with `score`, the probability of being toxic, under a lexicon of any size."""
+        weighed = _with_density(docs, self.lexicon, "score")
+        return weighed.withColumn("score", self._probability(F.col("score")))
+
     def score(self, text: Column) -> Column:
         """The probability that `text` is toxic. A null or empty text counts as having no terms."""
-        return 1 / (1 + F.exp(-self.intercept - self.slope * density(text, self.lexicon)))
+        if not isinstance(self.lexicon, Lexicon):
+            raise ValueError("This lexicon is a table and needs a join: use with_scores.")
+        return self._probability(density(text, self.lexicon))
+
+    def _probability(self, densities: Column) -> Column:
+        return 1 / (1 + F.exp(-self.intercept - self.slope * densities))
 
 
 def density(text: Column, lexicon: Lexicon) -> Column:
@@ -87,41 +115,96 @@ def density(text: Column, lexicon: Lexicon) -> Column:
     return weigh(F.make_valid_utf8(text))
 
 
-def _examples(docs: DataFrame, labels: DataFrame) -> DataFrame:
+def _with_density(docs: DataFrame, lexicon: Lexicon | DataFrame, name: str) -> DataFrame:
+    if isinstance(lexicon, Lexicon):
+        return docs.withColumn(name, density(F.col("text"), lexicon))
+    found = unused_name(docs, "found")
+    share = F.col(found)["weight"] / (F.col(found)["n_words"] + LENGTH_PRIOR)
+    weighed = attach(docs, total_weights(docs, lexicon), found)
+    return weighed.withColumn(name, F.coalesce(100 * share, F.lit(0.0))).drop(found)
+
+
+def _labelled_texts(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """Each different `text` with `toxic`. Its hash is its `doc_id`, since given ids may repeat."""
     toxic = F.max(F.col("toxic").cast("boolean")).alias("toxic")
     verdicts = materialize(labels.select("doc_id", "toxic").dropna().groupBy("doc_id").agg(toxic))
     rows = docs.select("doc_id", F.make_valid_utf8(whole_text()).alias("text"))
-    return rows.join(broadcast_if_small(verdicts), "doc_id").groupBy("text").agg(toxic)
+    distinct = rows.join(broadcast_if_small(verdicts), "doc_id").groupBy("text").agg(toxic)
+    return distinct.withColumn("doc_id", F.xxhash64("text"))
+
+
+def _crowds(labelled: DataFrame) -> DataFrame:
+    """A table of each `doc_id` that has near copies, with the `crowd` that they form."""
+    groups = materialize(
+        near_duplicate_groups(labelled).select("doc_id", F.col("component_id").alias("crowd"))
+    )
+    followers = groups.where(F.col("doc_id") != F.col("crowd"))
+    leaders = followers.select(F.col("crowd").alias("doc_id"), "crowd").distinct()
+    crowds = materialize(followers.union(leaders))
+    release(groups)
+    return crowds
 
 
 def _count_votes(
     examples: DataFrame, phrases_of: Callable[[list[str]], Iterable[str]]
 ) -> DataFrame:
-    """Per `phrase`, how often the texts of each class give it: `n_toxic` and `n_clean`."""
+    """Per `phrase`, how often the texts of each class give it: `n_toxic` and `n_clean`.
+
+    Within a class, a crowd gives a phrase as often as that one of its texts which gives it most.
+    """
 
     def tally(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in text_blocks(batches, _BLOCK_BYTES):
-            counts = {True: Counter(), False: Counter()}
-            for text, toxic in zip(block["text"], block["toxic"].to_pylist()):
-                counts[toxic].update(phrases_of(fold(text.as_py())))
-            for toxic, counted in counts.items():
-                phrases = pa.array(counted.keys(), pa.string())
+            counts = defaultdict(Counter)
+            voters = zip(block["crowd"].to_pylist(), block["toxic"].to_pylist())
+            for text, (crowd, toxic) in zip(block["text"], voters):
+                given, counted = phrases_of(fold(text.as_py())), counts[crowd, toxic]
+                if crowd is None:
+                    counted.update(given)
+                else:
+                    for phrase, n in Counter(given).items():
+                        counted[phrase] = max(n, counted.get(phrase, 0))
+            for (crowd, toxic), counted in counts.items():
                 own = np.fromiter(counted.values(), np.int64)
-                columns = {"phrase": phrases, "n_toxic": own * toxic, "n_clean": own * (not toxic)}
+                columns = {
+                    "crowd": pa.repeat(pa.scalar(crowd, pa.int64()), len(own)),
+                    "phrase": pa.array(counted.keys(), pa.string()),
+                    "n_toxic": own * toxic,
+                    "n_clean": own * (not toxic),
+                }
                 yield pa.record_batch(columns)
 
-    tallies = examples.mapInArrow(tally, "phrase string, n_toxic long, n_clean long")
-    return tallies.groupBy("phrase").agg(*(F.sum(n).alias(n) for n in ("n_toxic", "n_clean")))
+    def tallies(chosen: Column) -> DataFrame:
+        schema = "crowd long, phrase string, n_toxic long, n_clean long"
+        return examples.where(chosen).mapInArrow(tally, schema)
+
+    votes, alone = ("n_toxic", "n_clean"), F.col("crowd").isNull()
+    of_crowds = tallies(~alone).groupBy("crowd", "phrase").agg(*(F.max(n).alias(n) for n in votes))
+    of_all = tallies(alone).union(of_crowds)
+    return of_all.groupBy("phrase").agg(*(F.sum(n).alias(n) for n in votes))
+
+
+def _learn_lexicon(examples: DataFrame, base_rate: float, max_bytes: int) -> Lexicon | DataFrame:
+    terms = materialize(_learn_terms(examples, base_rate))
+    held = collect_if_small(terms, max_bytes)
+    # A word that passes the filter by chance can only add an exception that excuses no term.
+    places_of = term_filter(terms) if held is None else Matcher(held).hits
+    entries = materialize(terms.union(_learn_exceptions(examples, places_of)))
+    release(terms)
+    lexicon = collect_if_small(entries, max_bytes)
+    if lexicon is None:
+        return entries
+    release(entries)
+    return lexicon
 
 
-def _learn_terms(examples: DataFrame, base_rate: float, max_terms: int) -> dict[str, float]:
+def _learn_terms(examples: DataFrame, base_rate: float) -> DataFrame:
     """A term's weight is how far it moves the toxic share from the base rate towards one."""
 
     def candidates(words: list[str]) -> list[str]:
         distinct = set(words)
-        stems = Counter([word[:n] for n in STEM_LENGTHS for word in distinct if len(word) >= n])
-        votes = range(MAX_STEM_VOTES)
-        return [*distinct, *(stem + WILDCARD for v in votes for stem, n in stems.items() if n > v)]
+        counted, votes = Counter(stems(distinct)), range(MAX_STEM_VOTES)
+        return [*distinct, *(stem for v in votes for stem, n in counted.items() if n > v)]
 
     n_toxic, n_clean = F.col("n_toxic"), F.col("n_clean")
     n_texts = n_toxic + n_clean
@@ -132,32 +215,24 @@ def _learn_terms(examples: DataFrame, base_rate: float, max_terms: int) -> dict[
     evidence = surprise(n_toxic, base_rate) + surprise(n_clean, 1 - base_rate)
     # Two imagined neutral texts hold back the weight of a term that was seen only a few times.
     weight = (n_toxic - base_rate * n_texts) / ((1 - base_rate) * (n_texts + 2))
-    best = (
+    return (
         _count_votes(examples, candidates)
         .where((evidence >= MIN_EVIDENCE) & (weight >= MIN_WEIGHT))
-        .orderBy(evidence.desc(), "phrase")
-        .limit(max_terms)
+        .select("phrase", weight.alias("weight"))
     )
-    return dict(best.select("phrase", weight).collect())
 
 
-def _learn_exceptions(examples: DataFrame, lexicon: Lexicon, max_phrases: int) -> list[str]:
-    matcher = Matcher(lexicon)
-
-    def surroundings(words: list[str]) -> set[str]:
-        return {
-            " ".join(words[max(at - before, 0) : at + 1 + after])
-            for at in matcher.hits(words)
-            for before, after in ((0, 0), (1, 0), (0, 1))
-        }
+def _learn_exceptions(
+    examples: DataFrame, places_of: Callable[[list[str]], Iterable[int]]
+) -> DataFrame:
+    def candidates(words: list[str]) -> set[str]:
+        return {phrase for at in places_of(words) for phrase in surroundings(words, at)}
 
-    harmless = (
-        _count_votes(examples, surroundings)
+    return (
+        _count_votes(examples, candidates)
         .where((F.col("n_toxic") == 0) & (F.col("n_clean") >= MIN_EXCEPTION_TEXTS))
-        .orderBy(F.desc("n_clean"), "phrase")
-        .limit(max_phrases)
+        .select("phrase", F.lit(None).cast("double").alias("weight"))
     )
-    return [row["phrase"] for row in harmless.collect()]
 
 
 def _fit_logistic(histogram: np.ndarray, ridge: float = 0.05, steps: int = 50) -> list[float]:
