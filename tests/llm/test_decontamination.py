@@ -71,6 +71,23 @@ def test_leaks_name_their_items(flags):
     assert 0.5 <= flags[3]["coverage"] < 0.6
 
 
+def test_rows_of_figures_and_short_items_are_found_word_for_word(spark):
+    items_and_lookalikes = [
+        ("Compute the mean of 12, 15, 18, 21, 24, 27, 30, 33", "Compute the mean of 12, 15, 18"),
+        ("2 3 5 7 11 13 17 19 23 29 31 37 41 43", "1 4 6 8 9 10 12 14 15 16 18 20 21 22"),
+        ("Who built the 3 bridges of Ruritania?", "Who built the 4 bridges of Zenda?"),
+        ("Define entropy", "Define enthalpy"),
+        ("Xyzzy", "Xyzzyx"),
+    ]
+    items, lookalikes = zip(*items_and_lookalikes)
+    copies = [*items, *(f"{prose(1, 20)} {item.upper()} {prose(2, 20)} {item}" for item in items)]
+    docs = frame(spark, enumerate([*copies, *lookalikes, "Define", "entropy"]))
+    leaks = find_leaks(docs, spark.createDataFrame(enumerate(items), "item_id long, text string"))
+    assert bag(leaks.drop("text_hash")) == {
+        (n, n % len(items), 1.0, False): 1 for n in range(len(copies))
+    }
+
+
 def test_only_leaks_are_dropped_and_none_spans_two_documents(spark, benchmark):
     halves = [(20, SHORT_ITEM[:28]), (21, SHORT_ITEM[28:])]
     leaks = [(None, QUESTION), (9011, QUESTION), (7, QUESTION), (7, QUESTION)]

@@ -3,12 +3,13 @@
 Documents and items become templates, and windows of those are joined by hash. A Bloom filter of
 the items' windows keeps nearly all windows of the corpus from ever leaving their task. Matches at
 one alignment count only if their slots correspond: what stands for Tom once must do so throughout.
+Rows of figures and items shorter than a window are compared word for word.
 
 Documents that hit the same windows in the same way have one *footprint*, which is judged once. So
 a phrase that many items share with many documents never pairs each of them with each.
 """
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Collection, Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -24,9 +25,6 @@ from tickloom.llm.templates import Canonicaliser
 from tickloom.operators.joins import same_values
 from tickloom.sources.storage import materialize, release
 
-# A window with fewer literal words than this, such as a row of figures, says nothing.
-MIN_LITERALS = 2
-
 _BLOCK_BYTES = 256 << 10
 _WINDOWS = (
     "doc_id long, text_hash long, window long, position long, n_words long, slots array<long>"
@@ -37,7 +35,7 @@ _WINDOWS = (
 class Overlap:
     """What counts as containing an item."""
 
-    # The words per window. Shorter items cannot be told from chance and are never found.
+    # The words per window. A shorter item is found wherever all its words stand unchanged.
     width: int = 8
     # Matching windows must cover this many words of the item, or all of a shorter one.
     min_words: int = 13
@@ -98,14 +96,17 @@ def _judge_footprints(
     """Two tables: the `footprint` of each document that has one, and the leaks of each of those."""
     canonicaliser = Canonicaliser(overlap.width)
     questions = benchmark.select(F.col("item_id").alias("doc_id"), "text").distinct()
-    n_literals = F.size(F.filter("slots", lambda slot: slot == 0))
     items = materialize(
-        _windows(questions, canonicaliser)
-        .where(n_literals >= MIN_LITERALS)
-        .toDF("item_id", "item_hash", "window", "item_position", "item_words", "item_slots")
+        _windows(questions, canonicaliser).toDF(
+            "item_id", "item_hash", "window", "item_position", "item_words", "item_slots"
+        )
     )
-    wanted = bloom_filter(items, "window")
-    suspects = materialize(_windows(docs, canonicaliser, wanted).drop("n_words"))
+    short = items.select("item_words").where(F.col("item_words") < overlap.width).distinct()
+    short_widths = {width for (width,) in short.collect()}
+    passed = _windows(docs, canonicaliser, bloom_filter(items, "window"), short_widths)
+    # A short window is a whole item, so its place would only set equal footprints apart.
+    position = F.when(F.size("slots") == overlap.width, F.col("position"))
+    suspects = materialize(passed.withColumn("position", position).drop("n_words"))
     confirmed = salted_join(suspects, items.select("window").distinct(), "window", IDENTITY)
     hits = materialize(_with_footprints(confirmed))
 
@@ -131,7 +132,8 @@ def _leaks(matches: DataFrame, overlap: Overlap) -> DataFrame:
     """Each `footprint` with the items of which its consistent alignments cover enough."""
     pair = ["footprint", "item_id", "item_hash", "item_words"]
     starts = F.array_distinct(F.flatten(F.collect_set("starts")))
-    words = F.flatten(F.transform(starts, lambda at: F.sequence(at, at + overlap.width - 1)))
+    width = F.least("item_words", F.lit(overlap.width))
+    words = F.flatten(F.transform(starts, lambda at: F.sequence(at, at + width - 1)))
     return (
         _alignments(matches, pair)
         .where(F.col("consistency") >= overlap.min_consistency)
@@ -147,11 +149,13 @@ def _leaks(matches: DataFrame, overlap: Overlap) -> DataFrame:
     )
 
 
-def _windows(docs: DataFrame, canonicaliser: Canonicaliser, wanted=None) -> DataFrame:
+def _windows(
+    docs: DataFrame, canonicaliser: Canonicaliser, wanted=None, short_widths: Collection[int] = ()
+) -> DataFrame:
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in text_blocks(batches, _BLOCK_BYTES):
-            for found in canonicaliser.windows(block["text"].to_pylist(), wanted):
-                slot_bounds = np.arange(len(found.rows) + 1) * canonicaliser.width
+            for found in canonicaliser.windows(block["text"].to_pylist(), wanted, short_widths):
+                slot_bounds = np.arange(len(found.rows) + 1) * found.slots.shape[1]
                 columns = {
                     **{name: block[name].take(found.rows) for name in IDENTITY},
                     "window": found.hashes.view(np.int64),

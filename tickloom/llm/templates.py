@@ -1,7 +1,7 @@
 """Texts as templates, in which numbers, units and names are typed slots."""
 
 import unicodedata
-from collections.abc import Iterator, Sequence
+from collections.abc import Collection, Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -11,6 +11,9 @@ from tickloom.llm.arrays import GOLDEN, bounds_of, scramble, window_hashes
 # The kinds of token. A slot's kind is also its placeholder in a template.
 LITERAL, NUMBER, UNIT, NAME = range(4)
 
+# A window with fewer literal words than this, such as a row of figures, says nothing as a template.
+MIN_LITERALS = 2
+
 # English words for numbers.
 NUMBER_WORDS = """
     zero one two three four five six seven eight nine ten eleven twelve thirteen fourteen fifteen
@@ -47,7 +50,8 @@ class Canonicaliser:
     """Splits texts into words, ignoring case, punctuation and spacing, and finds their slots.
 
     Any capitalised word may be a name. So that a copy in another case still matches, a window with
-    names is also given in a second form, in which they are literal.
+    names is also given in a second form, in which they are literal. If that form still has too few
+    literal words, all its words are literal, as are those of a text shorter than a window.
     """
 
     def __init__(self, width: int):
@@ -66,24 +70,45 @@ class Canonicaliser:
         self._maybe_listed = np.zeros(1 << 16, bool)
         self._maybe_listed[hashes.astype(np.uint16)] = True
 
-    def windows(self, texts: Sequence[str], wanted=None) -> Iterator[Windows]:
-        """The windows of both forms. `wanted` may pick among an array of their hashes."""
+    def windows(
+        self, texts: Sequence[str], wanted=None, short_widths: Collection[int] = ()
+    ) -> Iterator[Windows]:
+        """The windows of both forms, each shorter text whole, and literal ones of `short_widths`.
+
+        `wanted` may pick among an array of their hashes.
+        """
         words, initials, bounds = self._split(texts)
-        kinds = self._kinds(words, initials)
-        earlier = None
-        for form in (kinds, kinds * (kinds != NAME)):
-            hashes = window_hashes(np.where(form == LITERAL, words, form), self.width)
-            starts = np.flatnonzero(wanted(hashes)) if wanted else np.arange(len(hashes))
-            if earlier is not None:
-                starts = starts[hashes[starts] != earlier[starts]]
-            earlier = hashes
+        kinds, lengths = self._kinds(words, initials), np.diff(bounds)
 
+        def pick(hashes: np.ndarray, usable: np.ndarray, form: np.ndarray, width: int) -> Windows:
+            starts = np.flatnonzero(usable)
+            if wanted:
+                starts = starts[wanted(hashes[starts])]
             rows = np.searchsorted(bounds, starts, "right") - 1
-            inside = starts + self.width <= bounds[rows + 1]
+            inside = starts + width <= bounds[rows + 1]
             starts, rows = starts[inside], rows[inside]
-            cells = starts[:, None] + np.arange(self.width)
+            cells = starts[:, None] + np.arange(width)
             slots = words[cells] * (form[cells] != LITERAL)
-            yield Windows(hashes[starts], rows, starts - bounds[rows], np.diff(bounds)[rows], slots)
+            return Windows(hashes[starts], rows, starts - bounds[rows], lengths[rows], slots)
+
+        earlier = None
+        for form in (kinds, kinds * (kinds != NAME)):
+            hashes = window_hashes(np.where(form == LITERAL, words, form), self.width)
+            n_literals = bounds_of(form == LITERAL)
+            telling = n_literals[self.width :] - n_literals[: len(hashes)] >= MIN_LITERALS
+            usable = telling if earlier is None else telling & (hashes != earlier)
+            earlier = hashes
+            yield pick(hashes, usable, form, self.width)
+
+        verbatim = np.full_like(kinds, LITERAL)
+        if not telling.all():
+            yield pick(window_hashes(words, self.width), ~telling, verbatim, self.width)
+        for width in range(1, self.width):
+            if width in short_widths or width in lengths:
+                hashes = window_hashes(words, width)
+                usable = np.full(len(hashes), width in short_widths)
+                usable[bounds[:-1][lengths == width]] = True
+                yield pick(hashes, usable, verbatim, width)
 
     def _split(self, texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The hash and the first character of every word, and the bounds of each text's words."""
