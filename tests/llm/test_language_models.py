@@ -94,6 +94,16 @@ def test_the_tree_matches_the_textbook_definition(spark, depth, max_broadcast_ke
     assert scores == pytest.approx([tree.score(text) for text in texts])
 
 
+def test_the_job_learns_from_six_bytes_of_context(spark, tmp_path):
+    # Only the sixth byte before it tells which letter ends a word.
+    texts = ["a-----x b-----y " * (n + 1) for n in range(10)]
+    learned = [text for n, text in enumerate(texts) if zlib.crc32(str(n).encode()) % 5 != 1]
+    tree = TextbookTree(learned, 6)
+    corpus = corpora.write(tmp_path, documents=corpora.table(enumerate(texts)))
+    found = jobs.language_model_scores(spark, corpus).orderBy("doc_id").collect()
+    assert [row["score"] for row in found] == pytest.approx([tree.score(text) for text in texts])
+
+
 def test_the_job_matches_word_counts_on_odd_rows(spark, tmp_path):
     def is_learned(doc_id):
         return doc_id is None or zlib.crc32(str(doc_id).encode()) % 5 != 1

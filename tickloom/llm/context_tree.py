@@ -58,7 +58,7 @@ class Level(NamedTuple):
 def code_lengths(
     docs: DataFrame,
     learn_from: Column,
-    depth: int = 4,
+    depth: int = MAX_DEPTH,
     max_broadcast_keys: int = MAX_BROADCAST_KEYS,
 ) -> DataFrame:
     """Per document: `score`, the log10 probability of its bytes and end, and `bits_per_byte`.
