@@ -40,7 +40,7 @@ PIECES = [
 
 def brute_force(doc_id, text):
     spans = sorted(
-        (match.start(group), rank, match.end(group))
+        (match.start(), rank, match.end())
         for rank, (_, pattern, group, least) in enumerate(KINDS)
         for match in pattern.finditer(text or "")
         if len(match[group]) >= least
@@ -67,6 +67,24 @@ def test_known_shapes_match_brute_force(spark, tmp_path):
         assert sha256(",".join(known)) == row["base_sha256"]
 
 
+def test_the_report_spans_an_assignment_from_its_name(spark, tmp_path):
+    expected = {
+        '😀 token = "0123456789abcdef"': "assign:2:27,hex:11:27",
+        "Api_Key': 'twelve.chars' passwd=eleven.char": "assign:0:23",
+        "0123456789abcdefapikey: twelve.chars": "hex:0:17,assign:16:36",
+    }
+    corpus = corpora.write(tmp_path, documents=corpora.table(enumerate(expected)))
+    found = jobs.secret_spans(spark, corpus).select("doc_id", "spans", "base_sha256")
+    assert bag(found) == Counter((n, s, sha256(s)) for n, s in enumerate(expected.values()))
+
+
+@pytest.mark.parametrize(("options", "start"), [({}, 10), ({"whole_matches": True}, 2)])
+def test_an_assigned_random_key_is_found_once(spark, model, options, start):
+    docs = frame(spark, [(1, "😀 token: 'q8ZrT2xK9mWv4LpB7nYc'")])
+    scanned = find_secrets(docs, model, **options)
+    assert list(map(tuple, scanned.first()["secrets"])) == [("assign", start, 30)]
+
+
 def test_the_model_adds_keys_of_unknown_shape_once(spark, model, capsys):
     text = "😀 q8ZrT2xK9mWv4LpB7nYc, get_user_account_settings, 9f86d081884c7d659a2feaa0"
     scanned = find_secrets(frame(spark, [(1, text)]), model)

@@ -39,15 +39,20 @@ KNOWN_SHAPES = (
 RANDOM_SHAPE = Shape("random", f"[{ALPHABET}]{{16,}}={{0,2}}")
 
 _SHAPES = (*KNOWN_SHAPES, RANDOM_SHAPE)
-_SPANS = "array<struct<start: int, rank: int, end: int>>"
+_SPANS = "array<struct<start: int, rank: int, end: int, match_start: int>>"
 
 
-def find_secrets(docs: DataFrame, model: RandomnessModel, min_ratio: float = 0.5) -> DataFrame:
+def find_secrets(
+    docs: DataFrame, model: RandomnessModel, min_ratio: float = 0.5, *, whole_matches: bool = False
+) -> DataFrame:
     """`docs` with `secrets`: an array of (`kind`, `start`, `end`), by start and then by kind.
 
     Positions count code points from zero, and `end` is exclusive. Each known shape gives its
     leftmost non-overlapping matches. A token whose log-likelihood ratio per character is over
-    `min_ratio` is added as `random`, unless a known shape starts with it and covers it.
+    `min_ratio` is added as `random`, unless a known secret starts with it and covers it.
+
+    The span of an assignment is its value. With `whole_matches` it starts at the name, such as
+    `token` in `token = "..."`; the same secrets are found either way.
 
     A null or empty text has no secrets. Every row is scanned on its own. Other columns pass
     through, except that one named `secrets` is replaced.
@@ -58,25 +63,27 @@ def find_secrets(docs: DataFrame, model: RandomnessModel, min_ratio: float = 0.5
         for shape in KNOWN_SHAPES
     )
     random = _spans(text, RANDOM_SHAPE, lambda token: model.score(token) > min_ratio)
-    return docs.withColumn("secrets", bind(F.sort_array(F.concat(*known, random)), _report))
+    found = bind(F.sort_array(F.concat(*known, random)), _drop_covered)
+    return docs.withColumn("secrets", _report(found, "match_start" if whole_matches else "start"))
 
 
 def _spans(text: Column, shape: Shape, accept: Callable[[Column], Column]) -> Column:
     """The accepted matches of `shape`. Positions are worked out only for texts that have one."""
-    pattern = F.lit(shape.pattern)
+    pattern, rank = F.lit(shape.pattern), F.lit(_SHAPES.index(shape))
 
     def accepted_length(match: Column) -> Column:
         secret = F.regexp_extract(match, shape.pattern, shape.group) if shape.group else match
         return F.when(accept(secret), F.length(secret))
 
-    def span(end: Column, length: Column) -> Column:
-        return F.when(length > 0, F.struct(end - length, F.lit(_SHAPES.index(shape)), end))
-
     def locate(matches: Column, lengths: Column) -> Column:
+        def span(end: Column, at: Column) -> Column:
+            length, match = F.get(lengths, at), F.get(matches, at)
+            return F.when(length > 0, F.struct(end - length, rank, end, end - F.length(match)))
+
         strides = F.zip_with(
             F.split(text, pattern), matches, lambda gap, match: F.length(gap) + F.length(match)
         )
-        spans = F.array_compact(F.zip_with(running_sums(strides), lengths, span)).cast(_SPANS)
+        spans = F.array_compact(F.transform(running_sums(strides), span)).cast(_SPANS)
         return F.when(F.array_max(lengths) > 0, spans).otherwise(F.array().cast(_SPANS))
 
     return bind(
@@ -87,16 +94,21 @@ def _spans(text: Column, shape: Shape, accept: Callable[[Column], Column]) -> Co
     )
 
 
-def _report(ordered: Column) -> Column:
-    kinds = F.array(*(F.lit(shape.kind) for shape in _SHAPES))
-
+def _drop_covered(ordered: Column) -> Column:
     def is_news(span: Column, at: Column) -> Column:
         before = F.get(ordered, at - 1)
         covered = before["start"].eqNullSafe(span["start"]) & (before["end"] >= span["end"])
         return (span["rank"] < len(KNOWN_SHAPES)) | ~covered
 
+    return F.filter(ordered, is_news)
+
+
+def _report(spans: Column, start: str) -> Column:
+    """`spans` with their kinds named, beginning at their field `start` and ordered by it."""
+    kinds = F.array(*(F.lit(shape.kind) for shape in _SHAPES))
+    placed = F.transform(spans, lambda span: span.withField("start", span[start]))
     return F.transform(
-        F.filter(ordered, is_news),
+        F.sort_array(placed),
         lambda span: F.struct(
             kinds[span["rank"]].alias("kind"),
             span["start"].alias("start"),
