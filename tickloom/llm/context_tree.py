@@ -18,6 +18,7 @@ from functools import partial
 from typing import NamedTuple
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -169,5 +170,5 @@ def _log_probabilities(grams: np.ndarray, levels: Sequence[Level]) -> np.ndarray
 
 
 def _log_gamma(values: np.ndarray) -> np.ndarray:
-    distinct, positions = np.unique(values, return_inverse=True)
+    positions, distinct = pd.factorize(values)
     return np.array([math.lgamma(value) for value in distinct.tolist()])[positions]
