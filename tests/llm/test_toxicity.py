@@ -6,6 +6,7 @@ from itertools import islice, product
 
 import pyarrow as pa
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from tests.llm import corpora
@@ -92,6 +93,34 @@ def test_a_crowd_of_near_copies_votes_once_for_the_words_of_all_its_texts(spark)
     assert terms["gork"] == pytest.approx(31 / 33)
 
 
+def test_copies_are_found_without_shuffling_the_texts(spark, monkeypatch, capsys):
+    write = DataFrameWriter.parquet
+
+    def explain_and_write(writer: DataFrameWriter, path: str) -> None:
+        writer._df.explain()
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", explain_and_write)
+    train(spark, ["you gork"] * 2, [prose(n % 5, 30) for n in range(8)])
+    plans = capsys.readouterr().out
+    assert "hashpartitioning(" in plans and "hashpartitioning(text#" not in plans
+
+
+def test_copies_count_once_and_as_toxic_if_any_of_them_is(spark):
+    toxic = ["", *(f"{prose(n, 30)} gork" for n in range(20))]
+    clean = [" ", toxic[1].upper(), *(prose(n, 30) for n in range(20, 120))]
+    texts = [*clean, *toxic[:5], *clean[:9], None, *toxic, toxic[7]]
+    first_toxic = len(texts) - len(toxic) - 1
+    docs = frame(spark, [*enumerate(texts), (3, clean[3]), (3, clean[4]), (None, "no gork")])
+    labels = labels_table([*((n, int(n >= first_toxic)) for n in range(len(texts))), (None, 0)])
+    found = ToxicityModel.train(docs, spark.createDataFrame(labels))
+    assert "gork" in found.lexicon.terms and found == train(spark, toxic, clean)
+
+
+def test_clean_copies_of_toxic_texts_are_not_a_second_class(spark):
+    assert train(spark, ["you gork", ""], ["you gork", None]) == ToxicityModel(Lexicon({}))
+
+
 def test_a_lexicon_too_large_for_an_automaton_gives_the_same_scores(spark):
     toxic = [f"{prose(n, 30)} you gork, snärf{ending}" for n, ending in enumerate(coined(30))]
     clean = [prose(n, 30) + " fresh gork salad" * (n < 34) for n in range(30, 180)]
