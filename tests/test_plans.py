@@ -58,6 +58,7 @@ def executed_plans(session, data_dirs, capsys, monkeypatch):
         ("book_normalize", 0),
         ("candle_series", 1),
         ("latest_quote", 1),
+        ("candle_revision_conflicts", 1),
         ("candle_rollups", 2),
         ("rolling_24h_ticker", 2),
         ("volume_spikes", 2),

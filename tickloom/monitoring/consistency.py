candle_revision_conflicts: shuffle revisions once, by candle

Symptom: Looking for contradicting revisions shuffled four times the size of the candle table.
Evidence: On 1.25 million rows, three exchanges wrote 48, 41 and 25 MB: by whole row, by candle and trade range, and by candle. Only a candle too large for one task needs all three.
Fix: A count over the key columns sets crowded candles apart, and they keep the three steps. All others are shuffled once, and one sort both drops their copies and compares their revisions. Nothing is broadcast.
Effect: at 1 GB of input CPU 252 -> 183 s, shuffle 1.25 -> 0.41 GB, spill 0.00 -> 0.00 GB, read 0.41 -> 0.42 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 369 -> 369 MB; at 6 GB of input CPU 799 -> 565 s, shuffle 7.58 -> 2.45 GB, spill 0.00 -> 0.00 GB, read 2.43 -> 2.51 GB, longest task 13 -> 12 s, peak JVM execution memory of a task 604 -> 638 MB; with hot keys, at 1 GB of input CPU 238 -> 177 s, shuffle 1.25 -> 0.41 GB, spill 0.00 -> 0.00 GB, read 0.41 -> 0.42 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 369 -> 369 MB.

@@ -13,41 +13,25 @@ from tickloom.functions.times import HOUR, MINUTE, floor_time, shift, time_slot
 from tickloom.operators.joins import broadcast_if_small
 from tickloom.operators.runs import runs
 from tickloom.operators.series import running_max
+from tickloom.operators.skew import has_crowded_key
 from tickloom.sources.storage import materialize
 
 _TRADES_PER_BLOCK = 1 << 14
 
+# Values that may only rise as trades are added; the low is negated to be one of them.
+_RISING = ("volume", "high", "depth")
+
 
 def revision_conflicts(revisions: DataFrame) -> DataFrame:
     """Candles whose distinct revisions contradict each other, and in which ways.
 
-    Revisions are compared within ranges of trade counts and then range against range, so a
-    candle that was revised without end is not sorted by one task.
+    Revisions are shuffled once, by candle. Only candles with too many rows for one task, because
+    they were revised or copied without end, are merged in several steps.
     """
-    whole = none_null(*KLINE.columns) & all_of(map(is_finite, (*PRICES, "volume")))
-    closed, trades = F.col("isKlineClosed"), F.col("num_trades")
-    # Values that may only rise as trades are added; the low is negated to be one of them.
-    rising = {"volume": F.col("volume"), "high": F.col("high"), "depth": -F.col("low")}
-    ranged = {"open": F.col("open"), **rising}
-    singles = (
-        revisions.where(whole)
-        .distinct()
-        .withColumn("block", floor_div(trades, _TRADES_PER_BLOCK))
-        .repartition(*CANDLE_KEY, "block")
-        .select(
-            *CANDLE_KEY,
-            "block",
-            F.pmod(trades, _TRADES_PER_BLOCK).alias("step"),
-            F.lit(1).alias("revisions"),
-            closed.cast("int").alias("closings"),
-            F.when(closed, trades).alias("min_closed_trades"),
-            F.when(~closed, trades).alias("max_open_trades"),
-            *(x.alias(f"{end}_{name}") for name, x in ranged.items() for end in ("min", "max")),
-            F.lit(False).alias("went_backwards"),
-        )
-    )
-    blocks = _merge_revisions(singles, [*CANDLE_KEY, "block"], "step", list(rising))
-    candles = _merge_revisions(blocks, CANDLE_KEY, "block", list(rising))
+    keyed = revisions.where(none_null(*CANDLE_KEY))
+    whole = keyed.where(none_null(*KLINE.columns) & all_of(map(is_finite, (*PRICES, "volume"))))
+    crowded = has_crowded_key(keyed, CANDLE_KEY)
+    candles = _merge_at_once(whole.where(~crowded)).union(_merge_by_blocks(whole.where(crowded)))
     traded_after_close = F.col("max_open_trades") > F.col("min_closed_trades")
     return candles.select(
         "symbol",
@@ -61,13 +45,56 @@ def revision_conflicts(revisions: DataFrame) -> DataFrame:
     ).where("closed_twice OR traded_after_close OR open_changed OR went_backwards")
 
 
-def _merge_revisions(
-    parts: DataFrame, keys: Sequence[str], order: str, rising: Sequence[str]
-) -> DataFrame:
-    """Merge summaries of revisions, noting where a `rising` value falls along `order`."""
+def _merge_at_once(revisions: DataFrame) -> DataFrame:
+    """A summary per candle. One sort serves both to drop copies and to compare revisions."""
+    # The range of earlier steps ends at `step - 1`, which would overflow for the least long.
+    step = F.col("num_trades").cast("decimal(19, 0)")
+    stepped = revisions.repartition(*CANDLE_KEY).withColumn("step", step)
+    content = [name for name in revisions.columns if name not in CANDLE_KEY]
+    in_order = Window.partitionBy(*CANDLE_KEY).orderBy("step", *content)
+    is_first = F.rank().over(in_order) == F.row_number().over(in_order)
+    distinct = stepped.withColumn("is_first", is_first).where("is_first")
+    return _merge_revisions(_as_summaries(distinct, "step"), CANDLE_KEY, "step")
+
+
+def _merge_by_blocks(revisions: DataFrame) -> DataFrame:
+    """A summary per candle, without handing all rows of a candle to one task.
+
+    Copies collapse before the first shuffle. Revisions are then compared within ranges of trade
+    counts, and range against range.
+    """
+    blocked = (
+        revisions.distinct()
+        .withColumn("block", floor_div("num_trades", _TRADES_PER_BLOCK))
+        .repartition(*CANDLE_KEY, "block")
+        .withColumn("step", F.pmod("num_trades", _TRADES_PER_BLOCK))
+    )
+    singles = _as_summaries(blocked, "block", "step")
+    blocks = _merge_revisions(singles, [*CANDLE_KEY, "block"], "step")
+    return _merge_revisions(blocks, CANDLE_KEY, "block")
+
+
+def _as_summaries(revisions: DataFrame, *kept: str) -> DataFrame:
+    """Each revision as a summary of itself, with its candle's key and the `kept` columns."""
+    closed, trades = F.col("isKlineClosed"), F.col("num_trades")
+    ranged = ("open", *_RISING)
+    return revisions.withColumn("depth", -F.col("low")).select(
+        *CANDLE_KEY,
+        *kept,
+        F.lit(1).alias("revisions"),
+        closed.cast("int").alias("closings"),
+        F.when(closed, trades).alias("min_closed_trades"),
+        F.when(~closed, trades).alias("max_open_trades"),
+        *(F.col(name).alias(f"{end}_{name}") for name in ranged for end in ("min", "max")),
+        F.lit(False).alias("went_backwards"),
+    )
+
+
+def _merge_revisions(parts: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
+    """Merge summaries of revisions, noting where a rising value falls along `order`."""
     earlier = Window.partitionBy(*keys).orderBy(order).rangeBetween(Window.unboundedPreceding, -1)
     fell = F.col("went_backwards")
-    for name in rising:
+    for name in _RISING:
         fell |= F.col(f"min_{name}") < F.max(f"max_{name}").over(earlier)
     return (
         parts.withColumn("went_backwards", F.coalesce(fell, F.lit(False)))
