@@ -4,13 +4,14 @@ import os
 import threading
 import time
 from dataclasses import replace
+from types import SimpleNamespace
 
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from tests import recordings
-from tests.compare import assert_rows, assert_same, rows_of, run_sql
+from tests.compare import assert_rows, assert_same, rows_of, run_sql, table_of
 from tests.faults import FAULT, UnreliableTable, catch_up_through_a_crash
 from tests.recordings import (
     MIDNIGHT,
@@ -93,6 +94,37 @@ def test_a_lost_frame_shows_in_the_accounts(spark, site, tmp_path):
     assert_rows(site.account(BOOK, landed.read(spark)), [(5, 1, 2, 1, 1, 0)])
 
 
+def test_frames_are_read_once_before_further_writes_ask_for_them(spark, site):
+    symbols = ("AAA", "AAA", "BBB", None)
+    texts = ["", *(frame_text(payload(quote(s, MIDNIGHT, 1)), False) for s in symbols)]
+    frames = table_of(spark, "book_frames", [*map(frame, texts)])
+    n_read, read_at_start = spark.sparkContext.accumulator(0), []
+
+    def counted(batches):
+        for batch in batches:
+            n_read.add(batch.num_rows)
+            yield batch
+
+    def watched(table):
+        def append(rows, batch):
+            read_at_start.append(n_read.value)
+            table.append(rows, batch)
+
+        return SimpleNamespace(append=append)
+
+    landed = SimpleNamespace(stream=lambda spark: frames.mapInArrow(counted, frames.schema))
+    producer = replace(
+        site.producer(BOOK, landed, SymbolList(["AAA"])),
+        rejects=watched(site.rejects(BOOK)),
+        unsubscribed=watched(site.unsubscribed(BOOK)),
+    )
+    producer.process(producer.source(spark), "only")
+    assert [*read_at_start, n_read.value] == [len(texts)] * 3
+
+    site.consumer(BOOK).catch_up(spark)
+    assert_rows(site.account(BOOK, frames), [(5, 1, 2, 2, 2, 0)])
+
+
 def test_a_failed_write_stops_the_consumer_and_is_retried_on_restart(spark, site, topic):
     consumer = site.consumer(BOOK, topic)
     table = UnreliableTable(consumer.table, failing=2)

@@ -70,9 +70,10 @@ class Producer(Service):
                 .groupBy("stream")
                 .agg(F.count("*").alias("frames"), F.current_timestamp().alias("counted_at"))
             )
+            # Publishing fills the cache. Writes that began beside it would parse the frames again.
+            self.topic.publish(messages, batch)
             side_by_side(
                 rows.sparkSession,
-                lambda: self.topic.publish(messages, batch),
                 lambda: self.rejects.append(frames.rejected(rows, self.feed), batch),
                 lambda: self.unsubscribed.append(tally, batch),
             )
