@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tests.llm import corpora
 from tests.llm.corpora import bag, frame, odd_rows, prose
-from tickloom.llm import jobs
+from tickloom.llm import jobs, toxicity
 from tickloom.llm.lexicon import Lexicon, Matcher, fold
 from tickloom.llm.toxicity import ToxicityModel
 
@@ -121,6 +121,27 @@ def test_clean_copies_of_toxic_texts_are_not_a_second_class(spark):
     assert train(spark, ["you gork", ""], ["you gork", None]) == ToxicityModel(Lexicon({}))
 
 
+def test_stems_get_their_votes_from_words_and_at_most_four_from_a_text(spark, monkeypatch):
+    many = " ".join(f"sn𐐨rf{letter}" for letter in "abcdef")
+    texts = [(f"gorks gorky gorks {many}", True)] * 10 + [("gork sn𐐨rk", False), ("", False)]
+    rows = [(*text, None) for text in texts] + [("gorkish", True, 1), ("gorkier gorkos", True, 1)]
+    examples = spark.createDataFrame(rows, "text string, toxic boolean, crowd long")
+    tallies, map_in_arrow = [], type(examples).mapInArrow
+
+    def noted(*arguments):
+        tallies.append(map_in_arrow(*arguments))
+        return tallies[-1]
+
+    monkeypatch.setattr(type(examples), "mapInArrow", noted)
+    terms = dict(toxicity._learn_terms(examples, base_rate=0.25).collect())
+    votes = {"gorks": (10, 0), "gork*": (22, 1), "sn𐐨r*": (40, 1), "sn𐐨rfa*": (10, 0)}
+    for term, (n_toxic, n_clean) in votes.items():
+        assert terms[term] == pytest.approx((n_toxic - n_clean / 3) / (n_toxic + n_clean + 2))
+
+    sent = {row["phrase"] for tally in tallies for row in tally.where("crowd IS NULL").collect()}
+    assert {phrase for phrase in sent if phrase.endswith("*")} == {"sn𐐨r*", "sn𐐨rf*"}
+
+
 def test_a_lexicon_too_large_for_an_automaton_gives_the_same_scores(spark):
     toxic = [f"{prose(n, 30)} you gork, snärf{ending}" for n, ending in enumerate(coined(30))]
     clean = [prose(n, 30) + " fresh gork salad" * (n < 34) for n in range(30, 180)]

@@ -7,7 +7,7 @@ shuffles nothing. A larger one stays a table and is matched by a join, with the
 """
 
 from collections import Counter, defaultdict
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from dataclasses import dataclass
 
 import numpy as np
@@ -19,8 +19,9 @@ from tickloom.llm.arrays import text_blocks
 from tickloom.llm.columns import whole_text
 from tickloom.llm.documents import attach, unused_name
 from tickloom.llm.jaccard import near_duplicate_groups
-from tickloom.llm.lexicon import Lexicon, Matcher, fold
+from tickloom.llm.lexicon import WILDCARD, Lexicon, Matcher, fold
 from tickloom.llm.lexicon_table import (
+    STEM_LENGTHS,
     collect_if_small,
     stems,
     surroundings,
@@ -47,6 +48,7 @@ MIN_EXCEPTION_TEXTS = 3
 
 _BLOCK_BYTES = 8 << 20
 _DENSITY_DIGITS = 2
+_VOTES = ("n_toxic", "n_clean")
 
 
 @dataclass(frozen=True)
@@ -179,12 +181,30 @@ def _examples(labelled: DataFrame, originals: DataFrame, crowds: DataFrame) -> D
 
 
 def _count_votes(
-    examples: DataFrame, phrases_of: Callable[[list[str]], Iterable[str]]
+    examples: DataFrame,
+    phrases_of: Callable[[list[str]], Iterable[str]],
+    tally_alone: Callable[[DataFrame], DataFrame] | None = None,
 ) -> DataFrame:
     """Per `phrase`, how often the texts of each class give it: `n_toxic` and `n_clean`.
 
     Within a class, a crowd gives a phrase as often as that one of its texts which gives it most.
+    `tally_alone` may give a cheaper way to the same votes for the texts outside crowds.
     """
+    alone, crowded = examples.where("crowd IS NULL"), examples.where("crowd IS NOT NULL")
+    of_others = tally_alone(alone) if tally_alone else _tally(alone, phrases_of)
+    most = (F.max(n).alias(n) for n in _VOTES)
+    of_crowds = _tally(crowded, phrases_of).groupBy("crowd", "phrase").agg(*most)
+    return _add_up(of_others.select("phrase", *_VOTES).union(of_crowds.drop("crowd")))
+
+
+def _add_up(votes: DataFrame) -> DataFrame:
+    return votes.groupBy("phrase").agg(*(F.sum(n).alias(n) for n in _VOTES))
+
+
+def _tally(
+    examples: DataFrame, phrases_of: Callable[[list[str]], Iterable[str] | Mapping[str, int]]
+) -> DataFrame:
+    """Votes per block of texts, `crowd` and `phrase`. A text lists its phrases, or their votes."""
 
     def tally(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in text_blocks(batches, _BLOCK_BYTES):
@@ -207,14 +227,32 @@ def _count_votes(
                 }
                 yield pa.record_batch(columns)
 
-    def tallies(chosen: Column) -> DataFrame:
-        schema = "crowd long, phrase string, n_toxic long, n_clean long"
-        return examples.where(chosen).mapInArrow(tally, schema)
+    return examples.mapInArrow(tally, "crowd long, phrase string, n_toxic long, n_clean long")
+
 
-    votes, alone = ("n_toxic", "n_clean"), F.col("crowd").isNull()
-    of_crowds = tallies(~alone).groupBy("crowd", "phrase").agg(*(F.max(n).alias(n) for n in votes))
-    of_all = tallies(alone).union(of_crowds)
-    return of_all.groupBy("phrase").agg(*(F.sum(n).alias(n) for n in votes))
+def _tally_through_words(examples: DataFrame) -> DataFrame:
+    """Votes for the words and stems of texts outside crowds, in several rows per stem.
+
+    A stem has the votes of its words, less what a text gives it beyond `MAX_STEM_VOTES`. So words
+    are added up first, and their stems are cut once for the corpus and not once per text.
+    """
+    shortest = min(STEM_LENGTHS)
+
+    def words_and_excess(words: list[str]) -> dict[str, int]:
+        votes = dict.fromkeys(words, 1)
+        starts = Counter(word[:shortest] for word in votes)
+        shared = Counter(stems(word for word in votes if starts[word[:shortest]] > MAX_STEM_VOTES))
+        return votes | {s: MAX_STEM_VOTES - n for s, n in shared.items() if n > MAX_STEM_VOTES}
+
+    phrase = F.col("phrase")
+
+    def stem(length: int) -> Column:
+        has_it = ~phrase.endswith(WILDCARD) & (F.length(phrase) >= length)
+        return F.when(has_it, F.concat(phrase.substr(1, length), F.lit(WILDCARD)))
+
+    with_stems = F.explode(F.array(phrase, *map(stem, STEM_LENGTHS)))
+    totals = _add_up(_tally(examples, words_and_excess))
+    return totals.withColumn("phrase", with_stems).where(phrase.isNotNull())
 
 
 def _learn_lexicon(examples: DataFrame, base_rate: float, max_bytes: int) -> Lexicon | DataFrame:
@@ -249,7 +287,7 @@ def _learn_terms(examples: DataFrame, base_rate: float) -> DataFrame:
     # Two imagined neutral texts hold back the weight of a term that was seen only a few times.
     weight = (n_toxic - base_rate * n_texts) / ((1 - base_rate) * (n_texts + 2))
     return (
-        _count_votes(examples, candidates)
+        _count_votes(examples, candidates, _tally_through_words)
         .where((evidence >= MIN_EVIDENCE) & (weight >= MIN_WEIGHT))
         .select("phrase", weight.alias("weight"))
     )
